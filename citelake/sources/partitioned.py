@@ -1,0 +1,64 @@
+"""Writing partitioned Parquet tables.
+
+Every write is a dynamic partition overwrite: Spark stages the new files out of sight and swaps them in only
+when the job commits. A job may therefore read the table it writes, and one that fails changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.sources import filesystem
+
+# How Spark spells a null value in a partition's folder name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Make ``rows`` the content of the partitions they fall in, and leave all others alone."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object] | None) -> None:
+    """Make ``rows`` the content of the partitions ``values``, or of the whole table if that is None.
+
+    Unlike a plain overwrite, this also covers the partitions for which no row is left.
+    """
+    spark = rows.sparkSession
+    stale = set(_stored_partitions(spark, path, column))
+    if values is not None:
+        stale &= {_NULL_PARTITION if value is None else str(value) for value in values}
+    partition = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+    observation = Observation()
+    overwrite_partitions(rows.observe(observation, F.collect_set(partition).alias("written")), path, column)
+    for name in stale.difference(observation.get["written"]):
+        _write_empty_partition(rows, path, column, name)
+
+
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the table at ``path`` in full, with one folder per value of ``column`` and one for null.
+
+    Rows are rebalanced first, so a small partition is one file and a large one is shared among tasks.
+    """
+    if not column or column not in rows.columns:
+        raise ValueError(f"A partitioned table needs one of its columns to partition by, not {column!r}.")
+    replace_partitions(rows.hint("rebalance", column), path, column, None)
+
+
+def _stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    folders = filesystem.matching_names(spark, filesystem.join(path, f"{column}=*"))
+    return [unquote(folder.partition("=")[2]) for folder in folders]
+
+
+def _write_empty_partition(rows: DataFrame, path: str, column: str, name: str) -> None:
+    spark = rows.sparkSession
+    table = spark.read.schema(rows.schema).option("partitionOverwriteMode", "static").parquet(path)
+    nothing = spark.createDataFrame([], table.drop(column).schema).limit(0)
+    value = "NULL" if name == _NULL_PARTITION else repr(name)
+    statement = f"INSERT OVERWRITE {{table}} PARTITION (`{column}` = {value}) SELECT * FROM {{nothing}}"
+    spark.sql(statement, table=table, nothing=nothing)
