@@ -30,12 +30,12 @@ def raw_records(shredded: DataFrame, ingestion_ts: Column | float) -> DataFrame:
 
 def stage_baseline(raw: DataFrame) -> DataFrame:
     """One upsert per citation record. Delete records in the baseline have no effect."""
-    return stage(raw.withColumn("feed", F.lit(BASELINE)))
+    return stage(of_feed(raw, BASELINE))
 
 
 def stage_updates(raw: DataFrame) -> DataFrame:
     """One upsert per citation record, and one delete per PMID that a delete record lists."""
-    return stage(raw.withColumn("feed", F.lit(UPDATES)))
+    return stage(of_feed(raw, UPDATES))
 
 
 def change_log(baseline: DataFrame, updates: DataFrame) -> DataFrame:
@@ -43,9 +43,14 @@ def change_log(baseline: DataFrame, updates: DataFrame) -> DataFrame:
     return stage(both_feeds(baseline, updates))
 
 
+def of_feed(raw: DataFrame, feed: str) -> DataFrame:
+    """The rows of one raw table, each with its ``feed``."""
+    return raw.select(F.lit(feed).alias("feed"), "*")
+
+
 def both_feeds(baseline: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows of both raw tables, each with its ``feed``."""
-    return baseline.withColumn("feed", F.lit(BASELINE)).unionByName(updates.withColumn("feed", F.lit(UPDATES)))
+    return of_feed(baseline, BASELINE).unionByName(of_feed(updates, UPDATES))
 
 
 def stage(raw: DataFrame) -> DataFrame:

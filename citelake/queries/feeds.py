@@ -21,7 +21,7 @@ from citelake.functions.articles import in_knowledge, publication_year
 from citelake.functions.dates import utc_date
 from citelake.operators.current import current_fields
 from citelake.operators.shred import flatten_markup, shred_xml, validate_files
-from citelake.operators.staging import raw_records, stage
+from citelake.operators.staging import of_feed, raw_records, stage
 from citelake.plans.build import article_overview
 from citelake.plans.ingest import load_feed, pending_files
 from citelake.plans.mirror import refresh_mirror
@@ -74,7 +74,7 @@ def mirror_refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_baseline_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace last year's raw baseline in two runs, of which the second resumes from the cursor."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.append_raw(Dataset(spark, data_dir).raw(BASELINE).withColumn("feed", F.lit(BASELINE)), "imported")
+    warehouse.append_raw(of_feed(Dataset(spark, data_dir).raw(BASELINE), BASELINE), "imported")
     base = _restored(_feed(spark, data_dir, BASELINE))
     first_half = (len(pending_files(warehouse, base, BASELINE)) + 1) // 2
     load_feed(warehouse, base, BASELINE, max_files=first_half)

@@ -66,7 +66,7 @@ class KeyedTable:
         changes = Snapshot(
             batch,
             buckets=F.collect_set(self._bucket()),
-            key_bytes=F.sum(F.octet_length(self.key) + _KEY_OVERHEAD_BYTES),
+            key_bytes=F.sum(F.octet_length(F.col(self.key).cast("string")) + _KEY_OVERHEAD_BYTES),
         )
         if changes.count:
             touched = changes.metrics["buckets"]
