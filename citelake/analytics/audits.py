@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions import articles
-from citelake.functions.dates import date_precision
+from citelake.functions.dates import date_precision, utc_date
 from citelake.functions.identifiers import canonical_json, content_hash, uuid5
 from citelake.operators.current import current_fields, staged_date
 from citelake.operators.joins import join_lookup
@@ -34,6 +34,27 @@ def hash_mismatches(raw: DataFrame) -> DataFrame:
     return hashed.withColumn("actual_hash", F.explode(mismatch)).distinct()
 
 
+def load_audit(raw: DataFrame) -> DataFrame:
+    """Per loaded file: its records, the surplus copies of them, and the positions that no load delivered.
+
+    ``conflicting_records`` are those whose copies differ in their hash, so the file changed between loads.
+    """
+    records = raw.groupBy("feed", "file_name", "record_index").agg(
+        F.count("*").alias("copies"),
+        (F.min("content_hash") != F.max("content_hash")).alias("conflicting"),
+        F.min("ingestion_ts").alias("first_ts"),
+        F.max("ingestion_ts").alias("last_ts"),
+    )
+    return records.groupBy("feed", "file_name").agg(
+        F.count("*").alias("records"),
+        (F.sum("copies") - F.count("*")).alias("surplus_rows"),
+        (F.max("record_index") + 1 - F.count("*")).alias("missing_records"),
+        F.count_if("conflicting").alias("conflicting_records"),
+        utc_date(F.min("first_ts")).alias("first_loaded_on"),
+        utc_date(F.max("last_ts")).alias("last_loaded_on"),
+    )
+
+
 def path_profile(raw: DataFrame) -> DataFrame:
     """Every path in the raw documents and each JSON type it takes, counted per feed."""
     schema = "feed string, path string, json_type string, documents bigint, occurrences bigint"

@@ -112,6 +112,16 @@ def subject_rollup(citations: DataFrame, tree: DataFrame) -> DataFrame:
     return sizes.where("listed").drop("listed").join(counts, "descriptor_ui", "left").fillna(0)
 
 
+def withdrawn_headings(citations: DataFrame, tree: DataFrame) -> DataFrame:
+    """The descriptors that have no row in ``tree`` although articles or narrower descriptors still name them."""
+    uses = citations.select(publication_year().alias("year"), F.explode(heading_set()).alias("descriptor_ui"))
+    assigned = uses.groupBy("descriptor_ui").agg(F.count("*").alias("articles"), F.max("year").alias("last_year"))
+    parents = tree.dropna(subset="parent_ui").groupBy(F.col("parent_ui").alias("descriptor_ui"))
+    named = assigned.join(parents.agg(F.count_distinct(tree["descriptor_ui"]).alias("orphans")), "descriptor_ui", "full")
+    withdrawn = named.join(tree, "descriptor_ui", "left_anti").fillna({"articles": 0, "orphans": 0})
+    return withdrawn.select("descriptor_ui", "articles", "last_year", "orphans")
+
+
 def related_articles(
     citations: DataFrame, min_similarity: Fraction = Fraction(3, 5), min_headings: int = 3
 ) -> DataFrame:

@@ -6,16 +6,22 @@ A node's neighbours are only ever aggregated or joined, never gathered, so hubs
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.operators.joins import join_lookup
 from citelake.sources.scratch import Snapshot, materialize
 
+# Once contraction has left this few edges, another pass over the cluster costs more than one task's work.
+SMALL_REMAINDER = 200_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """(node, component) for every end of the undirected edges (a, b); a component is named by one member.
 
     Each pass merges every node into the neighbour with the lowest pseudo-random priority. That shrinks any
@@ -24,11 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     graph = Snapshot(edges.select("a", "b"))
-    while graph.count or not merges:
+    while graph.count > small_remainder or not merges:
         merges.append(materialize(_lowest_neighbours(graph.rows, seed=len(merges))))
         contracted = Snapshot(_contract(graph.rows, merges[-1]))
         graph.discard()
         graph = contracted
+    if graph.count:
+        merges.append(graph.rows.coalesce(1).mapInArrow(_merge_remainder, merges[-1].schema))
     return materialize(reduce(_follow, reversed(merges)))
 
 
@@ -45,6 +53,18 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
+def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    a, b = ends.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(ends.dictionary))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+
+
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Send the nodes of an earlier pass on to where the later passes put their component."""
     joined = join_lookup(earlier, later.toDF("component", "final"), "component", how="left")

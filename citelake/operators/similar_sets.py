@@ -13,10 +13,10 @@ from citelake.operators.pairs import pairs_in_groups
 from citelake.sources.scratch import materialize
 
 # A signature combines at most this many items.
-_SIGNATURE_ITEMS = 3
+SIGNATURE_ITEMS = 3
 
 # Sets longer than this would have too many combined signatures, and are signed with single items.
-_LONG_SET = 32
+LONG_SET = 32
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -52,15 +52,15 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
 def _similar_distinct_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     least_overlap = math.ceil(2 * min_size * threshold / (1 + threshold))
     size = F.size("items")
-    combined = _signatures(sets.where(size <= _LONG_SET), threshold, min(least_overlap, _SIGNATURE_ITEMS))
-    single = _signatures(sets.where(size > math.floor(_LONG_SET * threshold)), threshold, 1)
+    combined = _signatures(sets.where(size <= LONG_SET), threshold, min(least_overlap, SIGNATURE_ITEMS))
+    single = _signatures(sets.where(size > math.floor(LONG_SET * threshold)), threshold, 1)
     candidates = pairs_in_groups(combined.unionByName(single), "signature", "items")
 
     compared = candidates.select("a", "b", F.size(F.array_intersect("a", "b")).alias("shared"))
     shared = F.col("shared")
     either = F.size("a") + F.size("b") - shared
-    similar = compared.where(shared * threshold.denominator >= either * threshold.numerator).distinct()
-    return similar.withColumn("similarity", shared / either)
+    close_enough = shared * threshold.denominator >= either * threshold.numerator
+    return compared.where(close_enough & (shared < either)).distinct().withColumn("similarity", shared / either)
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:

@@ -7,6 +7,8 @@ import time
 import uuid
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.sql import functions as F
+
 from citelake import schemas
 from citelake.operators.shred import shred_xml
 from citelake.operators.staging import raw_records
@@ -14,6 +16,7 @@ from citelake.plans.merge import require_full_refresh
 from citelake.sources import filesystem
 from citelake.sources.feed import BASELINE, FEED_FOLDERS, names_above, scan_feed
 from citelake.sources.partitioned import replace_partitions
+from citelake.sources.scratch import Snapshot
 from citelake.sources.tables import empty_table
 from citelake.sources.warehouse import Warehouse
 from citelake.sources.xml import XmlOptions
@@ -59,7 +62,7 @@ def load_feed(
     """Append the records of the files above the feed's cursor, advance the cursor, and return their names.
 
     The load commits as a whole: an unreadable file fails it and leaves the rows and the cursor as they were.
-    A late file, whose name is below the cursor, is never read. ``max_files`` ends the load after that many
+    A late file, whose name is below the cursor, is not read. ``max_files`` ends the load after that many
     of the lowest names, and the next one carries on from there. ``now`` replaces the clock, for backfills.
 
     A baseline without a cursor is a new release, so its table is emptied first. Updates are always kept.
@@ -82,6 +85,25 @@ def load_feed(
     return names
 
 
+def load_late_files(
+    warehouse: Warehouse, base: str, feed: str, xml_options: XmlOptions = XmlOptions()
+) -> list[str]:
+    """Load the files that arrived after the cursor had passed their names, and return those that had records.
+
+    Merging them by load time would revive old and deleted versions, so the next build starts anew.
+    """
+    cursor = feed_state(warehouse, feed).cursor
+    passed = scan_feed(warehouse.spark, base, feed).where(F.col("file_name") <= cursor)
+    unseen = passed.select("file_name").join(warehouse.raw(feed).select("file_name").distinct(), "file_name", "left_anti")
+    late_files = passed.where(F.col("file_name").isin([row["file_name"] for row in unseen.collect()]))
+    records = Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name"))
+    if records.count:
+        require_full_refresh(warehouse)
+        warehouse.append_raw(raw_records(records.rows, _next_load_time(warehouse)), f"late-{uuid.uuid4().hex}")
+    records.discard()
+    return sorted(records.metrics["names"])
+
+
 def start_new_release(warehouse: Warehouse) -> None:
     """Unset the baseline's cursor, so that the next load replaces the stored baseline."""
     _save_state(warehouse, BASELINE, FeedState(ingestion_ts=feed_state(warehouse, BASELINE).ingestion_ts))
@@ -98,7 +120,7 @@ def _prepare_baseline(warehouse: Warehouse, state: FeedState, has_new_files: boo
         replace_partitions(nothing, path, "load", None)
 
 
-def _next_load_time(warehouse: Warehouse, now: float | None) -> float:
+def _next_load_time(warehouse: Warehouse, now: float | None = None) -> float:
     last_load = max(feed_state(warehouse, feed).ingestion_ts for feed in FEED_FOLDERS)
     return max(time.time() if now is None else now, last_load + _LOAD_TIME_STEP)
 

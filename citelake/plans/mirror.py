@@ -6,7 +6,7 @@ import logging
 
 from citelake.functions.articles import DEFAULT_LANGUAGE
 from citelake.plans.build import BuildOptions, build_warehouse, stored_changes
-from citelake.plans.ingest import load_feed, pending_files
+from citelake.plans.ingest import load_feed, load_late_files, pending_files
 from citelake.sources.feed import feeds_of
 from citelake.sources.warehouse import Warehouse
 
@@ -20,6 +20,7 @@ def refresh_mirror(
     language: str | None = DEFAULT_LANGUAGE,
     *,
     dry_run: bool = False,
+    late_files: bool = False,
     full_refresh: bool = False,
     fail_fast: bool = True,
     strict_dates: bool = False,
@@ -34,7 +35,8 @@ def refresh_mirror(
         warehouse: Where the mirror is kept.
         target: ``baseline``, ``updates`` or ``all``. With any other, nothing is done.
         language: The language of the knowledge table; None or an empty string means all languages.
-        dry_run: Only return the files that would be loaded.
+        dry_run: Only return the files above each cursor.
+        late_files: Also load the files that arrived after the cursor had passed their names.
         full_refresh: Build the current table anew from the raw tables. A baseline load implies this.
         fail_fast: Stop at the first model that violates a check, rather than only reporting it.
         strict_dates: Fail on an impossible publication date, rather than storing null.
@@ -46,7 +48,10 @@ def refresh_mirror(
     if dry_run:
         return {feed: pending_files(warehouse, base, feed) for feed in feeds}
 
-    loaded = {feed: load_feed(warehouse, base, feed) for feed in feeds}
+    loaded = {}
+    for feed in feeds:
+        late = load_late_files(warehouse, base, feed) if late_files else []
+        loaded[feed] = late + load_feed(warehouse, base, feed)
     options = BuildOptions(language, fail_fast, strict_dates)
     build_warehouse(warehouse, stored_changes(warehouse), options, full_refresh)
     return loaded

@@ -22,13 +22,14 @@ from citelake.functions.dates import utc_date
 from citelake.operators.current import current_fields
 from citelake.operators.shred import flatten_markup, shred_xml, validate_files
 from citelake.operators.staging import of_feed, raw_records, stage
-from citelake.plans.build import article_overview
-from citelake.plans.ingest import load_feed, pending_files
+from citelake.plans.build import article_overview, stored_changes
+from citelake.plans.ingest import load_feed, load_late_files, pending_files
+from citelake.plans.merge import refresh_current
 from citelake.plans.mirror import refresh_mirror
 from citelake.sources.archive import archived_feed, restore_files
 from citelake.sources.dataset import Dataset
 from citelake.sources.feed import BASELINE, FEED_FOLDERS, UPDATES
-from citelake.sources.scratch import scratch_folder
+from citelake.sources.scratch import materialize, scratch_folder
 from citelake.sources.warehouse import Warehouse
 from citelake.sources.xml import UnreadableFile
 
@@ -107,6 +108,31 @@ def ingest_failed_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     return record_listing(warehouse.raw(UPDATES)).drop("ingestion_ts")
 
 
+def late_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files that daily runs skip because they came late, and show the articles that this corrects."""
+    warehouse = Warehouse.temporary(spark)
+    archive = Dataset(spark, data_dir).feed_files()
+    late_names = materialize(file_reports.file_manifest(archive).where("late").select("file_name"))
+
+    def refreshed_versions(column: str) -> DataFrame:
+        refresh_current(warehouse, stored_changes(warehouse))
+        return warehouse.current.read().select("source_id", F.col("file_name").alias(column))
+
+    base = _restored(archived_feed(archive).join(late_names, "file_name", "left_anti"))
+    for feed in FEED_FOLDERS:
+        load_feed(warehouse, base, feed)
+    before = materialize(refreshed_versions("before_file"))
+    restore_files(archive.join(late_names, "file_name", "left_semi"), base)
+    for feed in FEED_FOLDERS:
+        load_late_files(warehouse, base, feed)
+    both = before.join(refreshed_versions("after_file"), "source_id", "full")
+
+    before_file, after_file = F.col("before_file"), F.col("after_file")
+    change = F.when(before_file.isNull(), "added").when(after_file.isNull(), "removed").otherwise("replaced")
+    corrected = both.where(~before_file.eqNullSafe(after_file))
+    return corrected.select("source_id", change.alias("change"), before_file, after_file)
+
+
 def articles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """After all updates and deletions, the number of English articles with an abstract in each year."""
     files = _feed(spark, data_dir).select("feed", "file_name", "content")

@@ -77,6 +77,11 @@ def content_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.hash_mismatches(raw_records(spark, data_dir))
 
 
+def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file in the raw tables, whether it was loaded whole and once."""
+    return audits.load_audit(raw_records(spark, data_dir))
+
+
 def bronze_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the raw documents and the shapes that it takes in each feed."""
     return audits.path_profile(raw_records(spark, data_dir))

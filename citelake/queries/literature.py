@@ -80,6 +80,12 @@ def subject_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return subjects.subject_rollup(data.citations(), data.subject_tree())
 
 
+def withdrawn_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptors that the vocabulary has dropped but that are still in use, and so need re-indexing."""
+    data = Dataset(spark, data_dir)
+    return subjects.withdrawn_headings(data.citations(), data.subject_tree())
+
+
 def approx_related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of articles with nearly the same subject headings. None is missed."""
     return subjects.related_articles(Dataset(spark, data_dir).citations())

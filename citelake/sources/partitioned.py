@@ -57,7 +57,9 @@ def _stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]
 
 def _write_empty_partition(rows: DataFrame, path: str, column: str, name: str) -> None:
     spark = rows.sparkSession
-    table = spark.read.schema(rows.schema).option("partitionOverwriteMode", "static").parquet(path)
+    # Spark can name the null partition only in a text column.
+    schema = rows.withColumn(column, F.col(column).cast("string")).schema
+    table = spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(path)
     nothing = spark.createDataFrame([], table.drop(column).schema).limit(0)
     value = "NULL" if name == _NULL_PARTITION else repr(name)
     statement = f"INSERT OVERWRITE {{table}} PARTITION (`{column}` = {value}) SELECT * FROM {{nothing}}"

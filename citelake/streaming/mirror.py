@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from citelake.operators.shred import shred_xml
 from citelake.operators.staging import raw_records
 from citelake.plans.build import BuildOptions, build_models, stored_changes
+from citelake.plans.merge import merge_mark
 from citelake.sources.warehouse import Warehouse
 
 
@@ -34,11 +35,11 @@ def maintain_mirror(
     def refresh(records: DataFrame, batch_id: int) -> None:
         batch = Observation()
         warehouse.append_raw(records.observe(batch, F.min("file_name").alias("lowest")), f"mirror-{batch_id}")
-        changes = stored_changes(warehouse)
-        if not warehouse.current.exists():
-            build_models(warehouse, changes, options, rebuild=True)
-        elif lowest := batch.get["lowest"]:
-            build_models(warehouse, changes.where(F.col("file_name") >= lowest), options, rebuild=False)
+        with merge_mark(warehouse) as mark:
+            changes, rebuild = stored_changes(warehouse), mark is None
+            if not rebuild:
+                changes = changes.where(F.col("file_name") >= batch.get["lowest"])
+            build_models(warehouse, changes, options, rebuild)
 
     writer = _records(files).writeStream.option("checkpointLocation", warehouse.path("state", "mirror_stream"))
     return writer.foreachBatch(refresh)
