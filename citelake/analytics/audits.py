@@ -15,7 +15,7 @@ from citelake.functions import articles
 from citelake.functions.dates import date_precision, utc_date
 from citelake.functions.identifiers import canonical_json, content_hash, uuid5
 from citelake.operators.current import current_fields, staged_date
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import join_salted
 from citelake.operators.quality import Unique
 from citelake.sources.feed import BASELINE, UPDATES
 
@@ -96,12 +96,10 @@ def completeness_by_year(citations: DataFrame) -> DataFrame:
 
 def shared_dois(citations: DataFrame) -> DataFrame:
     """The articles whose DOI, apart from case and outer spaces, others have too; the latest is preferred."""
-    keyed = citations.withColumn("doi_key", F.lower(F.trim("doi"))).where(F.col("doi_key") != "")
-    repeated = keyed.groupBy("doi_key").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    members = join_lookup(keyed, repeated, "doi_key")
-    latest = F.max(F.struct("file_name", "ingestion_ts", "source_id", "title"))
-    preferred = members.groupBy("doi_key").agg(latest.alias("preferred"))
-    return join_lookup(members, preferred, "doi_key").select(
+    columns = "file_name", "ingestion_ts", "source_id", "title"
+    keyed = citations.select(F.lower(F.trim("doi")).alias("doi_key"), *columns).where(F.col("doi_key") != "")
+    groups = keyed.groupBy("doi_key").agg(F.count("*").alias("group_size"), F.max(F.struct(*columns)).alias("preferred"))
+    return join_salted(keyed, groups.where("group_size > 1"), "doi_key").select(
         "source_id",
         "doi_key",
         "group_size",

@@ -11,7 +11,7 @@ from citelake.functions.identifiers import uuid5
 from citelake.operators.changes import is_delete
 from citelake.operators.current import current_fields, latest_fields, staged_date
 from citelake.operators.graphs import connected_components, pagerank
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import join_lookup, join_salted
 from citelake.operators.pairs import Baskets
 from citelake.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def citing_retracted_work(changes: DataFrame) -> DataFrame:
         F.min("notice_id").alias("notice_id"), F.bool_or(F.col("notice_id").isNull()).alias("deleted")
     )
     links = latest.select("source_id", F.explode("cites").alias("cited_id"))
-    return join_lookup(links, withdrawn, "cited_id").select("source_id", "cited_id", "notice_id", "deleted")
+    return join_salted(links, withdrawn, "cited_id").select("source_id", "cited_id", "notice_id", "deleted")
 
 
 def cocited_articles(changes: DataFrame, min_citers: int = 2) -> DataFrame:
@@ -58,7 +58,7 @@ def citation_pagerank(changes: DataFrame) -> DataFrame:
 def author_h_index(changes: DataFrame) -> DataFrame:
     """Every author's articles, the citations and self-citations to them, and the h-index."""
     articles = _citing_articles(changes, author_set(citation.author_names(F.col("document"))).alias("names"))
-    links = articles.select(F.col("names").alias("citing_names"), F.explode("cites").alias("source_id"))
+    links = articles.select("source_id", "names", F.explode("cites")).toDF("citing_id", "citing_names", "source_id")
     citers = links.groupBy("source_id").agg(F.count("*").alias("citers"))
     cited = articles.join(citers, "source_id", "left").fillna({"citers": 0})
 
@@ -71,7 +71,7 @@ def author_h_index(changes: DataFrame) -> DataFrame:
         F.max(F.least("citers", "at_least")).cast("int").alias("h_index"),
     )
     on_both = F.explode(F.array_intersect("names", "citing_names")).alias("name")
-    own = join_lookup(links, articles, "source_id").select(on_both).groupBy("name").count()
+    own = join_salted(links, articles, "source_id").select(on_both).groupBy("name").count()
     return totals.join(own, "name", "left").select(
         uuid5(F.col("name")).alias("author_id"),
         "articles",
@@ -116,4 +116,4 @@ def _citing_articles(changes: DataFrame, *columns: Column) -> DataFrame:
 def _citations(articles: DataFrame) -> DataFrame:
     """The (source_id, cited_id) whose cited article is current too."""
     links = articles.select("source_id", F.explode("cites").alias("cited_id"))
-    return join_lookup(links, articles.select(F.col("source_id").alias("cited_id")), "cited_id", how="left_semi")
+    return join_salted(links, articles.select(F.col("source_id").alias("cited_id")), "cited_id", how="left_semi")

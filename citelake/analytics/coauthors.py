@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citelake.functions.articles import author_set
 from citelake.operators.communities import communities
 from citelake.operators.graphs import connected_components, hop_distances
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import join_salted
 from citelake.operators.pairs import Baskets
 from citelake.sources.scratch import materialize
 
@@ -51,4 +51,4 @@ def _named_groups(assignments: DataFrame, kind: str) -> DataFrame:
     """Turn (author, label) rows into ``name_key``, the group's smallest name key, and its size."""
     members = assignments.toDF("name_key", "label")
     groups = members.groupBy("label").agg(F.min("name_key").alias(kind), F.count("*").alias(f"{kind}_size"))
-    return join_lookup(members, groups, "label").drop("label")
+    return join_salted(members, groups, "label").drop("label")

@@ -19,10 +19,11 @@ from citelake.operators.changes import (
     valid_events,
 )
 from citelake.operators.current import staged_date
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import join_salted
 from citelake.operators.ranking import scan_in_order
 from citelake.operators.staging import list_summaries
 from citelake.sources.feed import BASELINE, UPDATES
+from citelake.sources.scratch import materialize
 
 COMPARED_FIELDS = ("title", "abstract_text", "doi", "publication_date", "languages", "author_count", "mesh_count")
 
@@ -30,7 +31,7 @@ COMPARED_FIELDS = ("title", "abstract_text", "doi", "publication_date", "languag
 def version_history(events: DataFrame) -> DataFrame:
     """One numbered row per upsert of each article, with the event that replaced or deleted that version."""
     scanned = scan_in_order(
-        valid_events(events).distinct(),
+        valid_events(events),
         "pmid",
         FEED_ORDER,
         neighbour=F.struct("operation", "file_name"),
@@ -79,7 +80,7 @@ def file_effects(events: DataFrame) -> DataFrame:
         F.count_if(~live & ~before).alias("void_deletes"),
     )
     growth = F.col("inserted") - F.col("deleted")
-    scanned = scan_in_order(files.withColumn("mirror", F.lit(0)), "mirror", ["file_name"], addend=growth)
+    scanned = scan_in_order(materialize(files.withColumn("mirror", F.lit(0))), "mirror", ["file_name"], addend=growth)
     return scanned.select(*files.columns, F.col("running").alias("live_after"))
 
 
@@ -91,7 +92,7 @@ def deletion_ledger(events: DataFrame) -> DataFrame:
         F.min("file_name").alias("first_deleted_in"),
         F.max(feed_position()).alias("last_delete"),
     )
-    upserts = join_lookup(keyed.where(is_upsert()), deletions.select("pmid", "last_delete"), "pmid")
+    upserts = join_salted(keyed.where(is_upsert()), deletions.select("pmid", "last_delete"), "pmid")
     earlier = feed_position() < F.col("last_delete")
     around = upserts.groupBy("pmid").agg(
         F.max(F.when(earlier, feed_position("title")))["title"].alias("last_title"),
@@ -144,7 +145,7 @@ def watermark_gaps(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def reissues(changes: DataFrame) -> DataFrame:
     """Per update file, how many of its upserts are new, come back, repeat the last version, or revise it."""
-    events = drop_null_keys(changes).select("feed", "pmid", "operation", "content_hash", *FEED_ORDER).distinct()
+    events = materialize(drop_null_keys(changes).select("feed", "pmid", "operation", "content_hash", *FEED_ORDER))
     scanned = scan_in_order(events, "pmid", FEED_ORDER, neighbour=F.struct("operation", "content_hash"))
     follows_upsert = F.col("previous.operation") == UPSERT
     same_content = F.col("previous.content_hash") == F.col("content_hash")

@@ -1,4 +1,4 @@
-"""Typed fields of a citation, extracted from its document."""
+"""Typed fields of a citation, extracted from its ``document``: the parsed ``MedlineCitation`` element."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from citelake.functions.dates import year_text
 from citelake.functions.documents import attribute, entries_at, json_at, list_at, string_at, text_at, text_of
 from citelake.functions.text import distinct_present, join_present
 
-CITATION = "$.MedlineCitation"
-ARTICLE = f"{CITATION}.Article"
+ARTICLE = "$.Article"
 JOURNAL = f"{ARTICLE}.Journal"
 PUB_DATE = f"{JOURNAL}.JournalIssue.PubDate"
 
@@ -22,20 +21,14 @@ def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
     return F.flatten(F.array_compact(F.transform(items, expand)))
 
 
-def record_type(document: Column) -> Column:
-    """``citation`` or ``delete``, as marked when the record was read."""
-    return string_at(document, "$._record_type")
-
-
 def pmid(document: Column) -> Column:
     """The article's key: its first PMID, whatever the version."""
-    return text_at(document, f"{CITATION}.PMID[0]")
+    return text_at(document, "$.PMID[0]")
 
 
-def deleted_pmids(document: Column) -> Column:
-    """Every PMID that a delete record lists, with null for an empty entry."""
-    blocks = list_at(document, "$.DeleteCitation")
-    return _flat_map(blocks, lambda block: F.transform(list_at(block, "$.PMID"), text_of))
+def deleted_pmids(blocks: Column) -> Column:
+    """Every PMID in the ``DeleteCitation`` blocks of a delete record, with null for an empty entry."""
+    return _flat_map(list_at(blocks, "$"), lambda block: F.transform(list_at(block, "$.PMID"), text_of))
 
 
 def title(document: Column) -> Column:
@@ -129,7 +122,7 @@ def affiliations(document: Column) -> Column:
 
 def heading_nodes(document: Column) -> Column:
     """The subject headings as they are in the document."""
-    return list_at(document, f"{CITATION}.MeshHeadingList.MeshHeading")
+    return list_at(document, "$.MeshHeadingList.MeshHeading")
 
 
 def descriptor_attribute(heading: Column, name: str) -> Column:
@@ -164,7 +157,7 @@ def heading_codes(document: Column) -> Column:
 
 def substance_codes(document: Column) -> Column:
     """The distinct codes of the chemical substances that the article is indexed with."""
-    chemicals = list_at(document, f"{CITATION}.ChemicalList.Chemical")
+    chemicals = list_at(document, "$.ChemicalList.Chemical")
     names = _flat_map(chemicals, lambda chemical: list_at(chemical, "$.NameOfSubstance"))
     return distinct_present(F.transform(names, lambda name: attribute(name, "UI")))
 
@@ -192,7 +185,7 @@ def publication_types(document: Column) -> Column:
 
 def linked_pmids(document: Column, *link_types: str) -> Column:
     """The distinct articles that this one points to with a link of one of ``link_types``."""
-    links = entries_at(document, f"{CITATION}.CommentsCorrectionsList.CommentsCorrections")
+    links = entries_at(document, "$.CommentsCorrectionsList.CommentsCorrections")
     targets = F.transform(
         links, lambda link: F.when(attribute(link, "RefType").isin(*link_types), text_at(link, "$.PMID[0]"))
     )

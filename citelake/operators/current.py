@@ -33,8 +33,7 @@ def latest_versions(changes: DataFrame, strict: bool = False) -> DataFrame:
     Only the document's text is shuffled; the fields are extracted afterwards, for the winners alone.
     """
     winners = latest_events(changes.select("pmid", "operation", *FEED_ORDER, "raw_data"))
-    staged = with_fields(winners.withColumn("document", F.try_parse_json("raw_data")))
-    articles = keyed_as_articles(staged).withColumn("publication_date", staged_date(strict))
+    articles = keyed_as_articles(with_fields(winners)).withColumn("publication_date", staged_date(strict))
     return articles.select(*StructType.fromDDL(schemas.CURRENT).names, "operation")
 
 

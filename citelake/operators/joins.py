@@ -1,13 +1,51 @@
-"""Joins whose key may be shared by a large share of all rows."""
+"""Finding the keys that hold a large share of all rows, and joining on such keys."""
 
 from __future__ import annotations
 
+import math
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has more rows than an average task, and at least this many.
+MIN_HOT_ROWS = 50_000
+
+# Keys with under one part in this many of the rows are not looked for, which bounds the sketch.
+MAX_HOT_KEYS = 4096
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The hot values of ``key``, each with the number of tasks that its rows should be spread over.
+
+    This reads the one column into a frequent-items sketch and shuffles nothing else.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(tasks, MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(16 * most))
+    frequent, total = rows.where(F.col(key).isNotNull()).agg(sketch, F.count("*")).first()
+    hot_rows = max(total / tasks, MIN_HOT_ROWS)
+    return {value: math.ceil(4 * count / hot_rows) for value, count in frequent if count >= hot_rows}
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``key``, spreading the rows of hot keys over tasks.
+
+    Each row of a hot key draws a salt from its own content, and the key's lookup row is repeated for every
+    salt. Finding the hot keys takes a pass over ``rows``, which should therefore be cheap to read.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return join_lookup(rows, lookup, key, how=how)
+    spread = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(F.col(key).isin(list(hot)), spread[F.col(key)]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a table that has one row per ``key``, in a way that lets Spark split hot keys.
+    """The same join without the extra pass, arranged so that Spark can split hot keys while it runs.
 
     Adaptive execution broadcasts the lookup if it turns out small, and otherwise divides an oversized
     partition among tasks. It can only divide one if both sides come straight from a shuffle and nothing

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelake.operators.joins import hot_keys
 from citelake.sources.scratch import materialize
 
 
@@ -28,48 +29,56 @@ def scan_in_order(
     neighbour: Column | None = None,
     addend: Column | None = None,
 ) -> DataFrame:
-    """Lag, lead and running sum per non-null ``key``, without putting a key's rows in one task.
+    """Lag, lead and running sum per non-null ``key``, without putting a hot key's rows in one task.
 
     Adds ``previous`` and ``following``, the value of ``neighbour`` in the key's adjacent rows, and
-    ``running``, the sum of ``addend`` up to and including the row. ``order`` must not tie within a key.
-
-    The rows are cut into slices of equal size along (key, order). Windows run inside a slice, and what a key
-    carries from one slice to the next is worked out separately.
+    ``running``, the sum of ``addend`` up to and including the row. Rows that tie in ``order`` must be exact
+    copies, and count once. ``rows`` is read more than once.
     """
-    values = rows.withColumns({"_neighbour": F.lit(neighbour if neighbour is not None else 0)})
-    values = values.withColumn("_addend", F.lit(addend if addend is not None else 0).cast("bigint"))
-    sliced = materialize(values.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
-    inside = Window.partitionBy(key, "_slice").orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    boxed = F.struct(F.col("_neighbour").alias("value"))
-    # Only the first and the last key of a slice can continue in another, so this is two rows per slice.
-    carried = F.broadcast(_carried_between_slices(sliced, key, order))
-    return sliced.join(carried, [key, "_slice"], "left").select(
-        *rows.columns,
-        F.coalesce(F.lag(boxed).over(inside), "_before")["value"].alias("previous"),
-        F.coalesce(F.lead(boxed).over(inside), "_after")["value"].alias("following"),
-        (F.sum("_addend").over(so_far) + F.coalesce("_offset", F.lit(0))).alias("running"),
-    )
+    values = {
+        "_neighbour": F.struct(F.lit(0 if neighbour is None else neighbour).alias("value")),
+        "_addend": F.lit(0 if addend is None else addend).cast("bigint"),
+    }
+    hot = list(hot_keys(rows, key))
+    ordinary = rows.where(~F.col(key).isin(hot)).repartition(key).distinct()
+    scanned = _scan_groups(ordinary.withColumns(values), [key], order)
+    if hot:
+        crowded = rows.where(F.col(key).isin(hot)).distinct()
+        scanned = scanned.unionByName(_scan_in_slices(crowded.withColumns(values), key, order))
+    unboxed = {name: F.col(name)["value"] for name in ("previous", "following")}
+    return scanned.drop(*values).withColumns(unboxed)
+
 
+def _scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns({
+        "previous": F.lag("_neighbour").over(window),
+        "following": F.lead("_neighbour").over(window),
+        "running": F.sum("_addend").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    })
 
-def _carried_between_slices(sliced: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    ends = sliced.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias("ends"))
-    end_keys = ends.select("_slice", F.explode("ends").alias(key))
-    boxed, position = F.struct(F.col("_neighbour").alias("value")), F.struct(*order)
-    pieces = (
-        sliced.join(F.broadcast(end_keys), [key, "_slice"], "left_semi")
-        .groupBy(key, "_slice")
-        .agg(
-            F.min_by(boxed, position).alias("first"),
-            F.max_by(boxed, position).alias("last"),
-            F.sum("_addend").alias("total"),
-        )
+
+def _scan_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Cut the rows into equal slices along (key, order), scan each, and add what carries over between them."""
+    sliced = materialize(rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
+    pieces = sliced.groupBy(key, "_slice").agg(
+        F.min_by("_neighbour", F.struct(*order)).alias("first"),
+        F.max_by("_neighbour", F.struct(*order)).alias("last"),
+        F.sum("_addend").alias("total"),
     )
     across = Window.partitionBy(key).orderBy("_slice")
-    return pieces.select(
+    carried = pieces.select(
         key,
         "_slice",
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
-        F.sum("total").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+        (F.sum("total").over(across) - F.col("total")).alias("_offset"),
+    )
+    # There is one row per slice, and one more for each hot key that begins inside a slice.
+    joined = _scan_groups(sliced, [key, "_slice"], order).join(F.broadcast(carried), [key, "_slice"])
+    return joined.select(
+        *rows.columns,
+        F.coalesce("previous", "_before").alias("previous"),
+        F.coalesce("following", "_after").alias("following"),
+        (F.col("running") + F.col("_offset")).alias("running"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions import citation
+from citelake.functions.documents import text_at
 from citelake.functions.identifiers import content_hash
 from citelake.functions.text import join_present, list_length
 from citelake.operators.changes import DELETE, UPSERT, is_upsert
@@ -53,20 +54,32 @@ def both_feeds(baseline: DataFrame, updates: DataFrame) -> DataFrame:
     return of_feed(baseline, BASELINE).unionByName(of_feed(updates, UPDATES))
 
 
+def keyed_events(raw: DataFrame) -> DataFrame:
+    """The events in raw records that have a ``feed`` column: ``operation``, ``pmid`` and an upsert's ``raw_data``.
+
+    The documents are only skimmed for their keys, which is all that merging and checking events needs.
+    """
+    return _events(raw, whole=False).drop("document")
+
+
 def stage(raw: DataFrame) -> DataFrame:
-    """The events in raw records that have a ``feed`` column.
+    """The same events with each upsert's parsed citation, as ``document``, and its typed fields.
 
-    An upsert carries its typed fields, its ``raw_data`` text and the parsed ``document``; in a delete these
-    are null. One generator makes both kinds, so each record is read and parsed once, and the optimizer drops
-    the fields that a query does not use.
+    Each record is read and parsed once, and the optimizer drops the fields that a query does not use.
     """
-    parsed = raw.withColumn("document", F.try_parse_json("raw_data"))
-    return with_fields(parsed.select("feed", *ENVELOPE, F.inline(_events_of_record())))
+    return _events(raw, whole=True).withColumns(_fields())
 
 
 def with_fields(events: DataFrame) -> DataFrame:
-    """``events`` with the typed fields of each one's ``document``."""
-    return events.withColumns(_fields())
+    """Keyed events with the columns that ``stage`` gives, for when they have been thinned out first."""
+    # As the output of a generator, the document is not parsed again for each filter on one of its fields.
+    document = F.explode(F.array(_parsed(whole=True)["MedlineCitation"]))
+    return events.withColumn("document", document).withColumns(_fields())
+
+
+def record_type() -> Column:
+    """Whether a raw record is marked as a ``citation`` or a ``delete``."""
+    return _parsed(whole=False)["_record_type"]
 
 
 def list_summaries() -> list[Column]:
@@ -79,18 +92,39 @@ def list_summaries() -> list[Column]:
     ]
 
 
-@cache
-def _events_of_record() -> Column:
-    def event(operation: str, pmid: Column, raw_data: Column, document: Column) -> Column:
-        columns = {"operation": F.lit(operation), "pmid": pmid, "raw_data": raw_data, "document": document}
-        return F.struct(*(column.alias(name) for name, column in columns.items()))
+def _parsed(whole: bool) -> Column:
+    """The top level of ``raw_data``. Of a citation, only the PMIDs are kept unless it is wanted ``whole``."""
+    element = "variant" if whole else "struct<PMID variant>"
+    schema = f"_record_type string, MedlineCitation {element}, DeleteCitation variant, _malformed string"
+    return F.from_json("raw_data", schema, {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"})
 
-    document = F.col("document")
-    no_text, no_document = F.lit(None).cast("string"), F.lit(None).cast("variant")
-    upsert = F.array(event(UPSERT, citation.pmid(document), F.col("raw_data"), document))
-    deletes = F.transform(citation.deleted_pmids(document), lambda pmid: event(DELETE, pmid, no_text, no_document))
-    kind = citation.record_type(document)
-    return F.when(kind == "citation", upsert).when((F.col("feed") == UPDATES) & (kind == "delete"), deletes)
+
+def _events(raw: DataFrame, whole: bool) -> DataFrame:
+    """One generator makes both kinds of event, so that the table is scanned once."""
+    return raw.withColumn("record", _parsed(whole)).select("feed", *ENVELOPE, F.inline(_events_of_record(whole)))
+
+
+@cache
+def _events_of_record(whole: bool) -> Column:
+    def event(operation: str, pmid: Column, raw_data: Column | None = None, document: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(operation).alias("operation"),
+            pmid.alias("pmid"),
+            F.lit(raw_data).cast("string").alias("raw_data"),
+            F.lit(document).cast("variant").alias("document"),
+        )
+
+    element, kind = F.col("record.MedlineCitation"), F.col("record._record_type")
+    if whole:
+        upsert = event(UPSERT, citation.pmid(element), F.col("raw_data"), element)
+    else:
+        upsert = event(UPSERT, text_at(element["PMID"], "$[0]"), F.col("raw_data"))
+    deletes = F.transform(citation.deleted_pmids(F.col("record.DeleteCitation")), lambda pmid: event(DELETE, pmid))
+    # The reader also reports a citation that is not an object, which still counts; text that is not JSON does not.
+    complaint = F.col("record._malformed")
+    is_json = complaint.isNull() | F.try_parse_json(complaint).isNotNull()
+    events = F.when(kind == "citation", F.array(upsert)).when((F.col("feed") == UPDATES) & (kind == "delete"), deletes)
+    return F.when(is_json, events)
 
 
 @cache

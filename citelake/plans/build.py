@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citelake.functions.articles import DEFAULT_LANGUAGE
 from citelake.operators.changes import after_watermark
 from citelake.operators.marts import author_table, knowledge_table, mesh_table
-from citelake.operators.staging import change_log
+from citelake.operators.staging import both_feeds, keyed_events, with_fields
 from citelake.plans.checks import QualityGate, check_table, check_views, view_scopes
 from citelake.plans.merge import apply_changes, merge_mark
 from citelake.sources.feed import BASELINE, UPDATES
@@ -34,8 +34,8 @@ class BuildOptions:
 
 
 def stored_changes(warehouse: Warehouse) -> DataFrame:
-    """The change log of a warehouse's raw tables."""
-    return change_log(warehouse.raw(BASELINE), warehouse.raw(UPDATES))
+    """The keyed events of a warehouse's raw tables."""
+    return keyed_events(both_feeds(warehouse.raw(BASELINE), warehouse.raw(UPDATES)))
 
 
 def build_warehouse(
@@ -46,8 +46,9 @@ def build_warehouse(
     After the first build only the events above the high-water mark are checked and merged, as the earlier
     ones have been through both.
     """
+    staged = with_fields(changes)
     for model, scope in view_scopes().items():
-        changes.where(scope).createOrReplaceTempView(model)
+        staged.where(scope).createOrReplaceTempView(model)
     with merge_mark(warehouse, full_refresh) as mark:
         build_models(warehouse, after_watermark(changes, mark), options, rebuild=mark is None)
 

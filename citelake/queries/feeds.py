@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.analytics import files as file_reports
-from citelake.functions import citation
 from citelake.functions.articles import in_knowledge, publication_year
 from citelake.functions.dates import utc_date
 from citelake.operators.current import current_fields
 from citelake.operators.shred import flatten_markup, shred_xml, validate_files
-from citelake.operators.staging import of_feed, raw_records, stage
+from citelake.operators.staging import of_feed, raw_records, record_type, stage
 from citelake.plans.build import article_overview, stored_changes
 from citelake.plans.ingest import load_feed, load_late_files, pending_files
 from citelake.plans.merge import refresh_current
@@ -163,9 +162,8 @@ def xml_validate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_listing(raw: DataFrame) -> DataFrame:
     """Raw records with their type in place of their document."""
-    record_type = citation.record_type(F.try_parse_json("raw_data"))
     others = raw.drop("content_hash", "raw_data").columns
-    return raw.select(*others, record_type.alias("record_type"), "content_hash")
+    return raw.select(*others, record_type().alias("record_type"), "content_hash")
 
 
 def _feed(spark: SparkSession, data_dir: str, target: str = "all") -> DataFrame:

@@ -10,7 +10,7 @@ from citelake.analytics import audits, estimates, history
 from citelake.operators.changes import latest_events
 from citelake.operators.quality import violating_rows
 from citelake.plans.checks import EVENT_CHECKS
-from citelake.queries.inputs import raw_records, staged_changes
+from citelake.queries.inputs import keyed_changes, raw_records, staged_changes
 from citelake.sources.dataset import Dataset
 
 DEFAULT_INSTANT = dt.datetime(2025, 5, 15, tzinfo=dt.UTC).timestamp()
@@ -59,7 +59,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each update file is really new, judged by content hashes."""
-    return history.reissues(staged_changes(spark, data_dir))
+    return history.reissues(keyed_changes(spark, data_dir))
 
 
 def check_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelake.operators.staging import both_feeds, stage
+from citelake.operators.staging import both_feeds, change_log, keyed_events
 from citelake.sources.dataset import Dataset
 from citelake.sources.feed import BASELINE, UPDATES
 
@@ -17,4 +17,10 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the folder's two raw tables."""
-    return stage(raw_records(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return change_log(data.raw(BASELINE), data.raw(UPDATES))
+
+
+def keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same events without their fields, for jobs that extract those from the winners only."""
+    return keyed_events(raw_records(spark, data_dir))

@@ -19,7 +19,7 @@ from citelake.plans.build import BuildOptions, build_models, build_warehouse, mo
 from citelake.plans.checks import QualityGateError, check_models, model_status
 from citelake.plans.merge import merge_staged_events, refresh_current
 from citelake.plans.parallel import run_together
-from citelake.queries.inputs import raw_records, staged_changes
+from citelake.queries.inputs import keyed_changes, raw_records, staged_changes
 from citelake.sources.dataset import Dataset
 from citelake.sources.feed import BASELINE, UPDATES
 from citelake.sources.scratch import materialize
@@ -52,7 +52,7 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_full_build(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Build the current table from all events. With ``strict``, an impossible date fails the build."""
     warehouse = Warehouse.temporary(spark)
-    refresh_current(warehouse, staged_changes(spark, data_dir), full_refresh=True, strict=strict)
+    refresh_current(warehouse, keyed_changes(spark, data_dir), full_refresh=True, strict=strict)
     return _current_listing(warehouse)
 
 
@@ -60,7 +60,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current table with one run per day of loading, each merging what is above the mark."""
     warehouse = Warehouse.temporary(spark)
     raw = raw_records(spark, data_dir)
-    changes, loaded_at = staging.stage(raw), F.col("ingestion_ts")
+    changes, loaded_at = staging.keyed_events(raw), F.col("ingestion_ts")
     for day in sorted(row[0] for row in raw.select(utc_day(loaded_at)).distinct().collect()):
         refresh_current(warehouse, changes.where(loaded_at < (day + 1) * SECONDS_PER_DAY))
     return _current_listing(warehouse)
@@ -91,14 +91,14 @@ def gold_mesh_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_first_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven models with checks that only report, and show each model's size and failed checks."""
     warehouse = Warehouse.temporary(spark)
-    changes = staged_changes(spark, data_dir)
+    changes = keyed_changes(spark, data_dir)
     build_warehouse(warehouse, changes, BuildOptions(fail_fast=False))
     return model_overview(warehouse, changes)
 
 
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of all twenty checks, without publishing anything."""
-    changes = staged_changes(spark, data_dir)
+    changes = keyed_changes(spark, data_dir)
     current = materialize(current_citations(changes).drop("raw_data"))
     tables = {
         "silver": current,
@@ -120,7 +120,7 @@ def quality_gate_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
             log.warning("The %s build stopped: %s", name, error)
         return model_status(warehouse.check_report()).select(F.lit(name).alias("build"), "*")
 
-    changes = staged_changes(spark, data_dir)
+    changes = keyed_changes(spark, data_dir)
     raw, keyed = run_together(
         spark, partial(gated_build, "raw", changes), partial(gated_build, "keyed", drop_null_keys(changes))
     )
@@ -142,11 +142,12 @@ def knowledge_language_editions(spark: SparkSession, data_dir: str) -> DataFrame
 def knowledge_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the baseline's knowledge table, then rewrite only the years that the updates change."""
     warehouse = Warehouse.temporary(spark)
-    baseline = staging.stage_baseline(Dataset(spark, data_dir).raw(BASELINE))
+    changes = keyed_changes(spark, data_dir)
+    baseline = changes.where(F.col("feed") == BASELINE)
     run_together(
         spark,
         lambda: warehouse.replace_knowledge(knowledge_table(current_citations(baseline))),
-        lambda: refresh_current(warehouse, staged_changes(spark, data_dir)),
+        lambda: refresh_current(warehouse, changes),
     )
     return maintenance.refresh_knowledge_years(warehouse)
 
@@ -184,7 +185,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_citations(staged_changes(spark, data_dir))
+    return current_citations(keyed_changes(spark, data_dir))
 
 
 def _with_list_summaries(rows: DataFrame) -> DataFrame:

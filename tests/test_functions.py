@@ -21,7 +21,7 @@ def on_nodes(spark, nodes, function):
 
 
 def on_articles(spark, fields, function):
-    return on_nodes(spark, [upsert_document("1", **article) for article in fields], function)
+    return on_nodes(spark, [{"Article": article} for article in fields], function)
 
 
 def test_text_is_the_string_or_its_text_key(spark):

@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from citelake.operators import graphs, pairs, similar_sets
+from citelake.operators import graphs, joins, pairs, similar_sets
 from citelake.operators.communities import communities
-from citelake.operators.joins import join_lookup
 from citelake.operators.ranking import scan_in_order
 from tests.support import plain
 from tests.support.builders import frame
@@ -41,13 +40,26 @@ def groups_of(rows):
     return sorted(map(sorted, groups.values()))
 
 
-def test_scan_in_order_equals_a_plain_window_when_a_key_spans_slices(unmerged):
+def test_scan_in_order_equals_a_plain_window_when_a_key_spans_slices(unmerged, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
     rng = Random(0)
     data = [(rng.choice(["hot", "hot", "warm", f"k{n % 90}"]), n, rng.choice([None, 1, 2])) for n in range(600)]
     rows = frame(unmerged, "key string, turn int, value int", data)
     addend, history = F.col("turn") % 3, Window.partitionBy("key").orderBy("turn")
     expected = rows.select("*", *(function.over(history) for function in (F.lag("value"), F.lead("value"), F.sum(addend))))
-    assert_same_rows(scan_in_order(rows, "key", ["turn"], neighbour=F.col("value"), addend=addend), expected)
+    assert set(joins.hot_keys(rows, "key")) == {"hot", "warm"}
+    assert_same_rows(scan_in_order(rows.union(rows), "key", ["turn"], neighbour=F.col("value"), addend=addend), expected)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(unmerged):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id"))
+    rows = unmerged.range(300_000).select(key.alias("key"), "id")
+    lookup = unmerged.range(200_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    joined = joins.join_salted(rows, lookup, "key", how="left")
+
+    totals = F.count("*"), F.sum("value"), F.sum("id")
+    assert_same_rows(joined.agg(*totals), rows.join(lookup, "key", "left").agg(*totals))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 75_000
 
 
 def test_a_lookup_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(unmerged):
@@ -63,7 +75,7 @@ def test_a_lookup_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(un
         assert query.collect()[0].rows == 10_000
         return "skew=true" in query._jdf.queryExecution().executedPlan().toString()
 
-    assert is_split(join_lookup(rows, sizes, "key"))
+    assert is_split(joins.join_lookup(rows, sizes, "key"))
     assert not is_split(rows.join(sizes, "key"))
 
 

@@ -39,7 +39,7 @@ def test_row_by_row_jobs_do_not_shuffle(plan, query):
 @pytest.mark.parametrize("query", [models.change_log, literature.abstract_sections, history.release_diff])
 def test_each_raw_table_is_scanned_and_parsed_once(plan, query):
     text = plan(query)
-    assert (operators(text).count("Scan"), text.count("parseJson")) == (2, 2)
+    assert (operators(text).count("Scan"), text.count("from_json")) == (2, 2)
 
 
 def test_python_is_run_once_per_audited_record(plan):
