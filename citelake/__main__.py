@@ -21,6 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--target", choices=sorted(TARGETS), default="all", help="the feeds to load")
     parser.add_argument("--language", default=DEFAULT_LANGUAGE, help="of the knowledge table; '' for all")
     parser.add_argument("--dry-run", action="store_true", help="only show what would be loaded")
+    parser.add_argument("--new-release", action="store_true", help="replace the stored baseline")
     parser.add_argument("--late-files", action="store_true", help="also load files that the cursor has passed")
     parser.add_argument("--full-refresh", action="store_true", help="rebuild the current table from raw records")
     parser.add_argument("--report-only", action="store_true", help="record violated checks and carry on")
@@ -40,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.target,
             args.language,
             dry_run=args.dry_run,
+            new_release=args.new_release,
             late_files=args.late_files,
             full_refresh=args.full_refresh,
             fail_fast=not args.report_only,

@@ -98,7 +98,9 @@ def shared_dois(citations: DataFrame) -> DataFrame:
     """The articles whose DOI, apart from case and outer spaces, others have too; the latest is preferred."""
     columns = "file_name", "ingestion_ts", "source_id", "title"
     keyed = citations.select(F.lower(F.trim("doi")).alias("doi_key"), *columns).where(F.col("doi_key") != "")
-    groups = keyed.groupBy("doi_key").agg(F.count("*").alias("group_size"), F.max(F.struct(*columns)).alias("preferred"))
+    groups = keyed.groupBy("doi_key").agg(
+        F.count("*").alias("group_size"), F.max(F.struct(*columns)).alias("preferred")
+    )
     return join_salted(keyed, groups.where("group_size > 1"), "doi_key").select(
         "source_id",
         "doi_key",

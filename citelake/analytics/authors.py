@@ -73,7 +73,8 @@ def name_collisions(citations: DataFrame) -> DataFrame:
         F.max(identified).alias("largest_person"),
     )
     author_id = uuid5(F.col("name_key")).alias("author_id")
-    return names.where("persons > 1").select("name_key", author_id, "persons", "mentions", "identified", "largest_person")
+    shared = names.where("persons > 1")
+    return shared.select("name_key", author_id, "persons", "mentions", "identified", "largest_person")
 
 
 def _affiliated_entries(citations: DataFrame) -> DataFrame:

@@ -110,7 +110,9 @@ def substance_subjects(changes: DataFrame, min_articles: int = 2) -> DataFrame:
     """The subject headings that each chemical substance is studied with, and their share of its articles."""
     document = F.col("document")
     articles = current_fields(
-        changes, citation.substance_codes(document).alias("substances"), citation.heading_codes(document).alias("headings")
+        changes,
+        citation.substance_codes(document).alias("substances"),
+        citation.heading_codes(document).alias("headings"),
     )
     substances = F.transform("substances", lambda ui: F.struct(F.lit(False).alias("is_heading"), ui.alias("ui")))
     headings = F.transform("headings", lambda ui: F.struct(F.lit(True).alias("is_heading"), ui.alias("ui")))

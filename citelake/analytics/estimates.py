@@ -29,7 +29,8 @@ def distinct_authors(citations: DataFrame) -> DataFrame:
     groups = F.concat(F.array(group("all", F.lit("all")), group("year", year)), by_heading)
     articles = citations.select(groups.alias("groups"), author_set().alias("names"))
     credits = articles.select("groups", F.posexplode_outer("names").alias("index", "name")).dropna(subset="name")
-    return credits.select("index", F.xxhash64("name").alias("author"), F.inline_outer("groups")).groupBy("grain", "label").agg(
+    grouped = credits.select("index", F.xxhash64("name").alias("author"), F.inline_outer("groups"))
+    return grouped.groupBy("grain", "label").agg(
         F.count_if(F.col("index") == 0).alias("articles"),
         F.hll_sketch_estimate(F.hll_sketch_agg("author", HLL_PRECISION)).alias("authors"),
     )

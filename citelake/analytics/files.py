@@ -38,12 +38,13 @@ def file_manifest(archive: DataFrame) -> DataFrame:
     joined = join_lookup(measured, cursors, "folder", "arrived_on")
     joined = joined.join(_stated_checksums(archive), ["folder", "checksum_file"], "left")
     stated = F.col("stated")
+    checksum = F.when(stated.isNull(), "missing").when(stated == F.col("actual"), "ok").otherwise("mismatch")
     return joined.select(
         "file_name",
         "feed",
         "size_bytes",
         F.coalesce(F.col("cursor") > F.col("file_name"), F.lit(False)).alias("late"),
-        F.when(stated.isNull(), "missing").when(stated == F.col("actual"), "ok").otherwise("mismatch").alias("checksum"),
+        checksum.alias("checksum"),
     )
 
 

@@ -121,7 +121,9 @@ def incremental_drift(events: DataFrame) -> DataFrame:
         .when(in_full & ~in_daily, "lost")
         .when(in_full & (full_file != daily_file), "stale")
     )
-    compared = winners.select("pmid", drift.alias("drift"), full_file.alias("full_file"), daily_file.alias("daily_file"))
+    compared = winners.select(
+        "pmid", drift.alias("drift"), full_file.alias("full_file"), daily_file.alias("daily_file")
+    )
     return compared.dropna(subset="drift")
 
 

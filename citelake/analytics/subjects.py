@@ -20,7 +20,9 @@ Period = tuple[int, int]
 def top_headings_by_year(citations: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most used headings of each publication year, with their share of its indexed articles."""
     dated = citations.select(
-        publication_year().alias("publication_year"), heading_set().alias("headings"), major_heading_set().alias("major")
+        publication_year().alias("publication_year"),
+        heading_set().alias("headings"),
+        major_heading_set().alias("major"),
     ).dropna(subset="publication_year")
     uses = dated.withColumn("descriptor_ui", F.explode("headings")).groupBy("publication_year", "descriptor_ui").agg(
         F.count("*").alias("articles"),
@@ -117,7 +119,8 @@ def withdrawn_headings(citations: DataFrame, tree: DataFrame) -> DataFrame:
     uses = citations.select(publication_year().alias("year"), F.explode(heading_set()).alias("descriptor_ui"))
     assigned = uses.groupBy("descriptor_ui").agg(F.count("*").alias("articles"), F.max("year").alias("last_year"))
     parents = tree.dropna(subset="parent_ui").groupBy(F.col("parent_ui").alias("descriptor_ui"))
-    named = assigned.join(parents.agg(F.count_distinct(tree["descriptor_ui"]).alias("orphans")), "descriptor_ui", "full")
+    orphans = parents.agg(F.count_distinct(tree["descriptor_ui"]).alias("orphans"))
+    named = assigned.join(orphans, "descriptor_ui", "full")
     withdrawn = named.join(tree, "descriptor_ui", "left_anti").fillna({"articles": 0, "orphans": 0})
     return withdrawn.select("descriptor_ui", "articles", "last_year", "orphans")
 

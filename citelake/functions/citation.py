@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import year_text
-from citelake.functions.documents import attribute, entries_at, json_at, list_at, string_at, text_at, text_of
+from citelake.functions.documents import attribute, entries_at, json_at, list_at, text_at, text_of
 from citelake.functions.text import distinct_present, join_present
 
 ARTICLE = "$.Article"

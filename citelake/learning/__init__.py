@@ -1 +1 @@
-"""Models learned from the mirror, to fill in what its records lack. All give the same result on every run."""
+"""Models learned from the mirror, to fill in what its records lack."""

@@ -31,7 +31,8 @@ def label_sections(changes: DataFrame) -> DataFrame:
     """The role predicted, from its text alone, for each abstract section that has none or is held out."""
     known = F.when(F.col("category").isin(*SECTION_ROLES), F.col("category"))
     sections = abstract_sections(changes).dropna(subset="text")
-    texts = sections.select("source_id", "section_rank", known.alias("label"), feature_set(words("text")).alias("features"))
+    features = feature_set(words("text"))
+    texts = sections.select("source_id", "section_rank", known.alias("label"), features.alias("features"))
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return naive_bayes(texts, SECTION_ROLES).select(
         "source_id",

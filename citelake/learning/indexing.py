@@ -66,5 +66,5 @@ def _word_evidence(training: DataFrame, size: int, priors: DataFrame) -> DataFra
         .count()
     )
     evidence = (F.col("count") - F.col("seen") * F.col("prior")) / (F.col("seen") + NEUTRAL_SIGHTINGS)
-    weighed = join_lookup(together, priors, "descriptor_ui").select("feature", "descriptor_ui", evidence.alias("evidence"))
-    return weighed.where(F.col("evidence") >= MIN_EVIDENCE)
+    weighed = join_lookup(together, priors, "descriptor_ui").withColumn("evidence", evidence)
+    return weighed.where(F.col("evidence") >= MIN_EVIDENCE).select("feature", "descriptor_ui", "evidence")

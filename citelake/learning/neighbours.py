@@ -50,7 +50,8 @@ def similar_abstracts(citations: DataFrame, k: int = 5, orderings: int = 12, blo
 
 def tfidf_vectors(articles: DataFrame) -> DataFrame:
     """(source_id, terms, weights) with unit-length vectors, leaving out terms that can add to no cosine."""
-    texts = Snapshot(articles.select("source_id", F.transform(article_words(), lambda word: F.xxhash64(word)).alias("terms")))
+    terms = F.transform(article_words(), lambda word: F.xxhash64(word))
+    texts = Snapshot(articles.select("source_id", terms.alias("terms")))
     holders = texts.rows.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
         F.count("*").alias("holders")
     )

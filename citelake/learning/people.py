@@ -29,42 +29,44 @@ def disambiguate_authors(citations: DataFrame) -> DataFrame:
     links = entries.select(F.col("clues")[0].alias("a"), F.explode("clues").alias("b")).where("a != b")
     anchored = entries.select("source_id", "author_rank", "name_key", F.col("clues")[0].alias("node"))
     grouped = join_lookup(anchored, connected_components(links.distinct()), "node", how="left")
-    return grouped.select("source_id", "author_rank", "name_key", uuid5(F.coalesce("component", "node")).alias("person"))
+    person = uuid5(F.coalesce("component", "node").cast("string"))
+    return grouped.select("source_id", "author_rank", "name_key", person.alias("person"))
 
 
 def _entries_with_clues(citations: DataFrame) -> DataFrame:
-    articles = citations.select(
+    """The named entries with their ``clues``. One without any gets a clue that is its own."""
+    name = F.col("name_key")
+    place = F.array_join(words(F.coalesce("place", "team_place")), " ")
+    entries = _entries(citations).where(name != NAMELESS).withColumn("place", F.nullif(place, F.lit("")))
+    clues = F.array(
+        _clue("at", name, F.col("place")),
+        _clue("id", F.col("person_id")),
+        _clue("with", name, F.nullif("before", F.lit(NAMELESS))),
+        _clue("with", name, F.nullif("after", F.lit(NAMELESS))),
+    )
+    found = entries.select("source_id", "author_rank", name, F.array_compact(clues).alias("clues"))
+    own = F.array(_clue("entry", F.col("source_id"), F.col("author_rank")))
+    return found.withColumn("clues", F.when(F.size("clues") > 0, F.col("clues")).otherwise(own))
+
+
+def _entries(citations: DataFrame) -> DataFrame:
+    """One row per byline entry, with the names ``before`` and ``after`` it and the ``team_place``."""
+    bylines = citations.select(
         "source_id",
-        F.transform(byline(), name_key).alias("names"),
-        F.when(~is_held_out(), F.col("authors.person_id")).alias("person_ids"),
-        F.transform("authors.affiliations", lambda places: F.get(places, 0)).alias("places"),
+        F.transform(byline(), name_key).alias("name_key"),
+        F.when(is_held_out(), F.array()).otherwise(F.col("authors.person_id")).alias("person_id"),
+        F.transform("authors.affiliations", lambda places: F.get(places, 0)).alias("place"),
     )
-    names, is_team = F.col("names"), F.size("names") <= TEAM_SIZE
-    entries = articles.select(
+    is_team = F.size("name_key") <= TEAM_SIZE
+    before = F.when(is_team, F.array_prepend("name_key", F.lit(None))).otherwise(F.array())
+    after = F.when(is_team, F.slice("name_key", 2, TEAM_SIZE)).otherwise(F.array())
+    teams = bylines.select(
         "source_id",
-        F.when(is_team, _team_place(F.array_compact("places"))).alias("team_place"),
-        F.arrays_zip(
-            names.alias("name_key"),
-            F.coalesce("person_ids", F.array()).alias("person_id"),
-            F.col("places").alias("place"),
-            F.when(is_team, F.array_prepend(names, F.lit(None))).otherwise(F.array()).alias("before"),
-            F.when(is_team, F.slice(names, 2, TEAM_SIZE)).otherwise(F.array()).alias("after"),
-        ).alias("entries"),
-    ).select("source_id", "team_place", F.posexplode_outer("entries").alias("index", "entry"))
-
-    name, rank = F.col("entry.name_key"), F.col("index") + 1
-    place = F.nullif(F.array_join(words(F.coalesce("entry.place", "team_place")), " "), F.lit(""))
-    clues = F.array_compact(
-        F.array(
-            _clue("at", name, place),
-            _clue("id", F.col("entry.person_id")),
-            _clue("with", name, F.nullif("entry.before", F.lit(NAMELESS))),
-            _clue("with", name, F.nullif("entry.after", F.lit(NAMELESS))),
-        )
+        F.when(is_team, _team_place(F.array_compact("place"))).alias("team_place"),
+        F.arrays_zip("name_key", "person_id", "place", before.alias("before"), after.alias("after")).alias("entries"),
     )
-    named = entries.where(name != NAMELESS).select("source_id", rank.alias("author_rank"), name, clues.alias("clues"))
-    alone = F.array(_clue("entry", F.col("source_id"), F.col("author_rank").cast("string")))
-    return named.withColumn("clues", F.when(F.size("clues") > 0, F.col("clues")).otherwise(alone))
+    entries = teams.select("source_id", "team_place", F.posexplode_outer("entries").alias("index", "entry"))
+    return entries.select("source_id", "team_place", (F.col("index") + 1).alias("author_rank"), "entry.*")
 
 
 def _team_place(places: Column) -> Column:
@@ -74,6 +76,5 @@ def _team_place(places: Column) -> Column:
 
 
 def _clue(kind: str, *parts: Column) -> Column:
-    """A 128-bit digest of a clue; null if a part is."""
-    separated = (piece for part in parts for piece in (F.lit("\x1f"), part))
-    return F.md5(F.concat(F.lit(kind), *separated))
+    """A hash that stands for a clue; null if its last part is."""
+    return F.when(parts[-1].isNotNull(), F.xxhash64(F.lit(kind), *parts))

@@ -6,7 +6,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from citelake import schemas
 from citelake.functions import dates
@@ -34,7 +33,7 @@ def latest_versions(changes: DataFrame, strict: bool = False) -> DataFrame:
     """
     winners = latest_events(changes.select("pmid", "operation", *FEED_ORDER, "raw_data"))
     articles = keyed_as_articles(with_fields(winners)).withColumn("publication_date", staged_date(strict))
-    return articles.select(*StructType.fromDDL(schemas.CURRENT).names, "operation")
+    return articles.select(*schemas.parsed(schemas.CURRENT).names, "operation")
 
 
 def current_citations(changes: DataFrame, strict: bool = False) -> DataFrame:
@@ -65,4 +64,4 @@ def adopt_citations(citations: DataFrame) -> DataFrame:
         "mesh_terms", lambda term: term.withField("qualifier_json", F.to_json(term["qualifiers"]))
     )
     added = {"record_uuid": uuid5(F.col("source_id")), "mesh_terms": mesh_terms}
-    return citations.withColumns(added).to(StructType.fromDDL(schemas.CURRENT))
+    return citations.withColumns(added).to(schemas.parsed(schemas.CURRENT))

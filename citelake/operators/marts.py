@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from citelake import schemas
 from citelake.functions.articles import DEFAULT_LANGUAGE, in_knowledge, publication_year
@@ -14,7 +13,7 @@ from citelake.functions.identifiers import author_id, mesh_id
 def knowledge_table(current: DataFrame, language: str | None = DEFAULT_LANGUAGE) -> DataFrame:
     """The articles that have an abstract and list ``language``. No language, or an empty one, means any."""
     articles = current.where(in_knowledge(language)).withColumn("publication_year", publication_year())
-    return articles.select(StructType.fromDDL(schemas.KNOWLEDGE).names)
+    return articles.select(schemas.parsed(schemas.KNOWLEDGE).names)
 
 
 def author_table(current: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def load_late_files(
     """
     cursor = feed_state(warehouse, feed).cursor
     passed = scan_feed(warehouse.spark, base, feed).where(F.col("file_name") <= cursor)
-    unseen = passed.select("file_name").join(warehouse.raw(feed).select("file_name").distinct(), "file_name", "left_anti")
+    loaded = warehouse.raw(feed).select("file_name").distinct()
+    unseen = passed.select("file_name").join(loaded, "file_name", "left_anti")
     late_files = passed.where(F.col("file_name").isin([row["file_name"] for row in unseen.collect()]))
     records = Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name"))
     if records.count:

@@ -21,7 +21,7 @@ def merge_mark(warehouse: Warehouse, full_refresh: bool = False) -> Iterator[flo
     """
     journal = warehouse.journal("merges")
     last = journal.latest()
-    if full_refresh or not warehouse.current.exists():
+    if full_refresh or not (warehouse.current.exists() and warehouse.current.is_whole()):
         mark = None
     elif last and not last["finished"]:
         mark = last["mark"]

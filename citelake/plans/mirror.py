@@ -6,8 +6,8 @@ import logging
 
 from citelake.functions.articles import DEFAULT_LANGUAGE
 from citelake.plans.build import BuildOptions, build_warehouse, stored_changes
-from citelake.plans.ingest import load_feed, load_late_files, pending_files
-from citelake.sources.feed import feeds_of
+from citelake.plans.ingest import load_feed, load_late_files, pending_files, start_new_release
+from citelake.sources.feed import BASELINE, feeds_of
 from citelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,7 @@ def refresh_mirror(
     language: str | None = DEFAULT_LANGUAGE,
     *,
     dry_run: bool = False,
+    new_release: bool = False,
     late_files: bool = False,
     full_refresh: bool = False,
     fail_fast: bool = True,
@@ -36,6 +37,7 @@ def refresh_mirror(
         target: ``baseline``, ``updates`` or ``all``. With any other, nothing is done.
         language: The language of the knowledge table; None or an empty string means all languages.
         dry_run: Only return the files above each cursor.
+        new_release: Replace the stored baseline by the one that is published now.
         late_files: Also load the files that arrived after the cursor had passed their names.
         full_refresh: Build the current table anew from the raw tables. A baseline load implies this.
         fail_fast: Stop at the first model that violates a check, rather than only reporting it.
@@ -48,6 +50,8 @@ def refresh_mirror(
     if dry_run:
         return {feed: pending_files(warehouse, base, feed) for feed in feeds}
 
+    if new_release and BASELINE in feeds:
+        start_new_release(warehouse)
     loaded = {}
     for feed in feeds:
         late = load_late_files(warehouse, base, feed) if late_files else []

@@ -1,5 +1,9 @@
 """Declared schemas of the tables that the library reads and writes, as Spark DDL."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 FEED_FILES = "file_name string, folder string, modified_at timestamp_ntz, content binary"
 
 FEED_DOWNLOADS = "download_id bigint, file_name string, fetched_at timestamp_ntz, content binary"
@@ -50,3 +54,9 @@ MESH = (
 )
 
 CHECK_REPORT = "model string, check_name string, column_name string, violations bigint, passed boolean"
+
+
+@cache
+def parsed(schema: str) -> StructType:
+    """A DDL schema as a type."""
+    return StructType.fromDDL(schema)

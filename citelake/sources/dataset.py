@@ -11,7 +11,7 @@ from citelake.sources import filesystem
 
 # Compressed bytes of documents or prose that keep one core busy, and below which a task is not worth starting.
 _FULL_TASK_BYTES = 32 << 20
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)

@@ -7,17 +7,20 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from citelake.schemas import parsed
 from citelake.sources import filesystem
-from citelake.sources.partitioned import replace_partitions
+from citelake.sources.partitioned import replace_partitions, stored_partitions
 from citelake.sources.scratch import Snapshot
 from citelake.sources.tables import read_table
 
 # A batch's keys are broadcast up to this size, counting a fixed overhead for each.
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 _KEY_OVERHEAD_BYTES = 64
 
+# A merge that does not shuffle adds a file to each bucket, so one merge in this many shuffles regardless.
+MERGES_PER_REGROUPING = 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -35,18 +38,22 @@ class KeyedTable:
     @cached_property
     def buckets(self) -> int:
         """The number of buckets, sized for the cluster that first writes the table and fixed from then on."""
-        layout = filesystem.Journal(self.spark, filesystem.join(self.path, "_layout"))
-        if stored := layout.latest():
+        if stored := self._journal("layout").latest():
             return stored["buckets"]
         shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = min(shuffle_partitions, 4 * self.spark.sparkContext.defaultParallelism)
-        layout.append({"buckets": buckets})
+        self._journal("layout").append({"buckets": buckets})
         return buckets
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return filesystem.exists(self.spark, self.path)
 
+    def is_whole(self) -> bool:
+        """False if a merge was cut off within its commit, after a bucket went and before its successor came."""
+        expected = set(self._merge_state()["open_on"])
+        return not expected or expected <= set(stored_partitions(self.spark, self.path, "bucket"))
+
     def read(self) -> DataFrame:
         """The stored rows."""
         return read_table(self.spark, self.path, self.schema)
@@ -57,35 +64,44 @@ class KeyedTable:
         Pass ``clustered`` for rows derived one by one from a table with the same key, to save the shuffle.
         """
         self._write(rows if clustered else self._cluster(rows), None)
+        if self._merge_state()["open_on"]:
+            self._journal("merges").append({"merges": 0, "open_on": []})
 
     def merge(self, batch: DataFrame, delete: Column | None = None) -> None:
         """Replace the stored rows of each key in ``batch`` by that key's rows in it.
 
         Rows for which ``delete`` holds only remove. Columns that the batch lacks are stored as null.
         """
-        changes = Snapshot(
-            batch,
-            buckets=F.collect_set(self._bucket()),
-            key_bytes=F.sum(F.octet_length(F.col(self.key).cast("string")) + _KEY_OVERHEAD_BYTES),
-        )
+        if not self.is_whole():
+            raise RuntimeError(f"The last merge into {self.path} was cut off in its commit; rebuild the table.")
+        key_bytes = F.octet_length(F.col(self.key).cast("string")) + _KEY_OVERHEAD_BYTES
+        changes = Snapshot(batch, buckets=F.collect_set(self._bucket()), key_bytes=F.sum(key_bytes))
         if changes.count:
-            touched = changes.metrics["buckets"]
-            kept = self._other_rows(changes.rows.select(self.key), touched, changes.metrics["key_bytes"])
-            added = changes.rows if delete is None else changes.rows.where(~delete)
-            self._write(kept.unionByName(self._cluster(self._conform(added))), touched)
+            self._apply(changes, changes.rows if delete is None else changes.rows.where(~delete))
         changes.discard()
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row whose key is in ``keys``; unknown keys are ignored."""
         self.merge(keys.select(self.key), delete=F.lit(True))
 
-    def _other_rows(self, keys: DataFrame, buckets: list[int], key_bytes: int) -> DataFrame:
-        """The rows of ``buckets`` without ``keys``. They are shuffled only if the keys are too many to send."""
+    def _apply(self, changes: Snapshot, added: DataFrame) -> None:
+        merges = self._merge_state()["merges"] + 1
+        touched, keys = changes.metrics["buckets"], changes.rows.select(self.key)
         stored = read_table(self.spark, self.path, f"{self.schema}, bucket int")
-        stored = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
-        if key_bytes <= MAX_BROADCAST_BYTES:
-            return stored.join(F.broadcast(keys), self.key, "left_anti")
-        return self._cluster(stored).join(self._cluster(keys).hint("merge"), self.key, "left_anti")
+        stored = stored.where(F.col("bucket").isin(touched)).drop("bucket")
+        if changes.metrics["key_bytes"] <= MAX_BROADCAST_BYTES and merges % MERGES_PER_REGROUPING:
+            kept = stored.join(F.broadcast(keys), self.key, "left_anti")
+        else:
+            kept = self._cluster(stored).join(self._cluster(keys).hint("merge"), self.key, "left_anti")
+
+        journal = self._journal("merges")
+        journal.append({"merges": merges, "open_on": stored_partitions(self.spark, self.path, "bucket")})
+        self._write(kept.unionByName(self._cluster(added.to(parsed(self.schema)))), touched)
+        journal.append({"merges": merges, "open_on": []})
+
+    def _write(self, rows: DataFrame, buckets: list[int] | None) -> None:
+        bucketed = rows.to(parsed(self.schema)).withColumn("bucket", self._bucket())
+        replace_partitions(bucketed, self.path, "bucket", buckets)
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
@@ -94,9 +110,9 @@ class KeyedTable:
         """One task per bucket: a shuffle places rows by the same hash as ``_bucket``."""
         return rows.repartition(self.buckets, self.key)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
+    def _merge_state(self) -> dict:
+        """The number of merges so far and, while one is under way, the buckets that it started from."""
+        return self._journal("merges").latest() or {"merges": 0, "open_on": []}
 
-    def _write(self, rows: DataFrame, buckets: list[int] | None) -> None:
-        bucketed = self._conform(rows).withColumn("bucket", self._bucket())
-        replace_partitions(bucketed, self.path, "bucket", buckets)
+    def _journal(self, name: str) -> filesystem.Journal:
+        return filesystem.Journal(self.spark, filesystem.join(self.path, f"_{name}"))

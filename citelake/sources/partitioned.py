@@ -30,7 +30,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     Unlike a plain overwrite, this also covers the partitions for which no row is left.
     """
     spark = rows.sparkSession
-    stale = set(_stored_partitions(spark, path, column))
+    stale = set(stored_partitions(spark, path, column))
     if values is not None:
         stale &= {_NULL_PARTITION if value is None else str(value) for value in values}
     partition = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
@@ -50,7 +50,8 @@ def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
     replace_partitions(rows.hint("rebalance", column), path, column, None)
 
 
-def _stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that have a folder in the table at ``path``, as text."""
     folders = filesystem.matching_names(spark, filesystem.join(path, f"{column}=*"))
     return [unquote(folder.partition("=")[2]) for folder in folders]
 

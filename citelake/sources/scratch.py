@@ -56,6 +56,7 @@ class Snapshot:
         """Free the folder that this snapshot made, once nothing reads ``rows`` any more."""
         file_system, location = filesystem.locate(self.rows.sparkSession, self._folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from citelake.schemas import parsed
 from citelake.sources import filesystem
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from the plans that use it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path`` with exactly the columns of ``schema``; one that was never written is empty."""
     if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path).select(parsed(schema).names)

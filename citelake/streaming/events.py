@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,20 @@ from citelake.sources.keyed import KeyedTable
 from citelake.sources.tables import read_table
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Unlike an aggregation, a stream's de-duplication does nothing before its shuffle, so all copies of a row
+    would reach one task. Each task therefore drops the copies within its own batches first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 class StreamJob(ABC):
     """A stream that maintains a stored result, and that resumes from its checkpoint when started again."""
 
@@ -65,7 +81,7 @@ class FirstDeliveries(StreamJob):
         return read_table(self.spark, self._path("table"), schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        distinct = stream.select("file_name", "record_index", "pmid", "operation").dropDuplicates()
+        distinct = first_sightings(stream.select("file_name", "record_index", "pmid", "operation"))
         return distinct.writeStream.format("parquet").option("path", self._path("table"))
 
 
@@ -120,7 +136,7 @@ class RevisionBursts(StreamJob):
         return bursts.where(F.col("event_count") >= self.min_events).drop("burst")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = valid_events(stream).select("pmid", "operation", *FEED_ORDER).dropDuplicates()
+        events = first_sightings(valid_events(stream).select("pmid", "operation", *FEED_ORDER))
         slots = events.groupBy("pmid", F.floor(F.col("ingestion_ts") / (self.gap_seconds / 2)).alias("slot")).agg(
             F.min("ingestion_ts").alias("first_ts"),
             F.max("ingestion_ts").alias("last_ts"),
@@ -147,7 +163,7 @@ class DeletionAlerts(StreamJob):
         return read_table(self.spark, self._path("table"), schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        deletes = stream.where(is_delete()).select("pmid", "file_name").dropDuplicates()
+        deletes = first_sightings(stream.where(is_delete()).select("pmid", "file_name"))
         held = self.mirror.select(
             F.col("source_id").alias("pmid"),
             F.col("file_name").alias("stored_file"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = Lock()
+
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Run a streaming job until it has processed all input that is there now."""
-    with _defaults(spark, STATE_SETTINGS):
+    # Left to itself, Spark starts one task for each new file just to look it up.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, STATE_SETTINGS | listing):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -66,11 +71,12 @@ def _in_order(rows: DataFrame, arrival: Column, parts: int) -> Iterator[DataFram
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session leaves unset, for the duration of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -29,6 +29,7 @@ DAYS = ["9", "9th", "29", "31", "00"]
 CODES = ["D1", "D1", "D2", "D3", "D4", "D5", "D6", "D9", ""]
 LANGUAGES = [["eng"], ["eng"], ["ger", "eng", "eng"], ["ger"], ["ENG"], [None, "eng"], [None], []]
 PLACES = ["Dept A, North University, X.", "Dept B,  NORTH university ", "South Institute", "Dept C, , Y", "Lab, East"]
+TYPES = ["Review", "Clinical Trial"]
 WORDS = ["Chronic", "receptor", "resistance,", "cell-line", "Ångström", "β2", "x²", "12%", "the", "the", "null"]
 
 
@@ -97,6 +98,14 @@ def _heading(rng: Random) -> dict:
     return _element(DescriptorName=term(rng), QualifierName=_repeatable_node(rng, term))
 
 
+def _location(rng: Random) -> dict:
+    return {"@EIdType": _one_of(rng, "doi", "pii", "DOI"), **_one_of(rng, {}, {"#text": "10.5555/x"})}
+
+
+def _grant(rng: Random) -> dict:
+    return _element(Agency=_text_node(rng, ["A", "B", "a"]), GrantID=_text_node(rng, ["1", "2"]))
+
+
 def _link(rng: Random) -> dict:
     kind = _one_of(rng, *["Cites"] * 9, "cites", "RetractionOf", "UpdateOf", "ErratumFor", "CommentOn")
     return {"@RefType": kind, **_element(PMID=_list_node(rng, lambda r: _text_node(r, [*PMIDS[:20], "404"])))}
@@ -111,17 +120,17 @@ def _citation(rng: Random) -> dict:
     )
     article = _element(
         Journal=_element(
-            ISSN=_text_node(rng, ["1-1", "2-2"]), Title=_text_node(rng, ["Acta", "acta"]), JournalIssue={"PubDate": issued}
+            ISSN=_text_node(rng, ["1-1", "2-2"]),
+            Title=_text_node(rng, ["Acta", "acta"]),
+            JournalIssue={"PubDate": issued},
         ),
         ArticleTitle=_text_node(rng, ["[A title]", "null", "Another"]),
-        ELocationID=_list_node(rng, lambda r: {"@EIdType": r.choice(["doi", "pii", "DOI"]), **_one_of(r, {}, {"#text": "10.5555/x"})}),
+        ELocationID=_list_node(rng, _location),
         Abstract=_element(AbstractText=_repeatable_node(rng, _section)),
         AuthorList=_element(Author=_list_node(rng, _author)),
         Language=_one_of(rng, *LANGUAGES, "eng", ABSENT),
-        GrantList=_element(
-            Grant=_list_node(rng, lambda r: _element(Agency=_text_node(r, ["A", "B", "a"]), GrantID=_text_node(r, ["1", "2"])))
-        ),
-        PublicationTypeList=_element(PublicationType=_list_node(rng, lambda r: _text_node(r, ["Review", "Clinical Trial"]))),
+        GrantList=_element(Grant=_list_node(rng, _grant)),
+        PublicationTypeList=_element(PublicationType=_list_node(rng, lambda r: _text_node(r, TYPES))),
     )
     citation = _element(
         PMID=_list_node(rng, lambda r: _text_node(r, PMIDS)),
@@ -206,20 +215,22 @@ def _subject_tree() -> list[dict]:
 
 
 def _feed_files() -> list[dict]:
-    marked_up = citation_xml("2", "Salt <i>in</i> H<sub>2</sub>O<!-- c --> <![CDATA[<b>]]>", extra=headings_xml("D1", "D2"))
+    title = "Salt <i>in</i> H<sub>2</sub>O<!-- c --> <![CDATA[<b>]]>"
+    marked_up = citation_xml("2", title, extra=headings_xml("D1", "D2"))
+    late = packed(citation_xml("5"), citation_xml("1", "Late"), citation_xml("8"), delete_xml("007"))
     latin = f"<?xml version='1.0' encoding='ISO-8859-1'?><Set>{citation_xml('3', 'Ångström', '19x7')}</Set>"
     prefixed = citation_xml("4", language="ger", article="<VernacularTitle xml:lang='de'> </VernacularTitle>")
     files = [
         ("baseline", "n01.xml.gz", 1, packed(citation_xml("1"), marked_up, delete_xml("1"), citation_xml("007"))),
         ("baseline", "n02.xml.gz", 1, gzip.compress(latin.encode("latin-1"))),
-        ("baseline", "n03 +%41.xml.gz", 1, gzip.compress(f"<a:Set xmlns:a='urn:a' xmlns='urn:b'>{prefixed}</a:Set>".encode())),
+        ("baseline", "n03 +%41.xml.gz", 1, packed(f"<a:Set xmlns:a='urn:a' xmlns='urn:b'>{prefixed}</a:Set>")),
         ("baseline", "n04.xml.gz", 1, gzip.compress(b"")),
         ("baseline", "n05.xml.gz.tmp", 1, b"half a file"),
         ("archive", "n06.xml.gz", 1, b"never read"),
         ("updatefiles", "n11.xml.gz", 2, packed(delete_xml("2", "404"), citation_xml("2", "Back"), citation_xml("5"))),
         ("updatefiles", "n14.xml.gz", 2, b""),
         ("updatefiles", "n15.xml.gz", 3, packed(citation_xml("6", year=""), delete_xml("5"))),
-        ("updatefiles", "n13.xml.gz", 4, packed(citation_xml("5"), citation_xml("1", "Late"), citation_xml("8"), delete_xml("007"))),
+        ("updatefiles", "n13.xml.gz", 4, late),
     ]
     checksum = hashlib.md5(files[0][3]).hexdigest().upper()
     files += [
@@ -242,6 +253,11 @@ def _feed_downloads() -> list[dict]:
         ("d", packed(citation_xml("3"), "<Open>")), ("d", other),
     ]
     return [
-        {"download_id": n, "file_name": f"{name}.xml.gz", "fetched_at": dt.datetime(2026, 2, 1 + n // 2), "content": content}
+        {
+            "download_id": n,
+            "file_name": f"{name}.xml.gz",
+            "fetched_at": dt.datetime(2026, 2, 1 + n // 2),
+            "content": content,
+        }
         for n, (name, content) in enumerate(attempts)
     ]

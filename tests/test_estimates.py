@@ -81,5 +81,5 @@ def test_rolling_changed_articles(result, data_dir):
     def distinct(last, days):
         return close_to(len({pmid for day, pmids in by_day.items() if 0 <= (last - day).days < days for pmid in pmids}))
 
-    expected = [(day, len(by_day[day]), distinct(day, 1), distinct(day, 7), distinct(day, 10**6)) for day in sorted(by_day)]
+    expected = [(day, len(by_day[day]), *(distinct(day, days) for days in (1, 7, 10**6))) for day in sorted(by_day)]
     assert sorted(map(tuple, result.collect())) == expected

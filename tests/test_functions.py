@@ -42,13 +42,15 @@ def test_json_text_is_compact_sorted_and_unescaped(spark):
 
 
 def test_abstract_joins_the_sections_that_have_text(spark):
-    cases = ["Plain", {"#text": "One"}, [{"#text": "One.", "@Label": "AIM"}, None, {"@Label": "X"}, "Two."], [None], None]
+    structured = [{"#text": "One.", "@Label": "AIM"}, None, {"@Label": "X"}, "Two."]
+    cases = ["Plain", {"#text": "One"}, structured, [None], None]
     fields = [{"Abstract": {"AbstractText": case}} for case in cases] + [{}]
     assert on_articles(spark, fields, citation.abstract_text) == ["Plain", "One", "One. Two.", None, None, None]
 
 
 def test_doi_is_the_first_location_marked_as_one(spark):
-    pii, first, second = ({"@EIdType": kind, "#text": name} for kind, name in [("pii", "p"), ("doi", "a"), ("doi", "b")])
+    pii = {"@EIdType": "pii", "#text": "p"}
+    first, second = ({"@EIdType": "doi", "#text": name} for name in "ab")
     cases = [[pii, None, "bare", first, second], [pii], [{"@EIdType": "doi"}, second], first]
     assert on_articles(spark, [{"ELocationID": case} for case in cases], citation.doi) == ["a", None, None, None]
 
@@ -111,4 +113,5 @@ def test_language_filter(spark, language, expected):
 
 def test_words_are_found_before_they_are_lower_cased(spark):
     rows = [("İx, β2-x² 𝐀_b", " Two\twords "), (None, "")]
-    assert evaluate(spark, "a string, b string", rows, text.words("a", "b")) == [["i̇x", "β2", "x", "𝐀", "b", "two", "words"], []]
+    expected = [["i̇x", "β2", "x", "𝐀", "b", "two", "words"], []]
+    assert evaluate(spark, "a string, b string", rows, text.words("a", "b")) == expected

@@ -12,7 +12,7 @@ from citelake.sources.dataset import Dataset
 from tests.support import plain
 from tests.support.builders import article_row, frame, read_rows, table_frame
 from tests.support.catalog import runs
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, column
 
 SAMPLE = ["sample_dir"]
 
@@ -26,7 +26,8 @@ def with_abstract(data_dir):
 
 
 def training_headings(articles):
-    return Counter(code for pmid, row in articles.items() if not plain.is_held_out(pmid) for code in plain.headings_of(row))
+    training = (row for pmid, row in articles.items() if not plain.is_held_out(pmid))
+    return Counter(code for row in training for code in plain.headings_of(row))
 
 
 @runs(predictions.suggest_headings)
@@ -35,7 +36,8 @@ def test_every_unindexed_or_held_out_article_gets_five_known_headings(result, da
     for row in sorted(result.collect(), key=lambda row: row.suggestion_rank):
         suggestions[row.source_id].append(row)
 
-    assert set(suggestions) == {pmid for pmid, row in articles.items() if plain.is_held_out(pmid) or not plain.headings_of(row)}
+    wanted = {pmid for pmid, row in articles.items() if plain.is_held_out(pmid) or not plain.headings_of(row)}
+    assert set(suggestions) == wanted
     known = set(training_headings(articles))
     for rows in suggestions.values():
         assert [row.suggestion_rank for row in rows] == [1, 2, 3, 4, 5]
@@ -56,7 +58,8 @@ def test_suggested_headings_beat_the_most_frequent_ones(result, data_dir):
 def test_every_uncategorised_or_held_out_section_gets_a_role(result, data_dir):
     expected = []
     for pmid, article in plain.replay(plain.raw_records(data_dir)).items():
-        for rank, section in enumerate(plain.entries(plain.at(article["citation"], "Article.Abstract.AbstractText")), 1):
+        sections = plain.entries(plain.at(article["citation"], "Article.Abstract.AbstractText"))
+        for rank, section in enumerate(sections, 1):
             category = plain.at(section, "@NlmCategory")
             known = category if category in classify.SECTION_ROLES else None
             if plain.text(section) is not None and (known is None or plain.is_held_out(pmid)):
@@ -86,7 +89,8 @@ def test_every_untyped_or_held_out_article_gets_a_trial_score(result, data_dir):
 
 @runs(predictions.screen_clinical_trials, on=SAMPLE)
 def test_trials_score_above_other_articles(result):
-    trials, others = (np.array([row.trial_score for row in result.collect() if row.is_trial is kind]) for kind in (True, False))
+    rows = result.collect()
+    trials, others = (np.array([row.trial_score for row in rows if row.is_trial is kind]) for kind in (True, False))
     assert np.mean(trials[:, None] > others) >= 0.75
 
 
@@ -116,7 +120,8 @@ def share_of_best_similarity(rows, articles):
     """Check neighbours against all exact cosines, and return how much of the best possible they add up to."""
     counts = [Counter(plain.words_of(article)) for article in articles]
     holders = Counter(word for words in counts for word in words)
-    vectors = np.array([[words[word] for word in holders] for words in counts]) * np.log(len(counts) / np.array([*holders.values()]))
+    rarities = np.log(len(counts) / np.array([*holders.values()]))
+    vectors = np.array([[words[word] for word in holders] for words in counts]) * rarities
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, 0)
@@ -170,13 +175,15 @@ def test_every_author_is_in_one_community(result, data_dir):
     for row in result.collect():
         members[row.community].add(row.name_key)
     assert_same_rows(result, [(name, min(names), len(names)) for names in members.values() for name in names])
-    assert_same_rows(result.select("name_key"), {(name,) for row in stored(data_dir).values() for name in plain.names_of(row)})
+    authors = {name for row in stored(data_dir).values() for name in plain.names_of(row)}
+    assert column(result, "name_key") == sorted(authors)
 
 
 @runs(literature.coauthor_communities, on=SAMPLE)
 def test_communities_have_a_high_modularity(result, data_dir):
     community = {row.name_key: row.community for row in result.collect()}
-    teams = [Counter(map(community.get, names)) for row in stored(data_dir).values() if len(names := plain.names_of(row)) > 1]
+    bylines = map(plain.names_of, stored(data_dir).values())
+    teams = [Counter(map(community.get, names)) for names in bylines if len(names) > 1]
     volumes = sum(teams, Counter())
     inside = sum(n * (n - 1) / (team.total() - 1) for team in teams for n in team.values()) / volumes.total()
     assert inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) >= 0.75
@@ -217,7 +224,8 @@ def test_clues_chain_entries_and_a_registry_id_spans_spellings(spark):
         "6": [entry("Lind", "West Clinic")],
         "7": [entry("Lind")],
     }
-    articles = table_frame(spark, "stored_citations", [article_row(pmid, authors=entries) for pmid, entries in bylines.items()])
+    rows = [article_row(pmid, authors=entries) for pmid, entries in bylines.items()]
+    articles = table_frame(spark, "stored_citations", rows)
     persons = defaultdict(set)
     for row in people.disambiguate_authors(articles).where("author_rank = 1").collect():
         persons[row.person].add(row.source_id)

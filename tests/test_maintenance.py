@@ -31,7 +31,8 @@ def test_purged_articles_are_in_no_data_file(spark, warehouse):
 
     assert column(removed, "source_id") == ["1", "3"]
     for table in ("current", "knowledge", "authors", "mesh"):
-        stored = [row["source_id"] for path in data_files(warehouse.path(table)) for row in pq.ParquetFile(path).read().to_pylist()]
+        files = map(pq.ParquetFile, data_files(warehouse.path(table)))
+        stored = [pmid for file in files for pmid in file.read()["source_id"].to_pylist()]
         assert sorted(stored) == ["2", "4"]
 
 

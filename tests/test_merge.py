@@ -1,5 +1,7 @@
 """Merging batches of changes into the current table."""
 
+import string
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,12 +10,16 @@ from pyspark.sql import functions as F
 from citelake.operators.current import current_citations
 from citelake.operators.staging import stage_updates
 from citelake.plans.merge import merge_mark, refresh_current
+from citelake.sources import keyed
+from citelake.sources.partitioned import replace_partitions
 from citelake.sources.warehouse import Warehouse
 from tests.support.builders import delete_document, raw_row, table_frame, upsert_document
 from tests.support.compare import assert_same_rows, column
 
 U, D = upsert_document, delete_document
 
+FILES = st.lists(st.tuples(st.sampled_from([U, U, D]), st.sampled_from("abcd")), max_size=6)
+
 # Every key starts as stored from file f3 at time 10; the cases list (operation, file, time) and the outcome.
 CASES = {
     "replaced": ([(U, "f4", 20)], ("f4", 20)),
@@ -44,7 +50,8 @@ def test_merge_rules(spark, warehouse):
     history = [(U, pmid, "f3", 10) for pmid in CASES]
     refresh_current(warehouse, changes(spark, history))
     history += [(make, pmid, name, ts) for pmid, (events, _) in CASES.items() for make, name, ts in events]
-    history += [(D, "unknown", "f4", 20), (U, "short-lived", "f4", 20), (D, "short-lived", "f4", 21), (U, None, "f4", 20)]
+    history += [(D, "unknown", "f4", 20), (U, None, "f4", 20)]
+    history += [(U, "short-lived", "f4", 20), (D, "short-lived", "f4", 21)]
     expected = [(pmid, *outcome) for pmid, (_, outcome) in CASES.items() if outcome]
 
     for _ in ("the batch", "its replay"):
@@ -74,6 +81,26 @@ def test_a_stopped_run_is_repeated_from_its_own_mark(spark, warehouse):
     assert column(warehouse.current.read(), "source_id") == ["a", "b", "c"]
 
 
+def test_a_bucket_lost_within_a_commit_is_noticed_and_rebuilt(spark, warehouse, monkeypatch):
+    def cut_off(rows, path, column, values):
+        replace_partitions(rows.limit(0), path, column, values)
+        raise KeyboardInterrupt
+
+    history = [(U, pmid, "f1", 10) for pmid in string.ascii_lowercase]
+    refresh_current(warehouse, changes(spark, history))
+    log = changes(spark, [*history, (U, "a", "f2", 20)])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed, "replace_partitions", cut_off)
+        refresh_current(warehouse, log)
+    with pytest.raises(RuntimeError, match="cut off in its commit"):
+        warehouse.current.delete(warehouse.current.read())
+
+    refresh_current(warehouse, log)
+
+    assert warehouse.current.is_whole()
+    assert_same_rows(versions(warehouse.current.read()), versions(current_citations(log)))
+
+
 def test_strict_dates_judge_current_versions_only(spark, warehouse):
     def misdated(pmid):
         return U(pmid, Journal={"JournalIssue": {"PubDate": {"Year": "19x7"}}})
@@ -86,7 +113,7 @@ def test_strict_dates_judge_current_versions_only(spark, warehouse):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.tuples(st.sampled_from([U, U, D]), st.sampled_from("abcd")), max_size=6), min_size=2, max_size=3))
+@given(st.lists(FILES, min_size=2, max_size=3))
 def test_files_merged_in_order_equal_a_full_build(spark, files):
     log = changes(spark, [(make, pmid, f"f{n}", n) for n, events in enumerate(files, 1) for make, pmid in events])
     warehouse = Warehouse.temporary(spark)

@@ -22,7 +22,8 @@ def year_folders(warehouse):
 
 
 def test_baseline_then_updates(spark, warehouse, publisher):
-    publisher.baseline("n1", citation_xml("1", year="1999", extra=headings_xml("D1", "D2")), citation_xml("2"), delete_xml("2"))
+    indexed = citation_xml("1", year="1999", extra=headings_xml("D1", "D2"))
+    publisher.baseline("n1", indexed, citation_xml("2"), delete_xml("2"))
     publisher.update("n2", delete_xml("1"), citation_xml("2", "Revised", year=""), citation_xml("3", language="ger"))
 
     assert refresh_mirror(publisher.base, warehouse, BASELINE) == {BASELINE: ["n1.xml.gz"]}
@@ -60,7 +61,8 @@ def test_an_event_without_a_key_stops_the_build_before_any_table(warehouse, publ
     with pytest.raises(QualityGateError, match="stage_updates failed the check not_null on pmid"):
         refresh_mirror(publisher.base, warehouse)
     assert not warehouse.current.exists()
-    assert_same_rows(warehouse.check_report().select("model", "violations"), [("stage_baseline", 0), ("stage_updates", 1)])
+    report = warehouse.check_report().select("model", "violations")
+    assert_same_rows(report, [("stage_baseline", 0), ("stage_updates", 1)])
 
 
 def test_a_repeated_heading_holds_back_the_knowledge_table_unless_checks_only_report(warehouse, publisher):

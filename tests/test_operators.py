@@ -46,9 +46,11 @@ def test_scan_in_order_equals_a_plain_window_when_a_key_spans_slices(unmerged, m
     data = [(rng.choice(["hot", "hot", "warm", f"k{n % 90}"]), n, rng.choice([None, 1, 2])) for n in range(600)]
     rows = frame(unmerged, "key string, turn int, value int", data)
     addend, history = F.col("turn") % 3, Window.partitionBy("key").orderBy("turn")
-    expected = rows.select("*", *(function.over(history) for function in (F.lag("value"), F.lead("value"), F.sum(addend))))
+    functions = F.lag("value"), F.lead("value"), F.sum(addend)
+    expected = rows.select("*", *(function.over(history) for function in functions))
     assert set(joins.hot_keys(rows, "key")) == {"hot", "warm"}
-    assert_same_rows(scan_in_order(rows.union(rows), "key", ["turn"], neighbour=F.col("value"), addend=addend), expected)
+    scanned = scan_in_order(rows.union(rows), "key", ["turn"], neighbour=F.col("value"), addend=addend)
+    assert_same_rows(scanned, expected)
 
 
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(unmerged):
@@ -67,7 +69,8 @@ def test_a_lookup_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(un
     unmerged.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     unmerged.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = unmerged.range(0, 30_000, 1, 8).select(key.alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("load"))
+    payload = F.sha2(F.col("id").cast("string"), 256)
+    rows = unmerged.range(0, 30_000, 1, 8).select(key.alias("key"), payload.alias("load"))
     sizes = rows.groupBy("key").count()
 
     def is_split(joined):
@@ -89,11 +92,13 @@ def test_shared_lists_are_counted_exactly_whatever_their_length(spark, tiny_tile
         for pair in combinations(sorted(members or []), 2):
             weights[pair].append(weight)
     own = Counter(member for members in lists for member in members or [])
-    rows = frame(spark, "source_id int, members array<int>, total int, top int", [(n, members, n, n) for n, members in enumerate(lists)])
+    schema = "source_id int, members array<int>, total int, top int"
+    rows = frame(spark, schema, [(n, members, n, n) for n, members in enumerate(lists)])
 
     baskets = pairs.Baskets(rows, {"total": F.sum, "top": F.max})
 
-    found = baskets.with_member_counts(baskets.pairs(min_shared)).select("a", "b", "shared", "total", "top", "lists_a", "lists_b")
+    counted = baskets.with_member_counts(baskets.pairs(min_shared))
+    found = counted.select("a", "b", "shared", "total", "top", "lists_a", "lists_b")
     expected = [(a, b, len(w), sum(w), max(w), own[a], own[b]) for (a, b), w in weights.items() if len(w) >= min_shared]
     assert_same_rows(found, expected)
 
@@ -134,5 +139,6 @@ def test_ancestors_follow_long_chains_and_cycles(spark):
 
 def test_communities_are_not_merged_by_one_bridge_or_a_consortium(spark):
     teams = ["abc", "abd", "acd", "bcd", "wxy", "wxz", "wyz", "xyz", "aw", "abcdwxyz", "s"]
-    memberships = frame(spark, "group int, member string", [(n, member) for n, team in enumerate(teams) for member in team])
+    rows = [(n, member) for n, team in enumerate(teams) for member in team]
+    memberships = frame(spark, "group int, member string", rows)
     assert groups_of(communities(memberships)) == [list("abcd"), ["s"], list("wxyz")]

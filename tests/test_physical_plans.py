@@ -28,7 +28,8 @@ def read_fields(plan):
 
 
 def shuffled_columns(plan):
-    return {name for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan) for name in re.findall(r"(\w+)#", columns)}
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
 
 
 @pytest.mark.parametrize("query", [models.change_log, feeds.xml_shred_documents, history.check_event_rows])

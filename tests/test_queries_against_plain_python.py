@@ -15,6 +15,8 @@ from tests.support.builders import duckdb_views, hash_of, read_rows
 from tests.support.catalog import QUERIES, STATED_IN_SQL, runs
 from tests.support.compare import assert_same_rows
 
+CHECKED_WHEN_EMPTY = [*STATED_IN_SQL, models.quality_gate_fail_fast]
+
 
 def on_time(files):
     return [file for file in files if not plain.is_late(file, files)]
@@ -48,9 +50,11 @@ def test_daily_mirror_leaves_out_late_files(result, data_dir):
 @runs(feeds.late_file_backfill)
 def test_backfill_corrects_what_late_files_change(result, data_dir):
     files = plain.feed_files(data_dir)
-    before, after = ({pmid: row["file_name"] for pmid, row in full_build(part).items()} for part in (on_time(files), files))
+    before = {pmid: row["file_name"] for pmid, row in full_build(on_time(files)).items()}
+    after = {pmid: row["file_name"] for pmid, row in full_build(files).items()}
+    changes = {(False, True): "added", (True, False): "removed", (True, True): "replaced"}
     expected = [
-        (pmid, "added" if pmid not in before else "replaced" if pmid in after else "removed", before.get(pmid), after.get(pmid))
+        (pmid, changes[pmid in before, pmid in after], before.get(pmid), after.get(pmid))
         for pmid in before | after
         if before.get(pmid) != after.get(pmid)
     ]
@@ -80,7 +84,8 @@ def test_updates_are_loaded_on_the_day_they_arrive(result, data_dir):
 @runs(feeds.ingest_failed_load_recovery)
 def test_recovery_loads_the_first_sound_download(result, data_dir):
     first = {}
-    for download in sorted(read_rows(data_dir, "feed_downloads"), key=lambda row: (row["fetched_at"], row["download_id"])):
+    downloads = read_rows(data_dir, "feed_downloads")
+    for download in sorted(downloads, key=lambda row: (row["fetched_at"], row["download_id"])):
         if plain.is_sound(download["content"]):
             first.setdefault(download["file_name"], download)
     assert_same_rows(result, plain.records(first.values()))
@@ -140,7 +145,7 @@ def test_incremental_refresh_follows_the_mark_day_by_day(result, data_dir):
 @runs(history.content_hash_audit)
 def test_hash_audit(result, data_dir):
     hashed = ({**row, "actual_hash": hash_of(json.loads(row["raw_data"]))} for row in plain.raw_records(data_dir))
-    changed = {(row["file_name"], row["record_index"], row["ingestion_ts"]): row for row in hashed if row["actual_hash"] != row["content_hash"]}
+    changed = {tuple(row.values()): row for row in hashed if row["actual_hash"] != row["content_hash"]}
     assert changed
     assert_same_rows(result, changed.values())
 
@@ -179,7 +184,7 @@ def test_pagerank_solves_its_equations(result, data_dir):
     assert [row.score for row in rows] == pytest.approx(exact, rel=1e-3)
 
 
-@runs(models.quality_gate_fail_fast)
+@runs(models.quality_gate_fail_fast, on=("odd_dir", "sample_dir", "empty_dir"))
 def test_gate_stops_at_keyless_events_and_then_at_headings(result, data_dir):
     with duckdb_views(data_dir) as connection:
         totals = f"SELECT model, sum(violations) FROM ({statement('quality_check_report')}) GROUP BY model"
@@ -195,6 +200,6 @@ def test_gate_stops_at_keyless_events_and_then_at_headings(result, data_dir):
     assert_same_rows(result, expected)
 
 
-@runs(*(query for query in QUERIES.values() if query not in [*STATED_IN_SQL, models.quality_gate_fail_fast]), on=["empty_dir"])
+@runs(*(query for query in QUERIES.values() if query not in CHECKED_WHEN_EMPTY), on=["empty_dir"])
 def test_empty_tables_give_no_rows(result):
     assert result.count() == 0

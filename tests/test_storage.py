@@ -60,8 +60,9 @@ def test_the_bucket_count_outlives_the_session_settings(spark, table):
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table):
     value = F.when(F.col("id") < 999, 0).otherwise(F.raise_error("stopped"))
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("key"), value.alias("value"))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(1000).select(F.col("id").cast("string").alias("key"), value.alias("value")), clustered=True)
+        table.replace(rows, clustered=True)
     assert_same_rows(table.read(), ROWS)
 
 

@@ -13,7 +13,15 @@ from citelake.streaming.events import CurrentRows, RevisionBursts
 from citelake.streaming.headings import HeadingCounts
 from citelake.streaming.mirror import land_files, maintain_mirror
 from citelake.streaming.replay import catch_up
-from tests.support.builders import citation_xml, delete_document, delete_xml, event_row, raw_row, table_frame, upsert_document
+from tests.support.builders import (
+    citation_xml,
+    delete_document,
+    delete_xml,
+    event_row,
+    raw_row,
+    table_frame,
+    upsert_document,
+)
 from tests.support.compare import assert_same_rows, column
 
 
@@ -62,7 +70,8 @@ def test_a_late_event_joins_two_bursts(spark, tmp_path):
 def test_heading_counts_survive_a_crash_between_their_two_tables(spark, tmp_path, crash_once_after):
     def indexed(pmid, *codes):
         document = upsert_document(pmid)
-        document["MedlineCitation"]["MeshHeadingList"] = {"MeshHeading": [{"DescriptorName": {"@UI": code}} for code in codes]}
+        headings = [{"DescriptorName": {"@UI": code}} for code in codes]
+        document["MedlineCitation"]["MeshHeadingList"] = {"MeshHeading": headings}
         return document
 
     job = HeadingCounts(spark, tmp_path / "job")

@@ -27,13 +27,15 @@ def citation_with(inner, prolog="", encoding="utf-8"):
 @pytest.mark.parametrize(
     "inner, expected",
     [
-        ("<A> x  y </A><B/><C K='v'/><D K='v'>t</D>", {"A": "x  y", "B": None, "C": {"@K": "v"}, "D": {"@K": "v", "#text": "t"}}),
+        ("<A> x  y </A><B/>", {"A": "x  y", "B": None}),
+        ("<C K='v'/><D K='v'>t</D>", {"C": {"@K": "v"}, "D": {"@K": "v", "#text": "t"}}),
         ("<PMID>007</PMID><A>1</A><B/><A/><A>3</A>", {"PMID": ["007"], "A": ["1", None, "3"], "B": None}),
         ("<A K='1'><K>2</K></A>", {"A": {"@K": "1", "K": "2"}}),
         ("<A>x <b>y</b> z</A>", {"A": {"b": "y", "#text": "x  z"}}),
         ("<ArticleTitle>Salt <i>in</i> H<sub>2</sub>O.</ArticleTitle>", {"ArticleTitle": "Salt in H2O."}),
         ("<AbstractText L='a'><b K='v'><i>x</i></b></AbstractText>", {"AbstractText": {"@L": "a", "#text": "x"}}),
-        ("<Affiliation>x <![CDATA[<y>]]><!-- no --> &amp; &#x1F600;<?pi no?></Affiliation>", {"Affiliation": "x <y> & 😀"}),
+        ("<Affiliation>x <![CDATA[<y>]]><!-- no --> z<?pi no?></Affiliation>", {"Affiliation": "x <y> z"}),
+        ("<A>&amp; &#x1F600;</A>", {"A": "& 😀"}),
         ("<a:A xmlns:a='urn:a b'>1</a:A><A xmlns='urn:b'>2</A>", {"A": ["1", "2"]}),
         ("<A xmlns:p='urn:p' p:k='1' xml:lang='de'/>", {"A": {"@p:k": "1", "@xml:lang": "de"}}),
         ("", None),
@@ -44,7 +46,8 @@ def test_document_shapes(inner, expected):
 
 
 def test_records_come_in_document_order_from_any_depth():
-    entries = [f"<Entry><Other/><Deep>{citation_xml(str(n))}</Deep>{delete_xml(str(n), '')}</Entry>" for n in range(900)]
+    entry = "<Entry><Other/><Deep>{}</Deep>{}</Entry>"
+    entries = [entry.format(citation_xml(str(n)), delete_xml(str(n), "")) for n in range(900)]
     found = documents(packed("<Section>", *entries[:500], "</Section>", *entries[500:]))
     assert [document["MedlineCitation"]["PMID"][0]["#text"] for document in found[::2]] == [str(n) for n in range(900)]
     assert [document["DeleteCitation"] for document in found[1::2]] == [[{"PMID": [str(n), None]}] for n in range(900)]
@@ -57,12 +60,19 @@ def test_a_record_may_be_the_root():
 def test_names_are_options():
     options = XmlOptions({"Book": "book"}, flatten_tags=frozenset({"Blurb"}), list_tags=frozenset({"Tag"}))
     content = packed("<Book><Blurb>a <b>b</b></Blurb><Tag>t</Tag><PMID>1</PMID></Book>", citation_xml("2"))
-    assert documents(content, options) == [{"Book": {"Blurb": "a b", "Tag": ["t"], "PMID": "1"}, "_record_type": "book"}]
+    book = {"Blurb": "a b", "Tag": ["t"], "PMID": "1"}
+    assert documents(content, options) == [{"Book": book, "_record_type": "book"}]
 
 
 @pytest.mark.parametrize(
     "declared, codec, text",
-    [("ISO-8859-1", "latin-1", "Å"), ("UTF-8", "utf-8-sig", "Å"), ("UTF-16", "utf-16", "😀"), ("windows-1252", "cp1252", "€"), ("Shift_JIS", "sjis", "医")],
+    [
+        ("ISO-8859-1", "latin-1", "Å"),
+        ("UTF-8", "utf-8-sig", "Å"),
+        ("UTF-16", "utf-16", "😀"),
+        ("windows-1252", "cp1252", "€"),
+        ("Shift_JIS", "sjis", "医"),
+    ],
 )
 def test_declared_encodings(declared, codec, text):
     content = citation_with(f"<A>{text}</A>", f"<?xml version='1.0' encoding='{declared}'?>", codec)
@@ -74,13 +84,16 @@ def test_gzip_members_are_read_as_one_file():
     assert documents(gzip.compress(xml[:30]) + gzip.compress(xml[30:])) == documents(packed(citation_xml("1")))
 
 
-@pytest.mark.parametrize("content", [b"", gzip.compress(b""), packed(), packed("<Book/><!-- <MedlineCitation/> -->")], ids=range(4))
+@pytest.mark.parametrize(
+    "content", [b"", gzip.compress(b""), packed(), packed("<Book/><!-- <MedlineCitation/> -->")], ids=range(4)
+)
 def test_files_without_records(content):
     assert documents(content) == []
 
 
 UNREACHABLE_DTD = "<!DOCTYPE Set SYSTEM 'https://dtd.invalid/set.dtd'>"
-ENTITY_BOMB = "<!DOCTYPE Set [<!ENTITY e0 'x'>" + "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 10}'>" for n in range(9)) + "]>"
+TENFOLD_ENTITIES = "".join("<!ENTITY e{} '{}'>".format(n + 1, f"&e{n};" * 10) for n in range(9))
+ENTITY_BOMB = f"<!DOCTYPE Set [<!ENTITY e0 'x'>{TENFOLD_ENTITIES}]>"
 
 SOUND = {
     "small entity": lambda: citation_with("<A>&e;</A>", "<!DOCTYPE Set [<!ENTITY e 'x'>]>"),
@@ -151,4 +164,5 @@ def test_a_damaged_file_fails_shredding_by_name_but_not_validation(spark):
     files = frame(spark, FILES, [("good.xml.gz", packed(citation_xml("1"))), ("bad.xml.gz", DAMAGED["cut-off XML"]())])
     with pytest.raises(PythonException, match="Cannot read bad.xml.gz: malformed XML"):
         shred_xml(files).collect()
-    assert_same_rows(validate_files(files).select("file_name", "status"), [("good.xml.gz", "ok"), ("bad.xml.gz", "rejected")])
+    verdicts = validate_files(files).select("file_name", "status")
+    assert_same_rows(verdicts, [("good.xml.gz", "ok"), ("bad.xml.gz", "rejected")])
