@@ -48,7 +48,7 @@ def cocited_articles(changes: DataFrame, min_citers: int = 2) -> DataFrame:
 def citation_pagerank(changes: DataFrame) -> DataFrame:
     """Every current article with its number of citers and its PageRank in the citation network."""
     articles = _citing_articles(changes)
-    edges = _citations(articles).select(F.col("source_id").alias("source"), F.col("cited_id").alias("target"))
+    edges = materialize(_citations(articles).withColumnsRenamed({"source_id": "source", "cited_id": "target"}))
     scores = pagerank(articles.select(F.col("source_id").alias("node")), edges)
     citers = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("citers"))
     ranked = scores.join(citers, "node", "left").fillna({"citers": 0})

@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelake.functions.articles import DEFAULT_LANGUAGE, in_knowledge, publication_year
 from citelake.functions.text import ascii_lower
+from citelake.operators.current import current_fields
 from citelake.operators.joins import join_lookup
 from citelake.operators.ranking import top_per_group
-from citelake.operators.shred import validate_files
+from citelake.operators.shred import shred_xml, validate_files
+from citelake.operators.staging import raw_records, stage
 from citelake.sources.archive import archived_feed
 
 CHECKSUM_SUFFIX = ".md5"
 
 
+def articles_per_year(files: DataFrame, language: str | None = DEFAULT_LANGUAGE) -> DataFrame:
+    """How many articles the knowledge table would hold per year, straight from (feed, file_name, content) rows."""
+    records = raw_records(shred_xml(files.select("feed", "file_name", "content")), ingestion_ts=0.0)
+    fields = publication_year().alias("publication_year"), in_knowledge(language).alias("kept")
+    articles = current_fields(stage(records), *fields)
+    return articles.where("kept").groupBy("publication_year").agg(F.count("*").alias("articles"))
+
+
 def file_manifest(archive: DataFrame) -> DataFrame:
     """One row per feed file with its size, its ``checksum`` (ok, missing or mismatch) and whether it is late.
 

@@ -28,7 +28,7 @@ _DRAWS_PER_ORDERING = 3
 _TERMS_PER_STEP = 8192
 
 
-def similar_abstracts(citations: DataFrame, k: int = 5, orderings: int = 12, block: int = 256) -> DataFrame:
+def similar_abstracts(citations: DataFrame, k: int = 5, orderings: int = 8, block: int = 256) -> DataFrame:
     """Up to ``k`` close neighbours of each article that has an abstract, each with its exact cosine.
 
     More ``orderings``, or a larger ``block`` of articles compared together, find more of the very best ones.

@@ -23,6 +23,8 @@ from citelake.sources.xml import XmlOptions
 
 log = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 20_000
+
 # The least time between two loads, in seconds, even if the clock stands still or is set back.
 _LOAD_TIME_STEP = 0.001
 
@@ -85,6 +87,16 @@ def load_feed(
     return names
 
 
+def load_all_new_files(warehouse: Warehouse, base: str, feed: str, files_per_load: int = FILES_PER_LOAD) -> list[str]:
+    """Load everything above the cursor in loads of ``files_per_load``, so that a stop loses one at most."""
+    names = []
+    while True:
+        loaded = load_feed(warehouse, base, feed, max_files=files_per_load)
+        names += loaded
+        if len(loaded) < files_per_load:
+            return names
+
+
 def load_late_files(
     warehouse: Warehouse, base: str, feed: str, xml_options: XmlOptions = XmlOptions()
 ) -> list[str]:
@@ -97,11 +109,10 @@ def load_late_files(
     loaded = warehouse.raw(feed).select("file_name").distinct()
     unseen = passed.select("file_name").join(loaded, "file_name", "left_anti")
     late_files = passed.where(F.col("file_name").isin([row["file_name"] for row in unseen.collect()]))
-    records = Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name"))
-    if records.count:
-        require_full_refresh(warehouse)
-        warehouse.append_raw(raw_records(records.rows, _next_load_time(warehouse)), f"late-{uuid.uuid4().hex}")
-    records.discard()
+    with Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name")) as records:
+        if records.count:
+            require_full_refresh(warehouse)
+            warehouse.append_raw(raw_records(records.rows, _next_load_time(warehouse)), f"late-{uuid.uuid4().hex}")
     return sorted(records.metrics["names"])
 
 

@@ -12,7 +12,7 @@ from citelake.operators.changes import FEED_ORDER, after_watermark, high_water_m
 from citelake.operators.current import adopt_citations
 from citelake.operators.marts import author_table, knowledge_table, mesh_table
 from citelake.plans.parallel import run_together
-from citelake.sources.partitioned import replace_partitions
+from citelake.sources.partitioned import write_partitioned
 from citelake.sources.scratch import Snapshot, materialize
 from citelake.sources.tables import read_table
 from citelake.sources.warehouse import Warehouse
@@ -110,7 +110,7 @@ def _rewrite_years(warehouse: Warehouse, knowledge: DataFrame, years: list[int |
     if not years:
         return
     chosen = F.col(YEAR).isin(years) | (F.col(YEAR).isNull() & F.lit(None in years))
-    replace_partitions(knowledge.where(chosen).hint("rebalance", YEAR), warehouse.knowledge_path, YEAR, years)
+    write_partitioned(knowledge.where(chosen), warehouse.knowledge_path, YEAR, years)
 
 
 def raw_with_copies(warehouse: Warehouse, feed: str) -> DataFrame:
@@ -135,5 +135,4 @@ def compact_raw(warehouse: Warehouse, feed: str) -> None:
         F.max(F.struct("ingestion_ts", "load", "content_hash", "raw_data")).alias("last"),
         F.sum("copies").alias("copies"),
     )
-    rows = survivors.select(*record, "last.*", "copies").hint("rebalance", "load")
-    replace_partitions(rows, warehouse.raw_path(feed), "load", loads)
+    write_partitioned(survivors.select(*record, "last.*", "copies"), warehouse.raw_path(feed), "load", loads)

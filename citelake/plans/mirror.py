@@ -6,7 +6,7 @@ import logging
 
 from citelake.functions.articles import DEFAULT_LANGUAGE
 from citelake.plans.build import BuildOptions, build_warehouse, stored_changes
-from citelake.plans.ingest import load_feed, load_late_files, pending_files, start_new_release
+from citelake.plans.ingest import load_all_new_files, load_late_files, pending_files, start_new_release
 from citelake.sources.feed import BASELINE, feeds_of
 from citelake.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def refresh_mirror(
     loaded = {}
     for feed in feeds:
         late = load_late_files(warehouse, base, feed) if late_files else []
-        loaded[feed] = late + load_feed(warehouse, base, feed)
+        loaded[feed] = late + load_all_new_files(warehouse, base, feed)
     options = BuildOptions(language, fail_fast, strict_dates)
     build_warehouse(warehouse, stored_changes(warehouse), options, full_refresh)
     return loaded

@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.analytics import files as file_reports
-from citelake.functions.articles import in_knowledge, publication_year
 from citelake.functions.dates import utc_date
-from citelake.operators.current import current_fields
 from citelake.operators.shred import flatten_markup, shred_xml, validate_files
-from citelake.operators.staging import of_feed, raw_records, record_type, stage
+from citelake.operators.staging import of_feed, record_type
 from citelake.plans.build import article_overview, stored_changes
 from citelake.plans.ingest import load_feed, load_late_files, pending_files
 from citelake.plans.merge import refresh_current
@@ -134,10 +132,7 @@ def late_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def articles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """After all updates and deletions, the number of English articles with an abstract in each year."""
-    files = _feed(spark, data_dir).select("feed", "file_name", "content")
-    changes = stage(raw_records(shred_xml(files), ingestion_ts=0.0))
-    articles = current_fields(changes, publication_year().alias("publication_year"), in_knowledge().alias("kept"))
-    return articles.where("kept").groupBy("publication_year").agg(F.count("*").alias("articles"))
+    return file_reports.articles_per_year(_feed(spark, data_dir))
 
 
 def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,9 @@ class KeyedTable:
         if not self.is_whole():
             raise RuntimeError(f"The last merge into {self.path} was cut off in its commit; rebuild the table.")
         key_bytes = F.octet_length(F.col(self.key).cast("string")) + _KEY_OVERHEAD_BYTES
-        changes = Snapshot(batch, buckets=F.collect_set(self._bucket()), key_bytes=F.sum(key_bytes))
-        if changes.count:
-            self._apply(changes, changes.rows if delete is None else changes.rows.where(~delete))
-        changes.discard()
+        with Snapshot(batch, buckets=F.collect_set(self._bucket()), key_bytes=F.sum(key_bytes)) as changes:
+            if changes.count:
+                self._apply(changes, changes.rows if delete is None else changes.rows.where(~delete))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row whose key is in ``keys``; unknown keys are ignored."""

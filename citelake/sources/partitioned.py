@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.session import defaults
 from citelake.sources import filesystem
 
 # How Spark spells a null value in a partition's folder name.
@@ -40,14 +41,16 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
         _write_empty_partition(rows, path, column, name)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the table at ``path`` in full, with one folder per value of ``column`` and one for null.
+def write_partitioned(rows: DataFrame, path: str, column: str, values: Iterable[object] | None = None) -> None:
+    """Replace the table at ``path``, or its partitions ``values``, with one folder per value of ``column``.
 
     Rows are rebalanced first, so a small partition is one file and a large one is shared among tasks.
     """
     if not column or column not in rows.columns:
         raise ValueError(f"A partitioned table needs one of its columns to partition by, not {column!r}.")
-    replace_partitions(rows.hint("rebalance", column), path, column, None)
+    # Opening a file is slow, so even a small table is written by several tasks.
+    with defaults(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):
+        replace_partitions(rows.hint("rebalance", column), path, column, values)
 
 
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:

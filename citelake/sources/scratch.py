@@ -39,6 +39,7 @@ class Snapshot:
     """The rows of a DataFrame, computed once into a scratch table.
 
     ``count`` and the aggregates in ``metrics`` are taken while the rows are written, at no extra pass.
+    In a ``with`` block, the table lasts until the block ends.
     """
 
     def __init__(self, rows: DataFrame, **metrics: Column) -> None:
@@ -52,6 +53,12 @@ class Snapshot:
         self.metrics: dict[str, Any] = observation.get
         self.count: int = self.metrics.pop("count")
 
+    def __enter__(self) -> Snapshot:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Free the folder that this snapshot made, once nothing reads ``rows`` any more."""
         file_system, location = filesystem.locate(self.rows.sparkSession, self._folder)

@@ -15,6 +15,8 @@ from citelake.functions.dates import SECONDS_PER_DAY, utc_date
 from citelake.operators.changes import FEED_ORDER, feed_position, is_delete, is_upsert, valid_events
 from citelake.sources import filesystem
 from citelake.sources.keyed import KeyedTable
+from citelake.sources.partitioned import overwrite_partitions
+from citelake.sources.scratch import Snapshot
 from citelake.sources.tables import read_table
 
 
@@ -50,6 +52,10 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
 
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows to the job's table. A replayed batch replaces what it wrote before."""
+        overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), self._path("table"), "batch")
+
     def _path(self, *names: str) -> str:
         return filesystem.join(self.folder, *names)
 
@@ -126,7 +132,7 @@ class RevisionBursts(StreamJob):
     def result(self) -> DataFrame:
         in_time = Window.partitionBy("pmid").orderBy("first_ts")
         after_pause = F.col("first_ts") - F.lag("last_ts").over(in_time) > self.gap_seconds
-        slots = self._table().read().withColumn("after_pause", after_pause)
+        slots = self._slots().withColumn("after_pause", after_pause)
         bursts = slots.withColumn("burst", F.count_if("after_pause").over(in_time)).groupBy("pmid", "burst").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -143,12 +149,14 @@ class RevisionBursts(StreamJob):
             F.count("*").alias("event_count"),
             F.count_if(is_delete()).alias("deletes"),
         )
-        writer = slots.withColumn("slot_id", F.concat_ws(":", "slot", "pmid")).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda batch, _: self._table().merge(batch))
+        return slots.writeStream.outputMode("update").foreachBatch(self._append)
 
-    def _table(self) -> KeyedTable:
-        schema = "slot_id string, pmid string, first_ts double, last_ts double, event_count bigint, deletes bigint"
-        return KeyedTable(self.spark, self._path("table"), "slot_id", schema)
+    def _slots(self) -> DataFrame:
+        """Each batch stores the slots it changed. A summary only ever grows, so the widest is the latest."""
+        schema = "pmid string, slot bigint, first_ts double, last_ts double, event_count bigint, deletes bigint"
+        grown = (F.max(name).alias(name) for name in ("last_ts", "event_count", "deletes"))
+        versions = read_table(self.spark, self._path("table"), schema)
+        return versions.groupBy("pmid", "slot").agg(F.min("first_ts").alias("first_ts"), *grown)
 
 
 class DeletionAlerts(StreamJob):
@@ -164,6 +172,10 @@ class DeletionAlerts(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         deletes = first_sightings(stream.where(is_delete()).select("pmid", "file_name"))
+        return deletes.writeStream.foreachBatch(self._alert)
+
+    def _alert(self, batch: DataFrame, batch_id: int) -> None:
+        """Stored first, the batch has a known size; while it is small, the mirror is scanned but not shuffled."""
         held = self.mirror.select(
             F.col("source_id").alias("pmid"),
             F.col("file_name").alias("stored_file"),
@@ -171,5 +183,6 @@ class DeletionAlerts(StreamJob):
             "doi",
             in_knowledge().alias("in_knowledge"),
         )
-        alerts = deletes.join(held, "pmid").where(F.col("file_name") > F.col("stored_file")).drop("stored_file")
-        return alerts.writeStream.format("parquet").option("path", self._path("table"))
+        with Snapshot(batch) as deletes:
+            alerts = deletes.rows.join(held, "pmid").where(F.col("file_name") > F.col("stored_file"))
+            self._append(alerts.drop("stored_file"), batch_id)

@@ -13,6 +13,7 @@ from citelake.operators.current import latest_fields
 from citelake.operators.staging import stage_baseline, stage_updates
 from citelake.sources.filesystem import Journal
 from citelake.sources.keyed import KeyedTable
+from citelake.sources.scratch import Snapshot
 from citelake.sources.tables import read_table
 from citelake.streaming.events import StreamJob
 
@@ -57,7 +58,7 @@ class HeadingCounts(StreamJob):
             return
         record_path = self._path("replacements", f"step={step}")
         if step > steps["recorded"]:
-            self._replacements(changes).write.mode("overwrite").parquet(record_path)
+            self._record_replacements(changes, record_path)
             self._progress.append({**steps, "recorded": step})
         replaced = read_table(self.spark, record_path, f"source_id string, version {_VERSION}, old {_VERSION}")
         self._articles.merge(replaced.drop("old"))
@@ -65,16 +66,18 @@ class HeadingCounts(StreamJob):
         counts.write.mode("overwrite").parquet(self._path("counts", f"step={step}"))
         self._progress.append({"recorded": step, "applied": step})
 
-    def _replacements(self, changes: DataFrame) -> DataFrame:
-        """The versions in ``changes`` that are later than the stored ones. A delete is one without headings."""
+    def _record_replacements(self, changes: DataFrame, path: str) -> None:
+        """Write the versions that are later than the stored ones, beside those. A delete has no headings."""
         version = F.struct(
             feed_position().alias("position"),
             citation.heading_codes(F.col("document")).alias("headings"),
             in_knowledge().alias("in_knowledge"),
         )
-        latest = latest_fields(changes, version.alias("version")).drop("operation")
-        both = latest.join(self._articles.read().withColumnRenamed("version", "old"), "source_id", "left")
-        return both.where(F.col("old").isNull() | (F.col("version.position") > F.col("old.position")))
+        with Snapshot(latest_fields(changes, version.alias("version")).drop("operation")) as latest:
+            stored = self._articles.read().join(latest.rows.select("source_id"), "source_id", "left_semi")
+            both = latest.rows.join(stored.withColumnRenamed("version", "old"), "source_id", "left")
+            later = both.where(F.col("old").isNull() | (F.col("version.position") > F.col("old.position")))
+            later.write.mode("overwrite").parquet(path)
 
     def _counts(self, step: int) -> DataFrame:
         return read_table(self.spark, self._path("counts", f"step={step}"), _COUNTS)

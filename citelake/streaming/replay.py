@@ -7,13 +7,13 @@ and stops when it has caught up, so every part after the first is a restart from
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from citelake.session import defaults
 from citelake.sources.archive import restore_files
 from citelake.sources.feed import stream_feeds
 from citelake.sources.scratch import scratch_folder
@@ -29,14 +29,17 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_settings_lock = Lock()
+# Adaptive execution sizes neither a stream's state partitions nor the job that looks up each batch's files.
+ONE_PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = Lock()
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Run a streaming job until it has processed all input that is there now."""
-    # Left to itself, Spark starts one task for each new file just to look it up.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, STATE_SETTINGS | listing):
+    cores = str(spark.sparkContext.defaultParallelism)
+    with _starting, defaults(spark, STATE_SETTINGS | dict.fromkeys(ONE_PER_CORE_SETTINGS, cores)):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -66,17 +69,3 @@ def _in_order(rows: DataFrame, arrival: Column, parts: int) -> Iterator[DataFram
         yield rows.where(arrival <= cut)
         rows = rows.where(arrival > cut)
     yield rows
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the ``settings`` that the session leaves unset, for the duration of the block."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's zone is noticed.
@@ -57,23 +58,25 @@ def data_dir(request: pytest.FixtureRequest, folder: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def started_queries(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """The queries of all selected tests, run side by side because each leaves most cores idle on such small data."""
+def query_outcomes(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """The queries of all selected tests, run side by side because each leaves most cores idle on such small data.
+
+    All have ended before any test goes on, so no other test's patches can reach them.
+    """
 
     def run(query: Callable, data_dir: str) -> DataFrame:
         return materialize(query(spark, data_dir))
 
     tests = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     wanted = dict.fromkeys((params["query"], params["folder"]) for params in tests)
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(query, folder): pool.submit(run, query, request.getfixturevalue(folder)) for query, folder in wanted}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(query, folder): pool.submit(run, query, request.getfixturevalue(folder)) for query, folder in wanted}
 
 
 @pytest.fixture
-def result(started_queries: dict[tuple, Future], query: Callable, folder: str) -> DataFrame:
+def result(query_outcomes: dict[tuple, Future], query: Callable, folder: str) -> DataFrame:
     """What the query of a test that is marked with ``runs`` returned."""
-    return started_queries[query, folder].result()
+    return query_outcomes[query, folder].result()
 
 
 @pytest.fixture

@@ -2,7 +2,14 @@
 
 import pytest
 
-from citelake.plans.ingest import feed_state, load_feed, load_late_files, pending_files, start_new_release
+from citelake.plans.ingest import (
+    feed_state,
+    load_all_new_files,
+    load_feed,
+    load_late_files,
+    pending_files,
+    start_new_release,
+)
 from citelake.sources.feed import BASELINE, UPDATES, scan_feed, select_feeds
 from citelake.sources.filesystem import Journal
 from tests.support.builders import Publisher, citation_xml, delete_xml
@@ -64,6 +71,20 @@ def test_a_failed_load_changes_neither_rows_nor_cursor(warehouse, publisher):
     assert column(warehouse.raw(UPDATES), "file_name") == ["n1.xml.gz", "n2.xml.gz", "n3.xml.gz"]
 
 
+def test_a_large_feed_keeps_the_loads_before_a_damaged_file(warehouse, publisher):
+    for name in ("n1", "n2", "n3", "n5"):
+        publisher.baseline(name, ARTICLE)
+    publisher.put("baseline/n4.xml.gz", DAMAGED)
+    with pytest.raises(Exception, match="Cannot read n4.xml.gz"):
+        load_all_new_files(warehouse, publisher.base, BASELINE, files_per_load=2)
+
+    publisher.baseline("n4", ARTICLE)
+    resumed = load_all_new_files(warehouse, publisher.base, BASELINE, files_per_load=2)
+
+    assert resumed == ["n3.xml.gz", "n4.xml.gz", "n5.xml.gz"]
+    assert column(warehouse.raw(BASELINE), "file_name") == ["n1.xml.gz", "n2.xml.gz", *resumed]
+
+
 def test_a_stop_between_commit_and_cursor_leaves_no_duplicates(warehouse, publisher, monkeypatch):
     append = Journal.append
 
