@@ -87,6 +87,7 @@ def completeness_by_year(citations: DataFrame) -> DataFrame:
         F.count("title").alias("with_title"),
         F.count("abstract_text").alias("with_abstract"),
         F.count("doi").alias("with_doi"),
+        # One short field of a list has the list's length, and is all that the scan then reads.
         F.count_if(F.array_size("authors.initials") > 0).alias("with_authors"),
         F.count_if(F.array_size("mesh_terms.major_topic") > 0).alias("with_headings"),
         F.count_if(articles.has_language("eng")).alias("english"),

@@ -1,4 +1,8 @@
-"""Statistics of authors, over a table of current articles. An author is a name key, counted once per article."""
+"""Statistics of authors, over a table of current articles. An author is a name key, counted once per article.
+
+Computed lists are unfolded with ``explode_outer``. For a plain ``explode`` the optimizer adds a filter on the list,
+and then computes it three times.
+"""
 
 from __future__ import annotations
 

@@ -7,9 +7,6 @@ The sort cuts the work into equal parts however common a word or a text is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +15,7 @@ from pyspark.sql import functions as F
 from citelake.functions.articles import article_words, has_abstract
 from citelake.learning.features import flattened
 from citelake.operators.joins import join_lookup
-from citelake.operators.ranking import top_per_group
+from citelake.operators.ranking import scan_in_order, top_per_group
 from citelake.sources.scratch import Snapshot, materialize
 
 # Articles that agree in their first drawn word are ordered by a second and a third.
@@ -33,15 +30,10 @@ def similar_abstracts(citations: DataFrame, k: int = 5, orderings: int = 8, bloc
 
     More ``orderings``, or a larger ``block`` of articles compared together, find more of the very best ones.
     """
-    vectors = tfidf_vectors(citations.where(has_abstract()))
-    draw = F.arrow_udf(lambda terms, weights: _draw_terms(terms, weights, orderings), "array<bigint>")
-    signed = materialize(vectors.withColumn("draws", draw("terms", "weights")))
-    ordering = F.col("ordering")
-    placed = signed.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
-    draws = (F.col("draws")[ordering * _DRAWS_PER_ORDERING + n] for n in range(_DRAWS_PER_ORDERING))
-    in_order = placed.orderBy(ordering, *draws, F.xxhash64("source_id", ordering))
-    found = in_order.select("source_id", "terms", "weights").mapInArrow(
-        partial(_best_in_blocks, k, block), "source_id string, neighbour_id string, similarity double"
+    vectors = materialize(tfidf_vectors(citations.where(has_abstract())))
+    placed = vectors.join(_blocks(vectors, orderings, block), "source_id")
+    found = placed.groupBy("ordering", "block").applyInArrow(
+        lambda articles: _best_in_block(articles, k), "source_id string, neighbour_id string, similarity double"
     )
     pairs = found.groupBy("source_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(pairs, ["source_id"], [F.desc("similarity"), "neighbour_id"], k, "neighbour_rank")
@@ -70,6 +62,16 @@ def tfidf_vectors(articles: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(vectors: DataFrame, orderings: int, size: int) -> DataFrame:
+    """(source_id, ordering, block), where a block is ``size`` articles that follow each other in an ordering."""
+    draw = F.arrow_udf(lambda terms, weights: _draw_terms(terms, weights, orderings), "array<array<bigint>>")
+    drawn = vectors.select("source_id", F.posexplode(draw("terms", "weights")).alias("ordering", "draws"))
+    draws = {f"draw_{n}": F.col("draws")[n] for n in range(_DRAWS_PER_ORDERING)}
+    keyed = materialize(drawn.withColumns(draws | {"lot": F.xxhash64("source_id", "ordering")}).drop("draws"))
+    ranked = scan_in_order(keyed, "ordering", [*draws, "lot", "source_id"], addend=F.lit(1))
+    return ranked.select("source_id", "ordering", F.ceil(F.col("running") / size).alias("block"))
+
+
 def _draw_terms(terms: pa.Array, weights: pa.Array, orderings: int) -> pa.Array:
     """Draw terms from each vector in proportion to their squared weight, with the same luck for all vectors."""
     (values, rows), (strengths, _) = flattened(terms), flattened(weights)
@@ -80,7 +82,8 @@ def _draw_terms(terms: pa.Array, weights: pa.Array, orderings: int) -> pa.Array:
         waits = -np.log(_uniform(distinct, draw))[position] / strengths**2
         first = waits == np.minimum.reduceat(waits, starts)[rows]
         draws[rows[first], draw] = values[first]
-    return pa.FixedSizeListArray.from_arrays(draws.ravel(), draws.shape[1]).cast(pa.list_(pa.int64()))
+    per_ordering = pa.FixedSizeListArray.from_arrays(draws.ravel(), _DRAWS_PER_ORDERING)
+    return pa.FixedSizeListArray.from_arrays(per_ordering, orderings).cast(pa.list_(pa.list_(pa.int64())))
 
 
 def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
@@ -89,22 +92,14 @@ def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
     return (((hashes.view(np.uint64) * multiplier) >> 12) + 0.5) / 2.0**52
 
 
-def _best_in_blocks(k: int, block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), block):
-            yield _best_in_block(batch.slice(start, block), k)
-
-
-def _best_in_block(articles: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    # Where one ordering ends and the next begins, an article can be in the block twice.
-    _, once = np.unique(articles["source_id"].dictionary_encode().indices.to_numpy(), return_index=True)
-    articles = articles.take(once)
+def _best_in_block(block: pa.Table, k: int) -> pa.Table:
+    (articles,) = block.sort_by("source_id").combine_chunks().to_batches()
     cosines = _cosines(articles)
     np.fill_diagonal(cosines, 0)
     best = np.argpartition(-cosines, min(k, len(articles) - 1), axis=1)[:, :k]
     rows, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
     others, ids = best[rows, places], articles["source_id"]
-    return pa.record_batch({
+    return pa.table({
         "source_id": ids.take(rows),
         "neighbour_id": ids.take(others),
         "similarity": np.minimum(cosines[rows, others], 1.0),

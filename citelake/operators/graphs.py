@@ -11,6 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +55,17 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each edge's higher root under its lower one, until every node points at its component's lowest."""
     edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
+    nodes = ends.unique().sort()
+    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -78,10 +78,13 @@ def build_models(warehouse: Warehouse, changes: DataFrame, options: BuildOptions
         warehouse.journal("checks").append(gate.outcomes)
 
 
+def _published(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {"authors": warehouse.authors.read(), "mesh": warehouse.mesh.read(), "knowledge": warehouse.knowledge()}
+
+
 def article_overview(warehouse: Warehouse) -> DataFrame:
     """Each current article with what is published of it: ``in_knowledge``, ``author_rows``, ``mesh_rows``."""
-    tables = {"knowledge": warehouse.knowledge(), "authors": warehouse.authors.read(), "mesh": warehouse.mesh.read()}
-    tagged = (rows.select("source_id", F.lit(name).alias("table")) for name, rows in tables.items())
+    tagged = (rows.select("source_id", F.lit(name).alias("table")) for name, rows in _published(warehouse).items())
     counts = reduce(DataFrame.unionByName, tagged).groupBy("source_id").agg(
         F.bool_or(F.col("table") == "knowledge").alias("in_knowledge"),
         F.count_if(F.col("table") == "authors").alias("author_rows"),
@@ -95,13 +98,7 @@ def model_overview(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Per model, its rows, its distinct PMIDs and how many of its checks the last build found violated."""
     views = F.array(*(F.when(scope, model) for model, scope in view_scopes().items()))
     keys = changes.select(F.explode(F.array_compact(views)).alias("model"), "pmid")
-    tables = {
-        "silver": warehouse.current.read(),
-        "authors": warehouse.authors.read(),
-        "mesh": warehouse.mesh.read(),
-        "knowledge": warehouse.knowledge(),
-    }
-    for model, rows in tables.items():
+    for model, rows in {"silver": warehouse.current.read(), **_published(warehouse)}.items():
         keys = keys.unionByName(rows.select(F.lit(model).alias("model"), F.col("source_id").alias("pmid")))
     sizes = keys.groupBy("model").agg(F.count("*").alias("row_count"), F.count_distinct("pmid").alias("pmid_count"))
     checks = warehouse.check_report().groupBy("model").agg(

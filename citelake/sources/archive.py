@@ -32,7 +32,7 @@ def restore_files(files: DataFrame, base_uri: str) -> None:
 
 def _write_files(base_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file gets its name once it is whole, so a repeated task or a watching stream never sees a part."""
-    file_system, base = FileSystem.from_uri(quote(base_uri, safe=":/@"))
+    file_system, base = FileSystem.from_uri(quote(base_uri, safe=":/@").replace("s3a://", "s3://"))
     for batch in batches:
         for folder in batch["folder"].unique().to_pylist():
             file_system.create_dir(_child(base, folder))

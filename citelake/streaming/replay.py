@@ -6,6 +6,7 @@ and stops when it has caught up, so every part after the first is a restart from
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from threading import Lock
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from citelake.functions.dates import SECONDS_PER_DAY, utc_day
 from citelake.session import defaults
 from citelake.sources.archive import restore_files
 from citelake.sources.feed import stream_feeds
@@ -63,9 +65,9 @@ def replay_files(archive: DataFrame, writer_of: WriterOf, deliveries: int = 3) -
 
 
 def _in_order(rows: DataFrame, arrival: Column, parts: int) -> Iterator[DataFrame]:
-    """``rows`` cut into about equal, consecutive ranges of ``arrival``."""
-    shares = [part / parts for part in range(1, parts)]
-    for cut in sorted(set(rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01))):
-        yield rows.where(arrival <= cut)
-        rows = rows.where(arrival > cut)
-    yield rows
+    """``rows`` cut into at most ``parts`` runs of whole days of ``arrival``, which is in epoch seconds."""
+    days = sorted(row[0] for row in rows.select(utc_day(arrival)).distinct().collect())
+    length = max(math.ceil(len(days) / parts), 1)
+    for start in range(0, len(days), length):
+        run = days[start : start + length]
+        yield rows.where((arrival >= run[0] * SECONDS_PER_DAY) & (arrival < (run[-1] + 1) * SECONDS_PER_DAY))

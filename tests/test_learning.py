@@ -196,7 +196,10 @@ def without_held_out_labels(article):
     return {**article, "authors": authors, "mesh_terms": [{"descriptor_ui": "D99"}]}
 
 
-@pytest.mark.parametrize("job", [indexing.suggest_headings, topics.abstract_topics, people.disambiguate_authors])
+@pytest.mark.parametrize(
+    "job",
+    [indexing.suggest_headings, topics.abstract_topics, people.disambiguate_authors, neighbours.similar_abstracts],
+)
 def test_neither_held_out_labels_nor_row_order_affect_a_model(spark, odd_dir, job):
     articles = list(stored(odd_dir).values())
     altered = table_frame(spark, "stored_citations", [*map(without_held_out_labels, reversed(articles))])
