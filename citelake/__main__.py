@@ -12,6 +12,7 @@ from citelake.plans.mirror import refresh_mirror
 from citelake.session import build_session
 from citelake.sources.feed import TARGETS
 from citelake.sources.warehouse import Warehouse
+from citelake.sources.xml import UnreadableFile
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             fail_fast=not args.report_only,
             strict_dates=args.strict_dates,
         )
-    except QualityGateError as error:
+    except (QualityGateError, UnreadableFile) as error:
         raise SystemExit(str(error)) from error
     for feed, names in files.items():
         span = f" ({names[0]} to {names[-1]})" if names else ""

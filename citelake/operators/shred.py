@@ -6,11 +6,15 @@ each task parses its files with the standard library. Every column but ``content
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,6 +80,17 @@ def validate_files(files: DataFrame, options: XmlOptions = XmlOptions()) -> Data
     return _expand_files(files, verdict, columns)
 
 
+@contextmanager
+def reading_files() -> Iterator[None]:
+    """Around an action on shredded files: raise a task's ``UnreadableFile`` as itself, not as a failed Spark job."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if reported := re.search(rf"{UnreadableFile.__name__}: (Cannot read .*)", str(error)):
+            raise UnreadableFile(reported[1]) from error
+        raise
+
+
 def _expand_files(files: DataFrame, rows_of_file: RowsOfFile, columns: str) -> DataFrame:
     copied = files.drop("content").schema
     added = StructType.fromDDL(columns)

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import functions as F
 
 from citelake import schemas
-from citelake.operators.shred import shred_xml
+from citelake.operators.shred import reading_files, shred_xml
 from citelake.operators.staging import raw_records
 from citelake.plans.merge import require_full_refresh
 from citelake.sources import filesystem
@@ -63,7 +63,7 @@ def load_feed(
 ) -> list[str]:
     """Append the records of the files above the feed's cursor, advance the cursor, and return their names.
 
-    The load commits as a whole: an unreadable file fails it and leaves the rows and the cursor as they were.
+    The load commits as a whole: a damaged file raises ``UnreadableFile`` and leaves rows and cursor as they were.
     A late file, whose name is below the cursor, is not read. ``max_files`` ends the load after that many
     of the lowest names, and the next one carries on from there. ``now`` replaces the clock, for backfills.
 
@@ -81,7 +81,8 @@ def load_feed(
     _save_state(warehouse, feed, replace(state, open_load=load))
     ingestion_ts = _next_load_time(warehouse, now)
     new_files = files.where(files["file_name"].between(names[0], names[-1]))
-    warehouse.append_raw(raw_records(shred_xml(new_files, xml_options), ingestion_ts), load)
+    with reading_files():
+        warehouse.append_raw(raw_records(shred_xml(new_files, xml_options), ingestion_ts), load)
     _save_state(warehouse, feed, FeedState(names[-1], ingestion_ts))
     log.info("Loaded %d %s files, up to %s", len(names), feed, names[-1])
     return names
@@ -109,7 +110,7 @@ def load_late_files(
     loaded = warehouse.raw(feed).select("file_name").distinct()
     unseen = passed.select("file_name").join(loaded, "file_name", "left_anti")
     late_files = passed.where(F.col("file_name").isin([row["file_name"] for row in unseen.collect()]))
-    with Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name")) as records:
+    with reading_files(), Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name")) as records:
         if records.count:
             require_full_refresh(warehouse)
             warehouse.append_raw(raw_records(records.rows, _next_load_time(warehouse)), f"late-{uuid.uuid4().hex}")

@@ -29,7 +29,7 @@ def refresh_mirror(
     """Bring a mirror up to date with the publisher's folders, and return the files loaded per feed.
 
     Each run starts from the warehouse's stored state alone, so one that was stopped can simply be started
-    again. An unreadable file or a violated check raises an error.
+    again. A damaged file raises ``UnreadableFile``, and a violated check ``QualityGateError``.
 
     Args:
         base: The folder that holds ``baseline`` and ``updatefiles``, on any file system that Spark reads.

@@ -10,8 +10,6 @@ import datetime as dt
 import logging
 from collections.abc import Iterator
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +95,8 @@ def ingest_failed_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     downloads = Dataset(spark, data_dir).feed_downloads().withColumn("folder", F.lit(FEED_FOLDERS[UPDATES]))
     try:
         load_feed(warehouse, _restored(file_reports.first_downloads(downloads)), UPDATES)
-    except (PySparkException, Py4JJavaError) as error:
-        if UnreadableFile.__name__ not in str(error):
-            raise
-        log.warning("A damaged download failed the load; loading sound copies instead")
+    except UnreadableFile as error:
+        log.warning("%s; loading sound copies instead", error)
         load_feed(warehouse, _restored(file_reports.first_sound_downloads(downloads)), UPDATES)
     return record_listing(warehouse.raw(UPDATES)).drop("ingestion_ts")
 

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last components of the paths that match a glob ``pattern``, in order."""
     file_system, location = locate(spark, pattern)

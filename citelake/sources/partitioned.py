@@ -2,10 +2,12 @@
 
 Every write is a dynamic partition overwrite: Spark stages the new files out of sight and swaps them in only
 when the job commits. A job may therefore read the table it writes, and one that fails changes nothing.
+Only tables that this library created are ever written to.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 from citelake.session import defaults
 from citelake.sources import filesystem
 
+_MARKER = "_CITELAKE_TABLE"
+
 # How Spark spells a null value in a partition's folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Make ``rows`` the content of the partitions they fall in, and leave all others alone."""
+    _claim(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)
 
@@ -59,6 +64,17 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return [unquote(folder.partition("=")[2]) for folder in folders]
 
 
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark a new table as this library's, and refuse a folder that already holds anything else."""
+    table = re.sub(r"(/\w+=[^/]*)+$", "", path)
+    marker = filesystem.join(table, _MARKER)
+    if filesystem.exists(spark, marker):
+        return
+    if filesystem.matching_names(spark, filesystem.join(table, "[^_.]*")):
+        raise FileExistsError(f"{table} holds data that citelake did not write, so it is left alone.")
+    filesystem.touch(spark, marker)
+
+
 def _write_empty_partition(rows: DataFrame, path: str, column: str, name: str) -> None:
     spark = rows.sparkSession
     # Spark can name the null partition only in a text column.

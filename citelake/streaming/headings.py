@@ -13,6 +13,7 @@ from citelake.operators.current import latest_fields
 from citelake.operators.staging import stage_baseline, stage_updates
 from citelake.sources.filesystem import Journal
 from citelake.sources.keyed import KeyedTable
+from citelake.sources.partitioned import overwrite_partitions
 from citelake.sources.scratch import Snapshot
 from citelake.sources.tables import read_table
 from citelake.streaming.events import StreamJob
@@ -45,7 +46,7 @@ class HeadingCounts(StreamJob):
         self._apply(stage_baseline(baseline), _BASELINE_STEP)
 
     def result(self) -> DataFrame:
-        return self._counts(self._steps()["applied"])
+        return self._read("counts", self._steps()["applied"], _COUNTS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(
@@ -56,17 +57,15 @@ class HeadingCounts(StreamJob):
         steps = self._steps()
         if step <= steps["applied"]:
             return
-        record_path = self._path("replacements", f"step={step}")
         if step > steps["recorded"]:
-            self._record_replacements(changes, record_path)
+            self._record_replacements(changes, step)
             self._progress.append({**steps, "recorded": step})
-        replaced = read_table(self.spark, record_path, f"source_id string, version {_VERSION}, old {_VERSION}")
+        replaced = self._read("replacements", step, f"source_id string, version {_VERSION}, old {_VERSION}")
         self._articles.merge(replaced.drop("old"))
-        counts = _adjusted(self._counts(steps["applied"]), replaced)
-        counts.write.mode("overwrite").parquet(self._path("counts", f"step={step}"))
+        self._write("counts", step, _adjusted(self._read("counts", steps["applied"], _COUNTS), replaced))
         self._progress.append({"recorded": step, "applied": step})
 
-    def _record_replacements(self, changes: DataFrame, path: str) -> None:
+    def _record_replacements(self, changes: DataFrame, step: int) -> None:
         """Write the versions that are later than the stored ones, beside those. A delete has no headings."""
         version = F.struct(
             feed_position().alias("position"),
@@ -77,10 +76,13 @@ class HeadingCounts(StreamJob):
             stored = self._articles.read().join(latest.rows.select("source_id"), "source_id", "left_semi")
             both = latest.rows.join(stored.withColumnRenamed("version", "old"), "source_id", "left")
             later = both.where(F.col("old").isNull() | (F.col("version.position") > F.col("old.position")))
-            later.write.mode("overwrite").parquet(path)
+            self._write("replacements", step, later)
 
-    def _counts(self, step: int) -> DataFrame:
-        return read_table(self.spark, self._path("counts", f"step={step}"), _COUNTS)
+    def _read(self, table: str, step: int, schema: str) -> DataFrame:
+        return read_table(self.spark, self._path(table, f"step={step}"), schema)
+
+    def _write(self, table: str, step: int, rows: DataFrame) -> None:
+        overwrite_partitions(rows.withColumn("step", F.lit(step)), self._path(table), "step")
 
     def _steps(self) -> dict[str, int]:
         return self._progress.latest() or {"recorded": -1, "applied": -1}

@@ -12,6 +12,7 @@ from citelake.plans.ingest import (
 )
 from citelake.sources.feed import BASELINE, UPDATES, scan_feed, select_feeds
 from citelake.sources.filesystem import Journal
+from citelake.sources.xml import UnreadableFile
 from tests.support.builders import Publisher, citation_xml, delete_xml
 from tests.support.compare import assert_same_rows, column
 
@@ -61,7 +62,7 @@ def test_a_failed_load_changes_neither_rows_nor_cursor(warehouse, publisher):
     publisher.update("n2", ARTICLE)
     publisher.put("updatefiles/n3.xml.gz", DAMAGED)
 
-    with pytest.raises(Exception, match="Cannot read n3.xml.gz"):
+    with pytest.raises(UnreadableFile, match="^Cannot read n3.xml.gz"):
         load_feed(warehouse, publisher.base, UPDATES)
     assert feed_state(warehouse, UPDATES).cursor == "n1.xml.gz"
     assert column(warehouse.raw(UPDATES), "file_name") == ["n1.xml.gz"]
@@ -75,7 +76,7 @@ def test_a_large_feed_keeps_the_loads_before_a_damaged_file(warehouse, publisher
     for name in ("n1", "n2", "n3", "n5"):
         publisher.baseline(name, ARTICLE)
     publisher.put("baseline/n4.xml.gz", DAMAGED)
-    with pytest.raises(Exception, match="Cannot read n4.xml.gz"):
+    with pytest.raises(UnreadableFile, match="^Cannot read n4.xml.gz"):
         load_all_new_files(warehouse, publisher.base, BASELINE, files_per_load=2)
 
     publisher.baseline("n4", ARTICLE)

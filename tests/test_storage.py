@@ -72,6 +72,13 @@ def test_a_partitioned_table_needs_its_column(spark, tmp_path, column):
         write_partitioned(frame(spark, SCHEMA, ROWS), str(tmp_path / "table"), column)
 
 
+def test_a_folder_with_other_data_is_left_alone(spark, tmp_path):
+    frame(spark, SCHEMA, ROWS[:2]).write.partitionBy("value").parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError, match="did not write"):
+        write_partitioned(frame(spark, SCHEMA, ROWS[5:6]), str(tmp_path / "theirs"), "value")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "theirs")), ROWS[:2])
+
+
 def test_journal_gives_its_last_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "state"))
     assert journal.latest() is None
