@@ -35,7 +35,7 @@ def citing_retracted_work(changes: DataFrame) -> DataFrame:
 
 def cocited_articles(changes: DataFrame, min_citers: int = 2) -> DataFrame:
     """The pairs of current articles that are cited together, with the cosine of their sets of citers."""
-    edges = _citations(_citing_articles(changes))
+    edges = _links_to_current(_citing_articles(changes))
     baskets = Baskets(edges.groupBy("source_id").agg(F.collect_list("cited_id").alias("members")))
     return baskets.with_member_counts(baskets.pairs(min_citers)).select(
         F.col("a").alias("id_a"),
@@ -48,7 +48,7 @@ def cocited_articles(changes: DataFrame, min_citers: int = 2) -> DataFrame:
 def citation_pagerank(changes: DataFrame) -> DataFrame:
     """Every current article with its number of citers and its PageRank in the citation network."""
     articles = _citing_articles(changes)
-    edges = materialize(_citations(articles).withColumnsRenamed({"source_id": "source", "cited_id": "target"}))
+    edges = materialize(_links_to_current(articles).withColumnsRenamed({"source_id": "source", "cited_id": "target"}))
     scores = pagerank(articles.select(F.col("source_id").alias("node")), edges)
     citers = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("citers"))
     ranked = scores.join(citers, "node", "left").fillna({"citers": 0})
@@ -58,8 +58,9 @@ def citation_pagerank(changes: DataFrame) -> DataFrame:
 def author_h_index(changes: DataFrame) -> DataFrame:
     """Every author's articles, the citations and self-citations to them, and the h-index."""
     articles = _citing_articles(changes, author_set(citation.author_names(F.col("document"))).alias("names"))
-    links = articles.select("source_id", "names", F.explode("cites")).toDF("citing_id", "citing_names", "source_id")
-    citers = links.groupBy("source_id").agg(F.count("*").alias("citers"))
+    citers = articles.select(F.explode("cites").alias("source_id")).groupBy("source_id").agg(
+        F.count("*").alias("citers")
+    )
     cited = articles.join(citers, "source_id", "left").fillna({"citers": 0})
 
     # An author has one row per distinct citation count, and n distinct counts take about n * n / 2 citations.
@@ -70,9 +71,7 @@ def author_h_index(changes: DataFrame) -> DataFrame:
         F.sum(F.col("count") * F.col("citers")).alias("citations"),
         F.max(F.least("citers", "at_least")).cast("int").alias("h_index"),
     )
-    on_both = F.explode(F.array_intersect("names", "citing_names")).alias("name")
-    own = join_salted(links, articles, "source_id").select(on_both).groupBy("name").count()
-    return totals.join(own, "name", "left").select(
+    return totals.join(_self_citations(articles), "name", "left").select(
         uuid5(F.col("name")).alias("author_id"),
         "articles",
         "citations",
@@ -81,14 +80,30 @@ def author_h_index(changes: DataFrame) -> DataFrame:
     )
 
 
+def _self_citations(articles: DataFrame) -> DataFrame:
+    """(name, count) of the citations that have the author on both sides.
+
+    Of a citation's two bylines the shorter is looked up in the longer, so a consortium's is rarely unfolded.
+    """
+    sized = articles.withColumn("size", F.size("names"))
+    links = sized.select("source_id", "size", F.explode("cites").alias("cited_id"))
+    links = join_salted(links, sized.select("source_id", "size").toDF("cited_id", "cited_size"), "cited_id")
+    citing_is_shorter = F.col("size") <= F.col("cited_size")
+    ends = links.select(
+        F.when(citing_is_shorter, F.col("source_id")).otherwise(F.col("cited_id")).alias("shorter"),
+        F.when(citing_is_shorter, F.col("cited_id")).otherwise(F.col("source_id")).alias("longer"),
+    )
+    authorships = articles.select("source_id", F.explode("names"))
+    candidates = ends.join(authorships.toDF("shorter", "name"), "shorter")
+    return candidates.join(authorships.toDF("longer", "name"), ["longer", "name"], "left_semi").groupBy("name").count()
+
+
 def correction_families(changes: DataFrame) -> DataFrame:
     """The articles that updates, errata and retraction notices tie together, with each family's newest member."""
-    articles = materialize(
-        current_fields(changes, staged_date(), _links(*CORRECTS).alias("corrects"), _links(RETRACTS).alias("retracts"))
-    )
-    links = articles.select(F.col("source_id").alias("a"), "retracts", F.explode("corrects").alias("b"))
-    links = join_lookup(links, articles.select(F.col("source_id").alias("b")), "b", how="left_semi")
-    notices = links.where(F.array_contains("retracts", F.col("b"))).select(F.col("a").alias("source_id")).distinct()
+    fields = staged_date(), _links(*CORRECTS).alias("corrects"), _links(RETRACTS).alias("retracts")
+    articles = materialize(current_fields(changes, *fields))
+    links = _links_to_current(articles, "corrects").withColumnsRenamed({"source_id": "a", "cited_id": "b"})
+    notices = _links_to_current(articles, "retracts").select("source_id").distinct()
     members = (
         connected_components(links)
         .withColumnRenamed("node", "source_id")
@@ -113,7 +128,7 @@ def _citing_articles(changes: DataFrame, *columns: Column) -> DataFrame:
     return materialize(current_fields(changes, _links(CITES).alias("cites"), *columns))
 
 
-def _citations(articles: DataFrame) -> DataFrame:
-    """The (source_id, cited_id) whose cited article is current too."""
-    links = articles.select("source_id", F.explode("cites").alias("cited_id"))
+def _links_to_current(articles: DataFrame, column: str = "cites") -> DataFrame:
+    """(source_id, cited_id) for the PMIDs in the list ``column`` that are current articles too."""
+    links = articles.select("source_id", F.explode(column).alias("cited_id"))
     return join_salted(links, articles.select(F.col("source_id").alias("cited_id")), "cited_id", how="left_semi")

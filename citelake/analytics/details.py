@@ -91,8 +91,8 @@ def funders(changes: DataFrame) -> DataFrame:
     articles = current_fields(changes, grants.alias("grants"), publication_year().alias("year"))
     funded = materialize(articles.where(F.size("grants") > 0).drop("source_id"))
 
-    agencies = F.array_distinct("grants.agency")
-    support = funded.select("year", F.size(agencies).alias("agencies"), F.explode(agencies).alias("agency"))
+    named = funded.select("year", F.array_distinct("grants.agency").alias("names"))
+    support = named.withColumn("agencies", F.size("names")).withColumn("agency", F.explode("names"))
     totals = support.groupBy("agency").agg(
         F.count("*").alias("articles"),
         F.count_if(F.col("agencies") > 1).alias("co_funded"),

@@ -90,13 +90,12 @@ class HeadingCounts(StreamJob):
 
 def _adjusted(counts: DataFrame, replaced: DataFrame) -> DataFrame:
     for column, sign in (("version", 1), ("old", -1)):
-        counts = counts.unionByName(
-            replaced.select(
-                F.explode(f"{column}.headings").alias("descriptor_ui"),
-                F.lit(sign).alias("articles"),
-                (sign * F.col(f"{column}.in_knowledge").cast("int")).alias("in_knowledge"),
-            )
+        changes = replaced.select(f"{column}.*").select(
+            F.explode("headings").alias("descriptor_ui"),
+            F.lit(sign).alias("articles"),
+            (sign * F.col("in_knowledge").cast("int")).alias("in_knowledge"),
         )
+        counts = counts.unionByName(changes)
     totals = counts.groupBy("descriptor_ui").agg(
         F.sum("articles").alias("articles"), F.sum("in_knowledge").alias("in_knowledge")
     )
