@@ -87,10 +87,12 @@ def file_effects(events: DataFrame) -> DataFrame:
 def deletion_ledger(events: DataFrame) -> DataFrame:
     """Every article that was ever deleted: by which files, under which title, and whether it came back."""
     keyed = drop_null_keys(events)
-    deletions = keyed.where(is_delete()).groupBy("pmid").agg(
-        F.count_distinct("file_name").alias("delete_files"),
-        F.min("file_name").alias("first_deleted_in"),
-        F.max(feed_position()).alias("last_delete"),
+    deletions = materialize(
+        keyed.where(is_delete()).groupBy("pmid").agg(
+            F.count_distinct("file_name").alias("delete_files"),
+            F.min("file_name").alias("first_deleted_in"),
+            F.max(feed_position()).alias("last_delete"),
+        )
     )
     upserts = join_salted(keyed.where(is_upsert()), deletions.select("pmid", "last_delete"), "pmid")
     earlier = feed_position() < F.col("last_delete")
@@ -139,10 +141,8 @@ def watermark_gaps(stored: DataFrame, events: DataFrame) -> DataFrame:
         .when(is_upsert() & (event_file > stored_file), "stale")
         .when(is_delete() & (event_file >= stored_file), "undeleted")
     )
-    compared = hidden.join(rows, "pmid", "left")
-    return compared.select("pmid", gap.alias("gap"), event_file, stored_file, F.lit(mark).alias("mark")).dropna(
-        subset="gap"
-    )
+    gaps = hidden.join(rows, "pmid", "left").withColumn("gap", gap).dropna(subset="gap")
+    return gaps.select("pmid", "gap", event_file, stored_file, F.lit(mark).alias("mark"))
 
 
 def reissues(changes: DataFrame) -> DataFrame:

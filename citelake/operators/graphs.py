@@ -7,6 +7,7 @@ A node's neighbours are only ever aggregated or joined, never gathered, so hubs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -74,6 +75,16 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("final", "component").alias("component"))
 
 
+@contextmanager
+def _held_by(stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Cache a stored table partitioned and sorted by a key without hubs, so that no step shuffles it again."""
+    held = stored.repartition(key).sortWithinPartitions(key).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def hop_distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """(member, distance) for all members reachable from ``origins``; sharing a group is one step.
 
@@ -81,12 +92,13 @@ def hop_distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     so a large group costs its size rather than its square.
     """
     levels = [Snapshot(origins.select("member"))]
-    while levels[-1].count:
-        groups = memberships.join(levels[-1].rows, "member", "left_semi").select("group")
-        reached = memberships.join(groups, "group", "left_semi").select("member")
-        # A neighbour of the last level lies in that level, in the one before it, or in the next.
-        recent = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
-        levels.append(Snapshot(reached.distinct().join(recent, "member", "left_anti")))
+    with _held_by(memberships, "group") as by_group:
+        while levels[-1].count:
+            groups = memberships.join(levels[-1].rows, "member", "left_semi").select("group")
+            reached = by_group.join(groups, "group", "left_semi").select("member")
+            # A neighbour of the last level lies in that level, in the one before it, or in the next.
+            recent = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
+            levels.append(Snapshot(reached.distinct().join(recent, "member", "left_anti")))
     numbered = (level.rows.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels))
     return reduce(DataFrame.union, numbered)
 
@@ -102,11 +114,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     shares = materialize(join_lookup(edges, degrees, "source").withColumnRenamed("source", "node"))
     steps = [nodes.select("node", F.lit(1.0).alias("amount"))]
     largest = 1.0
-    while largest > tolerance:
-        passed = shares.join(steps[-1], "node").groupBy(F.col("target").alias("node"))
-        step = Snapshot(passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount")), top=F.max("amount"))
-        steps.append(step.rows)
-        largest = step.metrics["top"] or 0.0
+    with _held_by(shares, "node") as by_source:
+        while largest > tolerance:
+            passed = by_source.join(steps[-1], "node").groupBy(F.col("target").alias("node"))
+            step = Snapshot(passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount")), top=F.max("amount"))
+            steps.append(step.rows)
+            largest = step.metrics["top"] or 0.0
     received = reduce(DataFrame.union, steps).groupBy("node").agg(F.sum("amount").alias("amount"))
     totals = Snapshot(received, total=F.sum("amount"))
     return totals.rows.select("node", (F.col("amount") / F.lit(totals.metrics["total"])).alias("score"))

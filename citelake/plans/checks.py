@@ -57,7 +57,7 @@ class QualityGate:
         self.outcomes: list[dict[str, Any]] = []
 
     def admit(self, report: DataFrame) -> None:
-        """Run the checks in ``report`` and judge its models in build order."""
+        """Run the checks in ``report`` and go through its models in build order."""
         outcomes = [row.asDict() for row in report.collect()]
         for model in MODELS:
             of_model = [outcome for outcome in outcomes if outcome["model"] == model]

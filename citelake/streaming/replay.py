@@ -31,19 +31,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Adaptive execution sizes neither a stream's state partitions nor the job that looks up each batch's files.
-ONE_PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _starting = Lock()
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Run a streaming job until it has processed all input that is there now."""
+    """Run a streaming job until it has processed all input that is there now.
+
+    Adaptive execution sizes neither a stream's state partitions nor the job that looks up each batch's files,
+    so both get one task per core unless the session says otherwise.
+    """
     cores = str(spark.sparkContext.defaultParallelism)
-    with _starting, defaults(spark, STATE_SETTINGS | dict.fromkeys(ONE_PER_CORE_SETTINGS, cores)):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with _starting, defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def replay_rows(rows: DataFrame, writer_of: WriterOf, deliveries: int = 3) -> None:
