@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from citelake.functions.articles import author_set, has_abstract, heading_set, publication_year
 from citelake.functions.dates import utc_date
-from citelake.operators.changes import drop_null_keys, valid_events
+from citelake.operators.changes import valid_events
+from citelake.operators.joins import frequent_values
 
 # A HyperLogLog sketch with 2 ** 14 registers has a standard error of about 0.8%.
 HLL_PRECISION = 14
@@ -51,15 +52,10 @@ def abstract_length_quantiles(citations: DataFrame) -> DataFrame:
 def most_changed_pmids(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Every PMID with at least ``share`` of the events, and none with under half of that.
 
-    A frequent-items sketch of m counters overestimates by at most 3.5 / m of all rows. It is sized to keep
-    that under a quarter of ``share``, and the line is drawn at three quarters.
+    The sketch is sized to be off by under a quarter of ``share``, and the line is drawn at three quarters.
     """
-    counters, most = math.ceil(16 / share), math.ceil(2 / share)
-    sketch = drop_null_keys(events).agg(
-        F.call_function("approx_top_k", F.col("pmid"), F.lit(most), F.lit(counters)).alias("frequent"),
-        F.count("*").alias("total_events"),
-    )
-    estimates = sketch.select(F.inline("frequent").alias("pmid", "estimated_events"), "total_events")
+    sketch = frequent_values(events, "pmid", most=math.ceil(2 / share), counters=math.ceil(32 / share))
+    estimates = sketch.select(F.inline("frequent"), "total").toDF("pmid", "estimated_events", "total_events")
     return estimates.where(F.col("estimated_events") >= 0.75 * share * F.col("total_events"))
 
 

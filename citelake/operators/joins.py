@@ -14,6 +14,27 @@ MIN_HOT_ROWS = 50_000
 # Keys with under one part in this many of the rows are not looked for, which bounds the sketch.
 MAX_HOT_KEYS = 4096
 
+# The number of sketches that one task merges.
+FAN_IN = 1000
+
+
+def frequent_values(rows: DataFrame, key: str, most: int, counters: int) -> DataFrame:
+    """One row: ``frequent``, the (item, count) of the ``most`` frequent non-null keys, and the ``total`` of all.
+
+    With sketches of ``counters`` entries, a count is off by at most 7 / ``counters`` of the total. The tasks'
+    sketches are merged branch by branch and the branches then summed, so that no task receives them all.
+    """
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(counters), F.lit(counters))
+    # The null item stands for all rows.
+    with_total = F.array_append(sketch, F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
+    keyed = rows.where(F.col(key).isNotNull()).select(key, F.floor(F.spark_partition_id() / FAN_IN).alias("_branch"))
+    branches = keyed.groupBy("_branch").agg(with_total.alias("counts")).select(F.inline("counts"))
+    top = branches.groupBy("item").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "item").limit(most + 1)
+    return top.agg(
+        F.collect_list(F.when(F.col("item").isNotNull(), F.struct("item", "count"))).alias("frequent"),
+        F.coalesce(F.sum(F.when(F.col("item").isNull(), F.col("count"))), F.lit(0)).alias("total"),
+    )
+
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The hot values of ``key``, each with the number of tasks that its rows should be spread over.
@@ -22,8 +43,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(tasks, MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(16 * most))
-    frequent, total = rows.where(F.col(key).isNotNull()).agg(sketch, F.count("*")).first()
+    frequent, total = frequent_values(rows, key, most, 16 * most).first()
     hot_rows = max(total / tasks, MIN_HOT_ROWS)
     return {value: math.ceil(4 * count / hot_rows) for value, count in frequent if count >= hot_rows}
 

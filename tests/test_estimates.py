@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelake.analytics.estimates import most_changed_pmids
+from citelake.operators import joins
 from citelake.queries import history, literature
 from tests.support import plain
 from tests.support.builders import read_rows
@@ -64,7 +65,9 @@ def test_most_changed_pmids(result, data_dir):
     assert_reports_the_frequent(result.collect(), counts)
 
 
-def test_most_changed_pmids_with_more_keys_than_counters(spark):
+@pytest.mark.parametrize("fan_in", [2, 1000])
+def test_most_changed_pmids_with_more_keys_than_counters(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(joins, "FAN_IN", fan_in)
     number = F.col("id")
     pmid = F.when(number % 3 == 0, "hot").when(number % 480 == 1, "warm").when(number % 1200 == 2, "mild")
     events = spark.range(0, 240_000, 1, 6).select(pmid.otherwise(number.cast("string")).alias("pmid"))
