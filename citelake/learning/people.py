@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.articles import NAMELESS, byline
+from citelake.functions.articles import NAMELESS, author_set, byline
 from citelake.functions.identifiers import name_key, uuid5
 from citelake.functions.text import words
 from citelake.learning.features import is_held_out
 from citelake.operators.graphs import connected_components
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import frequent_values, join_lookup
 from citelake.sources.scratch import materialize
 
 # In a longer byline, such as a consortium's, standing next to someone says nothing about knowing them.
 TEAM_SIZE = 30
 
+# A name or affiliation that makes up this share of all, and occurs this often, is common to strangers too.
+UBIQUITOUS_SHARE = 0.02
+UBIQUITOUS_COUNT = 100
+
 
 def disambiguate_authors(citations: DataFrame) -> DataFrame:
     """Every named byline entry with a ``person`` label, equal for the entries judged to be one person.
@@ -35,20 +39,32 @@ def disambiguate_authors(citations: DataFrame) -> DataFrame:
 
 def _entries_with_clues(citations: DataFrame) -> DataFrame:
     """The named entries with their ``clues``. One without any gets a clue that is its own."""
-    name = F.col("name_key")
-    place = F.array_join(words(F.coalesce("place", "team_place")), " ")
+    name, ignored = F.col("name_key"), [NAMELESS, *_ubiquitous(citations)]
+
+    def telling(value: Column) -> Column:
+        return F.when(~value.isin(ignored), value)
+
+    place = F.array_join(words(telling(F.coalesce("place", "team_place"))), " ")
     entries = _entries(citations).where(name != NAMELESS).withColumn("place", F.nullif(place, F.lit("")))
     clues = F.array(
         _clue("at", name, F.col("place")),
         _clue("id", F.col("person_id")),
-        _clue("with", name, F.nullif("before", F.lit(NAMELESS))),
-        _clue("with", name, F.nullif("after", F.lit(NAMELESS))),
+        _clue("with", name, telling(F.col("before"))),
+        _clue("with", name, telling(F.col("after"))),
     )
     found = entries.select("source_id", "author_rank", name, F.array_compact(clues).alias("clues"))
     own = F.array(_clue("entry", F.col("source_id"), F.col("author_rank")))
     return found.withColumn("clues", F.when(F.size("clues") > 0, F.col("clues")).otherwise(own))
 
 
+def _ubiquitous(citations: DataFrame) -> list[str]:
+    """The few names and affiliations that are too common to tell people apart."""
+    places = F.flatten(F.array_compact("authors.affiliations"))
+    values = citations.select(F.explode(F.concat(author_set(), places)).alias("value"))
+    frequent, total = frequent_values(values, "value", most=int(1 / UBIQUITOUS_SHARE), counters=4096).first()
+    return [value for value, count in frequent if count >= max(UBIQUITOUS_SHARE * total, UBIQUITOUS_COUNT)]
+
+
 def _entries(citations: DataFrame) -> DataFrame:
     """One row per byline entry, with the names ``before`` and ``after`` it and the ``team_place``."""
     bylines = citations.select(

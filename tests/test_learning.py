@@ -233,3 +233,10 @@ def test_clues_chain_entries_and_a_registry_id_spans_spellings(spark):
     for row in people.disambiguate_authors(articles).where("author_rank = 1").collect():
         persons[row.person].add(row.source_id)
     assert sorted(map(sorted, persons.values())) == [["2", "3", "4", "5"], ["6"], ["7"]]
+
+
+def test_a_ubiquitous_coauthor_does_not_make_namesakes_one_person(spark):
+    rows = [article_row(f"{n}5", ["Everywhere", f"Other{n}"]) for n in range(120)]
+    rows += [article_row(pmid, ["Everywhere", "Lind"]) for pmid in ("a", "b")]
+    entries = people.disambiguate_authors(table_frame(spark, "stored_citations", rows))
+    assert len(set(column(entries.where("name_key = 'Lind||'"), "person"))) == 2
