@@ -26,7 +26,8 @@ def frequent_values(rows: DataFrame, key: str, most: int, counters: int) -> Data
     """
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(counters), F.lit(counters))
     # The null item stands for all rows.
-    with_total = F.array_append(sketch, F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
+    any_item = F.lit(None).cast(rows.schema[key].dataType)
+    with_total = F.array_append(sketch, F.struct(any_item.alias("item"), F.count("*").alias("count")))
     keyed = rows.where(F.col(key).isNotNull()).select(key, F.floor(F.spark_partition_id() / FAN_IN).alias("_branch"))
     branches = keyed.groupBy("_branch").agg(with_total.alias("counts")).select(F.inline("counts"))
     top = branches.groupBy("item").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "item").limit(most + 1)

@@ -53,6 +53,13 @@ def test_scan_in_order_equals_a_plain_window_when_a_key_spans_slices(unmerged, m
     assert_same_rows(scanned, expected)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_frequent_values_leave_out_nulls(unmerged, ansi):
+    unmerged.conf.set("spark.sql.ansi.enabled", ansi)
+    rows = frame(unmerged, "key string", [("a",), ("a",), ("b",), (None,)])
+    assert joins.frequent_values(rows, "key", most=1, counters=16).first() == ([("a", 2)], 3)
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(unmerged):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id"))
     rows = unmerged.range(300_000).select(key.alias("key"), "id")
