@@ -1,78 +1,61 @@
 """Graph algorithms as repeated joins.
 
 Each step writes its result to shared scratch space, so plans stay short and a lost executor costs one step.
-A node's neighbours are only ever aggregated or joined, never gathered, so hubs need no special care.
+A node's neighbours are only ever aggregated or joined, never gathered, and joins on hubs are salted.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.operators.joins import join_lookup
-from citelake.sources.scratch import Snapshot, materialize
+from citelake.operators.joins import Lookup, join_lookup
+from citelake.sources.scratch import Snapshot, materialize, scratch_folder, self_cleaning
 
-# Once contraction has left this few edges, another pass over the cluster costs more than one task's work.
-SMALL_REMAINDER = 200_000
 
-
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+@self_cleaning
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every end of the undirected edges (a, b); a component is named by one member.
 
     Each pass merges every node into the neighbour with the lowest pseudo-random priority. That shrinks any
     graph, long chains included, by a constant factor, so the passes are logarithmic in number and ever
-    cheaper (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    cheaper (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass goes
+    by the nodes' own order, which settles at once the groups that are given as links to their smallest member.
     """
-    merges: list[DataFrame] = []
+    merges: list[Lookup] = []
     graph = Snapshot(edges.select("a", "b"))
-    while graph.count > small_remainder or not merges:
-        merges.append(materialize(_lowest_neighbours(graph.rows, seed=len(merges))))
+    while graph.count or not merges:
+        merges.append(Lookup(_lowest_neighbours(graph.rows, seed=len(merges)), "node"))
         contracted = Snapshot(_contract(graph.rows, merges[-1]))
         graph.discard()
         graph = contracted
-    if graph.count:
-        merges.append(graph.rows.coalesce(1).mapInArrow(_merge_remainder, merges[-1].schema))
-    return materialize(reduce(_follow, reversed(merges)))
+    return reduce(_follow, reversed(merges)).rows
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")))
+    priorities = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
+    lowest = F.least(*(F.struct(priority, F.col(end).alias("node")) for end, priority in priorities.items()))
     offers = edges.select(lowest.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merged: Lookup) -> DataFrame:
     for end in ("a", "b"):
-        edges = join_lookup(edges, merged.toDF(end, f"new_{end}"), end)
-    between = edges.where(F.col("new_a") != F.col("new_b"))
-    return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
-
-def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each edge's higher root under its lower one, until every node points at its component's lowest."""
-    edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
-    nodes = ends.unique().sort()
-    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        edges = merged.join(edges.withColumnRenamed(end, "node"), skewed=True)
+        edges = edges.drop("node").withColumnRenamed("component", end)
+    between = edges.where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _follow(later: Lookup, earlier: Lookup) -> Lookup:
     """Send the nodes of an earlier pass on to where the later passes put their component."""
-    joined = join_lookup(earlier, later.toDF("component", "final"), "component", how="left")
-    return joined.select("node", F.coalesce("final", "component").alias("component"))
+    joined = later.join(earlier.rows.toDF("member", "node"), "left", skewed=True)
+    return Lookup(joined.select("member", F.coalesce("component", "node")).toDF("node", "component"), "node")
 
 
 @contextmanager
@@ -85,24 +68,30 @@ def _held_by(stored: DataFrame, key: str) -> Iterator[DataFrame]:
         held.unpersist()
 
 
+@self_cleaning
 def hop_distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """(member, distance) for all members reachable from ``origins``; sharing a group is one step.
 
     ``memberships`` is a stored table of (group, member). The search alternates between members and groups,
-    so a large group costs its size rather than its square.
+    so a large group costs its size rather than its square. Only the last two levels are ever read again.
     """
-    levels = [Snapshot(origins.select("member"))]
-    with _held_by(memberships, "group") as by_group:
-        while levels[-1].count:
-            groups = memberships.join(levels[-1].rows, "member", "left_semi").select("group")
-            reached = by_group.join(groups, "group", "left_semi").select("member")
-            # A neighbour of the last level lies in that level, in the one before it, or in the next.
-            recent = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
-            levels.append(Snapshot(reached.distinct().join(recent, "member", "left_anti")))
-    numbered = (level.rows.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
-
-
+    spark, found = memberships.sparkSession, scratch_folder(memberships.sparkSession, "levels")
+    level = previous = Lookup(origins.select("member"), "member")
+    for distance in itertools.count():
+        numbered = level.rows.withColumn("distance", F.lit(distance))
+        if not level.count:
+            return spark.read.schema(numbered.schema).parquet(found)
+        numbered.write.mode("append").parquet(found)
+        groups = level.join(memberships, "left_semi", skewed=True).select("group").distinct()
+        reached = join_lookup(memberships, groups, "group", how="left_semi").select("member").distinct()
+        # A neighbour of the last level lies in that level, in the one before it, or in the next.
+        following = Lookup(reached.join(level.rows.union(previous.rows), "member", "left_anti"), "member")
+        if previous is not level:
+            previous.discard()
+        previous, level = level, following
+
+
+@self_cleaning
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """(node, score) for the distinct edges (source, target), each score within a relative ``tolerance``.
 
@@ -112,17 +101,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     shares = materialize(join_lookup(edges, degrees, "source").withColumnRenamed("source", "node"))
-    steps = [nodes.select("node", F.lit(1.0).alias("amount"))]
-    largest = 1.0
+    measures = {"largest": F.max("amount"), "sum": F.sum("total")}
+    step = Snapshot(nodes.select("node", F.lit(1.0).alias("amount"), F.lit(1.0).alias("total")), **measures)
     with _held_by(shares, "node") as by_source:
-        while largest > tolerance:
-            passed = by_source.join(steps[-1], "node").groupBy(F.col("target").alias("node"))
-            step = Snapshot(passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount")), top=F.max("amount"))
-            steps.append(step.rows)
-            largest = step.metrics["top"] or 0.0
-    received = reduce(DataFrame.union, steps).groupBy("node").agg(F.sum("amount").alias("amount"))
-    totals = Snapshot(received, total=F.sum("amount"))
-    return totals.rows.select("node", (F.col("amount") / F.lit(totals.metrics["total"])).alias("score"))
+        while (step.metrics["largest"] or 0.0) > tolerance:
+            received = F.col("amount") * F.col("share")
+            passed = by_source.join(step.rows.where("amount > 0"), "node").select("target", received, received)
+            totals = step.rows.withColumn("amount", F.lit(0.0)).union(passed).groupBy("node")
+            with step:
+                step = Snapshot(totals.agg(*(F.sum(name).alias(name) for name in ("amount", "total"))), **measures)
+    return step.rows.select("node", (F.col("total") / F.lit(step.metrics["sum"])).alias("score"))
 
 
 def ancestors(parents: DataFrame) -> DataFrame:

@@ -5,8 +5,14 @@ from __future__ import annotations
 import math
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from citelake.sources.scratch import Snapshot
+
+# The most bytes of rows that a stored lookup table may hold and still be sent to every executor.
+MAX_BROADCAST_BYTES = 24 << 20
 
 # A key is hot if it has more rows than an average task, and at least this many.
 MIN_HOT_ROWS = 50_000
@@ -78,3 +84,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner
         lookup.withColumn("_key_hash", key_hash), [*key, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+class Lookup(Snapshot):
+    """A stored table with few rows per ``key``, whose size in memory is measured while it is written."""
+
+    def __init__(self, rows: DataFrame, key: str, **metrics: Column) -> None:
+        super().__init__(rows, bytes=F.sum(_row_bytes(F.struct(*rows.columns), rows.schema)), **metrics)
+        self.key = key
+        self.is_small = (self.metrics["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "inner", skewed: bool = False) -> DataFrame:
+        """Join ``rows`` with the table: in place if it is small, else by a shuffle, salted if ``skewed``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        return join_salted(rows, self.rows, self.key, how) if skewed else rows.join(self.rows, self.key, how)
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key the table lacks, with their columns as they are. A null key is a key."""
+        keys = self.rows.select(self.key)
+        same_key = rows[self.key].eqNullSafe(keys[self.key])
+        return rows.join(F.broadcast(keys) if self.is_small else keys, same_key, "left_anti")
+
+
+def _row_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return sum((_row_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _row_bytes(item, kind.elementType))
+        return 24 + F.zeroifnull(items)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return 16 + F.zeroifnull(F.octet_length(value).cast("long"))
+    return F.lit(8)

@@ -56,12 +56,15 @@ class Dataset:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _read_spread(self, name: str, schema: str, *key: str) -> DataFrame:
-        """Read a table whose rows are costly to process, sharing it out if it is only a few small files.
-
-        A table that already gives every core a task is never shuffled.
-        """
-        rows = self._read(name, schema)
-        files, size = filesystem.usage(self.spark, self._path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _MIN_TASK_BYTES)
-        return rows.repartition(tasks, *key) if files < tasks and size < cores * _FULL_TASK_BYTES else rows
+        return spread(self._read(name, schema), self._path(name), *key)
+
+
+def spread(rows: DataFrame, path: str, *key: str, min_task_bytes: int = _MIN_TASK_BYTES) -> DataFrame:
+    """Share out the rows of the table at ``path``, which are costly to process, if it is only a few small files.
+
+    A table that already gives every core a task is never shuffled.
+    """
+    files, size = filesystem.usage(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // min_task_bytes)
+    return rows.repartition(tasks, *key) if files < tasks and size < cores * _FULL_TASK_BYTES else rows

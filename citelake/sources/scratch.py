@@ -1,19 +1,29 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and gives the optimizer true sizes.
+It lasts until the innermost :func:`scratch_scope` ends, or outside any scope until the application does.
 """
 
 from __future__ import annotations
 
-import tempfile
+import functools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.session import defaults
 from citelake.sources import filesystem
 
+# Once a step is written down, nothing reads its shuffle files again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,17 +32,42 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citelake-"))
-    return context.getCheckpointDir()
+    return filesystem.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
+
+
+def _adopt(spark: SparkSession, folder: str) -> None:
+    if (folders := _scope.get()) is not None:
+        folders[folder] = spark
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = filesystem.locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in shared scratch space. It is removed when the application ends."""
+    """Make a new, empty folder in shared scratch space."""
     path = filesystem.join(_shared_root(spark), f"citelake-{purpose}-{uuid.uuid4().hex}")
     file_system, location = filesystem.locate(spark, path)
+    location = file_system.makeQualified(location)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    _adopt(spark, location.toString())
+    return location.toString()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[dict[str, SparkSession]]:
+    """Free all scratch folders that this thread makes inside the block. Use results before it ends."""
+    folders: dict[str, SparkSession] = {}
+    outer = _scope.set(folders)
+    try:
+        yield folders
+    finally:
+        _scope.reset(outer)
+        for folder, spark in folders.items():
+            _remove(spark, folder)
 
 
 class Snapshot:
@@ -61,11 +96,23 @@ class Snapshot:
 
     def discard(self) -> None:
         """Free the folder that this snapshot made, once nothing reads ``rows`` any more."""
-        file_system, location = filesystem.locate(self.rows.sparkSession, self._folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(self.rows.sparkSession, self._folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
     return Snapshot(rows).rows
+
+
+def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of several steps store its result, and free the tables and shuffle files that led to it."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        with scratch_scope() as folders, defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            result = Snapshot(job(rows, *args, **options))
+            del folders[result._folder]
+        _adopt(rows.sparkSession, result._folder)
+        return result.rows
+
+    return run

@@ -131,10 +131,11 @@ def test_similar_sets_equal_comparing_all_pairs(spark, tiny_tiles, monkeypatch,
     assert_same_rows(similar_sets.similar_sets(rows, threshold, min_size), expected)
 
 
-@pytest.mark.parametrize("small_remainder", [0, graphs.SMALL_REMAINDER])
-def test_components_of_a_chain_a_star_a_cycle_and_a_loop(spark, small_remainder):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_components_of_a_chain_a_star_a_cycle_and_a_loop(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 110)] + [(200, 201), (201, 200), (300, 300)]
-    found = graphs.connected_components(frame(spark, "a int, b int", edges), small_remainder)
+    found = graphs.connected_components(frame(spark, "a int, b int", edges))
     assert groups_of(found) == sorted(map(sorted, plain.components([set(edge) for edge in edges])))
 
 
