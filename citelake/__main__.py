@@ -27,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--full-refresh", action="store_true", help="rebuild the current table from raw records")
     parser.add_argument("--report-only", action="store_true", help="record violated checks and carry on")
     parser.add_argument("--strict-dates", action="store_true", help="fail on an impossible publication date")
+    parser.add_argument("--files-per-load", type=int, help="commit each feed in portions of this many files")
+    parser.add_argument("--list-superseded", action="store_true", help="only print the data files no table uses")
     return parser
 
 
@@ -35,10 +37,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("citelake").setLevel(logging.INFO)
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if args.list_superseded:
+        print(*warehouse.superseded(), sep="\n")
+        return
     try:
         files = refresh_mirror(
             args.base,
-            Warehouse(build_session(), args.warehouse),
+            warehouse,
             args.target,
             args.language,
             dry_run=args.dry_run,
@@ -47,12 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             full_refresh=args.full_refresh,
             fail_fast=not args.report_only,
             strict_dates=args.strict_dates,
+            files_per_load=args.files_per_load,
         )
     except (QualityGateError, UnreadableFile) as error:
         raise SystemExit(str(error)) from error
     for feed, names in files.items():
         span = f" ({names[0]} to {names[-1]})" if names else ""
         print(f"{feed}: {len(names)} files {'to load' if args.dry_run else 'loaded'}{span}")
+    if superseded := warehouse.superseded():
+        print(f"{len(superseded)} superseded data files can be removed; --list-superseded names them")
 
 
 if __name__ == "__main__":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column
@@ -42,7 +43,28 @@ def mesh_id(heading: Column) -> Column:
 
 def canonical_json(document: Any) -> str:
     """The one text of a document that is stored and hashed: sorted keys, spaced separators, ASCII only."""
-    return json.dumps(document, sort_keys=True, check_circular=False, allow_nan=False)
+    try:
+        return json.dumps(document, sort_keys=True, check_circular=False, allow_nan=False)
+    except RecursionError:
+        return "".join(_json_pieces(document))
+
+
+def _json_pieces(document: Any) -> Iterator[str]:
+    """The same text without recursion, for any depth. On the stack, a tuple holds text that is already written."""
+    pending = [document]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, dict):
+            brackets, items = "{}", [(f"{json.dumps(key)}: ", node[key]) for key in sorted(node)]
+        elif isinstance(node, list):
+            brackets, items = "[]", [("", item) for item in node]
+        else:
+            yield node[0] if isinstance(node, tuple) else json.dumps(node, allow_nan=False)
+            continue
+        yield brackets[0]
+        pending.append((brackets[1],))
+        for number, (label, item) in reversed(list(enumerate(items))):
+            pending += [item, (", " * bool(number) + label,)]
 
 
 def content_hash(canonical_text: Column) -> Column:

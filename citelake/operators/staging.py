@@ -16,6 +16,11 @@ from citelake.sources.feed import BASELINE, UPDATES
 
 ENVELOPE = ("file_name", "record_index", "ingestion_ts", "content_hash")
 
+# Spark's JSON parser takes documents up to this deep, and certainly up to this long.
+_MAX_JSON_DEPTH = 1000
+_SAFE_JSON_BYTES = 8 << 20
+_CANONICAL_END = r'"_record_type": "\w+"\}\z'
+
 
 def raw_records(shredded: DataFrame, ingestion_ts: Column | float) -> DataFrame:
     """Shredded records as the raw tables hold them: feed, file, position, load time, hash and document."""
@@ -57,7 +62,8 @@ def both_feeds(baseline: DataFrame, updates: DataFrame) -> DataFrame:
 def keyed_events(raw: DataFrame) -> DataFrame:
     """The events in raw records that have a ``feed`` column: ``operation``, ``pmid`` and an upsert's ``raw_data``.
 
-    The documents are only skimmed for their keys, which is all that merging and checking events needs.
+    The documents are only skimmed for their keys, which is all that merging and checking events needs. Text that
+    is not JSON is no event. A sound document that Spark cannot parse fails the job, by its file and position.
     """
     return _events(raw, whole=False).drop("document")
 
@@ -73,8 +79,20 @@ def stage(raw: DataFrame) -> DataFrame:
 def with_fields(events: DataFrame) -> DataFrame:
     """Keyed events with the columns that ``stage`` gives, for when they have been thinned out first."""
     # As the output of a generator, the document is not parsed again for each filter on one of its fields.
-    document = F.explode(F.array(_parsed(whole=True)["MedlineCitation"]))
-    return events.withColumn("document", document).withColumns(_fields())
+    document = F.coalesce(_parsed(whole=True)["MedlineCitation"], F.when(_exceeds_parser(), _refusal()))
+    return events.withColumn("document", F.explode(F.array(document))).withColumns(_fields())
+
+
+def view_scopes() -> dict[str, Column]:
+    """The rows of the change log that make up each staging model."""
+    feed = F.col("feed")
+    return {"stage_baseline": feed == BASELINE, "stage_updates": feed == UPDATES, "change_log": F.lit(True)}
+
+
+def expose_staging(staged: DataFrame) -> None:
+    """Name the three staging models of a change log as temporary views."""
+    for model, scope in view_scopes().items():
+        staged.where(scope).createOrReplaceTempView(model)
 
 
 def record_type() -> Column:
@@ -124,7 +142,20 @@ def _events_of_record(whole: bool) -> Column:
     complaint = F.col("record._malformed")
     is_json = complaint.isNull() | F.try_parse_json(complaint).isNotNull()
     events = F.when(kind == "citation", F.array(upsert)).when((F.col("feed") == UPDATES) & (kind == "delete"), deletes)
-    return F.when(is_json, events)
+    return F.when(is_json, events).when(_exceeds_parser(), _refusal())
+
+
+def _exceeds_parser() -> Column:
+    """Whether a document that Spark could not parse is sound, and just too deep or too long for it."""
+    text, size = F.col("raw_data"), F.octet_length("raw_data")
+    opening, closing = (size - F.octet_length(F.translate(text, brackets, "")) for brackets in ("[{", "]}"))
+    is_whole = (opening == closing) & text.contains('"_record_type"')
+    return ((opening > _MAX_JSON_DEPTH) | (size > _SAFE_JSON_BYTES)) & (is_whole | text.rlike(_CANONICAL_END))
+
+
+def _refusal() -> Column:
+    message = "Record %d of %s is too deep or too long for Spark's JSON parser"
+    return F.raise_error(F.format_string(message, "record_index", "file_name"))
 
 
 @cache

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.articles import DEFAULT_LANGUAGE
-from citelake.operators.changes import after_watermark
+from citelake.operators.changes import is_upsert
+from citelake.operators.current import current_citations, latest_versions
+from citelake.operators.joins import Lookup
 from citelake.operators.marts import author_table, knowledge_table, mesh_table
-from citelake.operators.staging import both_feeds, keyed_events, with_fields
-from citelake.plans.checks import QualityGate, check_table, check_views, view_scopes
-from citelake.plans.merge import apply_changes, merge_mark
-from citelake.sources.feed import BASELINE, UPDATES
+from citelake.operators.staging import expose_staging, keyed_events, view_scopes, with_fields
+from citelake.plans.checks import QualityGate, check_table, check_views
+from citelake.plans.ingest import IN_ORDER
+from citelake.sources.feed import UPDATES
+from citelake.sources.keyed import Batch
+from citelake.sources.scratch import scratch_scope
 from citelake.sources.warehouse import Warehouse
 
+UNPUBLISHED = {"in_knowledge": False, "author_rows": 0, "mesh_rows": 0}
+
+Outcomes = list[dict[str, Any]]
+
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -33,53 +45,141 @@ class BuildOptions:
     strict_dates: bool = False
 
 
-def stored_changes(warehouse: Warehouse) -> DataFrame:
-    """The keyed events of a warehouse's raw tables."""
-    return keyed_events(both_feeds(warehouse.raw(BASELINE), warehouse.raw(UPDATES)))
+@dataclass
+class _Built:
+    """What a finished build rests on, so that the next one does only what is new.
 
+    ``loads`` are the raw folders that it merged and ``views`` the outcomes of the staging checks on all of them.
+    ``tables`` holds each table's version and the outcomes of its checks.
+    """
 
-def build_warehouse(
-    warehouse: Warehouse, changes: DataFrame, options: BuildOptions = BuildOptions(), full_refresh: bool = False
-) -> None:
-    """Expose ``changes`` as the three staging views and bring all tables up to date with it.
+    loads: list[str] = field(default_factory=list)
+    language: str | None = None
+    views: Outcomes = field(default_factory=list)
+    tables: dict[str, tuple[int, Outcomes]] = field(default_factory=dict)
+
+
+class _Build:
+    """One pass over the models, in which each is checked as a whole before the next is written."""
+
+    def __init__(self, warehouse: Warehouse, options: BuildOptions, built: _Built) -> None:
+        self.warehouse, self.options, self.built = warehouse, options, built
+        self.gate = QualityGate(options.fail_fast)
+        knowledge = partial(knowledge_table, language=options.language)
+        self.published = {"authors": author_table, "mesh": mesh_table, "knowledge": knowledge}
+
+    def check_events(self, new_events: DataFrame | None) -> None:
+        """The staging checks count rows, so the violations of a whole view are those known plus the new ones."""
+        if new_events is not None:
+            outcomes = _collected(check_views(new_events))
+            for outcome, known in zip(outcomes, self.built.views):
+                outcome["violations"] += known["violations"]
+                outcome["passed"] &= known["passed"]
+            self.built.views = outcomes
+        self.gate.admit(self.built.views)
+
+    def check_table(self, model: str) -> None:
+        """A table that has not changed since it was checked keeps its outcomes."""
+        table = self.warehouse.built_tables()[model]
+        version, outcomes = self.built.tables.get(model, (None, []))
+        if version != table.version():
+            outcomes = _collected(check_table(model, table.read()))
+            self.built.tables[model] = table.version(), outcomes
+        self.gate.admit(outcomes)
+
+    def replace_tables(self, changes: DataFrame) -> None:
+        self.warehouse.current.replace(current_citations(changes, self.options.strict_dates))
+        self.check_table("silver")
+        current = self.warehouse.current.read()
+        for model, derive in self.published.items():
+            table = self.warehouse.built_tables()[model]
+            table.replace(derive(current), clustered=not table.partition_by)
+            self.check_table(model)
+
+    def merge_tables(self, changes: DataFrame) -> None:
+        winners = Batch(latest_versions(changes, self.options.strict_dates), "source_id")
+        articles = winners.rows.where(is_upsert())
+        for model, table in self.warehouse.built_tables().items():
+            table.apply(winners, self.published[model](articles) if model in self.published else articles)
+            self.check_table(model)
+
+
+@contextmanager
+def _building(warehouse: Warehouse, options: BuildOptions, built: _Built) -> Iterator[_Build]:
+    """The outcomes are kept as the warehouse's check report, also when a check stops the build."""
+    build = _Build(warehouse, options, built)
+    try:
+        with scratch_scope():
+            yield build
+    finally:
+        warehouse.journal("checks").append(build.gate.outcomes)
 
-    After the first build only the events above the high-water mark are checked and merged, as the earlier
-    ones have been through both.
-    """
-    staged = with_fields(changes)
-    for model, scope in view_scopes().items():
-        staged.where(scope).createOrReplaceTempView(model)
-    with merge_mark(warehouse, full_refresh) as mark:
-        build_models(warehouse, after_watermark(changes, mark), options, rebuild=mark is None)
 
+def _collected(report: DataFrame) -> Outcomes:
+    return [row.asDict() for row in report.collect()]
 
-def build_models(warehouse: Warehouse, changes: DataFrame, options: BuildOptions, rebuild: bool) -> None:
-    """Apply ``changes`` to the current table and republish, checking each model before the next is written.
 
-    The outcomes are kept as the warehouse's check report, also when a check stops the build.
-    """
-    gate = QualityGate(options.fail_fast)
-    try:
-        gate.admit(check_views(changes))
+def stored_changes(warehouse: Warehouse, files: list[str] | None = None) -> DataFrame:
+    """The keyed events of a warehouse's raw tables, or of some of their files."""
+    return keyed_events(warehouse.records.read(files))
 
-        apply_changes(warehouse, changes, rebuild, options.strict_dates)
-        current = warehouse.current.read()
-        gate.admit(check_table("silver", current))
 
-        warehouse.authors.replace(author_table(current), clustered=True)
-        gate.admit(check_table("authors", warehouse.authors.read()))
+def build_warehouse(warehouse: Warehouse, changes: DataFrame, options: BuildOptions = BuildOptions()) -> None:
+    """Expose ``changes`` as the three staging views, and build and check all four tables from it anew."""
+    expose_staging(with_fields(changes))
+    _build_anew(warehouse, changes, options)
 
-        warehouse.mesh.replace(mesh_table(current), clustered=True)
-        gate.admit(check_table("mesh", warehouse.mesh.read()))
 
-        warehouse.replace_knowledge(knowledge_table(current, options.language))
-        gate.admit(check_table("knowledge", warehouse.knowledge()))
-    finally:
-        warehouse.journal("checks").append(gate.outcomes)
+def _build_anew(warehouse: Warehouse, changes: DataFrame, options: BuildOptions) -> _Built:
+    warehouse.journal("builds").append(None)
+    with _building(warehouse, options, _Built(language=options.language)) as build:
+        build.check_events(changes)
+        build.replace_tables(changes)
+    return build.built
+
+
+def update_warehouse(warehouse: Warehouse, options: BuildOptions = BuildOptions(), full_refresh: bool = False) -> None:
+    """Bring all tables up to date with the warehouse's raw tables, and check all models.
+
+    Each load is merged once, and only into the files that hold its PMIDs. A run without new loads writes no data.
+    A load counts as merged when a run has ended, so a stopped run is repeated as it was. All is built anew if the
+    language changes or a merged load is gone, as after a new release.
+    """
+    journal, files = warehouse.journal("builds"), warehouse.records.files()
+    loads, last = set(map(posixpath.dirname, files)), journal.latest()
+    if full_refresh or not last or last["language"] != options.language or not loads.issuperset(last["loads"]):
+        built = _build_anew(warehouse, stored_changes(warehouse, files), options)
+    else:
+        built, merged = _Built(**last), set(last["loads"])
+        new = [file for file in files if posixpath.dirname(file) not in merged]
+        with _building(warehouse, options, built) as build:
+            build.check_events(stored_changes(warehouse, new) if new else None)
+            if new:
+                build.merge_tables(_deciding_events(warehouse, new))
+            else:
+                for model in warehouse.built_tables():
+                    build.check_table(model)
+    built.loads = sorted(loads)
+    journal.append(asdict(built))
+
+
+def _deciding_events(warehouse: Warehouse, new_files: list[str]) -> DataFrame:
+    """The events whose latest decides about each PMID of the new raw files.
+
+    Updates that the cursor let through replace what is stored. Any other file may be older than what is stored, so
+    the events of its PMIDs in all files named above it take part. They keep it from reviving an old version.
+    """
+    events = stored_changes(warehouse, new_files)
+    if all(file.startswith(f"feed={UPDATES}/load={IN_ORDER}-") for file in new_files):
+        return events
+    first_files = events.groupBy("pmid").agg(F.min("file_name").alias("first_file"))
+    pmids = Lookup(first_files, "pmid", lowest=F.min("first_file"))
+    above = stored_changes(warehouse).where(F.col("file_name") >= pmids.metrics["lowest"])
+    return pmids.join(above, "left_semi", skewed=True)
 
 
 def _published(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {"authors": warehouse.authors.read(), "mesh": warehouse.mesh.read(), "knowledge": warehouse.knowledge()}
+    return {model: table.read() for model, table in warehouse.built_tables().items() if table is not warehouse.current}
 
 
 def article_overview(warehouse: Warehouse) -> DataFrame:
@@ -91,7 +191,7 @@ def article_overview(warehouse: Warehouse) -> DataFrame:
         F.count_if(F.col("table") == "mesh").alias("mesh_rows"),
     )
     overview = warehouse.current.read().join(counts, "source_id", "left")
-    return overview.fillna({"in_knowledge": False, "author_rows": 0, "mesh_rows": 0})
+    return overview.fillna(UNPUBLISHED)
 
 
 def model_overview(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.operators.changes import DELETE, UPSERT
 from citelake.operators.quality import AcceptedValues, NotNull, Unique, count_violations
-from citelake.sources.feed import BASELINE, UPDATES
+from citelake.operators.staging import view_scopes
 
 EVENT_CHECKS = (NotNull("pmid"), NotNull("operation"), AcceptedValues("operation", (UPSERT, DELETE)))
 
@@ -56,9 +56,8 @@ class QualityGate:
         self.fail_fast = fail_fast
         self.outcomes: list[dict[str, Any]] = []
 
-    def admit(self, report: DataFrame) -> None:
-        """Run the checks in ``report`` and go through its models in build order."""
-        outcomes = [row.asDict() for row in report.collect()]
+    def admit(self, outcomes: list[dict[str, Any]]) -> None:
+        """Take the rows of a check report, and go through their models in build order."""
         for model in MODELS:
             of_model = [outcome for outcome in outcomes if outcome["model"] == model]
             self.outcomes += of_model
@@ -67,12 +66,6 @@ class QualityGate:
                 raise QualityGateError(failed[0])
 
 
-def view_scopes() -> dict[str, Column]:
-    """The rows of the change log that make up each staging model."""
-    feed = F.col("feed")
-    return {"stage_baseline": feed == BASELINE, "stage_updates": feed == UPDATES, "change_log": F.lit(True)}
-
-
 def check_views(changes: DataFrame) -> DataFrame:
     """The report on the three staging models, from one pass over the change log."""
     return count_violations(changes, VIEW_CHECKS, view_scopes())

@@ -5,25 +5,23 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake import schemas
 from citelake.operators.shred import reading_files, shred_xml
 from citelake.operators.staging import raw_records
-from citelake.plans.merge import require_full_refresh
 from citelake.sources import filesystem
 from citelake.sources.feed import BASELINE, FEED_FOLDERS, names_above, scan_feed
-from citelake.sources.partitioned import replace_partitions
-from citelake.sources.scratch import Snapshot
-from citelake.sources.tables import empty_table
 from citelake.sources.warehouse import Warehouse
 from citelake.sources.xml import XmlOptions
 
 log = logging.getLogger(__name__)
 
-FILES_PER_LOAD = 20_000
+# How the name of a load starts whose files all lay above the cursor.
+IN_ORDER = "batch"
 
 # The least time between two loads, in seconds, even if the clock stands still or is set back.
 _LOAD_TIME_STEP = 0.001
@@ -31,15 +29,17 @@ _LOAD_TIME_STEP = 0.001
 
 @dataclass(frozen=True)
 class FeedState:
-    """How far a feed has been loaded.
+    """How far a feed has been loaded. Together, a feed's past states list every file that it has loaded.
 
-    ``cursor`` is the largest file name loaded and ``ingestion_ts`` the time of that load. ``open_load`` names
-    a load that was begun and not confirmed; the next one takes its place.
+    ``cursor`` is the largest file name loaded of this ``release``. ``files`` and ``ingestion_ts`` describe the last
+    load. ``open_loads`` were begun and not confirmed; the next load takes their place.
     """
 
     cursor: str | None = None
+    release: int = 0
+    files: Sequence[str] = ()
     ingestion_ts: float = 0.0
-    open_load: str | None = None
+    open_loads: Sequence[str] = ()
 
 
 def feed_state(warehouse: Warehouse, feed: str) -> FeedState:
@@ -52,90 +52,76 @@ def pending_files(warehouse: Warehouse, base: str, feed: str) -> list[str]:
     return names_above(scan_feed(warehouse.spark, base, feed), feed_state(warehouse, feed).cursor)
 
 
+def pending_late_files(warehouse: Warehouse, base: str, feed: str) -> list[str]:
+    """The names of the files that arrived after the cursor had passed them, and that no load has read."""
+    spark, state = warehouse.spark, feed_state(warehouse, feed)
+    if state.cursor is None:
+        return []
+    passed = [(name,) for name in names_above(scan_feed(spark, base, feed), None) if name <= state.cursor]
+    past_states = filesystem.literal(warehouse.journal(f"{feed}_cursor").folder)
+    history = spark.read.schema("release int, files array<string>").json(past_states)
+    loaded = history.where(F.col("release") == state.release).select(F.explode("files").alias("name"))
+    return sorted(row.name for row in spark.createDataFrame(passed, "name string").subtract(loaded).collect())
+
+
 def load_feed(
     warehouse: Warehouse,
     base: str,
     feed: str,
     *,
     max_files: int | None = None,
+    files_per_load: int | None = None,
     now: float | None = None,
     xml_options: XmlOptions = XmlOptions(),
 ) -> list[str]:
     """Append the records of the files above the feed's cursor, advance the cursor, and return their names.
 
     The load commits as a whole: a damaged file raises ``UnreadableFile`` and leaves rows and cursor as they were.
+    With ``files_per_load`` it commits in portions of that size instead, so that a stop loses one at most.
     A late file, whose name is below the cursor, is not read. ``max_files`` ends the load after that many
     of the lowest names, and the next one carries on from there. ``now`` replaces the clock, for backfills.
 
     A baseline without a cursor is a new release, so its table is emptied first. Updates are always kept.
     """
-    state = feed_state(warehouse, feed)
+    cursor = feed_state(warehouse, feed).cursor
     files = scan_feed(warehouse.spark, base, feed)
-    names = names_above(files, state.cursor)[:max_files]
-    if feed == BASELINE:
-        _prepare_baseline(warehouse, state, has_new_files=bool(names))
-    if not names:
-        return []
-
-    load = state.open_load or f"batch-{uuid.uuid4().hex}"
-    _save_state(warehouse, feed, replace(state, open_load=load))
-    ingestion_ts = _next_load_time(warehouse, now)
-    new_files = files.where(files["file_name"].between(names[0], names[-1]))
-    with reading_files():
-        warehouse.append_raw(raw_records(shred_xml(new_files, xml_options), ingestion_ts), load)
-    _save_state(warehouse, feed, FeedState(names[-1], ingestion_ts))
-    log.info("Loaded %d %s files, up to %s", len(names), feed, names[-1])
+    names = names_above(files, cursor)[:max_files]
+    if feed == BASELINE and cursor is None and (outdated := warehouse.records.files(feed=BASELINE)):
+        warehouse.records.commit(None, outdated)
+    size = files_per_load or len(names) or 1
+    for start in range(0, len(names), size):
+        portion = names[start : start + size]
+        chosen = files.where(files["file_name"].between(portion[0], portion[-1]))
+        _load(warehouse, feed, IN_ORDER, shred_xml(chosen, xml_options), portion, now)
     return names
 
 
-def load_all_new_files(warehouse: Warehouse, base: str, feed: str, files_per_load: int = FILES_PER_LOAD) -> list[str]:
-    """Load everything above the cursor in loads of ``files_per_load``, so that a stop loses one at most."""
-    names = []
-    while True:
-        loaded = load_feed(warehouse, base, feed, max_files=files_per_load)
-        names += loaded
-        if len(loaded) < files_per_load:
-            return names
-
-
 def load_late_files(
     warehouse: Warehouse, base: str, feed: str, xml_options: XmlOptions = XmlOptions()
 ) -> list[str]:
-    """Load the files that arrived after the cursor had passed their names, and return those that had records.
-
-    Merging them by load time would revive old and deleted versions, so the next build starts anew.
-    """
-    cursor = feed_state(warehouse, feed).cursor
-    passed = scan_feed(warehouse.spark, base, feed).where(F.col("file_name") <= cursor)
-    loaded = warehouse.raw(feed).select("file_name").distinct()
-    unseen = passed.select("file_name").join(loaded, "file_name", "left_anti")
-    late_files = passed.where(F.col("file_name").isin([row["file_name"] for row in unseen.collect()]))
-    with reading_files(), Snapshot(shred_xml(late_files, xml_options), names=F.collect_set("file_name")) as records:
-        if records.count:
-            require_full_refresh(warehouse)
-            warehouse.append_raw(raw_records(records.rows, _next_load_time(warehouse)), f"late-{uuid.uuid4().hex}")
-    return sorted(records.metrics["names"])
+    """Load the :func:`pending_late_files`, and return their names."""
+    if names := pending_late_files(warehouse, base, feed):
+        _load(warehouse, feed, "late", shred_xml(scan_feed(warehouse.spark, base, feed, names), xml_options), names)
+    return names
 
 
 def start_new_release(warehouse: Warehouse) -> None:
     """Unset the baseline's cursor, so that the next load replaces the stored baseline."""
-    _save_state(warehouse, BASELINE, FeedState(ingestion_ts=feed_state(warehouse, BASELINE).ingestion_ts))
+    state = feed_state(warehouse, BASELINE)
+    _save_state(warehouse, BASELINE, FeedState(release=state.release + 1, ingestion_ts=state.ingestion_ts))
 
 
-def _prepare_baseline(warehouse: Warehouse, state: FeedState, has_new_files: bool) -> None:
-    """Baseline files sort below the updates, so merging them by load time would revive old versions."""
-    path = warehouse.raw_path(BASELINE)
-    outdated = state.cursor is None and bool(filesystem.matching_names(warehouse.spark, f"{path}/load=*"))
-    if outdated or has_new_files:
-        require_full_refresh(warehouse)
-    if outdated:
-        nothing = empty_table(warehouse.spark, f"{schemas.RAW_RECORDS}, load string")
-        replace_partitions(nothing, path, "load", None)
-
-
-def _next_load_time(warehouse: Warehouse, now: float | None = None) -> float:
-    last_load = max(feed_state(warehouse, feed).ingestion_ts for feed in FEED_FOLDERS)
-    return max(time.time() if now is None else now, last_load + _LOAD_TIME_STEP)
+def _load(
+    warehouse: Warehouse, feed: str, kind: str, records: DataFrame, names: list[str], now: float | None = None
+) -> None:
+    state, load = feed_state(warehouse, feed), f"{kind}-{uuid.uuid4().hex}"
+    last_load = max(feed_state(warehouse, either).ingestion_ts for either in FEED_FOLDERS)
+    ingestion_ts = max(time.time() if now is None else now, last_load + _LOAD_TIME_STEP)
+    _save_state(warehouse, feed, replace(state, files=(), open_loads=[*state.open_loads, load]))
+    with reading_files():
+        warehouse.append_raw(raw_records(records, ingestion_ts), load, state.open_loads)
+    _save_state(warehouse, feed, FeedState(max(state.cursor or "", names[-1]), state.release, names, ingestion_ts))
+    log.info("Loaded %d %s files, up to %s", len(names), feed, names[-1])
 
 
 def _save_state(warehouse: Warehouse, feed: str, state: FeedState) -> None:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake import schemas
 from citelake.functions.articles import DEFAULT_LANGUAGE, in_knowledge
 from citelake.functions.text import list_length
 from citelake.operators.changes import FEED_ORDER, after_watermark, high_water_mark, is_delete, latest_events
 from citelake.operators.current import adopt_citations
 from citelake.operators.marts import author_table, knowledge_table, mesh_table
 from citelake.plans.parallel import run_together
-from citelake.sources.partitioned import write_partitioned
+from citelake.sources.keyed import Batch
 from citelake.sources.scratch import Snapshot, materialize
-from citelake.sources.tables import read_table
-from citelake.sources.warehouse import Warehouse
-
-YEAR = "publication_year"
+from citelake.sources.warehouse import YEAR, Warehouse
 
 
 def adopt_mirror(warehouse: Warehouse, citations: DataFrame, language: str | None = DEFAULT_LANGUAGE) -> None:
@@ -26,7 +24,7 @@ def adopt_mirror(warehouse: Warehouse, citations: DataFrame, language: str | Non
     current = warehouse.current.read()
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_knowledge(knowledge_table(current, language)),
+        lambda: warehouse.knowledge.replace(knowledge_table(current, language)),
         lambda: warehouse.authors.replace(author_table(current), clustered=True),
         lambda: warehouse.mesh.replace(mesh_table(current), clustered=True),
     )
@@ -61,20 +59,13 @@ def purge_articles(warehouse: Warehouse, keys: DataFrame) -> None:
     """Take the articles in ``keys`` out of every data file of the current and the published tables.
 
     The current table goes last, so a purge that stops midway still finds its articles when it is repeated.
+    Replaced files that an earlier application wrote remain to be removed; see :meth:`Warehouse.superseded`.
     """
-    run_together(
-        warehouse.spark,
-        lambda: _purge_knowledge(warehouse, keys),
-        lambda: warehouse.authors.delete(keys),
-        lambda: warehouse.mesh.delete(keys),
-    )
-    warehouse.current.delete(keys)
-
-
-def _purge_knowledge(warehouse: Warehouse, keys: DataFrame) -> None:
-    knowledge = warehouse.knowledge()
-    years = [row[YEAR] for row in knowledge.join(keys, "source_id", "left_semi").select(YEAR).distinct().collect()]
-    _rewrite_years(warehouse, knowledge.join(keys, "source_id", "left_anti"), years)
+    with Batch(keys.select("source_id"), "source_id") as changes:
+        published = warehouse.knowledge, warehouse.authors, warehouse.mesh
+        nothing = changes.rows.limit(0)
+        run_together(warehouse.spark, *(partial(table.apply, changes, nothing) for table in published))
+        warehouse.current.apply(changes, nothing)
 
 
 def refresh_knowledge_years(warehouse: Warehouse, language: str | None = DEFAULT_LANGUAGE) -> DataFrame:
@@ -84,7 +75,7 @@ def refresh_knowledge_years(warehouse: Warehouse, language: str | None = DEFAULT
     """
     wanted = knowledge_table(warehouse.current.read(), language)
     rewritten_years = F.collect_list(F.when(F.col("rewritten"), F.struct(YEAR)))
-    summary = Snapshot(_differences_by_year(warehouse.knowledge(), wanted), years=rewritten_years)
+    summary = Snapshot(_differences_by_year(warehouse.knowledge.read(), wanted), years=rewritten_years)
     _rewrite_years(warehouse, wanted, [row[YEAR] for row in summary.metrics["years"]])
     return summary.rows
 
@@ -110,22 +101,22 @@ def _rewrite_years(warehouse: Warehouse, knowledge: DataFrame, years: list[int |
     if not years:
         return
     chosen = F.col(YEAR).isin(years) | (F.col(YEAR).isNull() & F.lit(None in years))
-    write_partitioned(knowledge.where(chosen), warehouse.knowledge_path, YEAR, years)
+    files = [file for year in years for file in warehouse.knowledge.files(publication_year=year)]
+    warehouse.knowledge.rewrite(knowledge.where(chosen), files)
 
 
-def raw_with_copies(warehouse: Warehouse, feed: str) -> DataFrame:
-    """A raw table with each row's ``load``, and the number of loaded ``copies`` that it stands for."""
-    schema = f"{schemas.RAW_RECORDS}, copies bigint, load string"
-    return read_table(warehouse.spark, warehouse.raw_path(feed), schema).fillna({"copies": 1})
+def raw_with_copies(warehouse: Warehouse) -> DataFrame:
+    """Both raw tables with each row's ``feed`` and ``load``, and the number of loaded ``copies`` it stands for."""
+    return warehouse.records.read().fillna({"copies": 1})
 
 
-def compact_raw(warehouse: Warehouse, feed: str) -> None:
-    """Keep only the last loaded copy of each record of each file.
+def compact_raw(warehouse: Warehouse) -> None:
+    """Keep only the last loaded copy of each record of each file, in both raw tables and in one step.
 
     The copies are found from the narrow columns, and only the loads that hold their files are rewritten.
     """
-    raw = raw_with_copies(warehouse, feed)
-    record = ("file_name", "record_index")
+    raw = raw_with_copies(warehouse)
+    record = ("feed", "file_name", "record_index")
     repeated_files = raw.groupBy(*record).count().where("count > 1").select("file_name").distinct()
     affected = raw.select("file_name", "load").distinct().join(repeated_files, "file_name").select("load")
     loads = [row["load"] for row in affected.distinct().collect()]
@@ -135,4 +126,5 @@ def compact_raw(warehouse: Warehouse, feed: str) -> None:
         F.max(F.struct("ingestion_ts", "load", "content_hash", "raw_data")).alias("last"),
         F.sum("copies").alias("copies"),
     )
-    write_partitioned(survivors.select(*record, "last.*", "copies"), warehouse.raw_path(feed), "load", loads)
+    files = [file for load in loads for file in warehouse.records.files(load=load)]
+    warehouse.records.commit(survivors.select(*record, "last.*", "copies").hint("rebalance", "feed", "load"), files)

@@ -1,10 +1,7 @@
-"""Keeping the stored current table up to date with a change log."""
+"""Keeping the stored current table up to date with a change log, by its high-water mark."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from citelake.operators.changes import after_watermark, high_water_mark, is_delete, is_valid, latest_events
@@ -12,48 +9,20 @@ from citelake.operators.current import current_citations, keyed_as_articles, lat
 from citelake.sources.warehouse import Warehouse
 
 
-@contextmanager
-def merge_mark(warehouse: Warehouse, full_refresh: bool = False) -> Iterator[float | None]:
-    """The load time above which events are still to be merged, or None if the table is to be built anew.
-
-    The mark is taken once and stays in force until the ``with`` block has ended normally. A run that stops
-    after it changed the table is thus repeated from the same mark, not from the rows it left.
-    """
-    journal = warehouse.journal("merges")
-    last = journal.latest()
-    if full_refresh or not (warehouse.current.exists() and warehouse.current.is_whole()):
-        mark = None
-    elif last and not last["finished"]:
-        mark = last["mark"]
-    else:
-        mark = high_water_mark(warehouse.current.read())
-    journal.append({"mark": mark, "finished": False})
-    yield mark
-    journal.append({"mark": mark, "finished": True})
-
-
-def require_full_refresh(warehouse: Warehouse) -> None:
-    """Make the next run build the current table anew."""
-    warehouse.journal("merges").append({"mark": None, "finished": False})
-
-
-def apply_changes(warehouse: Warehouse, changes: DataFrame, rebuild: bool, strict: bool = False) -> None:
-    """Build the current table from ``changes`` alone, or merge them into it.
+def refresh_current(
+    warehouse: Warehouse, changes: DataFrame, full_refresh: bool = False, strict: bool = False
+) -> None:
+    """Merge the events loaded after the newest stored row; ``full_refresh`` builds the table from all of them.
 
-    In a merge each PMID's latest event replaces or removes the stored row, without comparing versions.
+    In a merge each PMID's latest event replaces or removes the stored row, without comparing versions. The mark
+    comes from the surviving rows, so an event that left none is merged again next time. For a warehouse that has
+    its own raw tables, :func:`citelake.plans.build.update_warehouse` records what it merged instead.
     """
-    if rebuild:
+    if full_refresh or not warehouse.current.exists():
         warehouse.current.replace(current_citations(changes, strict))
     else:
-        warehouse.current.merge(latest_versions(changes, strict), delete=is_delete())
-
-
-def refresh_current(
-    warehouse: Warehouse, changes: DataFrame, full_refresh: bool = False, strict: bool = False
-) -> None:
-    """Merge the events above the current table's high-water mark; ``full_refresh`` ignores the mark."""
-    with merge_mark(warehouse, full_refresh) as mark:
-        apply_changes(warehouse, after_watermark(changes, mark), rebuild=mark is None, strict=strict)
+        batch = after_watermark(changes, high_water_mark(warehouse.current.read()))
+        warehouse.current.merge(latest_versions(batch, strict), delete=is_delete())
 
 
 def merge_staged_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -61,6 +30,5 @@ def merge_staged_events(warehouse: Warehouse, events: DataFrame) -> None:
 
     Of the events above the mark, each PMID's latest acts. If its operation is unknown, nothing changes.
     """
-    with merge_mark(warehouse) as mark:
-        winners = latest_events(after_watermark(events, mark)).where(is_valid())
-        warehouse.current.merge(keyed_as_articles(winners), delete=is_delete())
+    winners = latest_events(after_watermark(events, high_water_mark(warehouse.current.read()))).where(is_valid())
+    warehouse.current.merge(keyed_as_articles(winners), delete=is_delete())

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 
 from citelake.functions.articles import DEFAULT_LANGUAGE
-from citelake.plans.build import BuildOptions, build_warehouse, stored_changes
-from citelake.plans.ingest import load_all_new_files, load_late_files, pending_files, start_new_release
-from citelake.sources.feed import BASELINE, feeds_of
+from citelake.plans.build import BuildOptions, update_warehouse
+from citelake.plans.ingest import load_feed, load_late_files, pending_files, pending_late_files, start_new_release
+from citelake.sources.feed import BASELINE, feeds_of, names_above, select_feeds
 from citelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,37 +25,47 @@ def refresh_mirror(
     full_refresh: bool = False,
     fail_fast: bool = True,
     strict_dates: bool = False,
+    files_per_load: int | None = None,
 ) -> dict[str, list[str]]:
     """Bring a mirror up to date with the publisher's folders, and return the files loaded per feed.
 
     Each run starts from the warehouse's stored state alone, so one that was stopped can simply be started
     again. A damaged file raises ``UnreadableFile``, and a violated check ``QualityGateError``.
+    Afterwards the session can query the warehouse by name; see :meth:`Warehouse.register`.
 
     Args:
         base: The folder that holds ``baseline`` and ``updatefiles``, on any file system that Spark reads.
         warehouse: Where the mirror is kept.
         target: ``baseline``, ``updates`` or ``all``. With any other, nothing is done.
         language: The language of the knowledge table; None or an empty string means all languages.
-        dry_run: Only return the files above each cursor.
-        new_release: Replace the stored baseline by the one that is published now.
+        dry_run: Only return the files that a run with these options would load.
+        new_release: Replace the stored baseline by the one that is published now; the updates stay. After a stop,
+            run again without it to resume.
         late_files: Also load the files that arrived after the cursor had passed their names.
-        full_refresh: Build the current table anew from the raw tables. A baseline load implies this.
+        full_refresh: Build all tables anew from the raw tables. A new release implies this.
         fail_fast: Stop at the first model that violates a check, rather than only reporting it.
         strict_dates: Fail on an impossible publication date, rather than storing null.
+        files_per_load: Commit each feed in portions of this many files, rather than as a whole.
     """
     feeds = feeds_of(target)
     if not feeds:
         log.warning("The target %r names no feed, so nothing is loaded", target)
         return {}
     if dry_run:
-        return {feed: pending_files(warehouse, base, feed) for feed in feeds}
+        return {feed: _to_load(warehouse, base, feed, new_release, late_files) for feed in feeds}
 
     if new_release and BASELINE in feeds:
         start_new_release(warehouse)
     loaded = {}
     for feed in feeds:
         late = load_late_files(warehouse, base, feed) if late_files else []
-        loaded[feed] = late + load_all_new_files(warehouse, base, feed)
-    options = BuildOptions(language, fail_fast, strict_dates)
-    build_warehouse(warehouse, stored_changes(warehouse), options, full_refresh)
+        loaded[feed] = late + load_feed(warehouse, base, feed, files_per_load=files_per_load)
+    update_warehouse(warehouse, BuildOptions(language, fail_fast, strict_dates), full_refresh)
+    warehouse.register()
     return loaded
+
+
+def _to_load(warehouse: Warehouse, base: str, feed: str, new_release: bool, late_files: bool) -> list[str]:
+    if new_release and feed == BASELINE:
+        return names_above(select_feeds(warehouse.spark, base, BASELINE), None)
+    return (pending_late_files(warehouse, base, feed) if late_files else []) + pending_files(warehouse, base, feed)

@@ -17,9 +17,8 @@ from citelake.analytics import files as file_reports
 from citelake.functions.dates import utc_date
 from citelake.operators.shred import flatten_markup, shred_xml, validate_files
 from citelake.operators.staging import of_feed, record_type
-from citelake.plans.build import article_overview, stored_changes
-from citelake.plans.ingest import load_feed, load_late_files, pending_files
-from citelake.plans.merge import refresh_current
+from citelake.plans.build import UNPUBLISHED, article_overview
+from citelake.plans.ingest import feed_state, load_feed, pending_files
 from citelake.plans.mirror import refresh_mirror
 from citelake.sources.archive import archived_feed, restore_files
 from citelake.sources.dataset import Dataset
@@ -44,7 +43,7 @@ def mirror_refresh_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the yearly release alone, and show its knowledge table."""
     warehouse = Warehouse.temporary(spark)
     refresh_mirror(_restored(_feed(spark, data_dir, BASELINE)), warehouse, BASELINE)
-    return warehouse.knowledge().select(
+    return warehouse.knowledge.read().select(
         "source_id",
         "record_uuid",
         "title",
@@ -67,6 +66,31 @@ def mirror_refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_overview(warehouse).select("source_id", "record_uuid", "title", "doi", *PUBLISHED)
 
 
+def mirror_new_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build last year's mirror, replace its baseline by the next release, and show what became of each article.
+
+    Last year's updates stay in force but lose to the release's later file names. An article that the release omits
+    is therefore ``carried`` if an old update holds it, and ``removed`` otherwise.
+    """
+    warehouse = Warehouse.temporary(spark)
+    refresh_mirror(_restored(_feed(spark, data_dir)), warehouse)
+    before = materialize(warehouse.current.read().select("source_id", F.col("file_name").alias("before_file")))
+    last_old_load = feed_state(warehouse, UPDATES).ingestion_ts
+    base = _restored(archived_feed(Dataset(spark, data_dir).next_release_files()))
+    refresh_mirror(base, warehouse, new_release=True)
+    refresh_mirror(base, warehouse)
+
+    status = (
+        F.when(F.col("before_file").isNull(), "added")
+        .when(F.col("file_name").isNull(), "removed")
+        .when(F.col("ingestion_ts") <= last_old_load, "carried")
+        .otherwise("replaced")
+    )
+    both = before.join(article_overview(warehouse), "source_id", "full").fillna(UNPUBLISHED)
+    columns = "before_file", "file_name", "record_uuid", "title", "doi", "publication_date", *UNPUBLISHED
+    return both.select("source_id", status.alias("status"), *columns)
+
+
 def ingest_baseline_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace last year's raw baseline in two runs, of which the second resumes from the cursor."""
     warehouse = Warehouse.temporary(spark)
@@ -106,18 +130,14 @@ def late_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     archive = Dataset(spark, data_dir).feed_files()
     late_names = materialize(file_reports.file_manifest(archive).where("late").select("file_name"))
+    base = _restored(archived_feed(archive).join(late_names, "file_name", "left_anti"))
 
     def refreshed_versions(column: str) -> DataFrame:
-        refresh_current(warehouse, stored_changes(warehouse))
+        refresh_mirror(base, warehouse, late_files=True, fail_fast=False)
         return warehouse.current.read().select("source_id", F.col("file_name").alias(column))
 
-    base = _restored(archived_feed(archive).join(late_names, "file_name", "left_anti"))
-    for feed in FEED_FOLDERS:
-        load_feed(warehouse, base, feed)
     before = materialize(refreshed_versions("before_file"))
     restore_files(archive.join(late_names, "file_name", "left_semi"), base)
-    for feed in FEED_FOLDERS:
-        load_late_files(warehouse, base, feed)
     both = before.join(refreshed_versions("after_file"), "source_id", "full")
 
     before_file, after_file = F.col("before_file"), F.col("after_file")

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.analytics.lineage import trace_articles
 from citelake.functions.dates import SECONDS_PER_DAY, utc_day
 from citelake.functions.text import join_present, list_length
 from citelake.operators import staging
@@ -15,7 +16,7 @@ from citelake.operators.changes import drop_null_keys
 from citelake.operators.current import adopt_citations, current_citations
 from citelake.operators.marts import author_table, knowledge_table, mesh_table
 from citelake.plans import maintenance
-from citelake.plans.build import BuildOptions, build_models, build_warehouse, model_overview
+from citelake.plans.build import BuildOptions, build_warehouse, model_overview, update_warehouse
 from citelake.plans.checks import QualityGateError, check_models, model_status
 from citelake.plans.merge import merge_staged_events, refresh_current
 from citelake.plans.parallel import run_together
@@ -69,8 +70,8 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_knowledge_build(spark: SparkSession, data_dir: str, language: str | None = "eng") -> DataFrame:
     """Publish the current articles that have an abstract in ``language``, partitioned by year."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace_knowledge(knowledge_table(_current(spark, data_dir), language))
-    knowledge = _with_list_summaries(warehouse.knowledge())
+    warehouse.knowledge.replace(knowledge_table(_current(spark, data_dir), language))
+    knowledge = _with_list_summaries(warehouse.knowledge.read())
     return knowledge.select(*_ARTICLE, "publication_year", "publication_date", *_LISTS, *_ORIGIN)
 
 
@@ -96,6 +97,14 @@ def warehouse_first_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_overview(warehouse, changes)
 
 
+def trace_articles_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and build a warehouse, then follow every PMID through it in SQL, from a session that built nothing."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.append_raw(raw_records(spark, data_dir), "imported")
+    update_warehouse(warehouse, BuildOptions(fail_fast=False))
+    return trace_articles(spark.newSession(), warehouse.root)
+
+
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of all twenty checks, without publishing anything."""
     changes = keyed_changes(spark, data_dir)
@@ -115,7 +124,7 @@ def quality_gate_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     def gated_build(name: str, changes: DataFrame) -> DataFrame:
         warehouse = Warehouse.temporary(spark)
         try:
-            build_models(warehouse, changes, BuildOptions(fail_fast=True), rebuild=True)
+            build_warehouse(warehouse, changes, BuildOptions(fail_fast=True))
         except QualityGateError as error:
             log.warning("The %s build stopped: %s", name, error)
         return model_status(warehouse.check_report()).select(F.lit(name).alias("build"), "*")
@@ -133,8 +142,8 @@ def knowledge_language_editions(spark: SparkSession, data_dir: str) -> DataFrame
 
     def edition(language: str) -> DataFrame:
         warehouse = Warehouse.temporary(spark)
-        warehouse.replace_knowledge(knowledge_table(current, language))
-        return warehouse.knowledge().select(F.lit(language).alias("edition"), "source_id", "publication_year", "title")
+        warehouse.knowledge.replace(knowledge_table(current, language))
+        return warehouse.knowledge.read().select(F.lit(language).alias("edition"), "source_id", "publication_year", "title")
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(edition, code) for code in EDITIONS)))
 
@@ -146,7 +155,7 @@ def knowledge_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     baseline = changes.where(F.col("feed") == BASELINE)
     run_together(
         spark,
-        lambda: warehouse.replace_knowledge(knowledge_table(current_citations(baseline))),
+        lambda: warehouse.knowledge.replace(knowledge_table(current_citations(baseline))),
         lambda: refresh_current(warehouse, changes),
     )
     return maintenance.refresh_knowledge_years(warehouse)
@@ -178,10 +187,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a stored copy of both raw tables, and show how many loaded rows each record stands for."""
     warehouse = Warehouse.temporary(spark)
     warehouse.append_raw(raw_records(spark, data_dir), "imported")
-    feeds = (BASELINE, UPDATES)
-    run_together(spark, *(partial(maintenance.compact_raw, warehouse, feed) for feed in feeds))
-    compacted = staging.both_feeds(*(maintenance.raw_with_copies(warehouse, feed) for feed in feeds))
-    return compacted.select("feed", *staging.ENVELOPE, "copies")
+    maintenance.compact_raw(warehouse)
+    return maintenance.raw_with_copies(warehouse).select("feed", *staging.ENVELOPE, "copies")
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ RAW_RECORDS = (
     "file_name string, record_index bigint, ingestion_ts double, content_hash string, raw_data string"
 )
 
+# A compacted record also says how many loaded copies it stands for.
+STORED_RECORDS = f"{RAW_RECORDS}, copies bigint, feed string, load string"
+
 CHANGE_EVENTS = (
     "pmid string, operation string, file_name string, record_index bigint, ingestion_ts double, title string"
 )

@@ -25,6 +25,10 @@ class Dataset:
         """An archive of the publisher's folders, one row per file."""
         return self._read_spread("feed_files", schemas.FEED_FILES, "file_name")
 
+    def next_release_files(self) -> DataFrame:
+        """The same folders a year later."""
+        return self._read_spread("next_release_files", schemas.FEED_FILES, "file_name")
+
     def feed_downloads(self) -> DataFrame:
         """Attempts to fetch update files, one row per attempt."""
         return self._read_spread("feed_downloads", schemas.FEED_DOWNLOADS, "download_id")

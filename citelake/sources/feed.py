@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citelake.sources import filesystem
 from citelake.sources.tables import empty_table
+from citelake.sources.xml import UnreadableFile
 
 BASELINE = "baseline"
 UPDATES = "updates"
@@ -38,17 +40,25 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def scan_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
-    """The files of one feed as (feed, file_name, content). A missing folder has none.
+def _refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    for name in filesystem.matching(spark, folder, f"[_.]*{FILE_SUFFIX}"):
+        raise UnreadableFile(f"Cannot read {name}: Spark skips names that start with a dot or an underscore")
+
+
+def scan_feed(spark: SparkSession, base: str, feed: str, names: Sequence[str] = ()) -> DataFrame:
+    """The files of one feed, or just those with ``names``, as (feed, file_name, content). A missing folder has none.
 
     A filter on ``file_name`` is applied to the listing, so files that fail it are never opened.
+    Spark cannot see a file whose name starts with a dot or an underscore, so such a feed file is an error.
     """
     folder = filesystem.join(base, FEED_FOLDERS[feed])
     if not filesystem.exists(spark, folder):
         if not filesystem.exists(spark, base):
             raise FileNotFoundError(f"The feeds' base folder does not exist: {base}")
         return empty_table(spark, "feed string, file_name string, content binary")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{FILE_SUFFIX}").load(folder)
+    _refuse_hidden_files(spark, folder)
+    paths = [filesystem.literal(filesystem.join(folder, name)) for name in names] or folder
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{FILE_SUFFIX}").load(paths)
     return files.select(F.lit(feed).alias("feed"), _file_name(), "content")
 
 
@@ -69,6 +79,8 @@ def names_above(files: DataFrame, cursor: str | None) -> list[str]:
 
 def stream_feeds(spark: SparkSession, base: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Both feeds as one stream of (feed, file_name, content) that takes every new file, however old."""
+    for folder in FEED_FOLDERS.values():
+        _refuse_hidden_files(spark, filesystem.join(base, folder))
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     reader = reader.options(pathGlobFilter=f"*{FILE_SUFFIX}", maxFileAge="36500d")
     if max_files_per_batch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -28,16 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file at ``path``."""
-    file_system, location = locate(spark, path)
-    file_system.createNewFile(location)
+def literal(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last components of the paths that match a glob ``pattern``, in order."""
-    file_system, location = locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+def matching(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """The paths below ``folder``, relative to it and in order, whose levels match the glob ``patterns``."""
+    file_system, location = locate(spark, join(literal(folder), *patterns))
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    return ["/".join(path.toString().split("/")[-len(patterns) :]) for path in found or []]
 
 
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -60,7 +61,7 @@ class Journal:
 
     def latest_path(self) -> str | None:
         """The file of the last entry, if there is one."""
-        number = self._last_number()
+        number = self.last_number()
         return self._path(number) if number else None
 
     def latest(self) -> Any:
@@ -83,14 +84,15 @@ class Journal:
             stream.write(json.dumps(entry).encode())
         finally:
             stream.close()
-        _, final = locate(self.spark, self._path(self._last_number() + 1))
+        _, final = locate(self.spark, self._path(self.last_number() + 1))
         if not file_system.rename(draft, final):
             raise OSError(f"Could not add an entry to {self.folder}; is another run using it?")
 
-    def _path(self, number: int) -> str:
-        return join(self.folder, f"{number:010d}.json")
-
-    def _last_number(self) -> int:
-        file_system, pattern = locate(self.spark, join(self.folder, "[0-9]*.json"))
+    def last_number(self) -> int:
+        """The number of entries."""
+        file_system, pattern = locate(self.spark, join(literal(self.folder), "[0-9]*.json"))
         entries = file_system.globStatus(pattern)
         return int(entries[-1].getPath().getName().removesuffix(".json")) if entries else 0
+
+    def _path(self, number: int) -> str:
+        return join(self.folder, f"{number:010d}.json")

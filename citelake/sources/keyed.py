@@ -2,116 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.schemas import parsed
-from citelake.sources import filesystem
-from citelake.sources.partitioned import replace_partitions, stored_partitions
+from citelake.session import defaults
 from citelake.sources.scratch import Snapshot
-from citelake.sources.tables import read_table
+from citelake.sources.tables import Table
 
 # A batch's keys are broadcast up to this size, counting a fixed overhead for each.
 MAX_BROADCAST_BYTES = 128 << 20
 _KEY_OVERHEAD_BYTES = 64
 
-# A merge that does not shuffle adds a file to each bucket, so one merge in this many shuffles regardless.
-MERGES_PER_REGROUPING = 32
+# Once inserts have left this many files under a tenth full, a merge rewrites them together.
+MAX_SMALL_FILES = 32
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table partitioned by a hash of its key, so that a change rewrites only the buckets it touches.
+class Batch(Snapshot):
+    """Stored changes to tables with the same key; ``keys`` is marked for broadcast if it is small enough."""
 
-    Rewritten buckets replace the old ones when the write commits. Removed rows are then in no data file,
-    and a write that stops earlier leaves the table as it was.
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        super().__init__(rows, key_bytes=F.sum(F.octet_length(F.col(key).cast("string")) + _KEY_OVERHEAD_BYTES))
+        keys = self.rows.select(key)
+        self.keys = F.broadcast(keys) if (self.metrics["key_bytes"] or 0) <= MAX_BROADCAST_BYTES else keys
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table):
+    """A table in which a change rewrites only the files that hold its keys.
+
+    A file holds one range of keys and at most ``rows_per_file`` rows, so the number of files follows the data,
+    and neighbouring keys, such as the newest PMIDs, share a few of them.
     """
 
-    spark: SparkSession
-    path: str
     key: str
-    schema: str
-
-    @cached_property
-    def buckets(self) -> int:
-        """The number of buckets, sized for the cluster that first writes the table and fixed from then on."""
-        if stored := self._journal("layout").latest():
-            return stored["buckets"]
-        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(shuffle_partitions, 4 * self.spark.sparkContext.defaultParallelism)
-        self._journal("layout").append({"buckets": buckets})
-        return buckets
-
-    def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return filesystem.exists(self.spark, self.path)
-
-    def is_whole(self) -> bool:
-        """False if a merge was cut off within its commit, after a bucket went and before its successor came."""
-        expected = set(self._merge_state()["open_on"])
-        return not expected or expected <= set(stored_partitions(self.spark, self.path, "bucket"))
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return read_table(self.spark, self.path, self.schema)
+    rows_per_file: int = 50_000
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table.
 
         Pass ``clustered`` for rows derived one by one from a table with the same key, to save the shuffle.
         """
-        self._write(rows if clustered else self._cluster(rows), None)
-        if self._merge_state()["open_on"]:
-            self._journal("merges").append({"merges": 0, "open_on": []})
+        (self.commit if clustered else self.rewrite)(rows, self.files())
+
+    def rewrite(self, rows: DataFrame, files: Collection[str]) -> None:
+        """Put ``rows``, clustered by partition and key, in the place of ``files``."""
+        order = (*self.partition_by, self.key)
+        # Opening a file is slow, so even a small table with many partitions is written by several tasks.
+        settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"} if self.partition_by else {}
+        with defaults(self.spark, settings):
+            self.commit(rows.repartitionByRange(*order).sortWithinPartitions(*order), files)
 
     def merge(self, batch: DataFrame, delete: Column | None = None) -> None:
         """Replace the stored rows of each key in ``batch`` by that key's rows in it.
 
         Rows for which ``delete`` holds only remove. Columns that the batch lacks are stored as null.
         """
-        if not self.is_whole():
-            raise RuntimeError(f"The last merge into {self.path} was cut off in its commit; rebuild the table.")
-        key_bytes = F.octet_length(F.col(self.key).cast("string")) + _KEY_OVERHEAD_BYTES
-        with Snapshot(batch, buckets=F.collect_set(self._bucket()), key_bytes=F.sum(key_bytes)) as changes:
-            if changes.count:
-                self._apply(changes, changes.rows if delete is None else changes.rows.where(~delete))
+        with Batch(batch, self.key) as changes:
+            self.apply(changes, changes.rows if delete is None else changes.rows.where(~delete))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove every row whose key is in ``keys``; unknown keys are ignored."""
         self.merge(keys.select(self.key), delete=F.lit(True))
 
-    def _apply(self, changes: Snapshot, added: DataFrame) -> None:
-        merges = self._merge_state()["merges"] + 1
-        touched, keys = changes.metrics["buckets"], changes.rows.select(self.key)
-        stored = read_table(self.spark, self.path, f"{self.schema}, bucket int")
-        stored = stored.where(F.col("bucket").isin(touched)).drop("bucket")
-        if changes.metrics["key_bytes"] <= MAX_BROADCAST_BYTES and merges % MERGES_PER_REGROUPING:
-            kept = stored.join(F.broadcast(keys), self.key, "left_anti")
-        else:
-            kept = self._cluster(stored).join(self._cluster(keys).hint("merge"), self.key, "left_anti")
-
-        journal = self._journal("merges")
-        journal.append({"merges": merges, "open_on": stored_partitions(self.spark, self.path, "bucket")})
-        self._write(kept.unionByName(self._cluster(added.to(parsed(self.schema)))), touched)
-        journal.append({"merges": merges, "open_on": []})
-
-    def _write(self, rows: DataFrame, buckets: list[int] | None) -> None:
-        bucketed = rows.to(parsed(self.schema)).withColumn("bucket", self._bucket())
-        replace_partitions(bucketed, self.path, "bucket", buckets)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.key), F.lit(self.buckets))
-
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        """One task per bucket: a shuffle places rows by the same hash as ``_bucket``."""
-        return rows.repartition(self.buckets, self.key)
-
-    def _merge_state(self) -> dict:
-        """The number of merges so far and, while one is under way, the buckets that it started from."""
-        return self._journal("merges").latest() or {"merges": 0, "open_on": []}
-
-    def _journal(self, name: str) -> filesystem.Journal:
-        return filesystem.Journal(self.spark, filesystem.join(self.path, f"_{name}"))
+    def apply(self, changes: Batch, added: DataFrame) -> None:
+        """Remove the stored rows of all keys in ``changes`` and add the rows ``added``, in one step."""
+        if changes.count:
+            files = self._files_to_rewrite(changes.keys)
+            kept = self.read(files).join(changes.keys, self.key, "left_anti")
+            self.rewrite(kept.unionByName(added.to(kept.schema)), files)
+
+    def _files_to_rewrite(self, keys: DataFrame) -> list[str]:
+        """Found by reading the key column alone."""
+        files = self.files()
+        if not files:
+            return []
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2).alias("file")
+        located = self.read(files).select(self.key, file).join(keys.withColumn("hit", F.lit(1)), self.key, "left")
+        chosen, small = [], {}
+        for name, rows, hits in located.groupBy("file").agg(F.count("*"), F.count("hit")).collect():
+            if hits:
+                chosen.append(unquote(name))
+            elif 10 * rows < self.rows_per_file:
+                small.setdefault(name.partition("version=")[0], []).append(unquote(name))
+        return chosen + [name for names in small.values() if len(names) >= MAX_SMALL_FILES for name in names]

@@ -1,20 +1,130 @@
-"""Parquet tables, read with their declared schemas."""
+"""Parquet tables that change in one step.
+
+A write puts new files beside the old ones, in ``version=ID`` folders, and one journal entry then names the files
+that make up the table. A job may therefore read the table it writes, and a stop leaves the old rows or the new.
+
+The library deletes only what the running application wrote itself. Files that it replaces but an earlier
+application wrote are no longer read, and are listed by :meth:`Table.superseded` for their owner to remove.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citelake.schemas import parsed
+from citelake.session import defaults
 from citelake.sources import filesystem
 
+# How Spark spells a null value in a partition's folder name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Looking up this many files takes less time than starting a job for it.
+_LIST_IN_PLACE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+
+# For each table, the files and folders in it that this application created.
+_made: dict[str, set[str]] = {}
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from the plans that use it."""
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path`` with exactly the columns of ``schema``; one that was never written is empty."""
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A plain Parquet folder with exactly the columns of ``schema``; one that was never written is empty."""
     if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(parsed(schema).names)
+
+
+def _with_folders(files: Collection[str]) -> set[str]:
+    return {path for file in files for path in accumulate(file.split("/"), filesystem.join)}
+
+
+@dataclass(frozen=True)
+class Table:
+    """The table in the folder ``path``, with one level of folders for each column in ``partition_by``."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: tuple[str, ...] = ()
+    rows_per_file: int = 0
+
+    def __post_init__(self) -> None:
+        if self.partition_by and not set(self.partition_by) <= set(parsed(self.schema).names):
+            raise ValueError(f"A table can partition by its own columns only, not by {self.partition_by}.")
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._journal().last_number()
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self.version() > 0
+
+    def files(self, **partition: object) -> list[str]:
+        """The table's files, relative to its folder; only those of one partition if its values are given."""
+        folders = {f"{name}={_NULL_PARTITION if value is None else value}" for name, value in partition.items()}
+        return [file for file in self._journal().latest() or [] if folders <= set(map(unquote, file.split("/")))]
+
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those in some of the table's files."""
+        paths = [filesystem.literal(self._absolute(file)) for file in (self.files() if files is None else files)]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        with defaults(self.spark, _LIST_IN_PLACE):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(parsed(self.schema).names)
+
+    def commit(self, rows: DataFrame | None, replacing: Collection[str] = ()) -> None:
+        """Add ``rows`` and withdraw the files ``replacing``, both or neither."""
+        stored = self.files()
+        if not stored and self._list("[^_.]*") and not (self.exists() or self._data_files("*")):
+            raise FileExistsError(f"{self.path} holds data that citelake did not write, so it is left alone.")
+        added = [] if rows is None else self._write(rows)
+        live = {*stored, *added}.difference(replacing)
+        self._journal().append(sorted(live))
+        self._remove_own_leftovers(live)
+
+    def superseded(self) -> list[str]:
+        """The paths of the data files that are no longer, or never became, part of the table."""
+        return sorted(map(self._absolute, set(self._data_files("*")).difference(self.files())))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        version = f"v{uuid.uuid4().hex}"
+        levels = range(1, len(self.partition_by) + 1)
+        older_folders = {folder for level in levels for folder in self._list(*["*=*"] * level)}
+        writer = rows.to(parsed(self.schema)).withColumn("version", F.lit(version)).write.mode("append")
+        writer = writer.option("maxRecordsPerFile", self.rows_per_file).partitionBy(*self.partition_by, "version")
+        writer.parquet(self.path)
+        files = self._data_files(version)
+        _made.setdefault(self.path, set()).update(_with_folders(files) - older_folders)
+        return files
+
+    def _remove_own_leftovers(self, live: set[str]) -> None:
+        made = _made.get(self.path, set())
+        for path in sorted(made - _with_folders(live), reverse=True):
+            if path.endswith(".parquet") or not filesystem.matching(self.spark, self._absolute(path), "*"):
+                file_system, location = filesystem.locate(self.spark, self._absolute(path))
+                file_system.delete(location, False)
+                made.remove(path)
+
+    def _data_files(self, version: str) -> list[str]:
+        return self._list(*(f"{name}=*" for name in self.partition_by), f"version={version}", "*.parquet")
+
+    def _list(self, *patterns: str) -> list[str]:
+        return filesystem.matching(self.spark, self.path, *patterns)
+
+    def _absolute(self, file: str) -> str:
+        return filesystem.join(self.path, file)
+
+    def _journal(self) -> filesystem.Journal:
+        return filesystem.Journal(self.spark, self._absolute("_files"))

@@ -3,40 +3,53 @@
 ::
 
     raw/feed=FEED/load=ID/          every record ever loaded, one folder per load
-    current/bucket=N/               one row per live article
+    current/                        one row per live article
     knowledge/publication_year=Y/   articles with an abstract in the chosen language
-    authors/bucket=N/               one row per byline position
-    mesh/bucket=N/                  one row per subject heading
-    state/                          cursors, merge marks, check reports and stream checkpoints
+    authors/                        one row per byline position
+    mesh/                           one row per subject heading
+    state/                          cursors, build records, check reports and stream checkpoints
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import schemas
+from citelake.operators.staging import change_log, expose_staging
 from citelake.sources import filesystem
+from citelake.sources.feed import BASELINE, UPDATES
 from citelake.sources.keyed import KeyedTable
-from citelake.sources.partitioned import overwrite_partitions, write_partitioned
 from citelake.sources.scratch import scratch_folder
-from citelake.sources.tables import empty_table, read_table
+from citelake.sources.tables import Table, empty_table
+
+YEAR = "publication_year"
 
 
 class Warehouse:
-    """The tables of one mirror below the folder ``root``. One job at a time may write to it."""
+    """The tables of one mirror below the folder ``root``. One job at a time may write to it.
+
+    ``articles_per_file`` sizes the files that are written from now on; a full refresh applies it to all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, articles_per_file: int = 50_000) -> None:
+        def by_article(name: str, schema: str, rows_per_article: int, *partition_by: str) -> KeyedTable:
+            size = rows_per_article * articles_per_file
+            return KeyedTable(spark, self.path(name), schema, partition_by, key="source_id", rows_per_file=size)
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
-        self.current = KeyedTable(spark, self.path("current"), "source_id", schemas.CURRENT)
-        self.authors = KeyedTable(spark, self.path("authors"), "source_id", schemas.AUTHORS)
-        self.mesh = KeyedTable(spark, self.path("mesh"), "source_id", schemas.MESH)
-        self.knowledge_path = self.path("knowledge")
+        self.records = Table(spark, self.path("raw"), schemas.STORED_RECORDS, ("feed", "load"))
+        self.current = by_article("current", schemas.CURRENT, 1)
+        self.authors = by_article("authors", schemas.AUTHORS, 10)
+        self.mesh = by_article("mesh", schemas.MESH, 10)
+        self.knowledge = by_article("knowledge", schemas.KNOWLEDGE, 1, YEAR)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in shared scratch space, which lasts until the application ends."""
+        """An empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, *names: str) -> str:
@@ -47,32 +60,41 @@ class Warehouse:
         """The piece of job state called ``name``."""
         return filesystem.Journal(self.spark, self.path("state", name))
 
-    def raw_path(self, feed: str) -> str:
-        """The folder of one feed's raw table."""
-        return self.path("raw", f"feed={feed}")
+    def built_tables(self) -> dict[str, KeyedTable]:
+        """The four built tables by the names of their models, in the order in which they are built."""
+        return {"silver": self.current, "authors": self.authors, "mesh": self.mesh, "knowledge": self.knowledge}
 
     def raw(self, feed: str) -> DataFrame:
         """The raw records of one feed; none if it was never loaded."""
-        return read_table(self.spark, self.raw_path(feed), schemas.RAW_RECORDS)
+        return self.records.read(self.records.files(feed=feed)).select(schemas.parsed(schemas.RAW_RECORDS).names)
 
-    def append_raw(self, records: DataFrame, load: str) -> None:
-        """Add raw records to the tables named by their ``feed`` column.
+    def append_raw(self, records: DataFrame, load: str, replacing: Iterable[str] = ()) -> None:
+        """Add raw records to the tables named by their ``feed`` column, in place of the loads ``replacing``.
 
-        Writing the same ``load`` again replaces it, so a retry adds no duplicates.
+        Writing the same ``load`` again replaces it too, so a retry adds no duplicates.
         """
-        overwrite_partitions(records.withColumn("load", F.lit(load)), self.path("raw"), "feed", "load")
+        files = [file for name in (load, *replacing) for file in self.records.files(load=name)]
+        self.records.commit(records.withColumn("load", F.lit(load)), files)
+
+    def register(self) -> None:
+        """Name the tables as they are now for SQL in this session. Nothing is read, built or copied.
 
-    def knowledge(self) -> DataFrame:
-        """The published knowledge table."""
-        return read_table(self.spark, self.knowledge_path, schemas.KNOWLEDGE)
+        The names are ``bronze_baseline``, ``bronze_updates``, ``stage_baseline``, ``stage_updates``, ``change_log``,
+        ``silver``, ``authors``, ``mesh`` and ``knowledge``. Register again after a build.
+        """
+        for feed in (BASELINE, UPDATES):
+            self.raw(feed).createOrReplaceTempView(f"bronze_{feed}")
+        expose_staging(change_log(self.raw(BASELINE), self.raw(UPDATES)))
+        for name, table in self.built_tables().items():
+            table.read().createOrReplaceTempView(name)
 
-    def replace_knowledge(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the knowledge table."""
-        write_partitioned(rows, self.knowledge_path, "publication_year")
+    def superseded(self) -> list[str]:
+        """The data files of earlier applications that no table uses any more. Purged articles may be in these."""
+        return [path for table in (self.records, *self.built_tables().values()) for path in table.superseded()]
 
     def check_report(self) -> DataFrame:
         """The outcome of every check that the last build ran."""
         path = self.journal("checks").latest_path()
         if path is None:
             return empty_table(self.spark, schemas.CHECK_REPORT)
-        return self.spark.read.schema(schemas.CHECK_REPORT).json(path)
+        return self.spark.read.schema(schemas.CHECK_REPORT).json(filesystem.literal(path))

@@ -34,21 +34,16 @@ _BUILT_IN_ENCODINGS = {b"utf-8", b"utf-16", b"iso-8859-1", b"us-ascii"}
 
 @dataclass(frozen=True)
 class XmlOptions:
-    """How records are found and shaped, and the largest input that is accepted.
-
-    The limits on a record's size and depth keep its document within what Spark's JSON parser reads.
-    """
+    """How records are found and shaped, and the longest text node that is accepted."""
 
     record_types: Mapping[str, str] = field(default_factory=RECORD_TYPES.copy)
     flatten_tags: frozenset[str] = FLATTEN_TAGS
     list_tags: frozenset[str] = LIST_TAGS
     max_text_bytes: int = 10_000_000
-    max_record_bytes: int = 100_000_000
-    max_depth: int = 499
 
 
 class UnreadableFile(Exception):
-    """A file is not complete gzip, not well-formed XML, or over a limit."""
+    """A file is not complete gzip, not well-formed XML, or holds an oversized text."""
 
 
 def local_name(tag: str) -> str:
@@ -65,8 +60,6 @@ def read_records(content: bytes, options: XmlOptions) -> Iterator[Element]:
         for subtree in _closed_subtrees(content, options):
             elements = list(subtree.iter())
             _check_texts([*subtree.itertext(), subtree.tail or ""], options)
-            if len(elements) > options.max_depth:
-                _check_depth(subtree, options)
             names = {tag for tag in {e.tag for e in elements} if local_name(tag) in options.record_types}
             yield from [element for element in elements if element.tag in names]
     except (OSError, EOFError, zlib.error) as error:
@@ -78,17 +71,16 @@ def read_records(content: bytes, options: XmlOptions) -> Iterator[Element]:
 def to_document(record: Element, options: XmlOptions) -> dict[str, Any]:
     """A record as nested strings, lists and dicts, marked with its ``_record_type``."""
     name = local_name(record.tag)
-    value = _value(record, name, options)
+    values: dict[Element, Any] = {}
+    for element in reversed(_unflattened(record, options)):
+        values[element] = _value(element, values, options)
+    value = values[record]
     return {name: [value] if name in options.list_tags else value, "_record_type": options.record_types[name]}
 
 
 def prose_elements(parent: Element, options: XmlOptions) -> Iterator[Element]:
     """The outermost elements below ``parent`` whose markup is flattened, in document order."""
-    for child in parent:
-        if local_name(child.tag) in options.flatten_tags:
-            yield child
-        elif len(child):
-            yield from prose_elements(child, options)
+    return (element for element in _unflattened(parent, options) if local_name(element.tag) in options.flatten_tags)
 
 
 def flat_text(element: Element) -> str:
@@ -96,15 +88,25 @@ def flat_text(element: Element) -> str:
     return "".join(element.itertext()).strip()
 
 
-def _value(element: Element, name: str, options: XmlOptions) -> Any:
+def _unflattened(top: Element, options: XmlOptions) -> list[Element]:
+    """``top`` and the elements below it in document order, without those inside a flattened element."""
+    elements, pending = [], [top]
+    while pending:
+        elements.append(element := pending.pop())
+        if len(element) and local_name(element.tag) not in options.flatten_tags:
+            pending += element[::-1]
+    return elements
+
+
+def _value(element: Element, children: dict[Element, Any], options: XmlOptions) -> Any:
     fields: dict[str, Any] = {_attribute_key(key): value for key, value in element.items()}
-    if name in options.flatten_tags:
+    if local_name(element.tag) in options.flatten_tags:
         text = flat_text(element)
     else:
         text = element.text or ""
         for child in element:
             key = local_name(child.tag)
-            value = _value(child, key, options)
+            value = children.pop(child)
             if key not in fields:
                 fields[key] = [value] if key in options.list_tags else value
             elif isinstance(fields[key], list):
@@ -132,20 +134,17 @@ def _closed_subtrees(content: bytes, options: XmlOptions) -> Iterator[Element]:
     builder = TreeBuilder()
     top = builder.start("", {})
     parser = _parser(builder)
-    held_bytes = None
+    is_empty = True
     for chunk in _unpacked_chunks(content):
         parser.Parse(chunk, False)
-        held_bytes = (held_bytes or 0) + len(chunk)
+        is_empty = False
         branch = top
         while len(branch) and local_name(branch.tag) not in options.record_types:
             if len(branch) > 1:
                 yield from branch[:-1]
                 del branch[:-1]
-                held_bytes = 0
             branch = branch[-1]
-        if held_bytes > options.max_record_bytes:
-            raise UnreadableFile(f"a record is larger than {options.max_record_bytes} bytes")
-    if held_bytes is not None:
+    if not is_empty:
         parser.Parse(b"", True)
         yield from top
 
@@ -183,12 +182,3 @@ def _check_texts(texts: list[str], options: XmlOptions) -> None:
     could_exceed = 4 * max(map(len, texts)) > limit
     if could_exceed and any(len(text.encode()) > limit for text in texts):
         raise UnreadableFile(f"a text is larger than {limit} bytes")
-
-
-def _check_depth(subtree: Element, options: XmlOptions) -> None:
-    level = [subtree]
-    for _ in range(options.max_depth):
-        level = [child for element in level for child in element]
-        if not level:
-            return
-    raise UnreadableFile(f"elements are nested more than {options.max_depth} deep")

@@ -15,13 +15,12 @@ from citelake.functions.dates import SECONDS_PER_DAY, utc_date
 from citelake.operators.changes import FEED_ORDER, feed_position, is_delete, is_upsert, valid_events
 from citelake.sources import filesystem
 from citelake.sources.keyed import KeyedTable
-from citelake.sources.partitioned import overwrite_partitions
 from citelake.sources.scratch import Snapshot
-from citelake.sources.tables import read_table
+from citelake.sources.tables import Table, read_folder
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
+    """Each distinct row of a stream, once, where one row may make up much of the stream.
 
     Unlike an aggregation, a stream's de-duplication does nothing before its shuffle, so all copies of a row
     would reach one task. Each task therefore drops the copies within its own batches first.
@@ -52,10 +51,6 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch's rows to the job's table. A replayed batch replaces what it wrote before."""
-        overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), self._path("table"), "batch")
-
     def _path(self, *names: str) -> str:
         return filesystem.join(self.folder, *names)
 
@@ -76,7 +71,7 @@ class CurrentRows(StreamJob):
 
     def _table(self) -> KeyedTable:
         schema = "pmid string, title string, file_name string, record_index bigint, ingestion_ts double"
-        return KeyedTable(self.spark, self._path("table"), "pmid", schema)
+        return KeyedTable(self.spark, self._path("table"), schema, key="pmid", rows_per_file=1_000_000)
 
 
 class FirstDeliveries(StreamJob):
@@ -84,10 +79,10 @@ class FirstDeliveries(StreamJob):
 
     def result(self) -> DataFrame:
         schema = "file_name string, record_index bigint, pmid string, operation string"
-        return read_table(self.spark, self._path("table"), schema)
+        return read_folder(self.spark, self._path("table"), schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        distinct = first_sightings(stream.select("file_name", "record_index", "pmid", "operation"))
+        distinct = stream.select("file_name", "record_index", "pmid", "operation").dropDuplicates()
         return distinct.writeStream.format("parquet").option("path", self._path("table"))
 
 
@@ -111,7 +106,7 @@ class DailyCounts(StreamJob):
 
     def _table(self) -> KeyedTable:
         schema = "load_date date, upserts bigint, deletes bigint, invalid bigint, delete_share double, max_file string"
-        return KeyedTable(self.spark, self._path("table"), "load_date", schema)
+        return KeyedTable(self.spark, self._path("table"), schema, key="load_date")
 
 
 class RevisionBursts(StreamJob):
@@ -132,7 +127,7 @@ class RevisionBursts(StreamJob):
     def result(self) -> DataFrame:
         in_time = Window.partitionBy("pmid").orderBy("first_ts")
         after_pause = F.col("first_ts") - F.lag("last_ts").over(in_time) > self.gap_seconds
-        slots = self._slots().withColumn("after_pause", after_pause)
+        slots = self._slots().read().withColumn("after_pause", after_pause)
         bursts = slots.withColumn("burst", F.count_if("after_pause").over(in_time)).groupBy("pmid", "burst").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -142,21 +137,20 @@ class RevisionBursts(StreamJob):
         return bursts.where(F.col("event_count") >= self.min_events).drop("burst")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = first_sightings(valid_events(stream).select("pmid", "operation", *FEED_ORDER))
+        events = valid_events(stream).select("pmid", "operation", *FEED_ORDER).dropDuplicates()
         slots = events.groupBy("pmid", F.floor(F.col("ingestion_ts") / (self.gap_seconds / 2)).alias("slot")).agg(
             F.min("ingestion_ts").alias("first_ts"),
             F.max("ingestion_ts").alias("last_ts"),
             F.count("*").alias("event_count"),
             F.count_if(is_delete()).alias("deletes"),
         )
-        return slots.writeStream.outputMode("update").foreachBatch(self._append)
+        keyed = slots.withColumn("slot", F.concat_ws(":", "slot", "pmid"))
+        return keyed.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._slots().merge(batch))
 
-    def _slots(self) -> DataFrame:
-        """Each batch stores the slots it changed. A summary only ever grows, so the widest is the latest."""
-        schema = "pmid string, slot bigint, first_ts double, last_ts double, event_count bigint, deletes bigint"
-        grown = (F.max(name).alias(name) for name in ("last_ts", "event_count", "deletes"))
-        versions = read_table(self.spark, self._path("table"), schema)
-        return versions.groupBy("pmid", "slot").agg(F.min("first_ts").alias("first_ts"), *grown)
+    def _slots(self) -> KeyedTable:
+        """Keys start with the time, so a batch of recent events leaves the files of older slots alone."""
+        schema = "slot string, pmid string, first_ts double, last_ts double, event_count bigint, deletes bigint"
+        return KeyedTable(self.spark, self._path("table"), schema, key="slot", rows_per_file=1_000_000)
 
 
 class DeletionAlerts(StreamJob):
@@ -167,8 +161,11 @@ class DeletionAlerts(StreamJob):
         self.mirror = mirror
 
     def result(self) -> DataFrame:
-        schema = "pmid string, file_name string, title string, doi string, in_knowledge boolean"
-        return read_table(self.spark, self._path("table"), schema)
+        return self._table().read().drop("batch")
+
+    def _table(self) -> Table:
+        schema = "pmid string, file_name string, title string, doi string, in_knowledge boolean, batch bigint"
+        return Table(self.spark, self._path("table"), schema, ("batch",))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         deletes = first_sightings(stream.where(is_delete()).select("pmid", "file_name"))
@@ -185,4 +182,5 @@ class DeletionAlerts(StreamJob):
         )
         with Snapshot(batch) as deletes:
             alerts = deletes.rows.join(held, "pmid").where(F.col("file_name") > F.col("stored_file"))
-            self._append(alerts.drop("stored_file"), batch_id)
+            # A replayed batch replaces what it wrote before.
+            self._table().commit(alerts.withColumn("batch", F.lit(batch_id)), self._table().files(batch=batch_id))

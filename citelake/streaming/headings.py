@@ -11,11 +11,9 @@ from citelake.functions.articles import in_knowledge
 from citelake.operators.changes import feed_position
 from citelake.operators.current import latest_fields
 from citelake.operators.staging import stage_baseline, stage_updates
-from citelake.sources.filesystem import Journal
 from citelake.sources.keyed import KeyedTable
-from citelake.sources.partitioned import overwrite_partitions
 from citelake.sources.scratch import Snapshot
-from citelake.sources.tables import read_table
+from citelake.sources.tables import Table
 from citelake.streaming.events import StreamJob
 
 _VERSION = (
@@ -38,15 +36,17 @@ class HeadingCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._articles = KeyedTable(spark, self._path("articles"), "source_id", f"source_id string, version {_VERSION}")
-        self._progress = Journal(spark, self._path("progress"))
+        article = f"source_id string, latest {_VERSION}"
+        self._articles = KeyedTable(spark, self._path("articles"), article, key="source_id", rows_per_file=1_000_000)
+        self._replacements = Table(spark, self._path("replacements"), f"{article}, old {_VERSION}")
+        self._counts = Table(spark, self._path("counts"), _COUNTS)
 
     def start_from(self, baseline: DataFrame) -> None:
         """Count the articles of the raw ``baseline``. This does nothing once it has been done."""
         self._apply(stage_baseline(baseline), _BASELINE_STEP)
 
     def result(self) -> DataFrame:
-        return self._read("counts", self._steps()["applied"], _COUNTS)
+        return self._counts.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(
@@ -54,42 +54,33 @@ class HeadingCounts(StreamJob):
         )
 
     def _apply(self, changes: DataFrame, step: int) -> None:
-        steps = self._steps()
-        if step <= steps["applied"]:
+        """Both small tables are replaced once per step, so their versions tell which steps they have had."""
+        if self._counts.version() > step:
             return
-        if step > steps["recorded"]:
-            self._record_replacements(changes, step)
-            self._progress.append({**steps, "recorded": step})
-        replaced = self._read("replacements", step, f"source_id string, version {_VERSION}, old {_VERSION}")
+        if self._counts.version() < step:
+            raise RuntimeError("Call start_from before the stream is first started.")
+        if self._replacements.version() == step:
+            self._record_replacements(changes)
+        replaced = self._replacements.read()
         self._articles.merge(replaced.drop("old"))
-        self._write("counts", step, _adjusted(self._read("counts", steps["applied"], _COUNTS), replaced))
-        self._progress.append({"recorded": step, "applied": step})
+        self._counts.commit(_adjusted(self._counts.read(), replaced), self._counts.files())
 
-    def _record_replacements(self, changes: DataFrame, step: int) -> None:
+    def _record_replacements(self, changes: DataFrame) -> None:
         """Write the versions that are later than the stored ones, beside those. A delete has no headings."""
         version = F.struct(
             feed_position().alias("position"),
             citation.heading_codes(F.col("document")).alias("headings"),
             in_knowledge().alias("in_knowledge"),
         )
-        with Snapshot(latest_fields(changes, version.alias("version")).drop("operation")) as latest:
+        with Snapshot(latest_fields(changes, version.alias("latest")).drop("operation")) as latest:
             stored = self._articles.read().join(latest.rows.select("source_id"), "source_id", "left_semi")
-            both = latest.rows.join(stored.withColumnRenamed("version", "old"), "source_id", "left")
-            later = both.where(F.col("old").isNull() | (F.col("version.position") > F.col("old.position")))
-            self._write("replacements", step, later)
-
-    def _read(self, table: str, step: int, schema: str) -> DataFrame:
-        return read_table(self.spark, self._path(table, f"step={step}"), schema)
-
-    def _write(self, table: str, step: int, rows: DataFrame) -> None:
-        overwrite_partitions(rows.withColumn("step", F.lit(step)), self._path(table), "step")
-
-    def _steps(self) -> dict[str, int]:
-        return self._progress.latest() or {"recorded": -1, "applied": -1}
+            both = latest.rows.join(stored.withColumnRenamed("latest", "old"), "source_id", "left")
+            later = both.where(F.col("old").isNull() | (F.col("latest.position") > F.col("old.position")))
+            self._replacements.commit(later, self._replacements.files())
 
 
 def _adjusted(counts: DataFrame, replaced: DataFrame) -> DataFrame:
-    for column, sign in (("version", 1), ("old", -1)):
+    for column, sign in (("latest", 1), ("old", -1)):
         changes = replaced.select(f"{column}.*").select(
             F.explode("headings").alias("descriptor_ui"),
             F.lit(sign).alias("articles"),

@@ -5,14 +5,13 @@ Progress is a record of the files seen rather than a cursor, so late files with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from citelake.operators.shred import shred_xml
 from citelake.operators.staging import raw_records
-from citelake.plans.build import BuildOptions, build_models, stored_changes
-from citelake.plans.merge import merge_mark
+from citelake.plans.build import BuildOptions, update_warehouse
 from citelake.sources.warehouse import Warehouse
 
 
@@ -27,19 +26,14 @@ def maintain_mirror(
 ) -> DataStreamWriter:
     """Land each batch of feed files, update the current table, and check and republish the other tables.
 
-    After every batch the mirror equals a full build. File names decide which event is the latest, so a
-    batch is merged together with the stored events of all files named above its lowest. Those are none when
-    files come in order; for a late file they are what keeps it from reviving an old or deleted version.
+    After every batch the mirror equals a full build, in whatever order the files come. A batch rewrites only the
+    files that hold its PMIDs, and one that is replayed after it was landed is not landed again.
     """
 
     def refresh(records: DataFrame, batch_id: int) -> None:
-        batch = Observation()
-        warehouse.append_raw(records.observe(batch, F.min("file_name").alias("lowest")), f"mirror-{batch_id}")
-        with merge_mark(warehouse) as mark:
-            changes, rebuild = stored_changes(warehouse), mark is None
-            if not rebuild:
-                changes = changes.where(F.col("file_name") >= batch.get["lowest"])
-            build_models(warehouse, changes, options, rebuild)
+        if not warehouse.records.files(load=f"mirror-{batch_id}"):
+            warehouse.append_raw(records, f"mirror-{batch_id}")
+        update_warehouse(warehouse, options)
 
     writer = _records(files).writeStream.option("checkpointLocation", warehouse.path("state", "mirror_stream"))
     return writer.foreachBatch(refresh)

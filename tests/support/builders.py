@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 TEXT, TEXTS, TIME = pa.string(), pa.list_(pa.string()), pa.timestamp("us")
 _ORIGIN = {"file_name": TEXT, "record_index": pa.int64(), "ingestion_ts": pa.float64()}
+_FILES = {"file_name": TEXT, "folder": TEXT, "modified_at": TIME, "content": pa.binary()}
 _RAW = {**_ORIGIN, "content_hash": TEXT, "raw_data": TEXT}
 _NAME = dict.fromkeys(["last_name", "fore_name", "initials", "collective_name", "person_id"], TEXT)
 _DESCRIPTOR = dict.fromkeys(["descriptor_ui", "descriptor_name"], TEXT)
 
 TABLES = {
-    "feed_files": {"file_name": TEXT, "folder": TEXT, "modified_at": TIME, "content": pa.binary()},
+    "feed_files": _FILES,
+    "next_release_files": _FILES,
     "feed_downloads": {"download_id": pa.int64(), "file_name": TEXT, "fetched_at": TIME, "content": pa.binary()},
     "bronze_baseline": _RAW,
     "bronze_updates": _RAW,

@@ -37,6 +37,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = Random(seed)
     return {
         "feed_files": _feed_files(),
+        "next_release_files": _next_release_files(),
         "feed_downloads": _feed_downloads(),
         "bronze_baseline": _raw_rows(rng, {"b1": 0, "b2": 0, "b3": 2}),
         "bronze_updates": _raw_rows(rng, {"u1": 1, "u10": 3, "u2": 2, "u3": 2}),
@@ -244,6 +245,16 @@ def _feed_files() -> list[dict]:
     ]
 
 
+def _next_release_files() -> list[dict]:
+    files = [
+        ("baseline", "p01.xml.gz", packed(citation_xml("1", "Reissued"), citation_xml("4"), delete_xml("4"))),
+        ("baseline", "p02.xml.gz", packed(citation_xml("5", "Deleted last year"), citation_xml("9"))),
+        ("updatefiles", "p11.xml.gz", packed(delete_xml("6", "9"), citation_xml("10"))),
+    ]
+    arrival = dt.datetime(2027, 1, 1)
+    return [dict(folder=folder, file_name=name, modified_at=arrival, content=data) for folder, name, data in files]
+
+
 def _feed_downloads() -> list[dict]:
     sound, other = packed(citation_xml("1"), delete_xml("")), packed(citation_xml("2"))
     attempts = [

@@ -24,8 +24,8 @@ FEEDS = {"baseline": "baseline", "updatefiles": "updates"}
 MONTHS = {name.lower(): n for names in (calendar.month_name, calendar.month_abbr) for n, name in enumerate(names) if n}
 
 
-def feed_files(folder: str, *feeds: str) -> list[dict]:
-    files = ({**row, "feed": FEEDS.get(row["folder"])} for row in read_rows(folder, "feed_files"))
+def feed_files(folder: str, *feeds: str, table: str = "feed_files") -> list[dict]:
+    files = ({**row, "feed": FEEDS.get(row["folder"])} for row in read_rows(folder, table))
     return [row for row in files if row["feed"] in (feeds or FEEDS.values()) and row["file_name"].endswith(".xml.gz")]
 
 

@@ -4,7 +4,6 @@ import pytest
 
 from citelake.plans.ingest import (
     feed_state,
-    load_all_new_files,
     load_feed,
     load_late_files,
     pending_files,
@@ -42,6 +41,12 @@ def test_a_missing_feed_folder_is_empty_but_a_missing_base_is_an_error(spark, pu
         scan_feed(spark, publisher.base + "/misspelt", UPDATES)
 
 
+def test_a_file_that_spark_would_hide_is_an_error(warehouse, publisher):
+    publisher.update("_a", ARTICLE)
+    with pytest.raises(UnreadableFile, match="_a.xml.gz"):
+        load_feed(warehouse, publisher.base, UPDATES)
+
+
 def test_the_cursor_passes_empty_files_and_never_opens_lower_names(warehouse, publisher):
     publisher.update("n1", ARTICLE, delete_xml("1"))
     publisher.put("updatefiles/n3.xml.gz", b"")
@@ -77,10 +82,10 @@ def test_a_large_feed_keeps_the_loads_before_a_damaged_file(warehouse, publisher
         publisher.baseline(name, ARTICLE)
     publisher.put("baseline/n4.xml.gz", DAMAGED)
     with pytest.raises(UnreadableFile, match="^Cannot read n4.xml.gz"):
-        load_all_new_files(warehouse, publisher.base, BASELINE, files_per_load=2)
+        load_feed(warehouse, publisher.base, BASELINE, files_per_load=2)
 
     publisher.baseline("n4", ARTICLE)
-    resumed = load_all_new_files(warehouse, publisher.base, BASELINE, files_per_load=2)
+    resumed = load_feed(warehouse, publisher.base, BASELINE, files_per_load=2)
 
     assert resumed == ["n3.xml.gz", "n4.xml.gz", "n5.xml.gz"]
     assert column(warehouse.raw(BASELINE), "file_name") == ["n1.xml.gz", "n2.xml.gz", *resumed]
@@ -90,7 +95,7 @@ def test_a_stop_between_commit_and_cursor_leaves_no_duplicates(warehouse, publis
     append = Journal.append
 
     def stop_before_cursor(journal, entry):
-        if entry.get("cursor"):
+        if isinstance(entry, dict) and entry.get("cursor"):
             raise KeyboardInterrupt
         append(journal, entry)
 
@@ -131,9 +136,9 @@ def test_late_files_are_loaded_on_request_and_only_once(warehouse, publisher):
     assert load_late_files(warehouse, publisher.base, UPDATES) == []
     load_feed(warehouse, publisher.base, UPDATES)
     publisher.update("n1", ARTICLE)
-    publisher.update("n2")
+    publisher.update("n2 [empty]")
     publisher.update("n4", ARTICLE)
 
-    assert load_late_files(warehouse, publisher.base, UPDATES) == ["n1.xml.gz"]
+    assert load_late_files(warehouse, publisher.base, UPDATES) == ["n1.xml.gz", "n2 [empty].xml.gz"]
     assert load_late_files(warehouse, publisher.base, UPDATES) == []
     assert column(warehouse.raw(UPDATES), "file_name") == ["n1.xml.gz", "n3.xml.gz"]

@@ -11,6 +11,7 @@ from citelake.plans import maintenance
 from citelake.sources.feed import UPDATES
 from tests.support.builders import article_row, event_row, frame, raw_row, table_frame, upsert_document
 from tests.support.compare import assert_same_rows, column
+from tests.support.stops import COMMIT_STEPS, stopped
 
 
 def articles(spark, years, **columns):
@@ -38,7 +39,7 @@ def test_purged_articles_are_in_no_data_file(spark, warehouse):
 
 def test_only_changed_years_are_rewritten(spark, warehouse):
     maintenance.adopt_mirror(warehouse, articles(spark, {"1": "2001", "2": "2002", "3": None, "4": "2004"}))
-    before = data_files(warehouse.knowledge_path)
+    before = data_files(warehouse.knowledge.path)
     warehouse.current.merge(adopt_citations(articles(spark, {"2": "2003", "3": None}, file_name="f2")))
     warehouse.current.delete(frame(spark, "source_id string", [("4",)]))
 
@@ -46,10 +47,10 @@ def test_only_changed_years_are_rewritten(spark, warehouse):
 
     rewritten = [(2001, False), (2002, True), (2003, True), (2004, True), (None, True)]
     assert_same_rows(summary.select("publication_year", "rewritten"), rewritten)
-    assert [path.parent.name for path in before & data_files(warehouse.knowledge_path)] == ["publication_year=2001"]
-    assert len(list(Path(warehouse.knowledge_path).glob("publication_year=*"))) == 3
+    assert [path.parents[1].name for path in before & data_files(warehouse.knowledge.path)] == ["publication_year=2001"]
+    assert len(list(Path(warehouse.knowledge.path).glob("publication_year=*"))) == 3
     columns = ["source_id", "publication_year", "file_name"]
-    assert_same_rows(warehouse.knowledge().select(columns), knowledge_table(warehouse.current.read()).select(columns))
+    assert_same_rows(warehouse.knowledge.read().select(columns), knowledge_table(warehouse.current.read()).select(columns))
 
 
 def test_compaction_keeps_the_last_copy_and_leaves_clean_loads_alone(spark, warehouse):
@@ -61,11 +62,14 @@ def test_compaction_keeps_the_last_copy_and_leaves_clean_loads_alone(spark, ware
     }
     for load, rows in loads.items():
         warehouse.append_raw(of_feed(table_frame(spark, "bronze_updates", rows), UPDATES), load)
-    before = data_files(warehouse.root)
+    before = set(warehouse.records.files())
 
-    for _ in range(2):
-        maintenance.compact_raw(warehouse, UPDATES)
+    for step in COMMIT_STEPS:
+        with stopped(step):
+            maintenance.compact_raw(warehouse)
+        assert sum(column(maintenance.raw_with_copies(warehouse), "copies")) == 5
+    maintenance.compact_raw(warehouse)
 
     survivors = [{**row, "copies": copies} for row, copies in zip(loads["again"][1:] + loads["clean"], (3, 1, 1))]
-    assert_same_rows(maintenance.raw_with_copies(warehouse, UPDATES).drop("load"), survivors)
-    assert {path.parent.name for path in before & data_files(warehouse.root)} == {"load=clean"}
+    assert_same_rows(maintenance.raw_with_copies(warehouse).drop("feed", "load"), survivors)
+    assert {file.split("/")[1] for file in before.intersection(warehouse.records.files())} == {"load=clean"}

@@ -1,7 +1,5 @@
 """Merging batches of changes into the current table."""
 
-import string
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,12 +7,11 @@ from pyspark.sql import functions as F
 
 from citelake.operators.current import current_citations
 from citelake.operators.staging import stage_updates
-from citelake.plans.merge import merge_mark, refresh_current
-from citelake.sources import keyed
-from citelake.sources.partitioned import replace_partitions
+from citelake.plans.merge import refresh_current
 from citelake.sources.warehouse import Warehouse
 from tests.support.builders import delete_document, raw_row, table_frame, upsert_document
 from tests.support.compare import assert_same_rows, column
+from tests.support.stops import COMMIT_STEPS, stopped
 
 U, D = upsert_document, delete_document
 
@@ -70,35 +67,17 @@ def test_the_mark_comes_from_surviving_rows_so_a_losing_event_above_it_is_merged
     assert column(warehouse.current.read(), "source_id") == []
 
 
-def test_a_stopped_run_is_repeated_from_its_own_mark(spark, warehouse):
-    refresh_current(warehouse, changes(spark, [(U, "a", "f1", 10)]))
-    with pytest.raises(KeyboardInterrupt), merge_mark(warehouse):
-        warehouse.current.merge(current_citations(changes(spark, [(U, "c", "f2", 30)])))
-        raise KeyboardInterrupt
-
-    refresh_current(warehouse, changes(spark, [(U, "b", "f2", 20), (U, "c", "f2", 30)]))
-
-    assert column(warehouse.current.read(), "source_id") == ["a", "b", "c"]
-
-
-def test_a_bucket_lost_within_a_commit_is_noticed_and_rebuilt(spark, warehouse, monkeypatch):
-    def cut_off(rows, path, column, values):
-        replace_partitions(rows.limit(0), path, column, values)
-        raise KeyboardInterrupt
-
-    history = [(U, pmid, "f1", 10) for pmid in string.ascii_lowercase]
-    refresh_current(warehouse, changes(spark, history))
-    log = changes(spark, [*history, (U, "a", "f2", 20)])
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(keyed, "replace_partitions", cut_off)
+@pytest.mark.parametrize("step", COMMIT_STEPS)
+def test_a_stopped_run_can_be_repeated(spark, warehouse, step):
+    log = changes(spark, [(U, "a", "f1", 10), (U, "b", "f2", 20), (U, "c", "f2", 30)])
+    refresh_current(warehouse, log.where("ingestion_ts = 10"))
+    with stopped(step):
         refresh_current(warehouse, log)
-    with pytest.raises(RuntimeError, match="cut off in its commit"):
-        warehouse.current.delete(warehouse.current.read())
+    assert column(warehouse.current.read(), "source_id") in (["a"], ["a", "b", "c"])
 
     refresh_current(warehouse, log)
 
-    assert warehouse.current.is_whole()
-    assert_same_rows(versions(warehouse.current.read()), versions(current_citations(log)))
+    assert column(warehouse.current.read(), "source_id") == ["a", "b", "c"]
 
 
 def test_strict_dates_judge_current_versions_only(spark, warehouse):
@@ -112,7 +91,7 @@ def test_strict_dates_judge_current_versions_only(spark, warehouse):
     assert column(warehouse.current.read(), "source_id") == ["a"]
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(FILES, min_size=2, max_size=3))
 def test_files_merged_in_order_equal_a_full_build(spark, files):
     log = changes(spark, [(make, pmid, f"f{n}", n) for n, events in enumerate(files, 1) for make, pmid in events])

@@ -1,24 +1,35 @@
 """The whole job, from files to checked tables."""
 
+from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from citelake import __main__ as command_line
-from citelake.plans.checks import QualityGateError
+from citelake.operators.current import current_citations
+from citelake.operators.marts import author_table, knowledge_table, mesh_table
+from citelake.plans.build import BuildOptions, build_warehouse, stored_changes
+from citelake.plans.checks import MODELS, QualityGateError
 from citelake.plans.ingest import feed_state, load_feed
 from citelake.plans.mirror import refresh_mirror
 from citelake.sources.feed import BASELINE, UPDATES
+from citelake.sources.warehouse import Warehouse
 from tests.support.builders import citation_xml, delete_xml, headings_xml
 from tests.support.compare import assert_same_rows, column
+from tests.support.stops import stopped
 
 
 def titles(warehouse):
     return dict(warehouse.current.read().select("source_id", "title").collect())
 
 
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def year_folders(warehouse):
-    return sorted(path.name.partition("=")[2] for path in Path(warehouse.knowledge_path).glob("publication_year=*"))
+    return sorted(path.name.partition("=")[2] for path in Path(warehouse.knowledge.path).glob("publication_year=*"))
 
 
 def test_baseline_then_updates(spark, warehouse, publisher):
@@ -34,7 +45,7 @@ def test_baseline_then_updates(spark, warehouse, publisher):
     for loaded in (["n2.xml.gz"], []):
         assert refresh_mirror(publisher.base, warehouse, UPDATES) == {UPDATES: loaded}
         assert titles(warehouse) == {"2": "Revised", "3": "A title"}
-        assert column(warehouse.knowledge(), "source_id") == ["2"]
+        assert column(warehouse.knowledge.read(), "source_id") == ["2"]
         assert year_folders(warehouse) == ["__HIVE_DEFAULT_PARTITION__"]
         assert column(warehouse.authors.read(), "source_id") == ["2", "3"]
         assert warehouse.mesh.read().count() == 0
@@ -52,8 +63,97 @@ def test_files_loaded_out_of_order_revive_nothing(warehouse, publisher):
     assert titles(warehouse) == {"2": "Newest", "3": "A title"}
 
     publisher.update("n4", citation_xml("1"), citation_xml("2"), citation_xml("3", "Late"))
-    refresh_mirror(publisher.base, warehouse, UPDATES, late_files=True)
-    assert titles(warehouse) == {"2": "Newest", "3": "Late"}
+    for late_files in (True, False, False):
+        refresh_mirror(publisher.base, warehouse, UPDATES, late_files=late_files)
+        assert titles(warehouse) == {"2": "Newest", "3": "Late"}
+
+
+def test_a_leftover_update_below_the_baseline_stays_beaten_and_reruns_write_no_data(warehouse, publisher):
+    publisher.baseline("y27n0001", citation_xml("1", "New"), citation_xml("2", "New"))
+    publisher.update("y26n1300", citation_xml("1", "Old"), delete_xml("2"))
+    refresh_mirror(publisher.base, warehouse)
+    files = data_files(warehouse.root)
+    for _ in range(2):
+        refresh_mirror(publisher.base, warehouse)
+        assert titles(warehouse) == {"1": "New", "2": "New"}
+        assert data_files(warehouse.root) == files
+
+
+def test_a_late_file_that_wins_nothing_stays_beaten(warehouse, publisher):
+    publisher.update("n5", delete_xml("1"), citation_xml("2", "New"))
+    refresh_mirror(publisher.base, warehouse)
+    publisher.update("n4", citation_xml("1", "Retracted"), citation_xml("2", "Old"))
+    for late_files in (True, False, False):
+        refresh_mirror(publisher.base, warehouse, late_files=late_files)
+        assert titles(warehouse) == {"2": "New"}
+
+
+@pytest.mark.parametrize("arrival", ["123", "231", "312"])
+def test_every_history_of_three_files_equals_a_full_build(spark, warehouse, publisher, arrival):
+    """Each PMID spells what the three files do to it: upsert, delete or nothing."""
+    pmids = ["".join(history) for history in product("ud-", repeat=3)]
+    for name in arrival:
+        own = {pmid: pmid[int(name) - 1] for pmid in pmids}
+        revised = partial(citation_xml, title=name, year=f"200{name}", extra=headings_xml(*"ABC"[: int(name) - 1]))
+        upserts = (revised(pmid, language="ger" if name == "2" else "eng") for pmid in pmids if own[pmid] == "u")
+        publisher.update(name, *upserts, delete_xml(*(pmid for pmid in pmids if own[pmid] == "d")))
+        refresh_mirror(publisher.base, warehouse, late_files=True)
+
+    current = current_citations(stored_changes(warehouse))
+    expected = current, author_table(current), mesh_table(current), knowledge_table(current)
+    for table, rows in zip(warehouse.built_tables().values(), expected):
+        assert sorted(map(str, table.read().collect())) == sorted(map(str, rows.collect()))
+
+
+def test_a_daily_run_rewrites_few_files_and_survives_a_stop_between_tables(spark, tmp_path, publisher):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), articles_per_file=2)
+    publisher.baseline("n1", *(citation_xml(str(pmid), extra=headings_xml("A")) for pmid in range(10, 70)))
+    refresh_mirror(publisher.base, warehouse)
+    before = {model: set(table.files()) for model, table in warehouse.built_tables().items()}
+
+    publisher.update("n2", delete_xml("69"), citation_xml("70", extra=headings_xml("A")))
+    with stopped("write", "warehouse/mesh"):
+        refresh_mirror(publisher.base, warehouse)
+    refresh_mirror(publisher.base, warehouse)
+
+    for model, table in warehouse.built_tables().items():
+        assert len(before[model].difference(table.files())) == 1 < len(before[model])
+        assert column(table.read(), "source_id") == [*map(str, range(10, 69)), "70"]
+
+
+def test_a_dry_run_lists_what_the_same_options_load(warehouse, publisher):
+    publisher.baseline("n1", citation_xml("1"))
+    publisher.update("n5", citation_xml("2"))
+    for feed in (BASELINE, UPDATES):
+        load_feed(warehouse, publisher.base, feed)
+    publisher.update("n4")
+    publisher.update("n6", citation_xml("3"))
+    expected = {BASELINE: ["n1.xml.gz"], UPDATES: ["n4.xml.gz", "n6.xml.gz"]}
+    for dry_run in (True, False):
+        assert refresh_mirror(publisher.base, warehouse, dry_run=dry_run, new_release=True, late_files=True) == expected
+
+
+def test_a_violation_in_an_earlier_load_is_never_forgotten(warehouse, publisher):
+    for name in ("n1", "n2"):
+        publisher.update(name, citation_xml(name), delete_xml(""))
+        refresh_mirror(publisher.base, warehouse, fail_fast=False)
+    with pytest.raises(QualityGateError, match="stage_updates failed the check not_null on pmid: 2 violations"):
+        refresh_mirror(publisher.base, warehouse)
+
+    for _ in range(2):
+        build_warehouse(warehouse, stored_changes(warehouse), BuildOptions(fail_fast=False))
+        assert column(warehouse.check_report().where("NOT passed"), "model") == ["change_log", "stage_updates"]
+
+
+def test_a_fresh_session_finds_all_nine_names_and_later_builds(spark, warehouse, publisher):
+    names = ["bronze_baseline", "bronze_updates", *MODELS]
+    session, sizes = spark.newSession(), []
+    for put, name in ((publisher.baseline, "1"), (publisher.update, "2")):
+        put(name, citation_xml(name, extra=headings_xml("A", "B")))
+        refresh_mirror(publisher.base, warehouse)
+        Warehouse(session, warehouse.root).register()
+        sizes.append([session.table(name).count() for name in names])
+    assert sizes == [[1, 0, 1, 0, 1, 1, 1, 2, 1], [1, 1, 1, 1, 2, 2, 2, 4, 2]]
 
 
 def test_an_event_without_a_key_stops_the_build_before_any_table(warehouse, publisher):
@@ -69,10 +169,10 @@ def test_a_repeated_heading_holds_back_the_knowledge_table_unless_checks_only_re
     publisher.baseline("n1", citation_xml("1", extra=headings_xml("D1", "D1")))
     with pytest.raises(QualityGateError, match="mesh failed the check unique on source_id,mesh_id"):
         refresh_mirror(publisher.base, warehouse)
-    assert warehouse.authors.exists() and not Path(warehouse.knowledge_path).exists()
+    assert warehouse.authors.exists() and not Path(warehouse.knowledge.path).exists()
 
     refresh_mirror(publisher.base, warehouse, fail_fast=False)
-    assert column(warehouse.knowledge(), "source_id") == ["1"]
+    assert column(warehouse.knowledge.read(), "source_id") == ["1"]
     assert column(warehouse.check_report(), "passed") == [False] + [True] * 19
 
 
@@ -88,7 +188,7 @@ def test_command_line(spark, warehouse, publisher, capsys, monkeypatch):
     publisher.baseline("n1", citation_xml("1"), citation_xml("2", language="ger"))
     command_line.main([publisher.base, warehouse.root, "--target", "baseline", "--language", "ger"])
     assert capsys.readouterr().out == "baseline: 1 files loaded (n1.xml.gz to n1.xml.gz)\n"
-    assert column(warehouse.knowledge(), "source_id") == ["2"]
+    assert column(warehouse.knowledge.read(), "source_id") == ["2"]
 
     publisher.update("n2", citation_xml(""))
     with pytest.raises(SystemExit, match="stage_updates failed"):

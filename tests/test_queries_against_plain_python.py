@@ -62,6 +62,20 @@ def test_backfill_corrects_what_late_files_change(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@runs(feeds.mirror_new_release)
+def test_a_new_release_replaces_the_baseline_and_keeps_the_old_updates(result, data_dir):
+    old_updates = plain.feed_files(data_dir, "updates")
+    before = {pmid: row["file_name"] for pmid, row in full_build(plain.feed_files(data_dir)).items()}
+    after = full_build(old_updates + plain.feed_files(data_dir, table="next_release_files"))
+    gone = dict.fromkeys(result.columns) | {"in_knowledge": False, "author_rows": 0, "mesh_rows": 0}
+    expected = [{**gone, "source_id": pmid, "status": "removed"} for pmid in before.keys() - after]
+    for pmid, row in after.items():
+        carried = any(file["file_name"] == row["file_name"] for file in old_updates)
+        expected.append({**row, "status": "added" if pmid not in before else "carried" if carried else "replaced"})
+    assert len({row["status"] for row in expected}) == 4
+    assert_same_rows(result, [{**row, "before_file": before.get(row["source_id"])} for row in expected])
+
+
 @runs(feeds.articles_per_year)
 def test_articles_per_year(result, data_dir):
     articles = full_build(plain.feed_files(data_dir)).values()

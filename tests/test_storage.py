@@ -6,76 +6,107 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from citelake.sources import keyed
+from citelake.sources import keyed, tables
 from citelake.sources.archive import restore_files
 from citelake.sources.filesystem import Journal
 from citelake.sources.keyed import KeyedTable
-from citelake.sources.partitioned import write_partitioned
-from citelake.sources.scratch import Snapshot, scratch_folder
+from citelake.sources.scratch import Snapshot, materialize, scratch_folder, scratch_scope, self_cleaning
+from citelake.sources.tables import Table
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
+from tests.support.stops import COMMIT_STEPS, stopped
 
 SCHEMA = "key string, value int"
-ROWS = [(str(n), n) for n in range(40)]
+ROWS = [(f"{n:02}", n) for n in range(40)]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), "key", SCHEMA)
-    table.replace(frame(spark, SCHEMA, ROWS))
+    table = KeyedTable(spark, str(tmp_path / "a [table]"), SCHEMA, key="key", rows_per_file=4)
+    table.replace(frame(spark, SCHEMA, ROWS[::-1]))
     return table
 
 
+@pytest.fixture
+def own_scratch(spark, tmp_path):
+    """A session whose shared folder is the test's own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    return session
+
+
 def data_files(table):
-    return set(Path(table.path).rglob("*.parquet"))
+    return set(map(str, Path(table.path).rglob("*.parquet")))
 
 
 @pytest.mark.parametrize("broadcast_limit", [keyed.MAX_BROADCAST_BYTES, 0])
 def test_merge_replaces_inserts_and_deletes(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_limit)
-    table.merge(frame(spark, SCHEMA, [("0", 100), ("new", 5), ("1", -1), ("unknown", -1)]), delete=F.col("value") < 0)
-    assert_same_rows(table.read(), [("0", 100), ("new", 5), *ROWS[2:]])
+    table.merge(frame(spark, SCHEMA, [("00", 100), ("new", 5), ("01", -1), ("no", -1)]), delete=F.col("value") < 0)
+    assert_same_rows(table.read(), [("00", 100), ("new", 5), *ROWS[2:]])
 
 
-def test_merge_rewrites_only_the_bucket_it_touches(spark, table):
+def test_files_follow_the_data_and_a_merge_rewrites_only_those_with_its_keys(spark, table):
     before = data_files(table)
-    table.merge(frame(spark, "key string", [("0",)]))
-    assert len({path.parent for path in before ^ data_files(table)}) == 1 < len(before)
-    assert_same_rows(table.read(), [("0", None), *ROWS[1:]])
+    table.merge(frame(spark, "key string", [("38",), ("39",), ("40",)]))
+    assert (len(before), len(before & data_files(table))) == (10, 9)
+    assert_same_rows(table.read(), [*ROWS[:38], ("38", None), ("39", None), ("40", None)])
 
 
-def test_buckets_can_be_emptied_and_filled_again(spark, table):
+def test_small_files_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_SMALL_FILES", 2)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, key="key")
+    for row in ROWS[:3]:
+        table.merge(frame(spark, SCHEMA, [row]))
+    assert len(data_files(table)) == 1
+    assert_same_rows(table.read(), ROWS[:3])
+
+
+def test_a_table_can_be_emptied_and_filled_again(spark, table):
     table.delete(frame(spark, SCHEMA, ROWS))
     assert data_files(table) == set()
     table.merge(frame(spark, SCHEMA, ROWS[:1]))
     assert_same_rows(table.read(), ROWS[:1])
 
 
-def test_the_bucket_count_outlives_the_session_settings(spark, table):
-    other = spark.newSession()
-    other.conf.set("spark.sql.shuffle.partitions", "3")
-    KeyedTable(other, table.path, "key", SCHEMA).delete(frame(other, SCHEMA, ROWS[:30]))
-    assert_same_rows(table.read(), ROWS[30:])
-
-
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table):
     value = F.when(F.col("id") < 999, 0).otherwise(F.raise_error("stopped"))
     rows = spark.range(1000).select(F.col("id").cast("string").alias("key"), value.alias("value"))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(rows, clustered=True)
+        table.replace(rows.where("id % 100 = 99"), clustered=True)
     assert_same_rows(table.read(), ROWS)
 
 
+@pytest.mark.parametrize("step", COMMIT_STEPS)
+def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(spark, table, step):
+    batch, new = frame(spark, SCHEMA, [("00", 7), ("39", -1)]), [("00", 7), *ROWS[1:39]]
+    with stopped(step):
+        table.merge(batch, delete=F.col("value") < 0)
+    assert_same_rows(table.read(), new if step == "tidy" else ROWS)
+    table.merge(batch, delete=F.col("value") < 0)
+    assert_same_rows(table.read(), new)
+    assert table.superseded() == []
+
+
+def test_files_of_an_earlier_application_are_listed_and_not_deleted(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_made", {})
+    before = data_files(table)
+    table.delete(frame(spark, SCHEMA, ROWS))
+    assert table.read().count() == 0
+    assert set(table.superseded()) == data_files(table) == before
+
+
 @pytest.mark.parametrize("column", [None, "", "absent"])
 def test_a_partitioned_table_needs_its_column(spark, tmp_path, column):
     with pytest.raises(ValueError, match="partition"):
-        write_partitioned(frame(spark, SCHEMA, ROWS), str(tmp_path / "table"), column)
+        Table(spark, str(tmp_path / "table"), SCHEMA, (column,))
 
 
 def test_a_folder_with_other_data_is_left_alone(spark, tmp_path):
     frame(spark, SCHEMA, ROWS[:2]).write.partitionBy("value").parquet(str(tmp_path / "theirs"))
     with pytest.raises(FileExistsError, match="did not write"):
-        write_partitioned(frame(spark, SCHEMA, ROWS[5:6]), str(tmp_path / "theirs"), "value")
+        Table(spark, str(tmp_path / "theirs"), SCHEMA, ("value",)).commit(frame(spark, SCHEMA, ROWS[5:6]))
     assert_same_rows(spark.read.parquet(str(tmp_path / "theirs")), ROWS[:2])
 
 
@@ -87,11 +118,16 @@ def test_journal_gives_its_last_entry(spark, tmp_path):
     assert journal.latest() == {"é": 10}
 
 
-def test_snapshots_go_to_the_configured_shared_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    snapshot = Snapshot(session.range(5), total=F.sum("id"))
+def test_a_job_leaves_only_its_result_and_a_scope_leaves_nothing(own_scratch, tmp_path):
+    job = self_cleaning(lambda rows: materialize(materialize(rows)))
+    with scratch_scope():
+        assert job(own_scratch.range(3)).count() == 3
+        assert len(list(tmp_path.iterdir())) == 1
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_snapshots_go_to_the_configured_shared_folder(own_scratch, tmp_path):
+    snapshot = Snapshot(own_scratch.range(5), total=F.sum("id"))
     assert (snapshot.count, snapshot.metrics, snapshot.rows.count()) == (5, {"total": 10}, 5)
     assert list(tmp_path.rglob("*.parquet"))
     snapshot.discard()

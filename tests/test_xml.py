@@ -7,8 +7,9 @@ import tracemalloc
 import pytest
 from pyspark.errors import PythonException
 
+from citelake.functions.identifiers import canonical_json
 from citelake.operators.shred import shred_xml, validate_files
-from citelake.operators.staging import raw_records, stage
+from citelake.operators.staging import keyed_events, raw_records, stage
 from citelake.sources.xml import UnreadableFile, XmlOptions, read_records, to_document
 from tests.support.builders import citation_xml, delete_xml, frame, packed
 from tests.support.compare import assert_same_rows, column
@@ -99,7 +100,10 @@ SOUND = {
     "small entity": lambda: citation_with("<A>&e;</A>", "<!DOCTYPE Set [<!ENTITY e 'x'>]>"),
     "unreachable DTD": lambda: citation_with("<A>x</A>", UNREACHABLE_DTD),
     "longest text": lambda: citation_with(f"<A>{'x' * 10_000_000}</A>"),
-    "deep nesting": lambda: citation_with("<A>" * 100 + "</A>" * 100),
+    "deep nesting": lambda: citation_with("<A>" * 20_000 + "</A>" * 20_000),
+    "deep inline markup": lambda: packed(citation_xml("1", "<i>" * 20_000 + "x" + "</i>" * 20_000)),
+    "deep wrappers": lambda: packed("<A>" * 2000, citation_xml("1"), "</A>" * 2000),
+    "deep content beside a record": lambda: packed("<A>" * 2000, "</A>" * 2000, citation_xml("1")),
 }
 DAMAGED = {
     "not gzip": lambda: b"<Set/>",
@@ -116,7 +120,6 @@ DAMAGED = {
     "entity bomb": lambda: citation_with("<A>&e9;</A>", ENTITY_BOMB),
     "too many bytes of text": lambda: citation_with(f"<A>{'é' * 5_000_001}</A>"),
     "long text between records": lambda: packed("<A/>", "x" * 10_000_001, "<B/>"),
-    "too deep": lambda: citation_with("<A>" * 2000 + "</A>" * 2000),
 }
 
 
@@ -131,9 +134,11 @@ def test_damaged_files(case):
         documents(DAMAGED[case]())
 
 
-def test_an_oversized_record_is_refused_before_it_ends():
-    with pytest.raises(UnreadableFile, match="record is larger"):
-        documents(gzip.compress(b"<MedlineCitation>" + b"<A>x</A>" * 50_000), XmlOptions(max_record_bytes=100_000))
+def test_a_document_of_any_depth_has_a_canonical_text():
+    document = inner = {"b": ["é", None, {}], "a": []}
+    for _ in range(50_000):
+        document = {"k": [document]}
+    assert canonical_json(document) == '{"k": [' * 50_000 + json.dumps(inner, sort_keys=True) + "]}" * 50_000
 
 
 def test_memory_does_not_grow_with_the_file():
@@ -152,12 +157,15 @@ def test_positions_run_on_across_output_batches(spark):
     assert_same_rows(positions, [("a", n) for n in range(12_000)] + [("b", 0)])
 
 
-def test_the_deepest_accepted_record_can_still_be_staged(spark):
-    depth = XmlOptions().max_depth - 2
-    content = citation_with("<PMID>1</PMID>" + "<Object K='v'>" * depth + "</Object>" * depth)
-    records = shred_xml(frame(spark, f"feed string, {FILES}", [("baseline", "a", content)]))
-    assert json.loads(records.first().document)["_record_type"] == "citation"
-    assert column(stage(raw_records(records, 1.0)), "pmid") == ["1"]
+def test_a_deep_record_is_staged_or_named_but_never_dropped(spark):
+    def raw(depth):
+        content = citation_with("<PMID>1</PMID>" + "<A>" * depth + "[" + "</A>" * depth)
+        return raw_records(shred_xml(frame(spark, f"feed string, {FILES}", [("baseline", "deep.xml.gz", content)])), 1.0)
+
+    assert column(stage(raw(600)), "pmid") == ["1"]
+    for events in (stage, keyed_events):
+        with pytest.raises(Exception, match="Record 0 of deep.xml.gz is too deep"):
+            events(raw(2000)).collect()
 
 
 def test_a_damaged_file_fails_shredding_by_name_but_not_validation(spark):
