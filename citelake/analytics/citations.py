@@ -94,8 +94,10 @@ def _self_citations(articles: DataFrame) -> DataFrame:
         F.when(citing_is_shorter, F.col("cited_id")).otherwise(F.col("source_id")).alias("longer"),
     )
     authorships = articles.select("source_id", F.explode("names"))
-    candidates = ends.join(authorships.toDF("shorter", "name"), "shorter")
-    return candidates.join(authorships.toDF("longer", "name"), ["longer", "name"], "left_semi").groupBy("name").count()
+    candidates = join_salted(materialize(ends), authorships.toDF("shorter", "name"), "shorter")
+    counted = candidates.groupBy("longer", "name").count()
+    shared = counted.join(authorships.toDF("longer", "name"), ["longer", "name"], "left_semi")
+    return shared.groupBy("name").agg(F.sum("count").alias("count"))
 
 
 def correction_families(changes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from citelake.functions.articles import has_abstract, publication_year
 from citelake.functions.documents import attribute, text_of
 from citelake.functions.text import distinct_present, list_length
 from citelake.operators.current import current_fields
+from citelake.operators.joins import Lookup, join_lookup
 from citelake.operators.pairs import Baskets
 from citelake.sources.scratch import materialize
 
@@ -114,17 +115,13 @@ def substance_subjects(changes: DataFrame, min_articles: int = 2) -> DataFrame:
         citation.substance_codes(document).alias("substances"),
         citation.heading_codes(document).alias("headings"),
     )
-    substances = F.transform("substances", lambda ui: F.struct(F.lit(False).alias("is_heading"), ui.alias("ui")))
-    headings = F.transform("headings", lambda ui: F.struct(F.lit(True).alias("is_heading"), ui.alias("ui")))
-    members = F.concat(substances, F.coalesce(headings, F.array()))
-    baskets = Baskets(articles.where(F.size("substances") > 0).select("source_id", members.alias("members")))
-    pairs = baskets.pairs(min_articles, where=~F.col("a.is_heading") & F.col("b.is_heading"))
-    return baskets.with_member_counts(pairs).select(
-        F.col("a.ui").alias("substance_ui"),
-        F.col("b.ui").alias("descriptor_ui"),
-        F.col("shared").alias("articles"),
-        (F.col("shared") / F.col("lists_a")).alias("share"),
-    )
+    articles = materialize(articles.where(F.size("substances") > 0))
+    uses = articles.select("source_id", F.explode("substances").alias("substance_ui"))
+    totals = Lookup(uses.groupBy("substance_ui").count().where(F.col("count") >= min_articles), "substance_ui")
+    headings = articles.select("source_id", F.explode("headings").alias("descriptor_ui"))
+    pairs = join_lookup(totals.join(uses, skewed=True), headings, "source_id").groupBy("substance_ui", "descriptor_ui")
+    counted = pairs.agg(F.count("*").alias("articles"), (F.count("*") / F.max("count")).alias("share"))
+    return counted.where(F.col("articles") >= min_articles)
 
 
 def institution_pairs(changes: DataFrame) -> DataFrame:

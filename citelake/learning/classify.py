@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.analytics.details import abstract_sections
@@ -13,7 +13,7 @@ from citelake.functions import citation
 from citelake.functions.articles import article_words
 from citelake.functions.numbers import FIXED_POINT_ONE, fixed_point
 from citelake.functions.text import words
-from citelake.learning.features import feature_set, is_held_out
+from citelake.learning.features import feature_set, or_nothing
 from citelake.operators.current import current_fields
 from citelake.sources.scratch import Snapshot
 
@@ -27,14 +27,14 @@ CLINICAL_TRIAL = "Clinical Trial"
 NEUTRAL_SIGHTINGS = 20
 
 
-def label_sections(changes: DataFrame) -> DataFrame:
+def label_sections(changes: DataFrame, held_out: Column | None = None) -> DataFrame:
     """The role predicted, from its text alone, for each abstract section that has none or is held out."""
     known = F.when(F.col("category").isin(*SECTION_ROLES), F.col("category"))
     sections = abstract_sections(changes).dropna(subset="text")
     features = feature_set(words("text"))
     texts = sections.select("source_id", "section_rank", known.alias("label"), features.alias("features"))
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return naive_bayes(texts, SECTION_ROLES).select(
+    return naive_bayes(texts, SECTION_ROLES, held_out).select(
         "source_id",
         "section_rank",
         F.col("label").alias("known_category"),
@@ -42,7 +42,7 @@ def label_sections(changes: DataFrame) -> DataFrame:
     )
 
 
-def screen_trials(changes: DataFrame) -> DataFrame:
+def screen_trials(changes: DataFrame, held_out: Column | None = None) -> DataFrame:
     """The probability of being a clinical trial, for each article that has no publication type or is held out."""
     articles = current_fields(
         changes, "title", "abstract_text", citation.publication_types(F.col("document")).alias("types")
@@ -50,18 +50,18 @@ def screen_trials(changes: DataFrame) -> DataFrame:
     is_trial = F.when(F.size("types") > 0, F.array_contains("types", CLINICAL_TRIAL))
     texts = articles.select("source_id", is_trial.alias("label"), feature_set(article_words()).alias("features"))
     log_odds = F.col("scores")[1] - F.col("scores")[0]
-    return naive_bayes(texts, (False, True)).select(
+    return naive_bayes(texts, (False, True), held_out).select(
         "source_id", F.col("label").alias("is_trial"), (1 / (1 + F.exp(-log_odds))).alias("trial_score")
     )
 
 
-def naive_bayes(texts: DataFrame, classes: Sequence[object]) -> DataFrame:
-    """Learn from the labelled ``texts`` that are not held out, and score all the others.
+def naive_bayes(texts: DataFrame, classes: Sequence[object], held_out: Column | None = None) -> DataFrame:
+    """Learn from the labelled ``texts`` for whose ``source_id`` ``held_out`` fails, and score all the others.
 
     ``texts`` has ``features``, a nullable ``label``, and columns that identify a row, ``source_id`` among
     them. In the result ``scores``, one log-likelihood per class, takes the place of ``features``.
     """
-    in_training = F.col("label").isNotNull() & ~is_held_out()
+    in_training = F.col("label").isNotNull() & ~or_nothing(held_out)
     in_class = {f"class_{n}": F.col("label") == label for n, label in enumerate(classes)}
     stored = Snapshot(texts, **{name: F.count_if(in_training & member) for name, member in in_class.items()})
 

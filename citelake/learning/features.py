@@ -21,9 +21,9 @@ def feature_set(words: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: feature_of(word)))
 
 
-def is_held_out() -> Column:
-    """Whether an article is in the fifth whose labels no model sees, so that predictions can be scored."""
-    return F.col("source_id").endswith("0") | F.col("source_id").endswith("1")
+def or_nothing(held_out: Column | None) -> Column:
+    """Whether an article's labels are kept from a model. Without a condition, a model learns from all."""
+    return F.lit(False) if held_out is None else held_out.eqNullSafe(True)
 
 
 def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,70 +1,87 @@
-"""Proposing subject headings for articles, from the words that go with each heading in indexed ones."""
+"""Proposing subject headings for articles, from the words that go with each heading in indexed ones.
+
+The model is a matrix of hashed words by headings, whose size does not depend on the number of articles. It is cut
+into bands of headings, and each task multiplies one band with one block of articles. No join is keyed by a word.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.articles import article_words, heading_set
-from citelake.functions.numbers import FIXED_POINT_ONE, fixed_point
 from citelake.functions.text import list_length
-from citelake.learning.features import feature_set, is_held_out
-from citelake.operators.joins import join_lookup
+from citelake.learning.features import feature_of, or_nothing
+from citelake.operators.joins import Lookup
 from citelake.operators.ranking import top_per_group
-from citelake.sources.scratch import Snapshot
+from citelake.sources.scratch import Snapshot, self_cleaning
+
+# Words are hashed to this many features. One more, which every article has, stands for a heading's own frequency.
+DIMENSIONS = 1 << 16
 
-# A word in more than this share of the articles says nothing about their subject.
-COMMON_WORD_SHARE = 0.1
+BAND_HEADINGS = 128
+BLOCK_ARTICLES = 50_000
 
 # A word is taken to have been seen this often more without the heading, which tempers rare words.
 NEUTRAL_SIGHTINGS = 2
 
-# A word is evidence for a heading if it raises the heading's probability by at least this much.
-MIN_EVIDENCE = 0.05
 
+@self_cleaning
+def suggest_headings(citations: DataFrame, held_out: Column | None = None, k: int = 5) -> DataFrame:
+    """The ``k`` most likely headings for every article that has none, or for which ``held_out`` holds.
 
-def suggest_headings(citations: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most likely headings for every article that has none or is held out.
-
-    A heading scores the squared evidence of each of the article's words, so that one telling word outweighs
-    many vague ones. The most used headings start from their own frequency, and fill any places left.
+    A word's evidence is how much likelier it makes a heading. A heading scores the squared evidence of all of an
+    article's words, each weighed by its rarity, so that one telling word outweighs many vague ones.
     """
-    in_training = ~is_held_out() & (list_length("headings") > 0)
-    articles = Snapshot(
-        citations.select("source_id", feature_set(article_words()).alias("features"), heading_set().alias("headings")),
-        training=F.count_if(in_training),
-    )
-    training, unindexed = articles.rows.where(in_training), articles.rows.where(~in_training)
-    size = max(articles.metrics["training"], 1)
-    priors = training.select(F.explode("headings").alias("descriptor_ui")).groupBy("descriptor_ui").agg(
-        (F.count("*") / size).alias("prior")
-    )
-
-    features = unindexed.select("source_id", F.explode("features").alias("feature"))
-    from_words = features.join(_word_evidence(training, size, priors), "feature").drop("feature")
-    most_used = priors.orderBy(F.desc("prior"), "descriptor_ui").limit(k).withColumnRenamed("prior", "evidence")
-    defaults = most_used.agg(F.collect_list(F.struct("descriptor_ui", "evidence"))).scalar()
-    from_priors = unindexed.withColumn("defaults", defaults).select("source_id", F.inline("defaults"))
-
-    scores = from_words.unionByName(from_priors).groupBy("source_id", "descriptor_ui").agg(
-        (F.sum(fixed_point(F.col("evidence") ** 2)) / FIXED_POINT_ONE).alias("score")
-    )
+    features = F.array_distinct(F.transform(article_words(), lambda word: feature_of(word, DIMENSIONS)))
+    in_training = ~or_nothing(held_out) & (list_length(heading_set()) > 0)
+    columns = features.alias("features"), heading_set().alias("headings"), in_training.alias("training")
+    articles = Snapshot(citations.select("source_id", *columns), training=F.count_if("training"))
+    training, size = articles.rows.where("training"), articles.metrics["training"] or 0
+    headings = training.select(F.explode("headings").alias("descriptor_ui")).groupBy("descriptor_ui")
+    priors = Lookup(headings.agg((F.count("*") / max(size, 1)).alias("prior")), "descriptor_ui")
+
+    parts = {"band": priors.count // BAND_HEADINGS + 1, "block": (articles.count - size) // BLOCK_ARTICLES + 1}
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.hash(key), F.lit(parts[own])))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+
+    unindexed = articles.rows.where("NOT training").select("source_id", "features")
+    blocks = dealt(unindexed, "source_id", "block", "band").groupBy(*parts)
+    bands = dealt(_weights(training, size, priors), "descriptor_ui", "band", "block").groupBy(*parts)
+    schema = "source_id string, descriptor_ui string, score double"
+    scores = blocks.cogroup(bands).applyInArrow(lambda block, band: _best_of_band(block, band, k), schema)
     best = top_per_group(scores, ["source_id"], [F.desc("score"), "descriptor_ui"], k, "suggestion_rank")
     return best.select("source_id", "suggestion_rank", "descriptor_ui", "score")
 
 
-def _word_evidence(training: DataFrame, size: int, priors: DataFrame) -> DataFrame:
-    """(feature, descriptor_ui, evidence): how much more likely the heading is where the word occurs."""
+def _weights(training: DataFrame, size: int, priors: Lookup) -> DataFrame:
+    """The model's (feature, descriptor_ui, weight) that are not zero."""
     sightings = training.select("headings", F.explode("features").alias("feature"))
-    frequencies = sightings.groupBy("feature").agg(F.count("*").alias("seen"))
-    telling = frequencies.where(F.col("seen") <= max(COMMON_WORD_SHARE * size, 10))
+    together = sightings.withColumn("descriptor_ui", F.explode("headings")).groupBy("feature", "descriptor_ui").count()
     # There is at most one frequency per feature.
-    together = (
-        sightings.join(F.broadcast(telling), "feature")
-        .withColumn("descriptor_ui", F.explode("headings"))
-        .groupBy("feature", "seen", "descriptor_ui")
-        .count()
-    )
+    frequencies = F.broadcast(sightings.groupBy("feature").agg(F.count("*").alias("seen")))
     evidence = (F.col("count") - F.col("seen") * F.col("prior")) / (F.col("seen") + NEUTRAL_SIGHTINGS)
-    weighed = join_lookup(together, priors, "descriptor_ui").withColumn("evidence", evidence)
-    return weighed.where(F.col("evidence") >= MIN_EVIDENCE).select("feature", "descriptor_ui", "evidence")
+    rarity = F.log2(1 + size / F.col("seen"))
+    favouring = priors.join(together.join(frequencies, "feature")).where(evidence > 0)
+    from_words = favouring.select("feature", "descriptor_ui", (rarity * evidence**2).alias("weight"))
+    return from_words.union(priors.rows.select(F.lit(DIMENSIONS), "descriptor_ui", F.col("prior") ** 2))
+
+
+def _best_of_band(block: pa.Table, band: pa.Table, k: int) -> pa.Table:
+    headings = band["descriptor_ui"].unique().sort()
+    matrix = np.zeros((DIMENSIONS + 1, len(headings)), np.float32)
+    matrix[band["feature"].to_numpy(), pc.index_in(band["descriptor_ui"], headings).to_numpy()] = band["weight"]
+    scores = np.tile(matrix[DIMENSIONS].astype(float), (len(block), 1))
+    for row, features in zip(scores, block["features"].to_pylist()):
+        row += matrix[features or []].sum(axis=0, dtype=float)
+    best = np.argsort(-scores, kind="stable")[:, :k]
+    return pa.table({
+        "source_id": block["source_id"].take(np.arange(len(block)).repeat(best.shape[1])),
+        "descriptor_ui": headings.take(best.ravel()),
+        "score": np.take_along_axis(scores, best, axis=1).ravel(),
+    })

@@ -2,95 +2,115 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.articles import NAMELESS, author_set, byline
+from citelake.functions.articles import NAMELESS, byline
 from citelake.functions.identifiers import name_key, uuid5
+from citelake.functions.numbers import FIXED_POINT_ONE, fixed_point
 from citelake.functions.text import words
-from citelake.learning.features import is_held_out
+from citelake.learning.features import or_nothing
 from citelake.operators.graphs import connected_components
-from citelake.operators.joins import frequent_values, join_lookup
-from citelake.sources.scratch import materialize
-
-# In a longer byline, such as a consortium's, standing next to someone says nothing about knowing them.
-TEAM_SIZE = 30
+from citelake.operators.joins import Lookup
+from citelake.sources.scratch import Snapshot, materialize, self_cleaning
 
-# A name or affiliation that makes up this share of all, and occurs this often, is common to strangers too.
-UBIQUITOUS_SHARE = 0.02
-UBIQUITOUS_COUNT = 100
+# Any mirror shows a part of the world's authors. Counting this many more keeps a small one from overrating chance.
+UNSEEN_NAMES = 1000
 
 
-def disambiguate_authors(citations: DataFrame) -> DataFrame:
+@self_cleaning
+def disambiguate_authors(citations: DataFrame, held_out: Column | None = None, odds: float = 40) -> DataFrame:
     """Every named byline entry with a ``person`` label, equal for the entries judged to be one person.
 
-    Two entries are one person if a chain of shared clues connects them. A clue is a registry id or, under
-    the same name, an affiliation or a neighbour in the byline. Held-out articles' registry ids are not used.
+    An entry's clues are its affiliations and its neighbours in the byline. A clue weighs the less, the more other
+    names have it too. Namesakes are linked by a clue, or by their weaker clues together, if the odds against
+    sharing it by chance reach ``odds``. Registry ids then spread along the links, nearest first, so two different
+    ids never become one person. The ids of the articles for which ``held_out`` holds are not used.
 
-    The graph has the clues as its nodes, so a clue that a million entries share is still one node.
+    Entries are only ever joined with clues, so one that a million entries share makes no pairs.
     """
-    entries = materialize(_entries_with_clues(citations))
-    links = entries.select(F.col("clues")[0].alias("a"), F.explode("clues").alias("b")).where("a != b")
-    anchored = entries.select("source_id", "author_rank", "name_key", F.col("clues")[0].alias("node"))
-    grouped = join_lookup(anchored, connected_components(links.distinct()), "node", how="left")
-    person = uuid5(F.coalesce("component", "node").cast("string"))
-    return grouped.select("source_id", "author_rank", "name_key", person.alias("person"))
-
-
-def _entries_with_clues(citations: DataFrame) -> DataFrame:
-    """The named entries with their ``clues``. One without any gets a clue that is its own."""
-    name, ignored = F.col("name_key"), [NAMELESS, *_ubiquitous(citations)]
-
-    def telling(value: Column) -> Column:
-        return F.when(~value.isin(ignored), value)
-
-    place = F.array_join(words(telling(F.coalesce("place", "team_place"))), " ")
-    entries = _entries(citations).where(name != NAMELESS).withColumn("place", F.nullif(place, F.lit("")))
-    clues = F.array(
-        _clue("at", name, F.col("place")),
-        _clue("id", F.col("person_id")),
-        _clue("with", name, telling(F.col("before"))),
-        _clue("with", name, telling(F.col("after"))),
-    )
-    found = entries.select("source_id", "author_rank", name, F.array_compact(clues).alias("clues"))
-    own = F.array(_clue("entry", F.col("source_id"), F.col("author_rank")))
-    return found.withColumn("clues", F.when(F.size("clues") > 0, F.col("clues")).otherwise(own))
-
-
-def _ubiquitous(citations: DataFrame) -> list[str]:
-    """The few names and affiliations that are too common to tell people apart."""
-    places = F.flatten(F.array_compact("authors.affiliations"))
-    values = citations.select(F.explode(F.concat(author_set(), places)).alias("value"))
-    frequent, total = frequent_values(values, "value", most=int(1 / UBIQUITOUS_SHARE), counters=4096).first()
-    return [value for value, count in frequent if count >= max(UBIQUITOUS_SHARE * total, UBIQUITOUS_COUNT)]
-
-
-def _entries(citations: DataFrame) -> DataFrame:
-    """One row per byline entry, with the names ``before`` and ``after`` it and the ``team_place``."""
+    entries = Snapshot(_entries(citations, or_nothing(held_out)))
+    linked = _with_links(entries.rows, round(math.log(odds) * FIXED_POINT_ONE))
+    spread = _spread_ids(linked)
+    unknown = spread.where(F.col("person").isNull()).withColumn("node", F.col("links")[0]["link"])
+    edges = unknown.select(F.col("node").alias("a"), F.explode("links.link").alias("b")).distinct()
+    grouped = Lookup(connected_components(edges), "node").join(unknown, skewed=True)
+    persons = spread.dropna(subset="person").unionByName(grouped, allowMissingColumns=True)
+    person = uuid5(F.coalesce(F.concat(F.lit("id "), "person"), F.col("component").cast("string")))
+    return persons.select("source_id", "author_rank", "name_key", person.alias("person"))
+
+
+def _entries(citations: DataFrame, held_out: Column) -> DataFrame:
+    """One row per named entry, with its registry id as ``person``, its ``neighbours`` and its ``places``."""
     bylines = citations.select(
         "source_id",
         F.transform(byline(), name_key).alias("name_key"),
-        F.when(is_held_out(), F.array()).otherwise(F.col("authors.person_id")).alias("person_id"),
-        F.transform("authors.affiliations", lambda places: F.get(places, 0)).alias("place"),
+        F.when(held_out, F.array()).otherwise(F.col("authors.person_id")).alias("person"),
+        F.col("authors.affiliations").alias("places"),
     )
-    is_team = F.size("name_key") <= TEAM_SIZE
-    before = F.when(is_team, F.array_prepend("name_key", F.lit(None))).otherwise(F.array())
-    after = F.when(is_team, F.slice("name_key", 2, TEAM_SIZE)).otherwise(F.array())
-    teams = bylines.select(
+    before, after = F.array_prepend("name_key", F.lit(None)), F.slice("name_key", 2, F.array_size("name_key"))
+    zipped = F.arrays_zip("name_key", "person", "places", before.alias("before"), after.alias("after"))
+    entries = bylines.select("source_id", F.posexplode(zipped)).select("source_id", "pos", "col.*")
+    places = F.transform(F.array_compact("places"), lambda place: F.array_join(words(place), " "))
+    return entries.where(F.col("name_key") != NAMELESS).select(
         "source_id",
-        F.when(is_team, _team_place(F.array_compact("place"))).alias("team_place"),
-        F.arrays_zip("name_key", "person_id", "place", before.alias("before"), after.alias("after")).alias("entries"),
+        (F.col("pos") + 1).alias("author_rank"),
+        "name_key",
+        "person",
+        F.array_remove(F.array_compact(F.array("before", "after")), NAMELESS).alias("neighbours"),
+        F.array_distinct(F.array_remove(places, "")).alias("places"),
     )
-    entries = teams.select("source_id", "team_place", F.posexplode_outer("entries").alias("index", "entry"))
-    return entries.select("source_id", "team_place", (F.col("index") + 1).alias("author_rank"), "entry.*")
 
 
-def _team_place(places: Column) -> Column:
-    """The affiliation that at least half of a team's affiliated authors give; it stands in where one has none."""
-    total = F.size(places)
-    return F.get(F.filter(places, lambda place: 2 * F.size(F.array_remove(places, place)) <= total), 0)
+def _team_places(entries: DataFrame) -> DataFrame:
+    """The affiliation that at least half of a byline's affiliated authors give; it stands in where one has none."""
+    placed = entries.select("source_id", F.posexplode("places").alias("index", "place"))
+    counts = placed.groupBy("source_id", "place").agg(F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("firsts"))
+    teams = counts.groupBy("source_id").agg(F.max(F.struct("n", "place")).alias("top"), F.sum("firsts").alias("authors"))
+    return teams.where("2 * top.n >= authors").select("source_id", F.array("top.place").alias("team_places"))
 
 
-def _clue(kind: str, *parts: Column) -> Column:
-    """A hash that stands for a clue; null if its last part is."""
-    return F.when(parts[-1].isNotNull(), F.xxhash64(F.lit(kind), *parts))
+def _with_links(entries: DataFrame, needed: int) -> DataFrame:
+    """The entries with their ``links``, as (link, weight). One without any gets a link that is its own."""
+    places = F.coalesce(F.when(F.size("places") > 0, F.col("places")), "team_places", F.array())
+    entry = "source_id", "author_rank", "name_key", "person"
+    clues = materialize(
+        entries.join(_team_places(entries), "source_id", "left")
+        .select(*entry, F.explode_outer(F.array_union("neighbours", places)).alias("clue"))
+    )
+    names = entries.select("name_key").distinct().count() + UNSEEN_NAMES
+    weight = fixed_point(F.log(names / F.count_distinct("name_key")))
+    weights = Lookup(clues.dropna(subset="clue").groupBy("clue").agg(weight.alias("weight")), "clue")
+
+    strong = F.col("weight") >= needed
+    weighed = weights.join(clues, "left", skewed=True).groupBy(*entry).agg(
+        F.collect_list(F.when(strong, _link(F.col("weight"), "name_key", "clue"))).alias("strong"),
+        F.sort_array(F.collect_list(F.when(~strong, F.col("clue")))).alias("weak"),
+        F.sum(F.when(~strong, F.col("weight"))).alias("weight"),
+    )
+    links = F.array_compact(F.array_append("strong", F.when(strong, _link(F.col("weight"), "name_key", "weak"))))
+    own = F.array(_link(F.lit(0).cast("long"), "source_id", "author_rank"))
+    return weighed.select(*entry, F.when(F.size(links) > 0, F.sort_array(links)).otherwise(own).alias("links"))
+
+
+def _link(weight: Column, *parts: str) -> Column:
+    return F.named_struct(F.lit("link"), F.xxhash64(*parts), F.lit("weight"), weight)
+
+
+def _spread_ids(entries: DataFrame) -> DataFrame:
+    """Give each entry without a ``person`` the one that its links back most, until no more can be reached."""
+    step, known = Snapshot(entries, known=F.count("person")), 0
+    while known < step.metrics["known"] < step.count:
+        known, links = step.metrics["known"], step.rows.select("source_id", "author_rank", "person", F.inline("links"))
+        votes = links.dropna(subset="person").groupBy("link", "person").count().groupBy("link")
+        leaders = votes.agg(F.max(F.struct("count", "person")).alias("top"), F.sum("count").alias("votes"))
+        offers = Lookup(leaders, "link").join(links.where(F.col("person").isNull()), skewed=True)
+        backing = F.sum(F.floor(F.col("weight") * F.col("top.count") / F.col("votes"))).alias("backing")
+        backed = offers.groupBy("source_id", "author_rank", "top.person").agg(backing).groupBy("source_id", "author_rank")
+        chosen = backed.agg(F.max(F.struct("backing", "person"))["person"].alias("chosen"))
+        joined = step.rows.join(chosen, ["source_id", "author_rank"], "left")
+        with step:
+            step = Snapshot(joined.withColumn("person", F.coalesce("person", "chosen")).drop("chosen"), known=F.count("person"))
+    return step.rows

@@ -6,6 +6,7 @@ table happens to be partitioned, as those of Spark's own k-means would.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from citelake.functions.articles import article_words, has_abstract
 from citelake.functions.numbers import FIXED_POINT_ONE
 from citelake.learning.features import feature_of, flattened
-from citelake.sources.scratch import Snapshot
+from citelake.sources.scratch import Snapshot, self_cleaning
 
 # Words are hashed to this many dimensions, which bounds the size of the centres.
 DIMENSIONS = 1 << 15
@@ -63,14 +64,21 @@ class _Model:
         return np.argmax([np.bincount(rows, weights * centre[dimensions], size) for centre in self.centres], axis=0)
 
 
-def abstract_topics(citations: DataFrame, topics: int = 20, passes: int = 5) -> DataFrame:
-    """Each article that has an abstract, with its ``topic``, numbered from 0, and that topic's size."""
+@self_cleaning
+def abstract_topics(citations: DataFrame, topics: int = 20) -> DataFrame:
+    """Each article that has an abstract, with its ``topic``, numbered from 0, and that topic's size.
+
+    The passes go on until no article changes its topic.
+    """
     features = F.transform(article_words(), lambda word: feature_of(word, DIMENSIONS))
     articles = Snapshot(citations.where(has_abstract()).select("source_id", features.alias("features")))
 
     model = _Model(_inverse_frequencies(articles), np.zeros((topics, DIMENSIONS), np.float32))
     model = _recentred(model, _seeds(articles.rows, topics))
-    for _ in range(passes):
+    # The sums are exact, so settled assignments give the very same centres again.
+    seen = set()
+    while (centres := hashlib.sha256(model.centres).digest()) not in seen:
+        seen.add(centres)
         model = _recentred(model, articles.rows.select("features"))
 
     sizes = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))

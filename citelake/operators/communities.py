@@ -2,46 +2,70 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import fixed_point
-from citelake.operators.joins import join_lookup
-from citelake.sources.scratch import Snapshot, materialize
+from citelake.operators.joins import Lookup, join_lookup
+from citelake.sources.scratch import Snapshot, materialize, self_cleaning
 
 
-def communities(memberships: DataFrame, settled_share: float = 0.95, max_passes: int = 10) -> DataFrame:
+@self_cleaning
+def communities(memberships: DataFrame) -> DataFrame:
     """(member, label) for the distinct (group, member) rows; densely connected members get one label.
 
-    This is label propagation through the groups, so no pairs of members are formed. Each group takes the
-    label that most of its members have. Each member then takes the label that their groups back most
-    strongly, a group's backing being the share of its other members who have it. Ties go to the label of the
-    more active member, which makes the result the same on every run.
+    This is label propagation through the groups, so no pairs of members are formed. Each group offers the label
+    that most of its members have, and backs any label by the share of its other members who have it. A member
+    wishes for an offer that is better backed than their own label, and is so still after deducting the backing
+    that a label of its size would get by chance. That keeps one label from flooding the network. Ties go to the
+    label of the more active member, which makes the result the same on every run.
 
-    The passes end once ``settled_share`` of the members keep their label.
+    Wishes that would undo each other are not granted in the same pass. Every pass thus raises the total backing,
+    and the passes end, always, when nobody wishes to move.
     """
     memberships = materialize(memberships)
     by_activity = memberships.groupBy("member").count().orderBy("count", "member")
-    labels = Snapshot(by_activity.select("member", F.monotonically_increasing_id().alias("label")))
-    for _ in range(max_passes):
-        labelled = join_lookup(memberships, labels.rows.select("member", "label"), "member")
-        previous, labels = labels, Snapshot(_next_labels(labelled), kept=F.count_if("kept"))
-        previous.discard()
-        if labels.metrics["kept"] >= settled_share * labels.count:
-            break
-    return labels.rows.select("member", "label")
-
-
-def _next_labels(labelled: DataFrame) -> DataFrame:
-    groups = labelled.groupBy("group", "label").count().groupBy("group").agg(
-        F.max(F.struct("count", "label")).alias("leading"), F.sum("count").alias("size")
+    first = Lookup(by_activity.select("member", F.monotonically_increasing_id().alias("label")), "member")
+    state = Snapshot(first.join(memberships, skewed=True))
+    while True:
+        with ExitStack() as step:
+            volumes = step.enter_context(Lookup(state.rows.groupBy("label").agg(F.count("*").alias("volume")), "label"))
+            counts = volumes.join(state.rows, skewed=True).groupBy("group", "label", "volume").count()
+            leading = F.max(F.struct("count", "label", "volume")).alias("leading")
+            groups = counts.groupBy("group").agg(leading, F.sum("count").alias("size"))
+            placed = join_lookup(state.rows, join_lookup(counts, groups, "group"), "group", "label")
+            placed = step.enter_context(Snapshot(placed)).rows
+            wishes = step.enter_context(Lookup(_wishes(placed, state.count), "member"))
+            if not wishes.count:
+                return state.rows.select("member", "label").distinct()
+            granted = wishes.rows.join(_waiting(wishes.join(placed, skewed=True)), "member", "left_anti")
+            moved = join_lookup(step.enter_context(state).rows, granted, "member", how="left")
+            state = Snapshot(moved.select("group", "member", F.coalesce("wish", "label").alias("label")))
+
+
+def _wishes(placed: DataFrame, total: int) -> DataFrame:
+    """(member, wish) for those whom another label would suit better than their own."""
+    tie = fixed_point(1 / F.greatest(F.col("size") - 1, F.lit(1)))
+    offer = F.when(F.col("leading.label") != F.col("label"), F.col("leading").dropFields("count")).alias("offer")
+    offers = placed.groupBy("member", offer).agg(F.sum(tie * F.col("leading.count")).alias("backing")).dropna()
+    members = placed.groupBy("member", "volume").agg(
+        F.sum(tie * (F.col("count") - 1)).alias("own"), F.count("*").alias("degree")
     )
-    others_with_it = F.col("leading.count") - (F.col("label") == F.col("leading.label")).cast("int")
-    backing = fixed_point(others_with_it / F.greatest(F.col("size") - 1, F.lit(1)))
-    offers = (
-        join_lookup(labelled, groups, "group")
-        .groupBy("member", F.col("label").alias("own"), F.col("leading.label").alias("offered"))
-        .agg(F.sum(backing).alias("backing"))
+    degree, advantage = F.col("degree"), F.col("backing") - F.col("own")
+    by_chance = fixed_point(degree * (F.col("offer.volume") - F.col("volume") + degree) / total)
+    weighed = join_lookup(offers, members, "member").withColumn("gain", advantage - by_chance)
+    better = weighed.where((advantage > 0) & (F.col("gain") > 0))
+    return better.groupBy("member").agg(F.max(F.struct("gain", "offer.label"))["label"].alias("wish"))
+
+
+def _waiting(movers: DataFrame) -> DataFrame:
+    """Where some would take a group's offer while others give that label up, those bound for the lower label wait."""
+    offer = F.col("leading.label")
+    joins, leaves = F.col("wish") == offer, F.col("label") == offer
+    groups = movers.groupBy("group").agg(
+        F.bool_or(joins).alias("joined"), F.bool_or(leaves & (F.col("wish") > offer)).alias("outbid")
     )
-    chosen = offers.groupBy("member", "own").agg(F.max(F.struct("backing", "offered"))["offered"].alias("label"))
-    return chosen.select("member", "label", (F.col("label") == F.col("own")).alias("kept"))
+    contested = join_lookup(movers, groups.where("joined"), "group")
+    return contested.where(F.when(F.col("outbid"), joins).otherwise(leaves)).select("member")

@@ -56,9 +56,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a table that has one row per ``key``, spreading the rows of hot keys over tasks.
+    """Join ``rows`` with a table that has few rows per ``key``, spreading the rows of hot keys over tasks.
 
-    Each row of a hot key draws a salt from its own content, and the key's lookup row is repeated for every
+    Each row of a hot key draws a salt from its own content, and the key's lookup rows are repeated for every
     salt. Finding the hot keys takes a pass over ``rows``, which should therefore be cheap to read.
     """
     hot = hot_keys(rows, key)

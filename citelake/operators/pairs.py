@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import join_lookup, join_salted
 from citelake.operators.ranking import top_per_group
 from citelake.sources.scratch import Snapshot, materialize
 
@@ -36,16 +36,15 @@ class Baskets:
         self._has_long_lists = (snapshot.metrics["longest"] or 0) > SHORT_LIST
         self.non_empty: int = snapshot.metrics["filled"]
 
-    def pairs(self, min_shared: int = 1, where: Column | None = None) -> DataFrame:
+    def pairs(self, min_shared: int = 1) -> DataFrame:
         """Every pair ``a`` < ``b`` in at least ``min_shared`` lists, with that count and the measures.
 
-        The result is exact for lists of any length. ``where`` restricts it by a condition on ``a`` and ``b``.
+        The result is exact for lists of any length.
         """
-        wanted = F.lit(True) if where is None else where
         is_short = F.array_size("members") <= SHORT_LIST
-        found = pairs_in_lists(self._lists.where(is_short).drop("source_id"), "members").where(wanted)
+        found = pairs_in_lists(self._lists.where(is_short).drop("source_id"), "members")
         if self._has_long_lists:
-            found = self._with_long_lists(found, self._lists.where(~is_short), min_shared, wanted)
+            found = self._with_long_lists(found, self._lists.where(~is_short), min_shared)
         return self._combine(found, "a", "b").where(F.col("shared") >= min_shared)
 
     def with_member_counts(self, pairs: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ class Baskets:
         aggregates = {name: combine(name) for name, combine in self._measures.items()} | others
         return rows.groupBy(*key).agg(*(column.alias(name) for name, column in aggregates.items()))
 
-    def _with_long_lists(self, found: DataFrame, lists: DataFrame, min_shared: int, wanted: Column) -> DataFrame:
+    def _with_long_lists(self, found: DataFrame, lists: DataFrame, min_shared: int) -> DataFrame:
         """Add what long lists contribute, pairing only those of their members that could reach the threshold.
 
         Equal lists are merged first. Then each member sets aside its ``min_shared - 1`` longest lists. Two
@@ -76,15 +75,14 @@ class Baskets:
         aside, memberships = aside.select("source_id", "member"), memberships.select("source_id", "member")
 
         kept = memberships.join(aside, ["source_id", "member"], "left_anti")
-        paired = join_lookup(pairs_in_groups(kept, "source_id", "member").where(wanted), measures, "source_id")
+        paired = join_lookup(pairs_in_groups(kept, "source_id", "member"), measures, "source_id")
         found = found.unionByName(paired.drop("source_id"))
         if min_shared == 1:
             return found
 
         found = materialize(self._combine(found, "a", "b"))
         by_a, by_b = (
-            found.select("a", "b")
-            .join(aside.withColumnRenamed("member", one), one)
+            join_salted(found.select("a", "b"), aside.withColumnRenamed("member", one), one)
             .join(memberships.withColumnRenamed("member", other), ["source_id", other], "left_semi")
             for one, other in (("a", "b"), ("b", "a"))
         )

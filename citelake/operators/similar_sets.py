@@ -8,14 +8,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.operators.joins import join_lookup
+from citelake.operators.joins import join_lookup, join_salted
 from citelake.operators.pairs import pairs_in_groups
-from citelake.sources.scratch import materialize
+from citelake.sources.scratch import Snapshot, materialize
 
 # A signature combines at most this many items.
 SIGNATURE_ITEMS = 3
 
-# Sets longer than this would have too many combined signatures, and are signed with single items.
+# Sets longer than this would have too many combinations, and combine only items of one hash class.
 LONG_SET = 32
 
 
@@ -27,14 +27,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     Equal sets are compared once. Two others are compared only if they agree in a combination of several of
     their rarest items, as every similar pair must, so an item that is in half of all sets pairs nothing up.
     """
-    encoded = materialize(_by_rarity(sets.where(F.size("items") >= min_size)))
-    copies = pairs_in_groups(encoded, "items", "id")
+    encoded = Snapshot(_by_rarity(sets.where(F.size("items") >= min_size)), longest=F.max(F.size("items")))
+    copies = pairs_in_groups(encoded.rows, "items", "id")
     equal = copies.select("a", "b", F.size("items").alias("shared"), F.lit(1.0).alias("similarity"))
 
-    similar = _similar_distinct_sets(encoded.select("items").distinct(), threshold, min_size)
+    distinct = encoded.rows.groupBy("items").count().select(F.struct("count", "items").alias("set"))
+    signed = signatures(distinct, threshold, min_size, encoded.metrics["longest"] or 0)
+    similar = materialize(_verified(pairs_in_groups(signed, "signature", "set"), threshold))
+    # The set with fewer copies is ``a``. Expanding it first leaves the hot side to the salted join.
     for side in ("a", "b"):
-        similar = similar.withColumnRenamed(side, "items").join(encoded.withColumnRenamed("id", side), "items")
-        similar = similar.drop("items")
+        members = encoded.rows.select(F.col("items").cast("string").alias("key"), F.col("id").alias(side))
+        keyed = similar.withColumn("key", F.col(f"{side}.items").cast("string")).drop(side)
+        similar = join_salted(members, keyed, "key").drop("key")
     return equal.unionByName(similar).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "similarity"
     )
@@ -49,32 +53,42 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     return numbered.groupBy("id").agg(F.sort_array(F.collect_list("number")).alias("items"))
 
 
-def _similar_distinct_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    least_overlap = math.ceil(2 * min_size * threshold / (1 + threshold))
-    size = F.size("items")
-    combined = _signatures(sets.where(size <= LONG_SET), threshold, min(least_overlap, SIGNATURE_ITEMS))
-    single = _signatures(sets.where(size > math.floor(LONG_SET * threshold)), threshold, 1)
-    candidates = pairs_in_groups(combined.unionByName(single), "signature", "items")
-
-    compared = candidates.select("a", "b", F.size(F.array_intersect("a", "b")).alias("shared"))
+def _verified(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    compared = candidates.select("a", "b", F.size(F.array_intersect("a.items", "b.items")).alias("shared"))
     shared = F.col("shared")
-    either = F.size("a") + F.size("b") - shared
+    either = F.size("a.items") + F.size("b.items") - shared
     close_enough = shared * threshold.denominator >= either * threshold.numerator
     return compared.where(close_enough & (shared < either)).distinct().withColumn("similarity", shared / either)
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """(signature, items) for every ``width`` items that could be the first ones a set shares with a partner."""
-    signed = sets.select("items", F.lit(width).cast("bigint").alias("signature"), F.lit(0).alias("position"))
-    skipped = F.least(_most_unshared(threshold), F.size("items") - width)
-    for chosen in range(1, width + 1):
-        positions = F.sequence(F.col("position") + 1, skipped + chosen)
-        signed = signed.withColumn("position", F.explode(positions))
-        signed = signed.withColumn("signature", F.xxhash64("signature", F.element_at("items", F.col("position"))))
-    return signed.drop("position")
-
+def signatures(sets: DataFrame, threshold: Fraction, min_size: int, longest: int) -> DataFrame:
+    """(signature, set) for all combinations of ``set.items`` that could be the first ones shared with a partner.
 
-def _most_unshared(threshold: Fraction) -> Column:
-    """How many of a set's items a similar set may lack."""
-    slack = 1 - threshold
-    return F.floor(F.size("items") * slack.numerator / slack.denominator).cast("int")
+    A pair meets in the tier of its longer set. A tier splits the items into hash classes, more for longer sets;
+    of the pair's first ``(width - 1) * classes + 1`` shared items, ``width`` fall into one class.
+    """
+    least_overlap = math.ceil(2 * min_size * threshold / (1 + threshold))
+    width = min(least_overlap, SIGNATURE_ITEMS)
+    items, size, slack = F.col("set.items"), F.size("set.items"), 1 - threshold
+    tiers, top = [F.when(size <= LONG_SET, 1)], LONG_SET
+    while top < longest:
+        overlap = math.ceil((top + 1) * threshold)
+        tiers.append(F.when(size.between(overlap, 2 * top), max((overlap - 1) // (2 * max(width - 1, 1)), 1)))
+        top *= 2
+
+    classes = F.col("classes")
+    unshared = F.floor(size * slack.numerator / slack.denominator).cast("int")
+    prefix = F.slice(items, 1, unshared + (width - 1) * classes + 1)
+    signed = (
+        sets.withColumn("classes", F.explode(F.array_distinct(F.array_compact(F.array(*tiers)))))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
+        .withColumn("rest", F.filter(prefix, lambda item: F.pmod(F.hash(item), classes) == F.col("class")))
+        .select("set", "rest", F.xxhash64(classes).alias("signature"))
+    )
+    for _ in range(width):
+        signed = signed.select("*", F.posexplode("rest")).select(
+            "set",
+            F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+            F.xxhash64("signature", "col").alias("signature"),
+        )
+    return signed.drop("rest")

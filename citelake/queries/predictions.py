@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citelake.learning import classify, indexing, neighbours, people, topics
 from citelake.queries.inputs import staged_changes
 from citelake.sources.dataset import Dataset
 
 
+def held_out_fifth() -> Column:
+    """The articles whose labels these queries keep from their models, so that the predictions can be scored."""
+    return F.col("source_id").endswith("0") | F.col("source_id").endswith("1")
+
+
 def suggest_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five subject headings for each article that has none or is held out."""
-    return indexing.suggest_headings(Dataset(spark, data_dir).citation_texts())
+    return indexing.suggest_headings(Dataset(spark, data_dir).citation_texts(), held_out_fifth())
 
 
 def label_abstract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each abstract section that has none or is held out."""
-    return classify.label_sections(staged_changes(spark, data_dir))
+    return classify.label_sections(staged_changes(spark, data_dir), held_out_fifth())
 
 
 def screen_clinical_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each untyped or held-out article is to report a clinical trial."""
-    return classify.screen_trials(staged_changes(spark, data_dir))
+    return classify.screen_trials(staged_changes(spark, data_dir), held_out_fifth())
 
 
 def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +42,4 @@ def approx_similar_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named byline entry, labelled with the person that it is judged to be."""
-    return people.disambiguate_authors(Dataset(spark, data_dir).citations())
+    return people.disambiguate_authors(Dataset(spark, data_dir).citations(), held_out_fifth())

@@ -1,6 +1,7 @@
 """Learned models must cover the right rows, beat simple guesses on held-out articles, and never see their labels."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -201,6 +202,8 @@ def without_held_out_labels(article):
     [indexing.suggest_headings, topics.abstract_topics, people.disambiguate_authors, neighbours.similar_abstracts],
 )
 def test_neither_held_out_labels_nor_row_order_affect_a_model(spark, odd_dir, job):
+    if job in (indexing.suggest_headings, people.disambiguate_authors):
+        job = partial(job, held_out=predictions.held_out_fifth())
     articles = list(stored(odd_dir).values())
     altered = table_frame(spark, "stored_citations", [*map(without_held_out_labels, reversed(articles))])
     assert_same_rows(job(altered.repartition(3)), job(table_frame(spark, "stored_citations", articles)))
@@ -209,7 +212,8 @@ def test_neither_held_out_labels_nor_row_order_affect_a_model(spark, odd_dir, jo
 def test_classifier_learns_nothing_from_held_out_labels(spark):
     rows = [("2", "a", [1]), ("3", "b", [2]), ("10", "b", [1]), ("11", "b", [1]), ("21", "b", [1]), ("4", None, [])]
     texts = frame(spark, "source_id string, label string, features array<int>", rows)
-    scores = {row.source_id: row.scores for row in classify.naive_bayes(texts, ["a", "b"]).collect()}
+    assert column(classify.naive_bayes(texts, ["a", "b"]), "source_id") == ["4"]
+    scores = dict(classify.naive_bayes(texts, ["a", "b"], predictions.held_out_fifth()).drop("label").collect())
     assert set(scores) == {"10", "11", "21", "4"}
     assert scores["10"][0] > scores["10"][1]
     assert scores["4"][0] == scores["4"][1]
@@ -240,3 +244,23 @@ def test_a_ubiquitous_coauthor_does_not_make_namesakes_one_person(spark):
     rows += [article_row(pmid, ["Everywhere", "Lind"]) for pmid in ("a", "b")]
     entries = people.disambiguate_authors(table_frame(spark, "stored_citations", rows))
     assert len(set(column(entries.where("name_key = 'Lind||'"), "person"))) == 2
+
+
+def test_bylines_of_any_length_and_all_affiliations_count_but_registry_ids_stay_apart(spark):
+    def entry(places, person_id=None):
+        return [{"last_name": "Lind", "affiliations": places, "person_id": person_id}]
+
+    rows = [article_row(f"{copy}{size}", [f"{size}-{n}" for n in range(size)]) for size in (30, 31, 500) for copy in "ab"]
+    linds = {"p": entry(["North"], "P1"), "q": entry(["North", "South"], "P2"), "r": entry(["East", "South"])}
+    rows += [article_row(pmid, authors=authors) for pmid, authors in linds.items()]
+    entries = people.disambiguate_authors(table_frame(spark, "stored_citations", rows))
+
+    assert len(set(column(entries.where("name_key != 'Lind||'"), "person"))) == 30 + 31 + 500
+    person = dict(entries.where("name_key = 'Lind||'").select("source_id", "person").collect())
+    assert person["p"] != person["q"] == person["r"]
+
+
+def test_a_word_in_a_third_of_all_articles_still_suggests_its_heading(spark):
+    rows = [article_row(str(n), headings=["B" if n % 3 else "A"], title="soil" if n % 3 else "heart") for n in range(90)]
+    suggested = indexing.suggest_headings(table_frame(spark, "stored_citations", [*rows, article_row("x", title="heart")]))
+    assert_same_rows(suggested.drop("score"), [("x", 1, "A"), ("x", 2, "B")])

@@ -150,3 +150,43 @@ def test_communities_are_not_merged_by_one_bridge_or_a_consortium(spark):
     rows = [(n, member) for n, team in enumerate(teams) for member in team]
     memberships = frame(spark, "group int, member string", rows)
     assert groups_of(communities(memberships)) == [list("abcd"), ["s"], list("wxyz")]
+
+
+def test_communities_settle_where_no_offer_beats_a_members_own_label(spark):
+    rng = Random(0)
+    teams = [rng.sample(range(25), rng.choice([2, 2, 3, 5])) for _ in range(30)]
+    rows = frame(spark, "group int, member int", [(n, member) for n, team in enumerate(teams) for member in team])
+    label = dict(communities(rows).collect())
+    volumes = Counter(label[member] for team in teams for member in team)
+    for member, own in label.items():
+        backing = Counter()
+        for team in (team for team in teams if member in team):
+            counts = Counter(label[other] for other in team)
+            for candidate in {own, max(counts, key=lambda name: (counts[name], name))}:
+                backing[candidate] += Fraction(counts[candidate] - (candidate == own), len(team) - 1)
+        degree = sum(member in team for team in teams)
+        for candidate, support in backing.items():
+            by_chance = Fraction(degree * (volumes[candidate] - volumes[own] + degree), volumes.total())
+            assert support - backing[own] <= max(by_chance, 0)
+
+
+@pytest.mark.parametrize("size", [22, 60])
+def test_long_unrelated_sets_are_rarely_candidates(spark, size):
+    rng = Random(size)
+    sets = frame(spark, "items array<int>", [(sorted(rng.sample(range(5000), size)),) for _ in range(1000)])
+    signed = similar_sets.signatures(sets.select(F.struct("items").alias("set")), Fraction(3, 5), 3, longest=60)
+    assert signed.groupBy("signature").count().selectExpr("sum(count * (count - 1) / 2)").first()[0] < 1000
+
+
+def test_pairs_and_similar_sets_are_the_same_when_their_hot_keys_are_salted(spark, tiny_tiles, monkeypatch):
+    lists = [(n, [0, 1, 2, 3, 4 + n % 7 * (n % 3 == 0)]) for n in range(30)]
+
+    def results():
+        shared = pairs.Baskets(frame(spark, "source_id int, members array<int>", lists)).pairs(2)
+        return shared, similar_sets.similar_sets(frame(spark, "id int, items array<int>", lists), Fraction(3, 5), 3)
+
+    unsalted = results()
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+    for found, expected in zip(results(), unsalted):
+        assert "_salt" in found._jdf.queryExecution().optimizedPlan().toString()
+        assert_same_rows(found, expected)
