@@ -13,6 +13,7 @@ from citelake.sources.scratch import materialize
 from citelake.sources.warehouse import Warehouse
 from tests.support.builders import Publisher, write_data_folder
 from tests.support.odd_tables import odd_tables
+from tests.support.worked_tables import worked_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's zone is noticed.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -35,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A generated data folder with a few hundred articles."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -44,6 +48,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of a few rows, whose results are known by hand."""
+    return write_data_folder(tmp_path_factory.mktemp("worked"), **worked_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
@@ -68,12 +78,13 @@ def query_outcomes(request: pytest.FixtureRequest, spark: SparkSession) -> dict[
 
     tests = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     wanted = dict.fromkeys((params["query"], params["folder"]) for params in tests)
+    wanted = [(query, folder) for query, folder in wanted if folder != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {(query, folder): pool.submit(run, query, request.getfixturevalue(folder)) for query, folder in wanted}
 
 
 @pytest.fixture
-def result(query_outcomes: dict[tuple, Future], query: Callable, folder: str) -> DataFrame:
+def result(query_outcomes: dict[tuple, Future], query: Callable, folder: str, data_dir: str) -> DataFrame:
     """What the query of a test that is marked with ``runs`` returned."""
     return query_outcomes[query, folder].result()
 

@@ -96,7 +96,7 @@ def test_a_replayed_batch_and_a_late_file_leave_the_mirror_right(spark, warehous
     run()
 
     assert_same_rows(warehouse.raw(UPDATES).where("file_name = 'n5.xml.gz'"), landed)
-    assert_same_rows(warehouse.knowledge().select("source_id", "title"), [("2", "Newest"), ("3", "Late")])
+    assert_same_rows(warehouse.knowledge.read().select("source_id", "title"), [("2", "Newest"), ("3", "Late")])
 
 
 def test_a_file_is_landed_however_old_and_a_damaged_one_stops_the_stream(spark, warehouse, publisher):
