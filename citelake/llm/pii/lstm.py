@@ -6,6 +6,7 @@ Arrays keep the sequence as their last axis, so each gate is one contiguous bloc
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -69,29 +70,29 @@ class BiLstm:
     def differentiate(self, symbols: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], list[np.ndarray]]]:
         """The scores, and a function from their gradient to those of the parameters, through time."""
         trace: list = []
-        hidden = self.output.shape[2]
+        return self.scores(symbols, trace=trace), partial(self._backward, symbols, trace)
 
-        def backward(by_score: np.ndarray) -> list[np.ndarray]:
-            by_embedding, by_gates, by_output, _ = map(np.zeros_like, self.parameters)
-            by_embedded = np.zeros((len(symbols), self.embedding.shape[1], symbols.shape[1]), by_score.dtype)
-            by_state = by_cell = 0
-            for step in range(len(symbols) - 1, -1, -1):
-                inputs, old_cell, gates, squashed = trace[step]
-                admit, keep, emit, candidate = np.split(gates, 4, axis=1)
-                both = by_score[[step, -1 - step]]
-                by_output += both @ (emit * squashed).transpose(0, 2, 1)
-                by_state = by_state + self.output.transpose(0, 2, 1) @ both
-                by_cell = by_cell + by_state * emit * (1 - squashed**2)
-                by_gate = np.concatenate((by_cell * candidate, by_cell * old_cell, by_state * squashed, by_cell * admit), 1)
-                by_gate[:, : 3 * hidden] *= 2 * gates[:, : 3 * hidden] * (1 - gates[:, : 3 * hidden])
-                by_gate[:, 3 * hidden :] *= 1 - candidate**2
-                by_gates += by_gate @ inputs.transpose(0, 2, 1)
-                by_input = self.gates.transpose(0, 2, 1) @ by_gate
-                by_state, by_cell = by_input[:, :hidden], by_cell * keep
-                by_embedded[step] += by_input[0, hidden:-1]
-                by_embedded[-1 - step] += by_input[1, hidden:-1]
-            for column in range(by_embedding.shape[1]):
-                by_embedding[:, column] = np.bincount(symbols.ravel(), by_embedded[:, column].ravel(), len(by_embedding))
-            return [by_embedding, by_gates, by_output, by_score.sum(axis=(0, 2))[:, None]]
-
-        return self.scores(symbols, trace=trace), backward
+    def _backward(self, symbols: np.ndarray, trace: list, by_score: np.ndarray) -> list[np.ndarray]:
+        hidden, (size, width) = self.output.shape[2], self.embedding.shape
+        by_gates, by_output = np.zeros_like(self.gates), np.zeros_like(self.output)
+        by_embedded = np.zeros((width, *symbols.shape), by_score.dtype)
+        by_gate, by_state, by_cell = np.empty_like(trace[0][2]), 0, 0
+        blocks = [np.s_[:, start : start + hidden] for start in range(0, 4 * hidden, hidden)]
+        for step in range(len(symbols) - 1, -1, -1):
+            inputs, old_cell, gates, squashed = trace[step]
+            admit, keep, emit, candidate = (gates[block] for block in blocks)
+            state, both = emit * squashed, by_score[[step, -1 - step]]
+            by_output += both @ state.mT
+            by_state = by_state + self.output.mT @ both
+            by_cell = by_cell + by_state * (emit - state * squashed)
+            admitted, by_cell = by_cell * admit, by_cell * keep
+            by_gate[blocks[0]], by_gate[blocks[1]] = admitted * candidate, by_cell * old_cell
+            by_gate[blocks[2]], by_gate[blocks[3]] = by_state * state, admitted - by_gate[blocks[0]] * candidate
+            by_gate[:, : 3 * hidden] *= 2 - 2 * gates[:, : 3 * hidden]
+            by_gates += by_gate @ inputs.mT
+            by_input = self.gates.mT @ by_gate
+            by_state = by_input[:, :hidden]
+            by_embedded[:, step] += by_input[0, hidden:-1]
+            by_embedded[:, -1 - step] += by_input[1, hidden:-1]
+        by_embedding = np.transpose([np.bincount(symbols.ravel(), column.ravel(), size) for column in by_embedded])
+        return [by_embedding, by_gates, by_output, by_score.sum(axis=(0, 2))[:, None]]

@@ -22,11 +22,11 @@ CONTEXT = 40
 TRAINING_WINDOW = 96
 
 # Training keeps transitions moderate and pushes plain text clear of them, so that decoding is cheap.
-_LARGEST_TRANSITION = 2.0
-_MARGIN_WEIGHT = 0.03
+_LARGEST_TRANSITION = 3.0
+_MARGIN_WEIGHT = 0.005
 
 _WINDOWS_AT_ONCE = 400
-_BATCH = 48
+_BATCH = 64
 _BEYOND_ASCII = 128
 
 # What the network reads before and after a text.

@@ -89,27 +89,37 @@ class ToxicityModel:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each slice each term occurs."""
+    """Per slice and term: its sightings in clean and in toxic documents, and the toxic documents that show it.
+
+    A document counts once for each of its distinct words, so a stem stands out early if many of its words do.
+    """
     for docs in B.text_slices(batches):
-        words, toxic = words_of(docs["text"]), docs["label"].to_numpy() == 1
+        words = words_of(docs["text"])
+        text, word = _distinct_per_text(words.ids, words.offsets)
+        toxic = docs["label"].to_numpy()[text] == 1
         for terms in terms_of(words.vocabulary):
             encoded = terms.dictionary_encode(null_encoding="encode")
-            text, term = _distinct_per_text(encoded.indices.to_numpy()[words.ids], words.offsets)
-            counts = np.bincount(2 * term + toxic[text], minlength=2 * len(encoded.dictionary))
-            yield pa.record_batch({"term": encoded.dictionary, "clean": counts[::2], "toxic": counts[1::2]})
+            term, size = encoded.indices.to_numpy()[word], len(encoded.dictionary)
+            yield pa.record_batch({
+                "term": encoded.dictionary,
+                "clean": np.bincount(term[~toxic], minlength=size),
+                "toxic": np.bincount(term[toxic], minlength=size),
+                "documents": np.bincount(np.unique(text[toxic] << 32 | term[toxic]).astype(np.int32), minlength=size),
+            })
 
 
 def _induce_lexicons(labelled: Snapshot, most_terms: int) -> dict[str, list[str]]:
-    """The terms that occur almost only in toxic documents, and too often for chance."""
+    """The terms that occur almost only in toxic documents, in several of them, and too often for chance."""
     share = labelled.metrics["toxic"]
     if not share or share == 1:
         return {}
-    counts = labelled.rows.mapInArrow(_count_terms, "term string, clean long, toxic long").dropna().groupBy("term")
+    counts = labelled.rows.mapInArrow(_count_terms, "term string, clean long, toxic long, documents long").dropna()
+    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     evidence = toxic * F.log(precision / share) + F.zeroifnull(clean * F.log((1 - precision) / (1 - share)))
-    marked = counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).withColumn("evidence", evidence)
-    marked = marked.where((precision >= (2 + share) / 3) & (F.col("evidence") >= _MIN_EVIDENCE))
+    marked = totals.where((F.col("documents") > 1) & (precision >= (3 + share) / 4) & (evidence >= _MIN_EVIDENCE))
+    marked = marked.withColumn("evidence", evidence)
     lexicons: dict[str, list[str]] = {}
     for row in marked.orderBy(F.desc("evidence"), "term").limit(most_terms).collect():
         strength = "strong" if row.evidence >= 2 * _MIN_EVIDENCE else "weak"
