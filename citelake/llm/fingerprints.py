@@ -31,6 +31,8 @@ def repeated_fingerprints(
     """
     bins = max(math.ceil(expected / BIN_SIZE), docs.sparkSession.sparkContext.defaultParallelism)
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
+    # Where an occurrence goes depends on its slice, so a task that is run again must see the same order.
+    docs = docs.sortWithinPartitions(*docs.columns)
     packed = docs.mapInArrow(partial(_deal, fingerprint, bins), f"bin long, repeated boolean, {arrays}")
     return packed.groupBy("bin").applyInArrow(_repeated, ", ".join(map(" ".join, columns.items())))
 

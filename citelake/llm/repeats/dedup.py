@@ -189,7 +189,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     parts = listed.mapInArrow(partial(_cut_passages, min_bytes), f"home long, doc_id long, segments {segments}, data binary")
 
     search = _Search(min_bytes, math.ceil((suspects.metrics["windows"] or 1) / MERGE_WINDOWS))
-    shards = parts.hint("rebalance", "home").sortWithinPartitions("home", "doc_id")
+    # The order is total, so a task that is run again cuts the same shards.
+    shards = parts.hint("rebalance", "home").sortWithinPartitions("home", "doc_id", F.col("segments")[0]["first"])
     parcels = shards.mapInArrow(search.search_shards, f"owner long, places {_PLACES}, data binary, order binary")
     # What a shard settled by itself passes the merges untouched, under a key that no owner has.
     settled = F.xxhash64(F.get("places", 0)).bitwiseOR(-(1 << 63))

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 import tiktoken
 
@@ -7,6 +9,8 @@ from citelake.operators import joins
 
 @pytest.fixture(scope="session")
 def ranks():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the vocabularies")
     return load_ranks()
 
 

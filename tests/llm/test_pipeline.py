@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, ranks):
     def on(rows, labels, items):
         docs = with_clashes(spark.createDataFrame([(*row, None, "web", -1) for row in rows], DOCUMENTS))
         docs.write.parquet(str(tmp_path / "documents.parquet"))
