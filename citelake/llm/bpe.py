@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.llm import batches as B
@@ -191,3 +191,20 @@ def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
         yield from map(Decoder(ranks), columns)
 
     return F.arrow_udf(apply, "binary")(ids)
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``docs`` with the ``token_ids`` of each text and the bytes ``decoded`` from them, in place of any namesakes.
+
+    This equals :func:`decode` of :func:`encode`, but needs one worker per task instead of two.
+    """
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        for batch in batches:
+            for cut in B.cuts(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), B.SLICE_BYTES):
+                ids = encoder(batch[cut]["text"].fill_null(""))
+                yield batch[cut].append_column("token_ids", ids).append_column("decoded", decoder(ids))
+
+    docs = docs.drop("token_ids", "decoded")
+    return docs.mapInArrow(both_ways, f"{docs.schema.toDDL()}, token_ids array<int>, decoded binary")

@@ -47,7 +47,9 @@ def test_decoding_refuses_unknown_ids(ranks):
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *ODD_TEXTS, "<|endoftext|>", "very long " * 300_000]])
 def test_round_trip(spark, ranks, texts):
     found = documents(spark, enumerate(texts)).select("doc_id", bpe.decode(bpe.encode("text", ranks), ranks))
-    assert_same_rows(found, [(number, (text or "").encode()) for number, text in enumerate(texts)])
+    expected = [(number, (text or "").encode()) for number, text in enumerate(texts)]
+    assert_same_rows(found, expected)
+    assert_same_rows(bpe.round_trip(documents(spark, enumerate(texts)), ranks).select("doc_id", "decoded"), expected)
 
 
 def test_query_digests_are_those_of_tiktoken(spark, sample_dir, tokenizer):

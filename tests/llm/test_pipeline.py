@@ -38,7 +38,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(run, tokenizer):
     assert len(rows) == len(kept) + 1
     assert {row.doc_id: row.text for row in rows} == kept | {6: f"{letter} mail <EMAIL>"}
     for row in rows:
-        assert row.round_trip and row.token_ids == tokenizer.encode_ordinary(row.text or "")
+        assert row.decoded and row.token_ids == tokenizer.encode_ordinary(row.text or "")
         assert row.n_chars == (None if row.text is None else len(row.text))
         assert {row[name] for name in CLASHING if name not in ("token_ids", "n_tokens")} == {"extra"}
 
