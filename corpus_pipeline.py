@@ -41,13 +41,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and whether the ids decode to the text again; these replace namesakes."""
-    ranks = load_ranks()
+    """Add ``token_ids``, ``n_tokens``, and as ``decoded`` whether the ids give the text back; namesakes give way."""
     original = F.coalesce("text", F.lit("")).cast("binary")
-    encoded = docs.withColumn("token_ids", bpe.encode("text", ranks))
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": bpe.decode("token_ids", ranks) == original}
-    )
+    encoded = bpe.round_trip(docs, load_ranks())
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded": F.col("decoded") == original})
 
 
 STAGES = [
