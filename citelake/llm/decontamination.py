@@ -23,8 +23,8 @@ _POSITION_BITS = 30
 
 
 def _words(text: Column) -> Column:
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
@@ -34,7 +34,10 @@ def _starts(items: Column, width: Column | int) -> Column:
 
 
 def _grams(words: Column, k: int) -> Column:
-    return F.transform(_starts(words, k), lambda at: F.shiftleft(F.xxhash64(F.slice(words, at, k)), _POSITION_BITS) + at)
+    def gram(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.slice(words, at, k)), _POSITION_BITS) + at
+
+    return F.transform(_starts(words, k), gram)
 
 
 def _winnow(grams: Column, width: int) -> Column:

@@ -33,7 +33,9 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(features: np.ndarray, targets: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, targets: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Grow trees on histograms of quantile bins, each from a share of the features and of the easy examples."""
     rng = np.random.default_rng(0)
     edges = [np.unique(np.quantile(values, np.arange(_BINS - 1) / (_BINS - 1), method="lower")) for values in features]

@@ -53,6 +53,7 @@ class _Builder(HTMLParser):
         self._pieces: list[str] = []
         self._linked = self._unseen_depth = 0
         self._in_link, self._unseen = False, ""
+        self._unseen_tags: set[str] = set()
 
     def updatepos(self, _: int, position: int) -> int:
         """Skip the counting of lines, which nothing here reports."""
@@ -65,6 +66,7 @@ class _Builder(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen
+            self._unseen_tags.add(tag)
         elif tag in _BLOCKS:
             self.end_block()
             self._close(self._open["p"][-1])
@@ -76,13 +78,16 @@ class _Builder(HTMLParser):
             if attributes:
                 self.page.attributes[self._stack[-1]] = dict(attributes)
         elif tag in _UNSEEN:
-            self._unseen, self._unseen_depth = tag, 1
+            self._unseen, self._unseen_depth, self._unseen_tags = tag, 1, set()
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attributes)
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
+        if self._unseen_depth and tag in _BLOCKS and tag not in self._unseen_tags and self._open[tag][-1]:
+            # A button that was left open ends with the block around it.
+            self._unseen_depth = 0
         if self._unseen_depth:
             self._unseen_depth -= tag == self._unseen
         elif tag in _BLOCKS:
@@ -119,7 +124,7 @@ def parse(html: str) -> Page:
     """Parse any string. Stray end tags are ignored, missing ones implied, and a tag that is cut off is dropped."""
     builder = _Builder()
     # The closing comment flushes text that the parser would otherwise hold back for a longer character reference.
-    builder.feed(_LONG_REFERENCE.sub(_shortened, html.removeprefix("﻿")) + "<!---->")
+    builder.feed(_LONG_REFERENCE.sub(_shortened, html.removeprefix("\N{BYTE ORDER MARK}")) + "<!---->")
     builder.end_block()
     return builder.page
 

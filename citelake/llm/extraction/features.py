@@ -26,7 +26,9 @@ HINTS = {
 }
 
 # Tags that play the same part within a text.
-TAG_GROUPS = (TEXT, "p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tbody tr td th", "blockquote pre", "div section")
+TAG_GROUPS = (
+    TEXT, "p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tbody tr td th", "blockquote pre", "div section",
+)
 
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _TAG_GROUP = {tag: group for group, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
@@ -78,48 +80,68 @@ class Forest:
 
     def features(self) -> np.ndarray:
         """One row per feature and one column per node."""
-        root, parent = self.roots[self.page_of], self.parents
         texts = [text for page in self.pages for text in page.texts.values()]
-        own = np.zeros((3, len(root)))
+        own = np.zeros((3, len(self.parents)))
         own[:, self.is_text] = list(map(len, texts)), self._joined("linked"), [text.count(".") for text in texts]
+        own_chars, own_linked, _ = own
         is_headline = self.groups == _TAG_GROUP["h1"]
-        chars, linked, stops, nodes, blocks, headlines = map(self.over_subtree, (*own, root >= 0, self.is_text, is_headline))
+        chars, linked, stops = map(self.over_subtree, own)
+        nodes, blocks, headlines = map(self.over_subtree, (self.depths >= 0, self.is_text, is_headline))
+        root, parent = self.roots[self.page_of], self.parents
 
+        in_clutter, from_names = self._name_features(headlines > 0, chars - linked > 0.7 * chars[root])
+        # Prose counts for the element around its paragraph, and the heaviest such element is the likely body.
+        prose = (own_chars - own_linked) * ~in_clutter
+        weight, clean = self._over_children(self._over_children(prose)), self.over_subtree(prose)
+        heaviness, link_density = weight / (self._page_best(weight) + 1), linked / (chars + 1)
+        densities = [
+            chars, blocks, headlines, heaviness, link_density,
+            chars / nodes, stops / (blocks + 0.1), chars / (chars[root] + 1), clean / (clean[root] + 1),
+        ]
+        below_root = self.depths > 0
+        surroundings = [
+            *(values[ancestor] for ancestor in (parent, parent[parent]) for values in densities),
+            self.over_path(heaviness * below_root),
+            self.over_subtree(heaviness > 0.9),
+            self.over_path(link_density * (blocks > 1) * (headlines == 0) * below_root),
+        ]
+        chars_before, headlines_before = np.cumsum(own_chars) - own_chars, np.cumsum(is_headline)
+        position = [
+            self.depths,
+            (chars_before - chars_before[root]) / (chars[root] + 1),
+            headlines_before - headlines_before[root],
+            headlines[root],
+        ]
+        return np.array([*from_names, *densities, *surroundings, *position, *self._sibling_features(chars)], np.float32)
+
+    def _name_features(self, has_headline: np.ndarray, dominates: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which nodes lie in something that is named as clutter, and all features from tags and attribute tokens."""
         bits = np.array([_HINT_BITS.get(tag, 0) for page in self.pages for tag in page.tags]) * (self.depths > 0)
         for start, page in zip(self.roots.tolist(), self.pages):
             for node, attributes in page.attributes.items():
                 bits[start + node] |= _hints(attributes)
-        hints = (bits[:, None] >> np.arange(len(HINTS)) & 1).astype(bool)
-        marked, suspect = hints[:, 0], hints[:, 2:].any(axis=1)
+        hints = {name: bits >> bit & 1 == 1 for bit, name in enumerate(HINTS)}
+        suspect = np.any([marks for name, marks in hints.items() if name not in ("article", "content")], axis=0)
         # A wrapper such as <div class="has-sidebar"> is no clutter: it holds the headline and the prose after it.
-        wraps = (headlines > 0) & ((self.over_subtree(marked & ~suspect) > 0) | (chars - linked > 0.7 * chars[root]))
-        in_clutter = self.over_path(suspect & ~(wraps & ~hints[:, list(HINTS).index("frame")]))
-        article = marked & ~in_clutter
+        wraps = has_headline & (dominates | (self.over_subtree(hints["article"] & ~suspect) > 0))
+        in_clutter = self.over_path(suspect & (hints["frame"] | ~wraps))
+        article = hints["article"] & ~in_clutter
         in_article = self.over_path(article)
-
-        # Prose counts for the element around its paragraph, and the heaviest such element is the likely body.
-        prose = (own[0] - own[1]) * ~in_clutter
-        weight = self._over_children(self._over_children(prose))
-        heaviest = weight / (self._page_best(weight) + 1)
-        clean = self.over_subtree(prose)
-        siblings, before = self._over_children(chars > 0)[parent], np.cumsum(own[0]) - own[0]
-        densities = [chars, chars / (chars[root] + 1), linked / (chars + 1), chars / nodes, stops / (blocks + 0.1), blocks]
-        densities += [clean / (clean[root] + 1), headlines, heaviest]
-        return np.array(
-            [
-                *(self.groups == np.arange(len(TAG_GROUPS))[:, None]), self.groups[parent], self.depths,
-                *densities, *(values[parent] for values in densities), *(values[parent[parent]] for values in densities),
-                *hints.T, *self.over_path(hints).T, suspect, in_clutter, in_article, self._page_best(in_article),
-                in_article | (self.over_subtree(article) > 0) | ~self._page_best(in_article),
-                self.over_path(heaviest * (self.depths > 0)), self.over_subtree(heaviest > 0.9),
-                self.over_path(linked / (chars + 1) * (blocks > 1) * (headlines == 0) * (self.depths > 0)),
-                siblings, chars / (chars[parent] + 1), chars * siblings / (chars[parent] + 1),
-                self._over_children(self.groups == _TAG_GROUP["p"])[parent] / (siblings + 0.1),
-                (before - before[root]) / (chars[root] + 1), np.cumsum(is_headline) - np.cumsum(is_headline)[root],
-                headlines[root],
-            ],
-            np.float32,
-        )
+        has_article = self._page_best(in_article)
+        return in_clutter, [
+            *(self.groups == group for group in range(len(TAG_GROUPS))),
+            self.groups[self.parents],
+            *hints.values(),
+            *map(self.over_path, hints.values()),
+            *(suspect, in_clutter, in_article, has_article),
+            in_article | (self.over_subtree(article) > 0) | ~has_article,
+        ]
+
+    def _sibling_features(self, chars: np.ndarray) -> list[np.ndarray]:
+        siblings = self._over_children(chars > 0)[self.parents]
+        paragraphs = self._over_children(self.groups == _TAG_GROUP["p"])[self.parents]
+        share = chars / (chars[self.parents] + 1)
+        return [siblings, share, share * siblings, paragraphs / (siblings + 0.1)]
 
     def decode(self, gains: np.ndarray) -> np.ndarray:
         """The nodes to keep for the greatest sum of ``gains``, under two rules.

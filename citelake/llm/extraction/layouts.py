@@ -52,8 +52,8 @@ class _Site:
         if tags and self.rng.random() < self.semantic:
             tag, name = self.rng.choice(tags), ""
         else:
-            named = hinted or self.rng.random() < self.named
-            tag, name = self.rng.choice(("div", "div", "section")), self.rng.choice(classes if named else _NEUTRAL_CLASSES)
+            names = classes if hinted or self.rng.random() < self.named else _NEUTRAL_CLASSES
+            tag, name = self.rng.choice(("div", "div", "section")), self.rng.choice(names)
         return f'<{tag} class="{name}" {LABEL}="{int(kind == "article")}">{inner}</{tag}>'
 
     def clutter(self, kind: str, hinted: bool = False) -> str:
@@ -89,7 +89,8 @@ class _Site:
 
     def article(self) -> str:
         rng = self.rng
-        blocks = [f"<p>{self.prose(self.verbosity)}</p>", *(self.block() for _ in range(rng.choice((0, 1, 2, 4, 7, 12))))]
+        blocks = [f"<p>{self.prose(self.verbosity)}</p>"]
+        blocks += [self.block() for _ in range(rng.choice((0, 1, 2, 4, 7, 12)))]
         if rng.random() < 0.12:
             paragraphs = [self.prose(60) for _ in blocks]
             blocks = rng.choice((["<br><br>".join(paragraphs)], list(map(self.box, paragraphs))))

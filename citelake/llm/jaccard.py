@@ -144,7 +144,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     signatures = 2.5 * (described.metrics["shingles"] or 0) * (1 - threshold) / threshold
     candidates = Lookup(_candidate_groups(distinct.select("node", "text"), scheme, signatures), "node").join(distinct)
     schema = "node long, weight long, groups array<long>, hub long, payload array<long>"
-    sets = materialize(candidates.select("node", "weight", "groups", "hub", "text").mapInArrow(scheme.with_sets, schema))
+    candidates = candidates.select("node", "weight", "groups", "hub", "text")
+    sets = materialize(candidates.mapInArrow(scheme.with_sets, schema))
     load = F.greatest(F.size("payload") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ROWS))
     linked = link_groups(_with_cliques(sets, scheme.threshold), scheme.are_linked, load)
     return copies.expand(linked).select(F.col("node").alias("doc_id"), "n_shingles", "component_id", "n_links")

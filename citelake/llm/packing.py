@@ -187,6 +187,6 @@ def load_matrices(file: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     if not len(table):
         return np.zeros((0, 0), "<u2"), np.zeros((0, 0), "<u2"), []
     cells = len(table) * table["sequence_length"][0].as_py()
-    raw = (B.bytes_of(table[name].cast(pa.large_binary()).combine_chunks())[0] for name in ("input_ids", "position_ids"))
+    raw = (B.bytes_of(column.cast(pa.large_binary()).combine_chunks())[0] for column in table.columns[:2])
     ids, positions = (data.view(f"<u{len(data) // cells}").reshape(len(table), -1) for data in raw)
     return ids, positions, list(table["cu_seqlens"].to_numpy())

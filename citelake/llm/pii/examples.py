@@ -23,7 +23,7 @@ _FORMS = {
         "~ dot ~ at ~ dot ^",
         "~ [at] ~ [dot] ^", "~[at]~[dot]^", "~(at)~.^", "~.~ (at) ~ (dot) ^", "~ @ ~.^", "~## AT ~ DOT ^",
     ),
-    "ip": ("¬.¬.¬.¬", "¬.¬.¬.¬", "¬[.]¬[.]¬[.]¬", "{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}", "{h4}:{h3}::{h4}:{h3}"),
+    "ip": ("¬.¬.¬.¬", "¬.¬.¬.¬", "¬[.]¬[.]¬[.]¬", ":".join(["{h4}"] * 8), "{h4}:{h3}::{h4}:{h3}"),
     "card": ("################", "################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": (
         "+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####", "+## # ## ## ## ##",
@@ -37,14 +37,19 @@ _HARMLESS = (
     "##,###,###", "20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "0#:##:##", "19##-20##", "pp. ###-###", "(20##)",
     "[##]", "##th", "#x#", "###px", "version #.#", "~.^", "www.~.^", "https://~.^/~/##", "~.py", "~_~", "@~", "at ~",
     "~ at ~ ~", "~ dot", "~-~", "~'s", "+#", "-##", "# + # = ##", "# ## #", "(~)", '"~"', "~ = ~(#);", "<~>", "~#",
-    "~_~_##.~", "~ at ~", "~ ~ at ~ ~.", "at at at at", "~~~", "~~~~~", "~!! ~!!", "~*** ~%%%", "~$$$ ~&&&", "----------", "...",
+    "~_~_##.~", "~ at ~", "~ ~ at ~ ~.", "at at at at", "~~~", "~~~~~", "~!! ~!!",
+    "~*** ~%%%", "~$$$ ~&&&", "----------", "...",
 )
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "info", "gov")
 _SETTINGS = (
     *[(" ", " ")] * 10, (" ", ". "), (" ", ", "), (" ", ".\n"), ("\n", " "), (" ", "\n"), ("\n", "\n"), (": ", " "),
     (" (", ") "), (" <", "> "), (' = "', '" '), ("='", "'"), ("=", " "), (" ", "!! "), (" ", "### "), (" ", "%%% "),
 )
-_ALPHABETS = {"h": "0123456789abcdef", "u": string.ascii_uppercase + string.digits, "m": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "h": "0123456789abcdef",
+    "u": string.ascii_uppercase + string.digits,
+    "m": string.ascii_letters + string.digits,
+}
 _PLACEHOLDER = re.compile(r"[#~^¬]|\{([hum])([0-9]+)\}")
 
 # Prose with these may hold personal data of its own, which would then be taught as harmless.

@@ -49,7 +49,8 @@ class BiLstm:
         embedded = self.embedding.take(symbols, axis=0).transpose(0, 2, 1)
         heights = self.gates.shape[2], hidden, 4 * hidden
         inputs, cell, gates = (np.zeros((2, height, count), self.gates.dtype) for height in heights)
-        begun = [count] * steps if lengths is None else np.searchsorted(-lengths, np.arange(-steps, 0), "right").tolist()
+        # The sequences whose last symbol the backward direction has reached, at each step.
+        begun = [count] * steps if lengths is None else np.searchsorted(-lengths, np.arange(-steps, 0), "right")
         inputs[:, -1] = 1
         scores = np.empty((steps, tags, count), self.gates.dtype)
         scores[:] = self.bias

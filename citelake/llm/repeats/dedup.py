@@ -41,7 +41,11 @@ HOT_WINDOWS = 200_000
 _PART_BYTES = 1 << 16
 
 _SEGMENT = {"fingerprint": "long", "doc_id": "long", "first": "int", "count": "int"}
-_PLACES = "array<struct<doc_id: long, first: long, count: long>>"
+_PART = (
+    "home long, doc_id long, "
+    "segments array<struct<fingerprint: long, first: int, count: int, total: long, start: int>>, data binary"
+)
+_PARCEL = "owner long, places array<struct<doc_id: long, first: long, count: long>>, data binary, order binary"
 
 
 def _segments(window: int, docs: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -81,8 +85,10 @@ class _Search:
         ranks = ranks[starts]
         repeated = np.bincount(ranks)[ranks] > 1
         places, _ = _places(doc_ids[repeated], firsts[repeated], np.False_)
-        yield self._parcels(np.array([-1]), places, [0, len(places)], data[:0], [0, 0], order[:0], [0, 0])
+        settled = B.lists_from(places, np.array([0, len(places)]))
+        yield pa.record_batch({"owner": pa.nulls(1, pa.int64()), "places": settled, "data": [b""], "order": [b""]})
 
+        # A minimizer also occurs elsewhere if this shard has fewer of its windows than the corpus.
         _, same_label = np.unique(label, return_inverse=True)
         elsewhere = np.repeat(np.bincount(same_label, count)[same_label] < total, count)
         earliest = np.full(len(data) + 1, len(ranks))
@@ -114,15 +120,11 @@ class _Search:
         place_bounds = np.searchsorted(heads, window_bounds)
         order = np.argsort(owners << 32 | ranks) - np.repeat(window_bounds[:-1], np.diff(window_bounds))
         text, text_bounds = data[B.ranges(starts[heads], lengths)], B.offsets_of(lengths)[place_bounds]
-        return self._parcels(owners[new_owner], places, place_bounds, text, text_bounds, order, window_bounds)
-
-    @staticmethod
-    def _parcels(owners, places, place_bounds, text, text_bounds, order, order_bounds) -> pa.RecordBatch:
         return pa.record_batch({
-            "owner": pa.array(owners, mask=owners < 0),
+            "owner": owners[new_owner],
             "places": B.lists_from(places, place_bounds),
-            "data": B.texts_from(text, np.asarray(text_bounds), pa.binary()),
-            "order": B.texts_from(order.astype("<u4").view(np.uint8), 4 * np.asarray(order_bounds), pa.binary()),
+            "data": B.texts_from(text, text_bounds, pa.binary()),
+            "order": B.texts_from(order.astype("<u4").view(np.uint8), 4 * window_bounds, pa.binary()),
         })
 
     def merge(self, parcels: pa.Table) -> pa.Table:
@@ -185,13 +187,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     windows = F.aggregate("segments.count", F.lit(0).cast("long"), lambda total, count: total + count)
     suspects = Lookup(_suspect_segments(texts, min_bytes), "doc_id", windows=F.sum(windows))
     listed = suspects.join(Lookup(suspects.rows.select("doc_id"), "doc_id").join(texts, "left_semi"))
-    segments = "array<struct<fingerprint: long, first: int, count: int, total: long, start: int>>"
-    parts = listed.mapInArrow(partial(_cut_passages, min_bytes), f"home long, doc_id long, segments {segments}, data binary")
+    parts = listed.mapInArrow(partial(_cut_passages, min_bytes), _PART)
 
     search = _Search(min_bytes, math.ceil((suspects.metrics["windows"] or 1) / MERGE_WINDOWS))
     # The order is total, so a task that is run again cuts the same shards.
     shards = parts.hint("rebalance", "home").sortWithinPartitions("home", "doc_id", F.col("segments")[0]["first"])
-    parcels = shards.mapInArrow(search.search_shards, f"owner long, places {_PLACES}, data binary, order binary")
+    parcels = shards.mapInArrow(search.search_shards, _PARCEL)
     # What a shard settled by itself passes the merges untouched, under a key that no owner has.
     settled = F.xxhash64(F.get("places", 0)).bitwiseOR(-(1 << 63))
     merged = parcels.withColumn("owner", F.coalesce("owner", settled)).groupBy("owner")

@@ -27,7 +27,7 @@ SEED_LEXICONS = {
 
 # Abusive turns of phrase, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:stupid|idiot|dumb|ugly|moron|loser|pathetic|useless)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:dumb|idiot|loser|moron|pathetic|stupid|ugly)",
     "threat": r"(?i)\b(?:kill|hurt|beat|strangle|shoot) (?:you|yourself)\b|\b(?:hope|wish) you die",
     "dismissal": r"(?i)\b(?:shut up|go to hell|nobody likes you|screw you|piss off|i hate you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|1d10t)",
@@ -80,7 +80,8 @@ class Voters:
         places = [pc.index_in(terms, known).fill_null(-1).to_numpy() for terms in terms_of(words.vocabulary)]
         found = np.bitwise_or.reduce(mask_of[places])[words.ids]
         at = np.flatnonzero(found)
-        in_lexicons = B.sums_by(found[at, None] >> np.arange(len(self.lexicons) + 1) & 1, np.searchsorted(at, words.offsets))
+        members = found[at, None] >> np.arange(len(self.lexicons) + 1) & 1
+        in_lexicons = B.sums_by(members, np.searchsorted(at, words.offsets))
         return np.column_stack([in_lexicons, *(pc.count_substring_regex(texts, form) for form in PATTERNS.values())])
 
     def votes(self, hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ from citelake.llm import bpe, queries
 from tests.llm.corpus import ODD_TEXTS, documents, sha256, table
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "'s", "'LL", "the", "a", "é", "漢", "😀", "7", "²", "!", "\0"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000"]
+FRAGMENTS += ["'s", "'LL", "the", "a", "é", "漢", "😀", "7", "²", "!", "\0"]
 
 
 @pytest.fixture(scope="module")

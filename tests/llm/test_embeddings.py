@@ -39,7 +39,8 @@ def test_recall_of_pairs_that_barely_reach_the_threshold(spark):
     originals, noise = unit(rng.normal(size=(10_000, 64))), rng.normal(size=(10_000, 64))
     across = unit(noise - (noise * originals).sum(axis=1, keepdims=True) * originals)
     cosines = np.where(np.arange(10_000) < 9_000, 0.901, 0.899)[:, None]
-    rows = vectors(spark, list(enumerate(np.vstack([originals, cosines * originals + np.sqrt(1 - cosines**2) * across]).tolist())))
+    partners = cosines * originals + np.sqrt(1 - cosines**2) * across
+    rows = vectors(spark, list(enumerate(np.vstack([originals, partners]).tolist())))
     found = embeddings.semantic_duplicates(rows)
     assert found.where("n_links > 0 AND vec_id % 10000 >= 9000").count() == 0
     assert found.where("NOT kept").count() >= 0.95 * 9_000

@@ -65,7 +65,7 @@ def test_decoding_is_the_best_consistent_choice():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>&/\"=a ", "<p>", "</p>", "<li>", "</div>", "<div", "<![", "<!--", "<?", "&#", "9" * 5000])))
+@given(st.lists(st.sampled_from([*"<>&/\"=a ", *"<p> </p> <li> </div> <div <![ <!-- <? &#".split(), "9" * 5000])))
 def test_any_string_parses(parts):
     page = parse("".join(parts))
     assert all(parent < node for node, parent in enumerate(page.parents) if node)
@@ -77,8 +77,11 @@ def test_odd_pages(spark, model):
         "": "",
         f"<nav>{MENU}</nav><script>var p = '<p>no</p>';</script>": "",
         FIRST: FIRST,
-        f"<article><p>{FIRST}<p> A&amp;B &lt;i&gt;\n un<b>believ</b>able<br>&#x1F600; R&D": f"{FIRST} A&B <i> unbelievable 😀 R&D",
+        f"<article><p>{FIRST}<p> A&amp;B &lt;i&gt;\n un<b>believ</b>able<br>&#x1F600; R&D": (
+            f"{FIRST} A&B <i> unbelievable 😀 R&D"
+        ),
         f"<article><p>{FIRST}<a href='cut": FIRST,
+        f"<nav><button>Open</nav><article><p>{FIRST}": FIRST,
         "<div>" * 3000 + f"<article><p>{FIRST}": FIRST,
         "<article>" + f"<p>{FIRST}" * 20_000: " ".join([FIRST] * 20_000),
     }

@@ -51,7 +51,7 @@ def tagger(examples):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.+- (é0٣", "b.c", "@d.e", "1.2", ".255", ".256", "4111", "4111111111111111", "+1"])))
+@given(st.lists(st.sampled_from([*"a@.+- (é0٣", *"b.c @d.e 1.2 .255 .256 4111 4111111111111111 +1".split()])))
 def test_fast_patterns_equal_the_plain_ones(parts):
     assert sorted(pattern_spans("".join(parts))) == sorted(plain_spans("".join(parts)))
 
@@ -134,7 +134,8 @@ def test_query_keeps_every_pattern_match_and_leaves_clean_prose_alone(spark, sam
     for doc in table(sample_dir, "documents"):
         row, spans = found.pop(doc["doc_id"]), plain_spans(doc["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        assert row[1:6] == (*(sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS), sha256(",".join(listed)))
+        counts = (sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS)
+        assert row[1:6] == (*counts, sha256(",".join(listed)))
         assert set(listed) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9@]", doc["text"])
     assert not found

@@ -14,7 +14,8 @@ from citelake.llm.repeats.suffix_array import common_prefixes, merge_runs, suffi
 from tests.llm.corpus import ODD_TEXTS, documents, edited, sha256, table, words
 from tests.support.compare import assert_same_rows
 
-few_bytes = st.lists(st.sampled_from([b"\0", b"\0\0\0", b"a", b"abab", b" ", b"\xff"]), min_size=1, max_size=120).map(b"".join)
+fragments = st.sampled_from([b"\0", b"\0\0\0", b"a", b"abab", b" ", b"\xff"])
+few_bytes = st.lists(fragments, min_size=1, max_size=120).map(b"".join)
 
 
 def brute_force(rows, length):

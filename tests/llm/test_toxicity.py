@@ -57,5 +57,6 @@ def test_held_out_accuracy(spark, sample_dir):
     assert len(rows) == len(table(sample_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    said, true = np.array([(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]).T
+    judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    said, true = np.transpose(judged)
     assert 2 * (said & true).sum() / (said.sum() + true.sum()) >= 0.8
