@@ -67,9 +67,11 @@ def _entries(citations: DataFrame, held_out: Column) -> DataFrame:
 def _team_places(entries: DataFrame) -> DataFrame:
     """The affiliation that at least half of a byline's affiliated authors give; it stands in where one has none."""
     placed = entries.select("source_id", F.posexplode("places").alias("index", "place"))
-    counts = placed.groupBy("source_id", "place").agg(F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("firsts"))
-    teams = counts.groupBy("source_id").agg(F.max(F.struct("n", "place")).alias("top"), F.sum("firsts").alias("authors"))
-    return teams.where("2 * top.n >= authors").select("source_id", F.array("top.place").alias("team_places"))
+    counts = placed.groupBy("source_id", "place").agg(
+        F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("firsts")
+    )
+    teams = counts.groupBy("source_id").agg(F.max(F.struct("n", "place")).alias("top"), F.sum("firsts").alias("placed"))
+    return teams.where("2 * top.n >= placed").select("source_id", F.array("top.place").alias("team_places"))
 
 
 def _with_links(entries: DataFrame, needed: int) -> DataFrame:
@@ -101,16 +103,17 @@ def _link(weight: Column, *parts: str) -> Column:
 
 def _spread_ids(entries: DataFrame) -> DataFrame:
     """Give each entry without a ``person`` the one that its links back most, until no more can be reached."""
+    entry = ["source_id", "author_rank"]
     step, known = Snapshot(entries, known=F.count("person")), 0
     while known < step.metrics["known"] < step.count:
-        known, links = step.metrics["known"], step.rows.select("source_id", "author_rank", "person", F.inline("links"))
+        known, links = step.metrics["known"], step.rows.select(*entry, "person", F.inline("links"))
         votes = links.dropna(subset="person").groupBy("link", "person").count().groupBy("link")
         leaders = votes.agg(F.max(F.struct("count", "person")).alias("top"), F.sum("count").alias("votes"))
         offers = Lookup(leaders, "link").join(links.where(F.col("person").isNull()), skewed=True)
         backing = F.sum(F.floor(F.col("weight") * F.col("top.count") / F.col("votes"))).alias("backing")
-        backed = offers.groupBy("source_id", "author_rank", "top.person").agg(backing).groupBy("source_id", "author_rank")
-        chosen = backed.agg(F.max(F.struct("backing", "person"))["person"].alias("chosen"))
-        joined = step.rows.join(chosen, ["source_id", "author_rank"], "left")
+        backed = offers.groupBy(*entry, "top.person").agg(backing)
+        chosen = backed.groupBy(*entry).agg(F.max(F.struct("backing", "person"))["person"].alias("chosen"))
+        joined = step.rows.join(chosen, entry, "left").withColumn("person", F.coalesce("person", "chosen"))
         with step:
-            step = Snapshot(joined.withColumn("person", F.coalesce("person", "chosen")).drop("chosen"), known=F.count("person"))
+            step = Snapshot(joined.drop("chosen"), known=F.count("person"))
     return step.rows

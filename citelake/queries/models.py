@@ -143,7 +143,8 @@ def knowledge_language_editions(spark: SparkSession, data_dir: str) -> DataFrame
     def edition(language: str) -> DataFrame:
         warehouse = Warehouse.temporary(spark)
         warehouse.knowledge.replace(knowledge_table(current, language))
-        return warehouse.knowledge.read().select(F.lit(language).alias("edition"), "source_id", "publication_year", "title")
+        published = warehouse.knowledge.read()
+        return published.select(F.lit(language).alias("edition"), "source_id", "publication_year", "title")
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(edition, code) for code in EDITIONS)))
 

@@ -75,9 +75,10 @@ def _articles() -> list[dict]:
 
 def _raw_tables() -> dict[str, list[dict]]:
     same, old = upsert_document("1", ArticleTitle="Same"), upsert_document("2", ArticleTitle="Old")
+    baseline = [same, old, upsert_document("3")]
     updates = [same, upsert_document("2", Language=["eng"]), delete_document("3", "4"), upsert_document("4")]
     return {
-        "bronze_baseline": [raw_row(record, "b", BEFORE, n) for n, record in enumerate([same, old, upsert_document("3")])],
+        "bronze_baseline": [raw_row(record, "b", BEFORE, n) for n, record in enumerate(baseline)],
         "bronze_updates": [
             *(raw_row(record, "u1", T, n) for n, record in enumerate(updates)),
             *[raw_row(upsert_document("5"), "u2", T, 2)] * 2,

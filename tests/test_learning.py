@@ -250,7 +250,8 @@ def test_bylines_of_any_length_and_all_affiliations_count_but_registry_ids_stay_
     def entry(places, person_id=None):
         return [{"last_name": "Lind", "affiliations": places, "person_id": person_id}]
 
-    rows = [article_row(f"{copy}{size}", [f"{size}-{n}" for n in range(size)]) for size in (30, 31, 500) for copy in "ab"]
+    bylines = [[f"{size}-{n}" for n in range(size)] for size in (30, 31, 500)] * 2
+    rows = [article_row(str(number), names) for number, names in enumerate(bylines)]
     linds = {"p": entry(["North"], "P1"), "q": entry(["North", "South"], "P2"), "r": entry(["East", "South"])}
     rows += [article_row(pmid, authors=authors) for pmid, authors in linds.items()]
     entries = people.disambiguate_authors(table_frame(spark, "stored_citations", rows))
@@ -261,6 +262,8 @@ def test_bylines_of_any_length_and_all_affiliations_count_but_registry_ids_stay_
 
 
 def test_a_word_in_a_third_of_all_articles_still_suggests_its_heading(spark):
-    rows = [article_row(str(n), headings=["B" if n % 3 else "A"], title="soil" if n % 3 else "heart") for n in range(90)]
-    suggested = indexing.suggest_headings(table_frame(spark, "stored_citations", [*rows, article_row("x", title="heart")]))
+    indexed = [("A", "heart"), ("B", "soil"), ("B", "soil")] * 30
+    rows = [article_row(str(n), headings=[code], title=title) for n, (code, title) in enumerate(indexed)]
+    rows.append(article_row("x", title="heart"))
+    suggested = indexing.suggest_headings(table_frame(spark, "stored_citations", rows))
     assert_same_rows(suggested.drop("score"), [("x", 1, "A"), ("x", 2, "B")])

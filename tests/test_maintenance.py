@@ -50,7 +50,8 @@ def test_only_changed_years_are_rewritten(spark, warehouse):
     assert [path.parents[1].name for path in before & data_files(warehouse.knowledge.path)] == ["publication_year=2001"]
     assert len(list(Path(warehouse.knowledge.path).glob("publication_year=*"))) == 3
     columns = ["source_id", "publication_year", "file_name"]
-    assert_same_rows(warehouse.knowledge.read().select(columns), knowledge_table(warehouse.current.read()).select(columns))
+    rebuilt = knowledge_table(warehouse.current.read())
+    assert_same_rows(warehouse.knowledge.read().select(columns), rebuilt.select(columns))
 
 
 def test_compaction_keeps_the_last_copy_and_leaves_clean_loads_alone(spark, warehouse):

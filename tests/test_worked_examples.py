@@ -54,7 +54,11 @@ EXPECTED = {
         ("updates", "u1", 4, 0, 0, 0, MAY_15, MAY_15),
         ("updates", "u2", 1, 2, 2, 1, MAY_15, MAY_16),
     ],
-    history.shared_dois: [("7", "10.1/a", 3, "007", True), ("007", "10.1/a", 3, "007", True), ("8", "10.1/a", 3, "007", False)],
+    history.shared_dois: [
+        ("7", "10.1/a", 3, "007", True),
+        ("007", "10.1/a", 3, "007", True),
+        ("8", "10.1/a", 3, "007", False),
+    ],
     models.merge_change_batch: [
         ("7", None, "f1", 1.0, "kept"),
         ("007", "007 in f10", "f10", AFTER, "updated"),

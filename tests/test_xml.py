@@ -160,7 +160,8 @@ def test_positions_run_on_across_output_batches(spark):
 def test_a_deep_record_is_staged_or_named_but_never_dropped(spark):
     def raw(depth):
         content = citation_with("<PMID>1</PMID>" + "<A>" * depth + "[" + "</A>" * depth)
-        return raw_records(shred_xml(frame(spark, f"feed string, {FILES}", [("baseline", "deep.xml.gz", content)])), 1.0)
+        files = frame(spark, f"feed string, {FILES}", [("baseline", "deep.xml.gz", content)])
+        return raw_records(shred_xml(files), 1.0)
 
     assert column(stage(raw(600)), "pmid") == ["1"]
     for events in (stage, keyed_events):
