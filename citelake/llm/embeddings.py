@@ -106,6 +106,7 @@ class _Cells:
             for cell in cells.T:
                 inside = np.einsum("ij,ij->i", points, self.centroids[cell]) >= self.core
                 clique = np.maximum(clique, np.where(inside & np.isin(cell, self.crowded), cell, -1))
+            clique[np.diff(B.items_of(batch["payload"])[1]) != self.centroids.shape[1]] = -1
             groups = B.lists_from(cells.ravel(), np.arange(len(points) + 1) * self.probes)
             yield batch.append_column("groups", groups).append_column("clique", pa.array(clique, mask=clique < 0))
 

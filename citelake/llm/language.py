@@ -30,7 +30,8 @@ GRAM_LENGTHS = (1, 2, 3, 4)
 _EXAMPLE_SUBWORDS = 256
 _STEPS = 3000
 _BATCH = 16
-_CHARACTERS_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE = 1 << 16
+_GRID = 1 << 16
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +60,8 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _row_sums(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of ``table[rows]`` between consecutive offsets, without ever gathering all of those rows."""
     sums = np.zeros((len(offsets) - 1, table.shape[1]), table.dtype)
-    for start in range(0, len(rows), _CHARACTERS_AT_ONCE):
-        part = table.take(rows[start : start + _CHARACTERS_AT_ONCE], axis=0)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        part = table.take(rows[start : start + _ROWS_AT_ONCE], axis=0)
         low, high = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + len(part))
         sums[low:high] += B.sums_by(part, np.clip(offsets[low : high + 1] - start, 0, len(part)))
     return sums
@@ -71,6 +72,8 @@ def _logits(table: np.ndarray, texts: pa.Array) -> np.ndarray:
     words = B.split_words(texts)
     buckets, offsets = _subwords(words.vocabulary)
     counts = B.sums_by(np.diff(offsets)[words.ids], words.offsets)
+    # On a fixed grid the sums are exact, so a text's score does not depend on its neighbours in the batch.
+    table = np.rint(table * _GRID, dtype=float) / _GRID
     sums = _row_sums(_row_sums(table, buckets, offsets), words.ids, words.offsets)
     return sums / np.where(counts, counts, np.nan)[:, None]
 

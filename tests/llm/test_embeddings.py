@@ -29,7 +29,7 @@ def test_families_copies_and_unusable_vectors(spark, monkeypatch):
     points = np.vstack([rng.normal(size=(60, 16)), crowd, fringe, [centre] * 30, [3 * centre], [fringe[0]] * 2])
     rows = list(enumerate(points.tolist()))
     unusable = [None, [], [0.0] * 16, [math.nan] * 16, [math.inf] * 16, [None, *centre[1:].tolist()]] * 2
-    odd = list(enumerate([*unusable, centre[:15].tolist()], 1000))
+    odd = list(enumerate([*unusable, centre[:15].tolist(), [*centre.tolist(), 0.0]], 1000))
     found = embeddings.semantic_duplicates(vectors(spark, [*rows, *rows[:70], *odd, (None, rows[0][1])]), probes=8)
     assert_same_rows(found, brute_force(points) + [(node, 0, node, True) for node, _ in odd])
 
