@@ -70,20 +70,27 @@ def count_violations(
 ) -> DataFrame:
     """A report with one row per check of each model in ``checks``, as in ``schemas.CHECK_REPORT``.
 
-    A model is ``rows``, or the part of it that its entry in ``scopes`` selects. All row-level checks share
-    one pass; a uniqueness check shuffles only its own columns, and counts repeated values rather than rows.
+    A model is ``rows``, or the part of it that its entry in ``scopes`` selects. A uniqueness check shuffles only its
+    own columns, and counts repeated values rather than rows. The row-level checks ride along with the first one.
     """
-    row_outcomes, reports = [], []
+    row_checks, unique_checks = {}, []
     for model, model_checks in checks.items():
         scope = (scopes or {}).get(model, F.lit(True))
         for check in model_checks:
             if isinstance(check, Unique):
-                repeated = check.repeated_values(rows.where(scope))
-                reports.append(_report(repeated, [_outcome(model, check, F.count("*"))]))
+                unique_checks.append((model, check, scope))
             else:
-                row_outcomes.append(_outcome(model, check, F.count_if(scope & check.broken())))
-    if row_outcomes:
-        reports.insert(0, _report(rows, row_outcomes))
+                row_checks[f"_broken_{len(row_checks)}"] = model, check, F.count_if(scope & check.broken())
+
+    reports = [] if unique_checks else [_report(rows, [_outcome(*counted) for counted in row_checks.values()])]
+    for model, unique, scope in unique_checks:
+        riders = {} if reports else row_checks
+        compared = reduce(Column.__and__, (F.col(name).isNotNull() for name in unique.columns), scope)
+        groups = rows.groupBy(*unique.columns).agg(
+            F.count_if(compared).alias("_occurrences"), *(count.alias(name) for name, (*_, count) in riders.items())
+        )
+        outcomes = [_outcome(owner, check, F.zeroifnull(F.sum(name))) for name, (owner, check, _) in riders.items()]
+        reports.append(_report(groups, [*outcomes, _outcome(model, unique, F.count_if(F.col("_occurrences") > 1))]))
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("violations") == 0)
 
 

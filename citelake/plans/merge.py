@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citelake.operators.changes import after_watermark, high_water_mark, is_delete, is_valid, latest_events
 from citelake.operators.current import current_citations, keyed_as_articles, latest_versions
+from citelake.sources.keyed import Batch
 from citelake.sources.warehouse import Warehouse
 
 
@@ -25,10 +27,16 @@ def refresh_current(
         warehouse.current.merge(latest_versions(batch, strict), delete=is_delete())
 
 
-def merge_staged_events(warehouse: Warehouse, events: DataFrame) -> None:
+def merge_staged_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Merge events that were staged elsewhere, and so carry some of an article's columns but no document.
 
     Of the events above the mark, each PMID's latest acts. If its operation is unknown, nothing changes.
+    Returns (source_id, action) for each article that was ``inserted``, ``updated`` or ``deleted``.
     """
-    winners = latest_events(after_watermark(events, high_water_mark(warehouse.current.read()))).where(is_valid())
-    warehouse.current.merge(keyed_as_articles(winners), delete=is_delete())
+    current = warehouse.current.read()
+    winners = keyed_as_articles(latest_events(after_watermark(events, high_water_mark(current))).where(is_valid()))
+    matched = winners.join(current.select("source_id", F.lit(True).alias("stored")), "source_id", "left")
+    action = F.when(is_delete(), "deleted").when(F.col("stored"), "updated").otherwise("inserted")
+    changes = Batch(matched.where(F.col("stored") | ~is_delete()).withColumn("action", action), "source_id")
+    warehouse.current.apply(changes, changes.rows.where(~is_delete()))
+    return changes.rows.select("source_id", "action")

@@ -167,13 +167,9 @@ def merge_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     warehouse.current.replace(adopt_citations(data.citations()))
-    merge_staged_events(warehouse, data.change_events())
-
-    before = data.citations().select("source_id", F.col("ingestion_ts").alias("stored_ts"))
-    stored_ts = F.col("stored_ts")
-    action = F.when(stored_ts.isNull(), "inserted").when(stored_ts < F.col("ingestion_ts"), "updated").otherwise("kept")
-    merged = warehouse.current.read().join(before, "source_id", "left")
-    return merged.select("source_id", "title", *_ORIGIN, action.alias("action"))
+    actions = merge_staged_events(warehouse, data.change_events())
+    merged = warehouse.current.read().select("source_id", "title", *_ORIGIN)
+    return merged.join(actions, "source_id", "left").fillna({"action": "kept"})
 
 
 def hard_delete_purge(spark: SparkSession, data_dir: str) -> DataFrame:
