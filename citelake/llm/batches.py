@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -9,11 +11,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand workers a few slices at a time rather than 64 MB, unless the session sets a size of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4_000_000))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses a worker, which would else keep the peak of every job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive stretches of the given lengths, from 0 to their sum."""
@@ -101,6 +118,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         texts = batch["text"].cast(pa.string())
         for cut in cuts(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
             yield batch[cut].set_column(batch.schema.get_field_index("text"), "text", texts[cut].fill_null(""))
+    release_memory()
 
 
 def text_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column | str], Column]:

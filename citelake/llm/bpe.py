@@ -20,10 +20,10 @@ LONG_WORD = 96
 _OVERLAP = 32
 
 # A task forgets the words that it has encoded once they take this much memory.
-_MEMO_BYTES = 24 << 20
+_MEMO_BYTES = 16 << 20
 
-_BYTES_PER_QUERY = 150_000
-_TOKENS_PER_QUERY = 250_000
+_BYTES_PER_QUERY = 100_000
+_TOKENS_PER_QUERY = 100_000
 
 # Two neighbours merge if their bytes together are a token, whose rank is then the pair's.
 MERGE_TABLE = """
@@ -202,9 +202,11 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(ranks), Decoder(ranks)
         for batch in batches:
-            for cut in B.cuts(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), B.SLICE_BYTES):
+            for cut in B.cuts(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), B.SLICE_BYTES // 2):
                 ids = encoder(batch[cut]["text"].fill_null(""))
                 yield batch[cut].append_column("token_ids", ids).append_column("decoded", decoder(ids))
+        del encoder, decoder
+        B.release_memory()
 
     docs = docs.drop("token_ids", "decoded")
     return docs.mapInArrow(both_ways, f"{docs.schema.toDDL()}, token_ids array<int>, decoded binary")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.llm import bpe
+from citelake.llm.batches import limit_arrow_batches
 from citelake.llm.decontamination import benchmark_overlap
 from citelake.llm.embeddings import semantic_duplicates
 from citelake.llm.extraction.extractor import fit_extractor, main_text
@@ -26,13 +27,14 @@ from citelake.sources.scratch import scratch_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder."""
+    """One table of a data folder. This also sets the session's Arrow batches to a size that suits whole texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(filesystem.join(data_dir, f"{table}.parquet"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = filesystem.join(data_dir, "documents.parquet")
-    return spread(spark.read.parquet(path), path, "doc_id", min_task_bytes=1 << 20)
+    return spread(read(spark, data_dir, "documents"), path, "doc_id", min_task_bytes=1 << 20)
 
 
 def _fold(folds: int) -> Column:
