@@ -26,22 +26,25 @@ def keyed_as_articles(events: DataFrame) -> DataFrame:
     return events.withColumnRenamed("pmid", "source_id").withColumn("record_uuid", uuid5(F.col("source_id")))
 
 
-def latest_versions(changes: DataFrame, strict: bool = False) -> DataFrame:
+def latest_versions(changes: DataFrame, strict: bool = False, clustered: bool = False) -> DataFrame:
     """Each PMID's latest event as a row of the current table, with its ``operation``.
 
     Only the document's text is shuffled; the fields are extracted afterwards, for the winners alone.
+    ``clustered`` arranges the winners in ranges of PMIDs first, as a stored table wants them.
     """
     winners = latest_events(changes.select("pmid", "operation", *FEED_ORDER, "raw_data"))
+    if clustered:
+        winners = winners.repartitionByRange("pmid").sortWithinPartitions("pmid")
     articles = keyed_as_articles(with_fields(winners)).withColumn("publication_date", staged_date(strict))
     return articles.select(*schemas.parsed(schemas.CURRENT).names, "operation")
 
 
-def current_citations(changes: DataFrame, strict: bool = False) -> DataFrame:
+def current_citations(changes: DataFrame, strict: bool = False, clustered: bool = False) -> DataFrame:
     """The current table of a change log. The winning event counts whole; nothing is taken from older ones.
 
     With ``strict``, an impossible publication date fails the job instead of becoming null.
     """
-    return latest_versions(changes, strict).where(is_upsert()).drop("operation")
+    return latest_versions(changes, strict, clustered).where(is_upsert()).drop("operation")
 
 
 def latest_fields(changes: DataFrame, *columns: Column | str) -> DataFrame:

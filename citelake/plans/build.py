@@ -88,7 +88,8 @@ class _Build:
         self.gate.admit(outcomes)
 
     def replace_tables(self, changes: DataFrame) -> None:
-        self.warehouse.current.replace(current_citations(changes, self.options.strict_dates))
+        articles = current_citations(changes, self.options.strict_dates, clustered=True)
+        self.warehouse.current.replace(articles, clustered=True)
         self.check_table("silver")
         current = self.warehouse.current.read()
         for model, derive in self.published.items():

@@ -21,7 +21,7 @@ def refresh_current(
     its own raw tables, :func:`citelake.plans.build.update_warehouse` records what it merged instead.
     """
     if full_refresh or not warehouse.current.exists():
-        warehouse.current.replace(current_citations(changes, strict))
+        warehouse.current.replace(current_citations(changes, strict, clustered=True), clustered=True)
     else:
         batch = after_watermark(changes, high_water_mark(warehouse.current.read()))
         warehouse.current.merge(latest_versions(batch, strict), delete=is_delete())

@@ -78,14 +78,14 @@ def gold_knowledge_build(spark: SparkSession, data_dir: str, language: str | Non
 def gold_authors_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per byline position of every current article."""
     table = Warehouse.temporary(spark).authors
-    table.replace(author_table(_current(spark, data_dir)))
+    table.replace(author_table(_current(spark, data_dir, clustered=True)), clustered=True)
     return table.read()
 
 
 def gold_mesh_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per subject heading of every current article."""
     table = Warehouse.temporary(spark).mesh
-    table.replace(mesh_table(_current(spark, data_dir)))
+    table.replace(mesh_table(_current(spark, data_dir, clustered=True)), clustered=True)
     return table.read()
 
 
@@ -188,8 +188,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.raw_with_copies(warehouse).select("feed", *staging.ENVELOPE, "copies")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_citations(keyed_changes(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, clustered: bool = False) -> DataFrame:
+    return current_citations(keyed_changes(spark, data_dir), clustered=clustered)
 
 
 def _with_list_summaries(rows: DataFrame) -> DataFrame:

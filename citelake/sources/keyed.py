@@ -44,17 +44,18 @@ class KeyedTable(Table):
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table.
 
-        Pass ``clustered`` for rows derived one by one from a table with the same key, to save the shuffle.
+        Pass ``clustered`` for rows that are in ranges of keys already, to save the shuffle.
         """
         (self.commit if clustered else self.rewrite)(rows, self.files())
 
     def rewrite(self, rows: DataFrame, files: Collection[str]) -> None:
         """Put ``rows``, clustered by partition and key, in the place of ``files``."""
-        order = (*self.partition_by, self.key)
+        # Rebalancing splits a large partition between its input's ranges, and needs no pass to sample keys.
+        dealt = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows.repartitionByRange(self.key)
         # Opening a file is slow, so even a small table with many partitions is written by several tasks.
         settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"} if self.partition_by else {}
         with defaults(self.spark, settings):
-            self.commit(rows.repartitionByRange(*order).sortWithinPartitions(*order), files)
+            self.commit(dealt.sortWithinPartitions(*self.partition_by, self.key), files)
 
     def merge(self, batch: DataFrame, delete: Column | None = None) -> None:
         """Replace the stored rows of each key in ``batch`` by that key's rows in it.
