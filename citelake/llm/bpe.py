@@ -205,6 +205,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             for cut in B.cuts(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), B.SLICE_BYTES // 2):
                 ids = encoder(batch[cut]["text"].fill_null(""))
                 yield batch[cut].append_column("token_ids", ids).append_column("decoded", decoder(ids))
+                B.release_memory()
         del encoder, decoder
         B.release_memory()
 

@@ -122,11 +122,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the bytes that these decode to."""
-    ranks = load_ranks()
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", ranks).alias("ids"))
-    return encoded.select(
+    return bpe.round_trip(_documents(spark, data_dir).select("doc_id", "text"), load_ranks()).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
