@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from citelake.llm import batches as B
 
@@ -21,6 +23,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that a white-space character can start with in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+
+# For each length in UTF-8, a character that is neither a letter, a digit nor white space.
+_SIGNS = {2: "§", 3: "€", 4: "😀"}
+
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read a rank file: one base64 token and its rank per line. The default one lies in ``$TOKENIZER_DIR``.
@@ -41,6 +48,26 @@ def _sure_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+@cache
+def _letter_sieve() -> tiktoken.Encoding:
+    """Encodes a text as the bytes of just those characters that tiktoken takes for letters or digits."""
+    single_bytes = {bytes([value]): value for value in range(256)}
+    return tiktoken.Encoding("letters", pat_str=_LETTER_OR_DIGIT, mergeable_ranks=single_bytes, special_tokens={})
+
+
+def _new_letters_as_signs(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with a sign of equal length for each letter or digit that is too new for tiktoken to know.
+
+    ``regex`` follows a later Unicode, and would else cut other pieces around such characters.
+    """
+    present = "".join(set(data[data > 127].tobytes().decode()))
+    new = set(regex.findall(_LETTER_OR_DIGIT, present)) - set(bytes(_letter_sieve().encode_ordinary(present)).decode())
+    if not new:
+        return data
+    signs = {ord(letter): _SIGNS[len(letter.encode())] for letter in new}
+    return np.frombuffer(data.tobytes().decode().translate(signs).encode(), np.uint8)
+
+
 def _concatenated(lists: pa.Array, picks: pa.Array, offsets: np.ndarray) -> pa.Array:
     picked = lists.take(picks)
     return B.lists_from(picked.values, picked.offsets.to_numpy()[offsets])
@@ -60,9 +87,10 @@ def encode_texts(texts: pa.Array, encode_pieces: Callable[[pa.Array], pa.Array])
 
     # Only a chunk that opened a text could run into the one before it, so the others are matched in one go.
     data, chunk_bounds = B.bytes_of(chunks.dictionary)
-    runs = B.texts_from(data, np.union1d(0, chunk_bounds[~_sure_starts(data)[chunk_bounds]]))
+    runs = B.texts_from(_new_letters_as_signs(data), np.union1d(0, chunk_bounds[~_sure_starts(data)[chunk_bounds]]))
     matches = map(regex.compile(SPLIT_PATTERN).findall, runs.to_pylist())
-    pieces = pa.array(list(chain.from_iterable(matches)), pa.string())
-    distinct, first_pieces = pieces.dictionary_encode(), np.searchsorted(B.bytes_of(pieces)[1], chunk_bounds)
+    _, piece_bounds = B.bytes_of(pa.array(list(chain.from_iterable(matches)), pa.string()))
+    distinct = B.texts_from(data, piece_bounds).dictionary_encode()
+    first_pieces = np.searchsorted(piece_bounds, chunk_bounds)
     chunk_ids = _concatenated(encode_pieces(distinct.dictionary), distinct.indices, first_pieces)
     return _concatenated(chunk_ids, chunks.indices, np.searchsorted(starts, bounds))

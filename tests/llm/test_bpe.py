@@ -24,6 +24,12 @@ def test_ids_are_those_of_tiktoken(encoder, tokenizer, texts):
     assert encoder(pa.array(texts)).to_pylist() == list(map(tokenizer.encode_ordinary, texts))
 
 
+def test_every_character_is_classed_as_tiktoken_classes_it(encoder, tokenizer):
+    # An apostrophe starts a contraction after a letter or digit, and joins the run after any other sign.
+    texts = [f"{chr(code)}'s {chr(code)}7" for code in (*range(0xD800), *range(0xE000, 0x40000, 7))]
+    assert encoder(pa.array(texts)).to_pylist() == list(map(tokenizer.encode_ordinary, texts))
+
+
 def test_very_long_words_are_spliced_exactly(encoder, tokenizer):
     rng = Random(0)
     texts = ["a" * 300_001, " " * 999 + "x", "漢字" * 400, "".join(rng.choices("etaoin", k=20_000)), "12345" * 999]
