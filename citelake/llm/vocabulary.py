@@ -41,10 +41,12 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
-def _sure_starts(data: np.ndarray) -> np.ndarray:
+def _sure_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Marks each space that is followed, within its own text, by something that cannot be white space."""
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     starts[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
+    starts[bounds - 1] = False
     return starts
 
 
@@ -80,14 +82,15 @@ def encode_texts(texts: pa.Array, encode_pieces: Callable[[pa.Array], pa.Array])
     pattern need only be run on the distinct chunks.
     """
     data, bounds = B.bytes_of(texts)
-    starts = _sure_starts(data)
+    starts = _sure_starts(data, bounds)
     starts[bounds] = True
     starts = np.flatnonzero(starts)
     chunks = B.texts_from(data, starts).dictionary_encode()
 
     # Only a chunk that opened a text could run into the one before it, so the others are matched in one go.
     data, chunk_bounds = B.bytes_of(chunks.dictionary)
-    runs = B.texts_from(_new_letters_as_signs(data), np.union1d(0, chunk_bounds[~_sure_starts(data)[chunk_bounds]]))
+    run_bounds = np.union1d(0, chunk_bounds[~_sure_starts(data, chunk_bounds)[chunk_bounds]])
+    runs = B.texts_from(_new_letters_as_signs(data), run_bounds)
     matches = map(regex.compile(SPLIT_PATTERN).findall, runs.to_pylist())
     _, piece_bounds = B.bytes_of(pa.array(list(chain.from_iterable(matches)), pa.string()))
     distinct = B.texts_from(data, piece_bounds).dictionary_encode()

@@ -1,11 +1,14 @@
+from itertools import product
 from random import Random
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citelake.llm import bpe, queries
+from citelake.llm.vocabulary import SPLIT_PATTERN, encode_texts
 from tests.llm.corpus import ODD_TEXTS, documents, sha256, table
 from tests.support.compare import assert_same_rows
 
@@ -24,6 +27,15 @@ def test_ids_are_those_of_tiktoken(encoder, tokenizer, texts):
     assert encoder(pa.array(texts)).to_pylist() == list(map(tokenizer.encode_ordinary, texts))
 
 
+def test_pieces_do_not_depend_on_the_neighbouring_texts():
+    def lengths(pieces):
+        return pa.array([[len(piece)] for piece in pieces.to_pylist()], pa.list_(pa.int32()))
+
+    for texts in product(["", " ", "  ", "\n ", "a  ", "a\n\n", "'s", " b", "b '", "\xa0"], repeat=3):
+        expected = [list(map(len, regex.findall(SPLIT_PATTERN, text))) for text in texts]
+        assert encode_texts(pa.array(texts), lengths).to_pylist() == expected
+
+
 def test_every_character_is_classed_as_tiktoken_classes_it(encoder, tokenizer):
     # An apostrophe starts a contraction after a letter or digit, and joins the run after any other sign.
     texts = [f"{chr(code)}'s {chr(code)}7" for code in (*range(0xD800), *range(0xE000, 0x40000, 7))]
