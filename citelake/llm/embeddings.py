@@ -2,7 +2,8 @@
 
 After Abbas and others, "SemDeDup" (2023): spherical k-means cuts the sphere into cells, and only vectors of one
 cell are compared. Here each vector enters its few nearest cells, so that a pair on two sides of a border is still
-found. :func:`measure_recall` tells how many are missed.
+found. More cells have more borders, so how many a vector enters is calibrated for each table.
+:func:`measure_recall` tells how many pairs are missed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _PRODUCT_SIZE = 4 << 20
 
 _POINTS_PER_CENTROID = 8
 
+_CALIBRATION_PAIRS = 4000
+
 
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -82,14 +85,37 @@ def spherical_kmeans(points: np.ndarray, cells: int, merge_above: float, toleran
     return centroids
 
 
+def probes_for_recall(points: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> int:
+    """The fewest nearest cells with which the share ``recall`` of the hardest pairs has a cell in common.
+
+    Those pairs lie just at the threshold. They are made by turning unit ``points`` that far in random directions.
+    """
+    if not len(points) or points.shape[1] < 2:
+        return 1
+    rng, needed = np.random.default_rng(0), []
+    chosen = points[rng.integers(len(points), size=_CALIBRATION_PAIRS)]
+    for block in np.array_split(chosen, math.ceil(len(chosen) * len(centroids) / _PRODUCT_SIZE)):
+        across = rng.normal(size=block.shape)
+        across -= np.einsum("ij,ij->i", across, block)[:, None] * block
+        across *= math.sqrt(1 - threshold**2) / np.linalg.norm(across, axis=1, keepdims=True)
+        places = [(-side @ centroids.T).argsort().argsort() for side in (block, threshold * block + across)]
+        needed.append(np.maximum(*places).min(axis=1) + 1)
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 class _Cells:
     """The fitted cells, and those centroids whose close surroundings hold half a block of vectors or more."""
 
-    def __init__(self, sample: pa.Table, population: int, threshold: float, probes: int) -> None:
+    def __init__(self, sample: pa.Table, population: int, threshold: float, probes: int, recall: float) -> None:
         points = _unit_rows(sample["payload"], int(np.median(np.diff(B.items_of(sample["payload"])[1]))))
         # Small tables get cells of half a block; large ones balance assigning against comparing.
         cells = min(2 * probes * population / BLOCK_ROWS, probes * math.sqrt(population))
-        self.centroids = spherical_kmeans(points, math.ceil(min(cells, len(points) / _POINTS_PER_CENTROID)), threshold)
+        cells = math.ceil(min(cells, len(points) / _POINTS_PER_CENTROID))
+        # Centroids lean towards the points that they were fitted on, so calibration needs points of its own.
+        spared = min(len(points) // 10, _CALIBRATION_PAIRS)
+        unseen, fitted = np.split(np.random.default_rng(0).permutation(points), [spared])
+        self.centroids = spherical_kmeans(fitted, cells, threshold)
+        probes = max(probes, probes_for_recall(unseen, self.centroids, threshold, recall))
         self.probes = min(probes, len(self.centroids))
         # Any two vectors within half the threshold's angle of one centroid are linked.
         self.core = math.sqrt((1 + threshold) / 2) + 1e-9
@@ -125,17 +151,20 @@ def _payloads(vectors: DataFrame) -> DataFrame:
 
 @self_cleaning
 def semantic_duplicates(
-    vectors: DataFrame, threshold: float = 0.9, probes: int = 5, sample_rows: int = 100_000
+    vectors: DataFrame, threshold: float = 0.9, probes: int = 5, sample_rows: int = 100_000, recall: float = 0.95
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of (vec_id, embedding).
 
-    Two vectors link if they share one of their ``probes`` nearest cells and their cosine, in double precision, is
+    Two vectors link if they share one of their nearest cells and their cosine, in double precision, is
     ``threshold`` or more. ``component_id`` is the smallest id that links lead to, and that vector is ``kept``. The
-    cells are fitted on at most ``sample_rows`` vectors, an eighth of which bounds their number; all are assigned.
+    cells are fitted on at most ``sample_rows`` vectors, an eighth of which bounds their number. Every vector enters
+    ``probes`` of them, or as many more as it takes to find the share ``recall`` of the pairs right at the threshold.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do vectors of
     different lengths. Rows without an id are left out. Rows that share an id are taken to be copies and give one row.
     """
+    if not (0 < threshold <= 1 and 0 <= recall <= 1):
+        raise ValueError("The threshold must be in (0, 1], and the recall in [0, 1].")
     rows = _payloads(vectors)
     digests = Snapshot(rows.mapInArrow(_digests, "node long, digest string"))
     copies = Copies(digests.rows)
@@ -144,7 +173,7 @@ def semantic_duplicates(
     if not population:
         return _report(copies.expand(distinct.selectExpr("node", "0L AS n_links", "node AS component_id")))
     sample = bounded_sample(distinct, sample_rows, "node", population).rows.toArrow().sort_by("node")
-    cells = _Cells(sample, population, threshold, probes)
+    cells = _Cells(sample, population, threshold, probes, recall)
     placed = distinct.mapInArrow(cells.assign, f"{distinct.schema.toDDL()}, groups array<long>, clique long")
     linked = link_groups(materialize(placed), partial(_are_close, threshold), F.lit(1 / BLOCK_ROWS))
     return _report(copies.expand(linked))

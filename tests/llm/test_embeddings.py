@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from citelake.llm import embeddings, queries
 from tests.llm.corpus import classes, table, with_clashes
@@ -15,6 +16,12 @@ def unit(points):
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def turned(points, cosines, rng):
+    noise = rng.normal(size=points.shape)
+    across = unit(noise - (noise * points).sum(axis=1, keepdims=True) * points)
+    return cosines * points + np.sqrt(1 - cosines**2) * across
+
+
 def brute_force(points):
     points = unit(points.astype(np.float32).astype(float))
     found = classes(range(len(points)), np.argwhere(np.triu(points @ points.T >= 0.9, 1)).tolist())
@@ -36,10 +43,8 @@ def test_families_copies_and_unusable_vectors(spark, monkeypatch):
 
 def test_recall_of_pairs_that_barely_reach_the_threshold(spark):
     rng = np.random.default_rng(1)
-    originals, noise = unit(rng.normal(size=(10_000, 64))), rng.normal(size=(10_000, 64))
-    across = unit(noise - (noise * originals).sum(axis=1, keepdims=True) * originals)
-    cosines = np.where(np.arange(10_000) < 9_000, 0.901, 0.899)[:, None]
-    partners = cosines * originals + np.sqrt(1 - cosines**2) * across
+    originals = unit(rng.normal(size=(10_000, 64)))
+    partners = turned(originals, np.where(np.arange(10_000) < 9_000, 0.901, 0.899)[:, None], rng)
     rows = vectors(spark, list(enumerate(np.vstack([originals, partners]).tolist())))
     found = embeddings.semantic_duplicates(rows)
     assert found.where("n_links > 0 AND vec_id % 10000 >= 9000").count() == 0
@@ -47,6 +52,16 @@ def test_recall_of_pairs_that_barely_reach_the_threshold(spark):
     assert 0.95 <= embeddings.measure_recall(rows, found) <= 1
 
 
+@pytest.mark.parametrize(("cells", "width"), [(50, 64), (12_500, 64), (4_000, 384)])
+def test_recall_does_not_fall_with_more_cells(cells, width):
+    rng = np.random.default_rng(2)
+    centroids, sample, unseen = (unit(rng.normal(size=(count, width))) for count in (cells, 4_000, 1_500))
+    probes = embeddings.probes_for_recall(sample, centroids, 0.9, 0.95)
+    left, right = ((side @ centroids.T).argsort()[:, -probes:] for side in (unseen, turned(unseen, 0.9, rng)))
+    assert probes < 15
+    assert (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).mean() >= 0.93
+
+
 def test_tables_with_nothing_to_compare(spark):
     assert embeddings.semantic_duplicates(vectors(spark, [])).count() == 0
     assert_same_rows(embeddings.semantic_duplicates(vectors(spark, [(4, [1.0])])), [(4, 0, 4, True)])
