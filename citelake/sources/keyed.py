@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -20,6 +21,9 @@ _KEY_OVERHEAD_BYTES = 64
 # Once inserts have left this many files under a tenth full, a merge rewrites them together.
 MAX_SMALL_FILES = 32
 
+# A merge aims at files this full, so that a range which sampling made too wide still fits into one.
+_FILL = 0.8
+
 
 class Batch(Snapshot):
     """Stored changes to tables with the same key; ``keys`` is marked for broadcast if it is small enough."""
@@ -35,11 +39,12 @@ class KeyedTable(Table):
     """A table in which a change rewrites only the files that hold its keys.
 
     A file holds one range of keys and at most ``rows_per_file`` rows, so the number of files follows the data,
-    and neighbouring keys, such as the newest PMIDs, share a few of them.
+    and neighbouring keys, such as the newest PMIDs, share a few of them. ``rows_per_key`` is a rough average.
     """
 
     key: str
     rows_per_file: int = 50_000
+    rows_per_key: int = 1
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table.
@@ -48,10 +53,18 @@ class KeyedTable(Table):
         """
         (self.commit if clustered else self.rewrite)(rows, self.files())
 
-    def rewrite(self, rows: DataFrame, files: Collection[str]) -> None:
-        """Put ``rows``, clustered by partition and key, in the place of ``files``."""
-        # Rebalancing splits a large partition between its input's ranges, and needs no pass to sample keys.
-        dealt = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows.repartitionByRange(self.key)
+    def rewrite(self, rows: DataFrame, files: Collection[str], expected_rows: int | None = None) -> None:
+        """Put ``rows``, clustered by partition and key, in the place of ``files``.
+
+        With ``expected_rows``, each range of keys is one file's worth, whatever the session's shuffle partitions.
+        """
+        if self.partition_by:
+            # Rebalancing splits a large partition between its input's ranges, and needs no pass to sample keys.
+            dealt = rows.hint("rebalance", *self.partition_by)
+        elif expected_rows:
+            dealt = rows.repartitionByRange(math.ceil(expected_rows / (_FILL * self.rows_per_file)), self.key)
+        else:
+            dealt = rows.repartitionByRange(self.key)
         # Opening a file is slow, so even a small table with many partitions is written by several tasks.
         settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"} if self.partition_by else {}
         with defaults(self.spark, settings):
@@ -69,24 +82,31 @@ class KeyedTable(Table):
         """Remove every row whose key is in ``keys``; unknown keys are ignored."""
         self.merge(keys.select(self.key), delete=F.lit(True))
 
-    def apply(self, changes: Batch, added: DataFrame) -> None:
-        """Remove the stored rows of all keys in ``changes`` and add the rows ``added``, in one step."""
+    def apply(self, changes: Batch, added: DataFrame, files: Mapping[str, int] | None = None) -> None:
+        """Remove the stored rows of all keys in ``changes`` and add the rows ``added``, in one step.
+
+        Pass the :meth:`files_to_rewrite` as ``files`` if they were looked up since the table last changed.
+        """
         if changes.count:
-            files = self._files_to_rewrite(changes.keys)
+            files = self.files_to_rewrite(changes) if files is None else files
             kept = self.read(files).join(changes.keys, self.key, "left_anti")
-            self.rewrite(kept.unionByName(added.to(kept.schema)), files)
-
-    def _files_to_rewrite(self, keys: DataFrame) -> list[str]:
-        """Found by reading the key column alone."""
-        files = self.files()
-        if not files:
-            return []
+            expected_rows = sum(files.values()) + changes.count * self.rows_per_key
+            self.rewrite(kept.unionByName(added.to(kept.schema)), files, expected_rows)
+
+    def files_to_rewrite(self, changes: Batch) -> dict[str, int]:
+        """The files that ``changes`` replace, each with its number of rows. Only the key column is read."""
+        files, keys = self.files(), changes.keys
+        if not files or not changes.count:
+            return {}
         file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2).alias("file")
         located = self.read(files).select(self.key, file).join(keys.withColumn("hit", F.lit(1)), self.key, "left")
-        chosen, small = [], {}
+        chosen, small = {}, {}
         for name, rows, hits in located.groupBy("file").agg(F.count("*"), F.count("hit")).collect():
             if hits:
-                chosen.append(unquote(name))
+                chosen[unquote(name)] = rows
             elif 10 * rows < self.rows_per_file:
-                small.setdefault(name.partition("version=")[0], []).append(unquote(name))
-        return chosen + [name for names in small.values() if len(names) >= MAX_SMALL_FILES for name in names]
+                small.setdefault(name.partition("version=")[0], {})[unquote(name)] = rows
+        for of_partition in small.values():
+            if len(of_partition) >= MAX_SMALL_FILES:
+                chosen |= of_partition
+        return chosen

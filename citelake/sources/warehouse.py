@@ -36,8 +36,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, articles_per_file: int = 50_000) -> None:
         def by_article(name: str, schema: str, rows_per_article: int, *partition_by: str) -> KeyedTable:
-            size = rows_per_article * articles_per_file
-            return KeyedTable(spark, self.path(name), schema, partition_by, key="source_id", rows_per_file=size)
+            sizes = {"rows_per_file": rows_per_article * articles_per_file, "rows_per_key": rows_per_article}
+            return KeyedTable(spark, self.path(name), schema, partition_by, key="source_id", **sizes)
 
         self.spark = spark
         self.root = str(root)
