@@ -20,6 +20,7 @@ from citelake.operators.marts import author_table, knowledge_table, mesh_table
 from citelake.operators.staging import expose_staging, keyed_events, view_scopes, with_fields
 from citelake.plans.checks import QualityGate, check_table, check_views
 from citelake.plans.ingest import IN_ORDER
+from citelake.plans.parallel import run_together
 from citelake.sources.feed import UPDATES
 from citelake.sources.keyed import Batch
 from citelake.sources.scratch import scratch_scope
@@ -97,11 +98,20 @@ class _Build:
             table.replace(derive(current), clustered=not table.partition_by)
             self.check_table(model)
 
-    def merge_tables(self, changes: DataFrame) -> None:
-        winners = Batch(latest_versions(changes, self.options.strict_dates), "source_id")
+    def merge_loads(self, new_files: list[str]) -> None:
+        """Steps that write to no model run side by side; each write still waits for the checks before it."""
+        spark, tables = self.warehouse.spark, self.warehouse.built_tables()
+
+        def find_winners() -> Batch:
+            events = _deciding_events(self.warehouse, new_files)
+            return Batch(latest_versions(events, self.options.strict_dates), "source_id")
+
+        check_events = partial(self.check_events, stored_changes(self.warehouse, new_files))
+        _, winners = run_together(spark, check_events, find_winners)
+        affected = run_together(spark, *(partial(table.files_to_rewrite, winners) for table in tables.values()))
         articles = winners.rows.where(is_upsert())
-        for model, table in self.warehouse.built_tables().items():
-            table.apply(winners, self.published[model](articles) if model in self.published else articles)
+        for (model, table), files in zip(tables.items(), affected):
+            table.apply(winners, self.published[model](articles) if model in self.published else articles, files)
             self.check_table(model)
 
 
@@ -154,10 +164,10 @@ def update_warehouse(warehouse: Warehouse, options: BuildOptions = BuildOptions(
         built, merged = _Built(**last), set(last["loads"])
         new = [file for file in files if posixpath.dirname(file) not in merged]
         with _building(warehouse, options, built) as build:
-            build.check_events(stored_changes(warehouse, new) if new else None)
             if new:
-                build.merge_tables(_deciding_events(warehouse, new))
+                build.merge_loads(new)
             else:
+                build.check_events(None)
                 for model in warehouse.built_tables():
                     build.check_table(model)
     built.loads = sorted(loads)
