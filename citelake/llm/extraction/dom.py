@@ -95,6 +95,8 @@ class _Builder(HTMLParser):
             self._close(self._open[tag][-1])
         elif tag == "a":
             self._in_link = False
+        elif tag == "br":
+            self._pieces.append(" ")
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_depth:

@@ -46,6 +46,11 @@ def test_hand_written_layouts(model, page):
     assert extractor.extract(model, [page]) == [f"New bridge {FIRST} {SECOND}"]
 
 
+@pytest.mark.parametrize("line_break", ["<br>", "<br/>", "</br>"])
+def test_every_form_of_line_break_parts_words(line_break):
+    assert list(parse(f"<p>one{line_break}two</p>").texts.values()) == ["one two"]
+
+
 def test_held_out_layouts(model):
     forest = Forest(list(map(parse, invented_pages(300, seed=1))))
     true, kept = extractor.annotated_nodes(forest), forest.decode(model.logits(forest.features()))
