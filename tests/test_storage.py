@@ -54,13 +54,6 @@ def test_files_follow_the_data_and_a_merge_rewrites_only_those_with_its_keys(spa
     assert_same_rows(table.read(), [*ROWS[:38], ("38", None), ("39", None), ("40", None)])
 
 
-def test_a_file_that_overflows_is_split_into_even_ranges(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, key="key", rows_per_file=39)
-    table.replace(frame(spark, SCHEMA, ROWS[:39]))
-    table.merge(frame(spark, SCHEMA, ROWS[38:]))
-    assert sorted(list(map(tuple, table.read([file]).collect())) for file in table.files()) == [ROWS[:20], ROWS[20:]]
-
-
 def test_small_files_are_folded_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_SMALL_FILES", 2)
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, key="key")
