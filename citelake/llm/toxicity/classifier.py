@@ -108,20 +108,23 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _induce_lexicons(labelled: Snapshot, most_terms: int) -> dict[str, list[str]]:
-    """The terms that occur almost only in toxic documents, in several of them, and too often for chance."""
-    share = labelled.metrics["toxic"]
+def _induce_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
+    """All terms that occur almost only in toxic texts, in several of them, and too often for chance.
+
+    Copies are no further evidence, so each distinct text counts once, as toxic if any of its copies is.
+    """
+    distinct = Snapshot(labelled.groupBy("text").agg(F.max("label").alias("label")), toxic=F.avg("label"))
+    share = distinct.metrics["toxic"]
     if not share or share == 1:
         return {}
-    counts = labelled.rows.mapInArrow(_count_terms, "term string, clean long, toxic long, documents long").dropna()
+    counts = distinct.rows.mapInArrow(_count_terms, "term string, clean long, toxic long, documents long").dropna()
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     evidence = toxic * F.log(precision / share) + F.zeroifnull(clean * F.log((1 - precision) / (1 - share)))
     marked = totals.where((F.col("documents") > 1) & (precision >= (3 + share) / 4) & (evidence >= _MIN_EVIDENCE))
-    marked = marked.withColumn("evidence", evidence)
     lexicons: dict[str, list[str]] = {}
-    for row in marked.orderBy(F.desc("evidence"), "term").limit(most_terms).collect():
+    for row in sorted(marked.select("term", evidence.alias("evidence")).collect()):
         strength = "strong" if row.evidence >= 2 * _MIN_EVIDENCE else "weak"
         lexicons.setdefault(f"{strength} {'stems' if row.term.endswith('*') else 'words'}", []).append(row.term)
     return lexicons
@@ -178,11 +181,10 @@ def fit_toxicity(
     lexicons: Mapping[str, Sequence[str]] = SEED_LEXICONS,
     labelled_rows: int = 20_000,
     sample_rows: int = 15_000,
-    most_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn a model for ``docs`` from the votes on all of them and, if given, ``labels`` of (doc_id, toxic).
 
-    At most ``labelled_rows`` labels are used, and add at most ``most_terms`` terms to the ``lexicons``. The
+    At most ``labelled_rows`` labels are used, and add every term with enough evidence to the ``lexicons``. The
     classifier is trained on at most ``sample_rows`` documents. Null labels count as none, and a document with
     several is toxic if any says so. With no labels or no documents, the model rests on the given lexicons.
     """
@@ -193,7 +195,7 @@ def fit_toxicity(
         known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
         known = known.join(texts, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("label").alias("label"))
         known = Lookup(bounded_sample(known, labelled_rows, "doc_id").rows, "doc_id")
-        voters = Voters({**lexicons, **_induce_lexicons(Snapshot(known.join(texts), toxic=F.avg("label")), most_terms)})
+        voters = Voters({**lexicons, **_induce_lexicons(known.join(texts))})
         texts = known.join(texts, "left").fillna({"label": UNLABELLED})
         label_model = _fit_votes(voters, texts)
         sample = bounded_sample(texts, sample_rows, "doc_id", docs.count())

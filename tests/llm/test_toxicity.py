@@ -51,6 +51,34 @@ def test_labels_teach_words_that_no_lexicon_has(spark):
     assert kept(spark, model, [prose, f"{prose} Grrkzz, grrkyy"]) == [prose]
 
 
+def fitted(spark, rows):
+    """The model for rows of (doc_id, text, toxic)."""
+    labels = spark.createDataFrame([(n, toxic) for n, _, toxic in rows], "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+
+
+def test_copies_of_a_long_toxic_document_teach_no_more_than_one(spark):
+    rng = Random(2)
+
+    def text(length, insults):
+        return " ".join(words(rng, length) + [f"grrk{end}" for end in words(rng, insults)])
+
+    rows = [(n, text(30, 2 * (n % 6 == 0)), int(n % 6 == 0)) for n in range(400)]
+    long = text(5_000, 100)
+    once = fitted(spark, [*rows, (400, long, 1)])
+    copied = fitted(spark, [*rows, *((400 + n % 150, long, 1) for n in range(200))])
+    prose = text(30, 0)
+    assert kept(spark, copied, [prose, f"{prose} Grrkzz, grrkyy", long]) == [prose]
+    assert copied.voters.lexicons == once.voters.lexicons
+
+
+def test_every_term_with_enough_evidence_is_learned(spark):
+    rng, insults = Random(3), [f"grrk{n}" for n in range(6_000)]
+    rows = [(n, " ".join(words(rng, 30) + insults * (n < 8)), int(n < 8)) for n in range(100)]
+    learned = {term for terms in fitted(spark, rows).voters.lexicons.values() for term in terms}
+    assert len(learned.intersection(insults)) == len(insults)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table(sample_dir, "labels")}
     rows = queries.toxicity_scores(spark, sample_dir).collect()
