@@ -3,6 +3,7 @@
 After Abbas and others, "SemDeDup" (2023): spherical k-means cuts the sphere into cells, and only vectors of one
 cell are compared. Here each vector enters its few nearest cells, so that a pair on two sides of a border is still
 found. More cells have more borders, so how many a vector enters is calibrated for each table.
+Vectors of different lengths never link, so each length has its own cells and its own calibration.
 :func:`measure_recall` tells how many pairs are missed.
 """
 
@@ -36,16 +37,13 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors in double precision with length 1, padded with zeros or cut to ``width`` columns."""
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors with equally many components, as unit rows in double precision."""
     values, offsets = B.items_of(vectors)
     lengths = np.diff(offsets)
     values = values / np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]).astype(np.float64), lengths)
     values /= np.repeat(np.sqrt(B.sums_by(values * values, offsets)), lengths)
-    rows = np.zeros((len(lengths), width or lengths.max()))
-    kept = np.minimum(lengths, rows.shape[1])
-    rows[np.arange(rows.shape[1]) < kept[:, None]] = values[B.ranges(offsets[:-1], kept)]
-    return rows
+    return values.reshape(len(lengths), -1)
 
 
 def _are_close(threshold: float, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -104,10 +102,10 @@ def probes_for_recall(points: np.ndarray, centroids: np.ndarray, threshold: floa
 
 
 class _Cells:
-    """The fitted cells, and those centroids whose close surroundings hold half a block of vectors or more."""
+    """The cells for vectors of one length, and those centroids whose close surroundings hold half a block or more."""
 
     def __init__(self, sample: pa.Table, population: int, threshold: float, probes: int, recall: float) -> None:
-        points = _unit_rows(sample["payload"], int(np.median(np.diff(B.items_of(sample["payload"])[1]))))
+        points = _unit_rows(sample["payload"])
         # Small tables get cells of half a block; large ones balance assigning against comparing.
         cells = min(2 * probes * population / BLOCK_ROWS, probes * math.sqrt(population))
         cells = math.ceil(min(cells, len(points) / _POINTS_PER_CENTROID))
@@ -124,17 +122,30 @@ class _Cells:
         crowds = np.bincount(home[inside], minlength=len(self.centroids)) * population / len(points)
         self.crowded = np.flatnonzero(crowds >= BLOCK_ROWS / 2)
 
-    def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = _unit_rows(batch["payload"], self.centroids.shape[1])
-            cells = _nearest(points, self.centroids, self.probes)
-            clique = np.full(len(points), -1)
-            for cell in cells.T:
-                inside = np.einsum("ij,ij->i", points, self.centroids[cell]) >= self.core
-                clique = np.maximum(clique, np.where(inside & np.isin(cell, self.crowded), cell, -1))
-            clique[np.diff(B.items_of(batch["payload"])[1]) != self.centroids.shape[1]] = -1
-            groups = B.lists_from(cells.ravel(), np.arange(len(points) + 1) * self.probes)
-            yield batch.append_column("groups", groups).append_column("clique", pa.array(clique, mask=clique < 0))
+    def assign(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest cells, and the crowded cell in whose core it lies, or -1."""
+        points = _unit_rows(vectors)
+        cells = _nearest(points, self.centroids, self.probes)
+        clique = np.full(len(points), -1)
+        for cell in cells.T:
+            inside = np.einsum("ij,ij->i", points, self.centroids[cell]) >= self.core
+            clique = np.maximum(clique, np.where(inside & np.isin(cell, self.crowded), cell, -1))
+        return cells, clique
+
+
+def _place(fitted: dict[int, _Cells], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``groups`` and ``clique``, numbered apart for each length. A length without fitted cells is one group."""
+    for batch in batches:
+        widths = np.diff(B.items_of(batch["payload"])[1])
+        for width in np.unique(widths):
+            rows = batch.filter(widths == width)
+            if width in fitted:
+                cells, clique = fitted[width].assign(rows["payload"])
+            else:
+                cells, clique = np.zeros((len(rows), 1), np.int64), np.full(len(rows), -1)
+            groups = B.lists_from(width << 32 | cells.ravel(), np.arange(len(rows) + 1) * cells.shape[1])
+            cliques = pa.array(width << 32 | clique, mask=clique < 0)
+            yield rows.append_column("groups", groups).append_column("clique", cliques)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +168,9 @@ def semantic_duplicates(
 
     Two vectors link if they share one of their nearest cells and their cosine, in double precision, is
     ``threshold`` or more. ``component_id`` is the smallest id that links lead to, and that vector is ``kept``. The
-    cells are fitted on at most ``sample_rows`` vectors, an eighth of which bounds their number. Every vector enters
-    ``probes`` of them, or as many more as it takes to find the share ``recall`` of the pairs right at the threshold.
+    cells of each vector length are fitted on at most ``sample_rows`` vectors, an eighth of which bounds their number.
+    Every vector enters ``probes`` of them, or as many more as it takes to find the share ``recall`` of the pairs right
+    at the threshold. If the vectors of a length fit into one block, they are all compared.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do vectors of
     different lengths. Rows without an id are left out. Rows that share an id are taken to be copies and give one row.
@@ -169,12 +181,16 @@ def semantic_duplicates(
     digests = Snapshot(rows.mapInArrow(_digests, "node long, digest string"))
     copies = Copies(digests.rows)
     distinct = copies.representatives(rows.where(F.col("payload").isNotNull()))
-    population = distinct.count()
-    if not population:
+    populations = dict(distinct.groupBy(F.size("payload")).count().collect())
+    if not populations:
         return _report(copies.expand(distinct.selectExpr("node", "0L AS n_links", "node AS component_id")))
-    sample = bounded_sample(distinct, sample_rows, "node", population).rows.toArrow().sort_by("node")
-    cells = _Cells(sample, population, threshold, probes, recall)
-    placed = distinct.mapInArrow(cells.assign, f"{distinct.schema.toDDL()}, groups array<long>, clique long")
+    fitted = {}
+    for width, population in populations.items():
+        if population > BLOCK_ROWS:
+            with bounded_sample(distinct.where(F.size("payload") == width), sample_rows, "node", population) as sample:
+                fitted[width] = _Cells(sample.rows.toArrow().sort_by("node"), population, threshold, probes, recall)
+    schema = f"{distinct.schema.toDDL()}, groups array<long>, clique long"
+    placed = distinct.mapInArrow(partial(_place, fitted), schema)
     linked = link_groups(materialize(placed), partial(_are_close, threshold), F.lit(1 / BLOCK_ROWS))
     return _report(copies.expand(linked))
 

@@ -52,6 +52,20 @@ def test_recall_of_pairs_that_barely_reach_the_threshold(spark):
     assert 0.95 <= embeddings.measure_recall(rows, found) <= 1
 
 
+def test_long_vectors_link_among_shorter_ones_although_their_leading_parts_differ(spark):
+    rng = np.random.default_rng(3)
+    rows = list(enumerate(rng.normal(size=(2_000, 32)).tolist()))
+    for first, count, width in [(10_000, 700, 96), (20_000, 5, 128)]:
+        originals = rng.normal(size=(count, width)) * np.where(np.arange(width) < 32, 0.1, 1)
+        partners = originals * np.where(np.arange(width) < 32, -1, 1)
+        rows += enumerate(np.vstack([originals, partners]).tolist(), first)
+    found = embeddings.semantic_duplicates(vectors(spark, rows)).where("NOT kept").collect()
+    pairs = {(row.component_id, row.vec_id, row.n_links) for row in found}
+    common, rare = {(n, n + 700, 1) for n in range(10_000, 10_700)}, {(n, n + 5, 1) for n in range(20_000, 20_005)}
+    assert len(pairs & common) >= 0.95 * len(common)
+    assert pairs - common == rare
+
+
 @pytest.mark.parametrize(("cells", "width"), [(50, 64), (12_500, 64), (4_000, 384)])
 def test_recall_does_not_fall_with_more_cells(cells, width):
     rng = np.random.default_rng(2)
