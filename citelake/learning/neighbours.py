@@ -3,12 +3,18 @@
 Comparing all articles would be quadratic. Instead the articles are sorted several times by a weighted
 min-hash of their words, which puts similar ones close together, and each is compared with those around it.
 The sort cuts the work into equal parts however common a word or a text is.
+
+A fixed number of orderings finds less as the corpus grows. So a sample of articles is compared with all others,
+and orderings are added until the search comes close enough to that sample's true best neighbours.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +30,40 @@ _DRAWS_PER_ORDERING = 3
 # A block's similarities are summed over this many terms at a time, which bounds a task's memory.
 _TERMS_PER_STEP = 8192
 
+# About this many articles are compared with all others, to judge the search by.
+_SAMPLE_ROWS = 500
+
+# An exact comparison takes about this many articles from each side at a time.
+_TILE_ROWS = 640
+
+_PAIRS = "source_id string, neighbour_id string, similarity double"
 
-def similar_abstracts(citations: DataFrame, k: int = 5, orderings: int = 8, block: int = 256) -> DataFrame:
+
+def similar_abstracts(
+    citations: DataFrame, k: int = 5, orderings: int = 8, block: int = 256, floor: float = 0.8
+) -> DataFrame:
     """Up to ``k`` close neighbours of each article that has an abstract, each with its exact cosine.
 
-    More ``orderings``, or a larger ``block`` of articles compared together, find more of the very best ones.
+    The search starts with ``orderings`` orderings, cut into runs of ``block`` articles that are compared together.
+    The orderings are doubled until a sample shows that the similarities add up to the share ``floor`` of the best
+    possible. Once that would take as many comparisons as there are pairs, all pairs are compared instead.
     """
-    vectors = materialize(tfidf_vectors(citations.where(has_abstract())))
-    placed = vectors.join(_blocks(vectors, orderings, block), "source_id")
-    found = placed.groupBy("ordering", "block").applyInArrow(
-        lambda articles: _best_in_block(articles, k), "source_id string, neighbour_id string, similarity double"
-    )
-    pairs = found.groupBy("source_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
-    best = top_per_group(pairs, ["source_id"], [F.desc("similarity"), "neighbour_id"], k, "neighbour_rank")
-    return best.select("source_id", "neighbour_id", "neighbour_rank", "similarity")
+    if not (orderings > 0 and block > 0 and 0 <= floor <= 1):
+        raise ValueError("The orderings and the block must be positive, and the floor in [0, 1].")
+    vectors = Snapshot(tfidf_vectors(citations.where(has_abstract())))
+    found = Snapshot(_ranked(_search(vectors.rows, range(orderings), block, k), k))
+    if vectors.count <= block:
+        return found.rows
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "source_id"), vectors.count) < _SAMPLE_ROWS
+    with Snapshot(vectors.rows.where(drawn)) as sample, Snapshot(_exact(sample, vectors, k)) as best:
+        while not _reaches(floor, sample.rows, found.rows, best.rows):
+            with found:
+                if 2 * orderings * block >= vectors.count:
+                    return _exact(vectors, vectors, k)
+                more = _search(vectors.rows, range(orderings, 2 * orderings), block, k)
+                found = Snapshot(_ranked(more.unionByName(found.rows.drop("neighbour_rank")), k))
+            orderings *= 2
+    return found.rows
 
 
 def tfidf_vectors(articles: DataFrame) -> DataFrame:
@@ -62,28 +88,68 @@ def tfidf_vectors(articles: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(vectors: DataFrame, orderings: int, size: int) -> DataFrame:
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    pairs = found.groupBy("source_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(pairs, ["source_id"], [F.desc("similarity"), "neighbour_id"], k, "neighbour_rank")
+    return best.select("source_id", "neighbour_id", "neighbour_rank", "similarity")
+
+
+def _search(vectors: DataFrame, orderings: range, block: int, k: int) -> DataFrame:
+    """Each article's best ``k`` neighbours in its block of each of these orderings."""
+    placed = vectors.join(_blocks(vectors, orderings, block), "source_id")
+    return placed.groupBy("ordering", "block").applyInArrow(lambda articles: _best_in_block(articles, k), _PAIRS)
+
+
+def _exact(queries: Snapshot, vectors: Snapshot, k: int) -> DataFrame:
+    """The true best ``k`` neighbours of the ``queries``, from each block of them against each block of ``vectors``."""
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        ids = tile["source_id"]
+        found = _best_in_block(tile.take(pc.index_in(ids.unique(), ids)), k)
+        return found.filter(pc.is_in(found["source_id"], ids.filter(tile["is_query"]).combine_chunks()))
+
+    def dealt(table: Snapshot, own: str, facing: Snapshot, other: str) -> DataFrame:
+        blocks, facing_blocks = (side.count // _TILE_ROWS + 1 for side in (table, facing))
+        place = {own: F.pmod(F.xxhash64("source_id"), blocks), "is_query": F.lit(own == "query")}
+        return table.rows.withColumns(place | {other: F.explode(F.sequence(F.lit(0), F.lit(facing_blocks - 1)))})
+
+    tiles = dealt(queries, "query", vectors, "block").unionByName(dealt(vectors, "block", queries, "query"))
+    return _ranked(tiles.groupBy("query", "block").applyInArrow(best_in_tile, _PAIRS), k)
+
+
+def _reaches(floor: float, sample: DataFrame, found: DataFrame, best: DataFrame) -> bool:
+    """Whether the sample's similarities in ``found`` exceed ``floor`` of its ``best`` by three standard errors."""
+    ids = sample.select("source_id")
+    gained = found.join(F.broadcast(ids), "source_id").select("source_id", F.col("similarity").alias("lead"))
+    owed = best.select("source_id", -floor * F.col("similarity"))
+    totals = gained.union(owed).union(ids.withColumn("lead", F.lit(0.0))).groupBy("source_id").sum("lead")
+    leads = np.sort([round(lead, 9) for _, lead in totals.collect()])
+    return leads.mean() >= 3 * leads.std() / math.sqrt(len(leads))
+
+
+def _blocks(vectors: DataFrame, orderings: range, size: int) -> DataFrame:
     """(source_id, ordering, block), where a block is ``size`` articles that follow each other in an ordering."""
     draw = F.arrow_udf(lambda terms, weights: _draw_terms(terms, weights, orderings), "array<array<bigint>>")
     drawn = vectors.select("source_id", F.posexplode(draw("terms", "weights")).alias("ordering", "draws"))
+    drawn = drawn.withColumn("ordering", F.col("ordering") + orderings.start)
     draws = {f"draw_{n}": F.col("draws")[n] for n in range(_DRAWS_PER_ORDERING)}
     keyed = materialize(drawn.withColumns(draws | {"lot": F.xxhash64("source_id", "ordering")}).drop("draws"))
     ranked = scan_in_order(keyed, "ordering", [*draws, "lot", "source_id"], addend=F.lit(1))
     return ranked.select("source_id", "ordering", F.ceil(F.col("running") / size).alias("block"))
 
 
-def _draw_terms(terms: pa.Array, weights: pa.Array, orderings: int) -> pa.Array:
+def _draw_terms(terms: pa.Array, weights: pa.Array, orderings: range) -> pa.Array:
     """Draw terms from each vector in proportion to their squared weight, with the same luck for all vectors."""
     (values, rows), (strengths, _) = flattened(terms), flattened(weights)
     distinct, position = np.unique(values, return_inverse=True)
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    draws = np.empty((len(terms), orderings * _DRAWS_PER_ORDERING), np.int64)
+    draws = np.empty((len(terms), len(orderings) * _DRAWS_PER_ORDERING), np.int64)
     for draw in range(draws.shape[1]):
-        waits = -np.log(_uniform(distinct, draw))[position] / strengths**2
+        waits = -np.log(_uniform(distinct, orderings.start * _DRAWS_PER_ORDERING + draw))[position] / strengths**2
         first = waits == np.minimum.reduceat(waits, starts)[rows]
         draws[rows[first], draw] = values[first]
     per_ordering = pa.FixedSizeListArray.from_arrays(draws.ravel(), _DRAWS_PER_ORDERING)
-    return pa.FixedSizeListArray.from_arrays(per_ordering, orderings).cast(pa.list_(pa.list_(pa.int64())))
+    return pa.FixedSizeListArray.from_arrays(per_ordering, len(orderings)).cast(pa.list_(pa.list_(pa.int64())))
 
 
 def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:

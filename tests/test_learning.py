@@ -146,6 +146,26 @@ def test_similar_abstracts_are_found_when_a_block_is_a_small_part_of_the_corpus(
     assert share_of_best_similarity(rows, with_abstract(sample_dir)) >= 0.8
 
 
+def loosely_related_articles():
+    """Abstracts of made-up words without any topics, whose best neighbours a few orderings rarely bring together."""
+    rng = np.random.default_rng(0)
+    texts = (" ".join(f"w{word}" for word in rng.integers(2_000, size=30)) for _ in range(700))
+    return [article_row(str(n), title=None, abstract_text=text) for n, text in enumerate(texts)]
+
+
+def test_orderings_are_added_until_similar_abstracts_reach_the_floor(spark):
+    articles = loosely_related_articles()
+    rows = neighbours.similar_abstracts(table_frame(spark, "stored_citations", articles), block=3).collect()
+    assert 0.8 <= share_of_best_similarity(rows, articles) < 0.99
+
+
+def test_similar_abstracts_are_exact_once_more_orderings_would_cost_as_much(spark):
+    articles = loosely_related_articles()
+    citations = table_frame(spark, "stored_citations", articles)
+    rows = neighbours.similar_abstracts(citations, orderings=1, block=350, floor=1).collect()
+    assert share_of_best_similarity(rows, articles) == pytest.approx(1)
+
+
 @runs(predictions.disambiguate_authors)
 def test_every_named_entry_is_some_person(result, data_dir):
     expected = [
