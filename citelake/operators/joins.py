@@ -86,6 +86,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner
     return joined.drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, so that neither is gathered in one process.
+
+    Spark sizes a side by the compressed files that it comes from. That is far too low for arrays and for rows
+    that ``explode`` multiplies, where a few megabytes of files can stand for gigabytes of rows.
+    """
+    return rows.hint("merge")
+
+
 class Lookup(Snapshot):
     """A stored table with few rows per ``key``, whose size in memory is measured while it is written."""
 

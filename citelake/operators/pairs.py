@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.operators.joins import join_lookup, join_salted
+from citelake.operators.joins import join_lookup, join_salted, never_broadcast
 from citelake.operators.ranking import top_per_group
 from citelake.sources.scratch import Snapshot, materialize
 
@@ -106,7 +106,7 @@ def pairs_in_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     sizes = rows.groupBy(group).count().where("count > 1")
     tile_counts = sizes.select(group, F.ceil(F.col("count") / TILE).alias("tiles"))
     tiled = (
-        join_lookup(rows, tile_counts, group)
+        join_lookup(rows, never_broadcast(tile_counts), group)
         .groupBy(group, "tiles", F.pmod(F.xxhash64(member), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
@@ -123,6 +123,6 @@ def _pairs_across_tiles(tiles: DataFrame, group: str) -> DataFrame:
     lower = tiles.select(group, F.col("tile").alias("other"), F.col("members").alias("others"))
     # A pair of tiles is few bytes and much work, so the task count is fixed rather than sized by bytes.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    units = join_lookup(upper, lower, group, "other").repartition(tasks, group, "tile", "other")
+    units = join_lookup(upper, never_broadcast(lower), group, "other").repartition(tasks, group, "tile", "other")
     both = units.withColumn("x", F.explode("members")).withColumn("y", F.explode("others"))
     return both.select(group, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.operators.joins import join_lookup, join_salted
+from citelake.operators.joins import Lookup, join_salted, never_broadcast
 from citelake.operators.pairs import pairs_in_groups
 from citelake.sources.scratch import Snapshot, materialize
 
@@ -38,7 +38,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     for side in ("a", "b"):
         members = encoded.rows.select(F.col("items").cast("string").alias("key"), F.col("id").alias(side))
         keyed = similar.withColumn("key", F.col(f"{side}.items").cast("string")).drop(side)
-        similar = join_salted(members, keyed, "key").drop("key")
+        similar = join_salted(members, never_broadcast(keyed), "key").drop("key")
     return equal.unionByName(similar).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "similarity"
     )
@@ -48,8 +48,8 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     """The sets as sorted arrays of numbers that rise with an item's frequency."""
     entries = sets.select("id", F.explode("items").alias("item"))
     frequencies = entries.groupBy("item").count().orderBy("count", "item")
-    numbers = materialize(frequencies.select("item", F.monotonically_increasing_id().alias("number")))
-    numbered = join_lookup(entries, numbers, "item")
+    numbers = Lookup(frequencies.select("item", F.monotonically_increasing_id().alias("number")), "item")
+    numbered = numbers.join(entries if numbers.is_small else never_broadcast(entries), skewed=True)
     return numbered.groupBy("id").agg(F.sort_array(F.collect_list("number")).alias("items"))
 
 

@@ -1,5 +1,6 @@
 """The skew-proof building blocks, on input that forces their splitting paths, against brute force."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from citelake.operators import graphs, joins, pairs, similar_sets
 from citelake.operators.communities import communities
 from citelake.operators.ranking import scan_in_order
+from citelake.sources.scratch import Snapshot, materialize
 from tests.support import plain
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
@@ -33,6 +35,19 @@ def tiny_tiles(monkeypatch):
     monkeypatch.setattr(pairs, "TILE", 4)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plans of all tables that the test stores."""
+    plans, store = [], Snapshot.__init__
+
+    def recording(self, rows, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        store(self, rows, **metrics)
+
+    monkeypatch.setattr(Snapshot, "__init__", recording)
+    return plans
+
+
 def groups_of(rows):
     groups = defaultdict(list)
     for member, label in rows.collect():
@@ -131,6 +146,22 @@ def test_similar_sets_equal_comparing_all_pairs(spark, tiny_tiles, monkeypatch,
     assert_same_rows(similar_sets.similar_sets(rows, threshold, min_size), expected)
 
 
+def test_pairing_broadcasts_nothing_when_a_small_file_unfolds_into_many_rows(spark, tiny_tiles, stored_plans):
+    lists = materialize(spark.range(6).withColumn("groups", F.sequence(F.lit(1), F.lit(500))))
+    found = materialize(pairs.pairs_in_groups(lists.select("id", F.explode("groups").alias("group")), "group", "id"))
+    assert_same_rows(found, [(group, a, b) for group in range(1, 501) for a, b in combinations(range(6), 2)])
+    assert not any("Broadcast" in plan for plan in stored_plans)
+
+
+@pytest.mark.parametrize("broadcast_bytes, keys", [(0, set()), (joins.MAX_BROADCAST_BYTES, {"item"})])
+def test_similar_sets_broadcast_only_a_small_vocabulary(spark, monkeypatch, stored_plans, broadcast_bytes, keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = frame(spark, "id int, items array<int>", [(1, [1, 2, 3]), (2, [1, 2, 3]), (3, [1, 2, 3, 4]), (4, [4, 5, 6])])
+    found = materialize(similar_sets.similar_sets(materialize(rows), Fraction(3, 5), 3))
+    assert_same_rows(found, [(1, 2, 3, 1.0), (1, 3, 3, 0.75), (2, 3, 3, 0.75)])
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(stored_plans))) == keys
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
 def test_components_of_a_chain_a_star_a_cycle_and_a_loop(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
