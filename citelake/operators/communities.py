@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import fixed_point
-from citelake.operators.joins import Lookup, join_lookup
+from citelake.operators.joins import Lookup, join_lookup, never_broadcast
 from citelake.sources.scratch import Snapshot, materialize, self_cleaning
 
+# Rows are few up to this share of all memberships, and up to this number, which bounds their broadcast.
+FEW_SHARE = 1 / 4
+FEW_ROWS = 500_000
+
 
 @self_cleaning
 def communities(memberships: DataFrame) -> DataFrame:
@@ -24,48 +28,126 @@ def communities(memberships: DataFrame) -> DataFrame:
 
     Wishes that would undo each other are not granted in the same pass. Every pass thus raises the total backing,
     and the passes end, always, when nobody wishes to move.
+
+    A pass in which few move shuffles and writes only what their moves affect. A member may be in any number of
+    groups; the members of one group are counted in one task.
     """
     memberships = materialize(memberships)
     by_activity = memberships.groupBy("member").count().orderBy("count", "member")
-    first = Lookup(by_activity.select("member", F.monotonically_increasing_id().alias("label")), "member")
-    state = Snapshot(first.join(memberships, skewed=True))
+    numbers = materialize(by_activity.select("member", F.monotonically_increasing_id().alias("number")))
+    numbered = join_lookup(memberships, never_broadcast(numbers), "member")
+    network = _Network(numbered.select("group", F.col("number").alias("member"), F.col("number").alias("label")))
     while True:
-        with ExitStack() as step:
-            volumes = step.enter_context(Lookup(state.rows.groupBy("label").agg(F.count("*").alias("volume")), "label"))
-            counts = volumes.join(state.rows, skewed=True).groupBy("group", "label", "volume").count()
-            leading = F.max(F.struct("count", "label", "volume")).alias("leading")
-            groups = counts.groupBy("group").agg(leading, F.sum("count").alias("size"))
-            placed = join_lookup(state.rows, join_lookup(counts, groups, "group"), "group", "label")
-            placed = step.enter_context(Snapshot(placed)).rows
-            wishes = step.enter_context(Lookup(_wishes(placed, state.count), "member"))
+        with Lookup(network.wishes(), "member") as wishes:
             if not wishes.count:
-                return state.rows.select("member", "label").distinct()
-            granted = wishes.rows.join(_waiting(wishes.join(placed, skewed=True)), "member", "left_anti")
-            moved = join_lookup(step.enter_context(state).rows, granted, "member", how="left")
-            state = Snapshot(moved.select("group", "member", F.coalesce("wish", "label").alias("label")))
+                labels = network.seats.select(F.col("member").alias("number"), "label").distinct()
+                return labels.join(never_broadcast(numbers), "number").select("member", "label")
+            with Lookup(_granted(wishes.join(network.seats, skewed=True)), "member", reach=F.sum("reach")) as granted:
+                network.move(granted, granted.metrics["reach"])
+
+
+class _Network:
+    """The ``seats`` that labelled members have in their groups, and the offers that beat a member's own label.
+
+    The seats are a stored table, and a small patch that replaces the groups which have changed since.
+    """
+
+    def __init__(self, labelled: DataFrame) -> None:
+        self._rebuild(labelled)
+
+    def wishes(self) -> DataFrame:
+        """(member, wish) for those whom another label would suit better than their own."""
+        seats, options, joinable = self.seats, self._options.rows, never_broadcast
+        if self._are_few(self._options.count):
+            in_question = options.select(F.explode(F.array("label", "offer")).alias("label"))
+            seats, joinable = seats.join(F.broadcast(in_question), "label", "left_semi"), F.broadcast
+        volumes = seats.groupBy("label").count()
+        for side in ("label", "offer"):
+            options = join_lookup(options, joinable(volumes.toDF(side, f"{side}_volume")), side)
+        degree = F.col("degree")
+        by_chance = fixed_point(degree * (F.col("offer_volume") - F.col("label_volume") + degree) / self._base.count)
+        better = options.withColumn("gain", F.col("advantage") - by_chance).where("gain > 0")
+        return better.groupBy("member").agg(F.max(F.struct("gain", "offer"))["offer"].alias("wish"))
+
+    def move(self, granted: Lookup, reach: int) -> None:
+        """Give the members in ``granted``, whose groups have ``reach`` seats in all, the label that they wish for."""
+        with self._options, self._patch or nullcontext():
+            if self._are_few(reach + (self._patch.count if self._patch else 0)):
+                self._revise(granted)
+            else:
+                with self._base:
+                    self._rebuild(_relabelled(self.seats, granted))
+
+    def _are_few(self, rows: int) -> bool:
+        return rows <= min(self._base.count * FEW_SHARE, FEW_ROWS)
+
+    def _rebuild(self, labelled: DataFrame) -> None:
+        self._base, self._patch = Snapshot(_seats(labelled)), None
+        self.seats = self._base.rows
+        self._options = Snapshot(_options(self.seats))
 
+    def _revise(self, granted: Lookup) -> None:
+        touched = granted.join(self._base.rows, "left_semi")
+        patch = _seats(_relabelled(_by_group(self.seats, touched, "left_semi"), granted)).withColumn("new", F.lit(True))
+        if self._patch:
+            patch = patch.unionByName(_by_group(self._patch.rows, touched, "left_anti").withColumn("new", F.lit(False)))
+        self._patch = Snapshot(patch)
+        patch = self._patch.rows
+        self.seats = _by_group(self._base.rows, patch, "left_anti").unionByName(patch.drop("new"))
+        affected = F.broadcast(patch.where("new").select("member"))
+        kept = self._options.rows.join(affected, "member", "left_anti")
+        self._options = Snapshot(kept.unionByName(_options(self.seats.join(affected, "member", "left_semi"))))
 
-def _wishes(placed: DataFrame, total: int) -> DataFrame:
-    """(member, wish) for those whom another label would suit better than their own."""
+
+def _by_group(seats: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    groups = F.broadcast(few.select(F.col("group").alias("listed")))
+    return seats.join(groups, F.col("group").eqNullSafe(F.col("listed")), how)
+
+
+def _relabelled(seats: DataFrame, granted: Lookup) -> DataFrame:
+    moved = granted.join(seats.select("group", "member", "label"), "left", skewed=True)
+    return moved.select("group", "member", F.coalesce("wish", "label").alias("label"))
+
+
+def _seats(labelled: DataFrame) -> DataFrame:
+    """Each row with its group's ``size`` and ``leading`` label, and the ``count`` of its own label there."""
+    group = Window.partitionBy("group")
+    return (
+        labelled.withColumn("size", F.count("*").over(group))
+        .withColumn("count", F.count("*").over(Window.partitionBy("group", "label")))
+        .withColumn("leading", F.max(F.struct("count", "label")).over(group))
+    )
+
+
+def _options(seats: DataFrame) -> DataFrame:
+    """The offers that are better backed than a member's own label, which depends on that member's groups alone."""
+    seats = seats.dropna(subset="group")
     tie = fixed_point(1 / F.greatest(F.col("size") - 1, F.lit(1)))
-    offer = F.when(F.col("leading.label") != F.col("label"), F.col("leading").dropFields("count")).alias("offer")
-    offers = placed.groupBy("member", offer).agg(F.sum(tie * F.col("leading.count")).alias("backing")).dropna()
-    members = placed.groupBy("member", "volume").agg(
+    offered = seats.withColumn("offer", F.col("leading.label")).where("offer != label")
+    offers = offered.groupBy("member", "offer").agg(F.sum(tie * F.col("leading.count")).alias("backing"))
+    members = seats.groupBy("member", "label").agg(
         F.sum(tie * (F.col("count") - 1)).alias("own"), F.count("*").alias("degree")
     )
-    degree, advantage = F.col("degree"), F.col("backing") - F.col("own")
-    by_chance = fixed_point(degree * (F.col("offer.volume") - F.col("volume") + degree) / total)
-    weighed = join_lookup(offers, members, "member").withColumn("gain", advantage - by_chance)
-    better = weighed.where((advantage > 0) & (F.col("gain") > 0))
-    return better.groupBy("member").agg(F.max(F.struct("gain", "offer.label"))["label"].alias("wish"))
+    weighed = join_lookup(offers, never_broadcast(members), "member")
+    advantage = (F.col("backing") - F.col("own")).alias("advantage")
+    return weighed.select("member", "label", "degree", "offer", advantage).where("advantage > 0")
+
 
+def _granted(movers: DataFrame) -> DataFrame:
+    """(member, wish, reach), with a null wish for those who wait. ``reach`` sums to the seats of all their groups.
 
-def _waiting(movers: DataFrame) -> DataFrame:
-    """Where some would take a group's offer while others give that label up, those bound for the lower label wait."""
-    offer = F.col("leading.label")
+    Where some would take a group's offer while others give that label up, those bound for the lower label wait.
+    """
+    group, offer = Window.partitionBy("group"), F.col("leading.label")
     joins, leaves = F.col("wish") == offer, F.col("label") == offer
-    groups = movers.groupBy("group").agg(
-        F.bool_or(joins).alias("joined"), F.bool_or(leaves & (F.col("wish") > offer)).alias("outbid")
+    seen = movers.select(
+        "*",
+        F.bool_or(joins & F.col("group").isNotNull()).over(group).alias("joined"),
+        F.bool_or(leaves & (F.col("wish") > offer)).over(group).alias("outbid"),
+        F.min("member").over(group).alias("first"),
+    )
+    waits = F.col("joined") & F.when(F.col("outbid"), joins).otherwise(leaves)
+    return seen.groupBy("member").agg(
+        F.when(~F.bool_or(waits), F.max("wish")).alias("wish"),
+        F.sum(F.when(F.col("member") == F.col("first"), F.col("size"))).alias("reach"),
     )
-    contested = join_lookup(movers, groups.where("joined"), "group")
-    return contested.where(F.when(F.col("outbid"), joins).otherwise(leaves)).select("member")

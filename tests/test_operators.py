@@ -201,6 +201,24 @@ def test_communities_settle_where_no_offer_beats_a_members_own_label(spark):
             assert support - backing[own] <= max(by_chance, 0)
 
 
+def test_settled_groups_are_not_stored_again_while_others_still_move(spark, monkeypatch):
+    rng = Random(0)
+    restless = [(n, member) for n in range(12) for member in rng.sample(range(12), rng.choice([2, 3]))]
+    data = restless + [(n, n) for n in range(100, 500)] + [(None, 0), (None, 1), (None, 50), (0, None), restless[0]]
+    rows = frame(spark, "group int, member int", data)
+    sizes, store = [], Snapshot.__init__
+
+    def recording(self, table, **metrics):
+        store(self, table, **metrics)
+        sizes.append(self.count)
+
+    monkeypatch.setattr(Snapshot, "__init__", recording)
+    patched = communities(rows)
+    assert sum(sizes) < 5 * len(data)
+    monkeypatch.setattr("citelake.operators.communities.FEW_ROWS", 0)
+    assert groups_of(patched) == groups_of(communities(rows))
+
+
 @pytest.mark.parametrize("size", [22, 60])
 def test_long_unrelated_sets_are_rarely_candidates(spark, size):
     rng = Random(size)
