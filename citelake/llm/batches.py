@@ -11,18 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from citelake.session import limit_arrow_batches as limit_arrow_batches
 
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark hand workers a few slices at a time rather than 64 MB, unless the session sets a size of its own."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(4_000_000))
+SLICE_BYTES = 2 << 20
 
 
 def release_memory() -> None:

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citelake.functions.identifiers import canonical_json
+from citelake.session import limit_arrow_batches
 from citelake.sources import xml
 from citelake.sources.xml import UnreadableFile, XmlOptions
 
@@ -28,7 +29,7 @@ RowsOfFile = Callable[[bytes], Iterator[tuple]]
 
 # A task hands its rows back whenever it holds this many of them, or this many characters.
 _BATCH_ROWS = 10_000
-_BATCH_CHARS = 16 << 20
+_BATCH_CHARS = 1 << 20
 
 
 def shred_xml(files: DataFrame, options: XmlOptions = XmlOptions()) -> DataFrame:
@@ -92,6 +93,7 @@ def reading_files() -> Iterator[None]:
 
 
 def _expand_files(files: DataFrame, rows_of_file: RowsOfFile, columns: str) -> DataFrame:
+    limit_arrow_batches(files.sparkSession)
     copied = files.drop("content").schema
     added = StructType.fromDDL(columns)
     task = partial(_expand_batches, rows_of_file, to_arrow_schema(added))

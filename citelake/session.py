@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(app_name: str = "citelake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that splits skewed joins; ``settings`` add to or override the defaults."""
@@ -27,6 +29,12 @@ def build_session(app_name: str = "citelake", settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand workers 4 MB at a time rather than 64 MB, unless the session sets a size of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4_000_000))
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the tuning ``settings`` that the session leaves unset, for the duration of the block."""

@@ -7,7 +7,9 @@ import tracemalloc
 import pytest
 from pyspark.errors import PythonException
 
+from citelake.analytics.files import articles_per_year
 from citelake.functions.identifiers import canonical_json
+from citelake.operators import shred
 from citelake.operators.shred import shred_xml, validate_files
 from citelake.operators.staging import keyed_events, raw_records, stage
 from citelake.sources.xml import UnreadableFile, XmlOptions, read_records, to_document
@@ -151,6 +153,30 @@ def test_memory_does_not_grow_with_the_file():
         tracemalloc.stop()
 
 
+def refuse_large_batches(monkeypatch):
+    """Fail a task that receives over 6 MB of files, or hands back over 2 MB of rows, at a time."""
+    expand = shred._expand_batches
+
+    def at_most(limit, batches):
+        for batch in batches:
+            if batch.nbytes > limit:
+                raise ValueError(f"A batch holds {batch.nbytes} bytes")
+            yield batch
+
+    def guarded(rows_of_file, added, batches):
+        return at_most(2_000_000, expand(rows_of_file, added, at_most(6_000_000, batches)))
+
+    monkeypatch.setattr(shred, "_expand_batches", guarded)
+
+
+def test_a_worker_receives_a_few_files_at_a_time(spark, monkeypatch):
+    refuse_large_batches(monkeypatch)
+    padded = (f"<Set>{citation_xml(str(n))}{' ' * 500_000}</Set>".encode() for n in range(20))
+    rows = [("baseline", f"{n}.xml.gz", gzip.compress(text, compresslevel=0)) for n, text in enumerate(padded)]
+    files = frame(spark.newSession(), f"feed string, {FILES}", rows)
+    assert_same_rows(articles_per_year(files.coalesce(1)), [(2020, 20)])
+
+
 def test_positions_run_on_across_output_batches(spark):
     files = frame(spark, FILES, [("a", packed(*[delete_xml("1")] * 12_000)), ("b", packed(citation_xml("1")))])
     positions = shred_xml(files.coalesce(1)).select("file_name", "record_index")
