@@ -177,6 +177,13 @@ def test_a_worker_receives_a_few_files_at_a_time(spark, monkeypatch):
     assert_same_rows(articles_per_year(files.coalesce(1)), [(2020, 20)])
 
 
+def test_a_worker_hands_back_a_few_documents_at_a_time(spark, monkeypatch):
+    refuse_large_batches(monkeypatch)
+    content = packed(*(citation_xml(str(n), "x" * 50_000) for n in range(100)))
+    expected = [("a", n, "citation", canonical_json(document)) for n, document in enumerate(documents(content))]
+    assert_same_rows(shred_xml(frame(spark, FILES, [("a", content)])), expected)
+
+
 def test_positions_run_on_across_output_batches(spark):
     files = frame(spark, FILES, [("a", packed(*[delete_xml("1")] * 12_000)), ("b", packed(citation_xml("1")))])
     positions = shred_xml(files.coalesce(1)).select("file_name", "record_index")
