@@ -2,6 +2,7 @@
 
 Spark's own XML source takes one record name per read, gives no record order and scrambles mixed content, so
 each task parses its files with the standard library. Every column but ``content`` is copied to the output.
+A file reaches its task's Python worker in pieces, so the worker's memory does not depend on the file's size.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,20 +29,31 @@ from citelake.session import limit_arrow_batches
 from citelake.sources import xml
 from citelake.sources.xml import UnreadableFile, XmlOptions
 
-RowsOfFile = Callable[[bytes], Iterator[tuple]]
+RowsOfFile = Callable[[xml.Content], Iterator[tuple]]
+
+_PIECE_BYTES = 1 << 18
 
 # A task hands its rows back whenever it holds this many of them, or this many characters.
 _BATCH_ROWS = 10_000
 _BATCH_CHARS = 1 << 20
 
 
+class _Piece(NamedTuple):
+    """Some bytes of the file that begins at ``row`` of a batch, whose other columns are ``copied``."""
+
+    batch_number: int
+    copied: pa.RecordBatch
+    row: int
+    data: bytes | None
+
+
 def shred_xml(files: DataFrame, options: XmlOptions = XmlOptions()) -> DataFrame:
     """One row per record, with its position in the file, its type and its document as canonical JSON.
 
     An empty file gives no rows. An unreadable one fails the job with an error that names it.
     """
 
-    def documents(content: bytes) -> Iterator[tuple]:
+    def documents(content: xml.Content) -> Iterator[tuple]:
         for index, record in enumerate(xml.read_records(content, options)):
             document = xml.to_document(record, options)
             yield index, document["_record_type"], canonical_json(document)
@@ -49,7 +64,7 @@ def shred_xml(files: DataFrame, options: XmlOptions = XmlOptions()) -> DataFrame
 def flatten_markup(files: DataFrame, options: XmlOptions = XmlOptions()) -> DataFrame:
     """One row per title, abstract section and affiliation: its plain text and how many tags were dropped."""
 
-    def passages(content: bytes) -> Iterator[tuple]:
+    def passages(content: xml.Content) -> Iterator[tuple]:
         for index, record in enumerate(xml.read_records(content, options)):
             for position, element in enumerate(xml.prose_elements(record, options), 1):
                 inline_tags = len(element.findall(".//*")) if len(element) else 0
@@ -65,7 +80,7 @@ def validate_files(files: DataFrame, options: XmlOptions = XmlOptions()) -> Data
     A file is rejected, with a ``reason``, exactly if it is missing or ``shred_xml`` would fail on it.
     """
 
-    def verdict(content: bytes | None) -> Iterator[tuple]:
+    def verdict(content: xml.Content | None) -> Iterator[tuple]:
         if content is None:
             yield "rejected", None, None, "nothing was received"
             return
@@ -97,15 +112,28 @@ def _expand_files(files: DataFrame, rows_of_file: RowsOfFile, columns: str) -> D
     copied = files.drop("content").schema
     added = StructType.fromDDL(columns)
     task = partial(_expand_batches, rows_of_file, to_arrow_schema(added))
-    return files.select(*copied.names, F.col("content")).mapInArrow(task, StructType([*copied, *added]))
+    pieces = files.select(*copied.names, F.explode(_cut(F.col("content"))).alias("content"))
+    return pieces.mapInArrow(task, StructType([*copied, *added]))
+
+
+def _cut(content: Column) -> Column:
+    """A file's pieces in order, as (is_first, data). An empty or a missing file has one piece."""
+
+    def pieces(whole: Column) -> Column:
+        def piece(start: Column) -> Column:
+            return F.struct((start == 1).alias("is_first"), F.substring(whole, start, _PIECE_BYTES).alias("data"))
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(_PIECE_BYTES)), piece)
+
+    # Bound to a variable, the file is copied out of its row once, rather than once for every piece.
+    return F.transform(F.array(content), pieces)[0]
 
 
 def _expand_batches(
     rows_of_file: RowsOfFile, added: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        copied = batch.drop_columns("content")
-        for rows in _bounded_groups(_numbered_rows(rows_of_file, batch)):
+    for (_, copied), pieces in groupby(_pieces(batches), attrgetter("batch_number", "copied")):
+        for rows in _bounded_groups(_numbered_rows(rows_of_file, copied, pieces)):
             file_numbers, *values = zip(*rows)
             arrays = [pa.array(column, field.type) for column, field in zip(values, added)]
             yield pa.record_batch(
@@ -113,10 +141,23 @@ def _expand_batches(
             )
 
 
-def _numbered_rows(rows_of_file: RowsOfFile, files: pa.RecordBatch) -> Iterator[tuple]:
-    for number, content in enumerate(files["content"]):
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+    """Nothing is shuffled after the cut, so the pieces of a file follow each other, within and across batches."""
+    for batch_number, batch in enumerate(batches):
+        copied = batch.drop_columns("content")
+        for row, (is_first, data) in enumerate(zip(*batch["content"].flatten())):
+            if is_first.as_py():
+                file = batch_number, copied, row
+            yield _Piece(*file, data.as_py())
+
+
+def _numbered_rows(rows_of_file: RowsOfFile, files: pa.RecordBatch, pieces: Iterator[_Piece]) -> Iterator[tuple]:
+    for number, own in groupby(pieces, attrgetter("row")):
+        data = map(attrgetter("data"), own)
+        first = next(data)
+        content = None if first is None else chain([first], data)
         try:
-            yield from ((number, *row) for row in rows_of_file(content.as_py()))
+            yield from ((number, *row) for row in rows_of_file(content))
         except UnreadableFile as error:
             raise UnreadableFile(f"Cannot read {files['file_name'][number]}: {error}") from error
 

@@ -184,6 +184,37 @@ def test_a_worker_hands_back_a_few_documents_at_a_time(spark, monkeypatch):
     assert_same_rows(shred_xml(frame(spark, FILES, [("a", content)])), expected)
 
 
+def test_a_worker_receives_a_large_file_a_few_pieces_at_a_time(spark, monkeypatch):
+    refuse_large_batches(monkeypatch)
+    text = gzip.decompress(packed(*(citation_xml(str(n), "x" * 50_000) for n in range(250))))
+    content = gzip.compress(text, compresslevel=0)
+    expected = [("a", n, "citation", canonical_json(document)) for n, document in enumerate(documents(content))]
+    assert_same_rows(shred_xml(frame(spark.newSession(), FILES, [("a", content)])), expected)
+
+
+@pytest.mark.parametrize("piece_bytes, batch_rows", [(1, 50), (64, 1), (100, 3)])
+def test_pieces_join_into_their_own_files(spark, monkeypatch, piece_bytes, batch_rows):
+    monkeypatch.setattr(shred, "_PIECE_BYTES", piece_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    two = packed(citation_xml("1"), delete_xml("2"))
+    japanese = citation_with("<A>医</A>", "<?xml version='1.0' encoding='Shift_JIS'?>", "sjis")
+    sound = [("a", two), ("a", two), ("b", b""), ("c", None), (None, japanese)]
+    expected = [
+        (name, n, document["_record_type"], canonical_json(document))
+        for name, content in sound
+        for n, document in enumerate(documents(content or b""))
+    ]
+    assert_same_rows(shred_xml(frame(session, FILES, sound).coalesce(1)), expected)
+
+    files = frame(session, FILES, [("given up at its first bytes", b"<Set/>" * 100), *sound]).coalesce(1)
+    verdicts = [("a", "ok", 1), ("a", "ok", 1), ("b", "empty", 0), ("c", "rejected", None), (None, "ok", 1)]
+    assert_same_rows(
+        validate_files(files).select("file_name", "status", "citation_records"),
+        [("given up at its first bytes", "rejected", None), *verdicts],
+    )
+
+
 def test_positions_run_on_across_output_batches(spark):
     files = frame(spark, FILES, [("a", packed(*[delete_xml("1")] * 12_000)), ("b", packed(citation_xml("1")))])
     positions = shred_xml(files.coalesce(1)).select("file_name", "record_index")
