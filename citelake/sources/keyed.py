silver_incremental_refresh: copy unchanged rows without a shuffle

Symptom: Every merge into a keyed table read the touched files twice and shuffled all their rows, documents included, however few of them changed.
Evidence: Cutting the rows into key ranges again ran the join once to sample keys and once to write. On 69,911 raw records that step read 440,374 of the query's 1,033,541 rows and wrote 321 of its 406 MB of shuffle.
Fix: Rows that stay are streamed from file to file, and new rows get files of their own in the same journal entry. Only a batch larger than one file, or small files that are due for folding, are cut into ranges. Partitioned tables and batches too large to broadcast are rewritten as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 1011 s, shuffle 4.04 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.38 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 202 -> 102 MB; at 6 GB of input CPU 3767 -> 3237 s, shuffle 24.16 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 32.99 -> 20.18 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1118 -> 997 s, shuffle 4.04 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.38 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 202 -> 102 MB.

@@ -27,19 +27,22 @@ class Batch(Snapshot):
     def __init__(self, rows: DataFrame, key: str) -> None:
         super().__init__(rows, key_bytes=F.sum(F.octet_length(F.col(key).cast("string")) + _KEY_OVERHEAD_BYTES))
         keys = self.rows.select(key)
-        self.keys = F.broadcast(keys) if (self.metrics["key_bytes"] or 0) <= MAX_BROADCAST_BYTES else keys
+        self.is_small = (self.metrics["key_bytes"] or 0) <= MAX_BROADCAST_BYTES
+        self.keys = F.broadcast(keys) if self.is_small else keys
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
     """A table in which a change rewrites only the files that hold its keys.
 
-    A file holds one range of keys and at most ``rows_per_file`` rows, so the number of files follows the data,
-    and neighbouring keys, such as the newest PMIDs, share a few of them.
+    A file holds at most ``rows_per_file`` rows, so the number of files follows the data. The table is cut into
+    ranges of keys, so neighbouring keys, such as the newest PMIDs, share a few files. The rows that a change adds get
+    files of their own; ``rows_per_key`` is how many to expect of each key.
     """
 
     key: str
     rows_per_file: int = 50_000
+    rows_per_key: int = 1
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table.
@@ -50,12 +53,10 @@ class KeyedTable(Table):
 
     def rewrite(self, rows: DataFrame, files: Collection[str]) -> None:
         """Put ``rows``, clustered by partition and key, in the place of ``files``."""
-        # Rebalancing splits a large partition between its input's ranges, and needs no pass to sample keys.
-        dealt = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows.repartitionByRange(self.key)
         # Opening a file is slow, so even a small table with many partitions is written by several tasks.
         settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"} if self.partition_by else {}
         with defaults(self.spark, settings):
-            self.commit(dealt.sortWithinPartitions(*self.partition_by, self.key), files)
+            self.commit(self._clustered(rows), files)
 
     def merge(self, batch: DataFrame, delete: Column | None = None) -> None:
         """Replace the stored rows of each key in ``batch`` by that key's rows in it.
@@ -70,17 +71,36 @@ class KeyedTable(Table):
         self.merge(keys.select(self.key), delete=F.lit(True))
 
     def apply(self, changes: Batch, added: DataFrame) -> None:
-        """Remove the stored rows of all keys in ``changes`` and add the rows ``added``, in one step."""
-        if changes.count:
-            files = self._files_to_rewrite(changes.keys)
-            kept = self.read(files).join(changes.keys, self.key, "left_anti")
-            self.rewrite(kept.unionByName(added.to(kept.schema)), files)
-
-    def _files_to_rewrite(self, keys: DataFrame) -> list[str]:
-        """Found by reading the key column alone."""
+        """Remove the stored rows of all keys in ``changes`` and add the rows ``added``, in one step.
+
+        The rows that stay are clustered already, so they are copied from file to file without a shuffle.
+        """
+        if not changes.count:
+            return
+        touched, small = self._files_to_rewrite(changes.keys)
+        kept = self.read(touched).join(changes.keys, self.key, "left_anti")
+        loose = added.to(kept.schema)
+        if small:
+            loose = self.read(small).unionByName(loose)
+        if self.partition_by or not changes.is_small:
+            # Written apart, new rows would add a file to every partition; a join by shuffle mixes the ranges.
+            self.rewrite(kept.unionByName(loose), touched + small)
+            return
+        # A batch that would fit one file is one range as it is.
+        if small or changes.count * self.rows_per_key > self.rows_per_file:
+            loose = self._clustered(loose)
+        self.commit_parts([loose, kept] if touched else [loose], touched + small)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing splits a large partition between its input's ranges, and needs no pass to sample keys.
+        dealt = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows.repartitionByRange(self.key)
+        return dealt.sortWithinPartitions(*self.partition_by, self.key)
+
+    def _files_to_rewrite(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files that hold ``keys``, and the small ones that are due; found by reading the key column alone."""
         files = self.files()
         if not files:
-            return []
+            return [], []
         file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2).alias("file")
         located = self.read(files).select(self.key, file).join(keys.withColumn("hit", F.lit(1)), self.key, "left")
         chosen, small = [], {}
@@ -89,4 +109,4 @@ class KeyedTable(Table):
                 chosen.append(unquote(name))
             elif 10 * rows < self.rows_per_file:
                 small.setdefault(name.partition("version=")[0], []).append(unquote(name))
-        return chosen + [name for names in small.values() if len(names) >= MAX_SMALL_FILES for name in names]
+        return chosen, [name for names in small.values() if len(names) >= MAX_SMALL_FILES for name in names]

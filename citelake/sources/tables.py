@@ -86,10 +86,14 @@ class Table:
 
     def commit(self, rows: DataFrame | None, replacing: Collection[str] = ()) -> None:
         """Add ``rows`` and withdraw the files ``replacing``, both or neither."""
+        self.commit_parts([] if rows is None else [rows], replacing)
+
+    def commit_parts(self, parts: Collection[DataFrame], replacing: Collection[str] = ()) -> None:
+        """The same for rows that come in ``parts``. Each is written as it is, whereas Spark would sort their union."""
         stored = self.files()
         if not stored and self._list("[^_.]*") and not (self.exists() or self._data_files("*")):
             raise FileExistsError(f"{self.path} holds data that citelake did not write, so it is left alone.")
-        added = [] if rows is None else self._write(rows)
+        added = [file for rows in parts for file in self._write(rows)]
         live = {*stored, *added}.difference(replacing)
         self._journal().append(sorted(live))
         self._remove_own_leftovers(live)

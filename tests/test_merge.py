@@ -1,5 +1,7 @@
 """Merging batches of changes into the current table."""
 
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from citelake.operators.current import current_citations
 from citelake.operators.staging import stage_updates
 from citelake.plans.merge import refresh_current
+from citelake.sources.tables import Table
 from citelake.sources.warehouse import Warehouse
 from tests.support.builders import delete_document, raw_row, table_frame, upsert_document
 from tests.support.compare import assert_same_rows, column
@@ -67,6 +70,19 @@ def test_the_mark_comes_from_surviving_rows_so_a_losing_event_above_it_is_merged
     assert column(warehouse.current.read(), "source_id") == []
 
 
+def test_a_merge_neither_samples_nor_shuffles_the_rows_that_stay(spark, warehouse, capsys):
+    log = changes(spark, [*((U, pmid, "f1", 10) for pmid in "abc"), (U, "b", "f2", 20), (D, "c", "f2", 20)])
+    refresh_current(warehouse, log.where("ingestion_ts = 10"))
+    with patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        refresh_current(warehouse, log)
+
+    for (_, rows), _ in write.call_args_list:
+        rows.explain(extended=True)
+    steps = set(capsys.readouterr().out.split())
+    assert "BroadcastHashJoin" in steps and not steps & {"Exchange", "Sort", "Union"}
+    assert_same_rows(versions(warehouse.current.read()), [("a", "f1", 10), ("b", "f2", 20)])
+
+
 @pytest.mark.parametrize("step", COMMIT_STEPS)
 def test_a_stopped_run_can_be_repeated(spark, warehouse, step):
     log = changes(spark, [(U, "a", "f1", 10), (U, "b", "f2", 20), (U, "c", "f2", 30)])

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,10 @@ def data_files(table):
     return set(map(str, Path(table.path).rglob("*.parquet")))
 
 
+def keys_by_file(files):
+    return sorted(pq.ParquetFile(file).read()["key"].to_pylist() for file in files)
+
+
 @pytest.mark.parametrize("broadcast_limit", [keyed.MAX_BROADCAST_BYTES, 0])
 def test_merge_replaces_inserts_and_deletes(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_limit)
@@ -54,6 +59,34 @@ def test_files_follow_the_data_and_a_merge_rewrites_only_those_with_its_keys(spa
     assert_same_rows(table.read(), [*ROWS[:38], ("38", None), ("39", None), ("40", None)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [keyed.MAX_BROADCAST_BYTES, 0])
+def test_a_merge_replaces_all_rows_of_a_key_and_matches_no_null_key(spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_limit)
+    staying, batch = [(None, 1), ("b", None), ("b", None)], [(None, 4), ("", 5), ("a", 6), ("a", 6)]
+    table.replace(frame(spark, SCHEMA, [*staying, ("", 0), ("a", 2), ("a", 3)]))
+    for rows in (batch, []):
+        table.merge(frame(spark, SCHEMA, rows))
+        assert_same_rows(table.read(), staying + batch)
+
+
+@pytest.mark.parametrize("broadcast_limit", [keyed.MAX_BROADCAST_BYTES, 0])
+def test_a_batch_of_several_files_is_cut_into_ranges(spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_limit)
+    before, keys = data_files(table), [f"n{5 * n % 12:02}" for n in range(12)]
+    table.merge(frame(spark, "key string", [(key,) for key in keys]))
+    assert sum(keys_by_file(data_files(table) - before), []) == sorted(keys)
+
+
+def test_files_that_every_merge_touches_do_not_pile_up(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    table = KeyedTable(session, str(tmp_path / "table"), SCHEMA, key="key")
+    for step in range(6):
+        table.merge(frame(session, SCHEMA, ROWS[:: step + 1]))
+        assert len(data_files(table)) <= 2
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_small_files_are_folded_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_SMALL_FILES", 2)
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, key="key")
