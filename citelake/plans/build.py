@@ -98,10 +98,14 @@ class _Build:
             self.check_table(model)
 
     def merge_tables(self, changes: DataFrame) -> None:
+        """Authors and headings take their ranges from the current table, so a batch in all its files is in theirs."""
         winners = Batch(latest_versions(changes, self.options.strict_dates), "source_id")
         articles = winners.rows.where(is_upsert())
-        for model, table in self.warehouse.built_tables().items():
-            table.apply(winners, self.published[model](articles) if model in self.published else articles)
+        everywhere = self.warehouse.current.apply(winners, articles)
+        self.check_table("silver")
+        for model, derive in self.published.items():
+            table = self.warehouse.built_tables()[model]
+            table.apply(winners, derive(articles), everywhere=everywhere and not table.partition_by)
             self.check_table(model)
 
 

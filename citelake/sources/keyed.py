@@ -70,14 +70,17 @@ class KeyedTable(Table):
         """Remove every row whose key is in ``keys``; unknown keys are ignored."""
         self.merge(keys.select(self.key), delete=F.lit(True))
 
-    def apply(self, changes: Batch, added: DataFrame) -> None:
+    def apply(self, changes: Batch, added: DataFrame, everywhere: bool = False) -> bool:
         """Remove the stored rows of all keys in ``changes`` and add the rows ``added``, in one step.
 
         The rows that stay are clustered already, so they are copied from file to file without a shuffle.
+        Returns whether the keys were in every file. Pass that as ``everywhere`` to a table with like ranges of
+        keys, which then rewrites all its files without searching them first.
         """
         if not changes.count:
-            return
-        touched, small = self._files_to_rewrite(changes.keys)
+            return False
+        files = self.files()
+        touched, small = (files, []) if everywhere else self._files_to_rewrite(files, changes.keys)
         kept = self.read(touched).join(changes.keys, self.key, "left_anti")
         loose = added.to(kept.schema)
         if small:
@@ -85,20 +88,20 @@ class KeyedTable(Table):
         if self.partition_by or not changes.is_small:
             # Written apart, new rows would add a file to every partition; a join by shuffle mixes the ranges.
             self.rewrite(kept.unionByName(loose), touched + small)
-            return
-        # A batch that would fit one file is one range as it is.
-        if small or changes.count * self.rows_per_key > self.rows_per_file:
-            loose = self._clustered(loose)
-        self.commit_parts([loose, kept] if touched else [loose], touched + small)
+        else:
+            # A batch that would fit one file is one range as it is.
+            if small or changes.count * self.rows_per_key > self.rows_per_file:
+                loose = self._clustered(loose)
+            self.commit_parts([loose, kept] if touched else [loose], touched + small)
+        return len(touched) == len(files) > 0
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a large partition between its input's ranges, and needs no pass to sample keys.
         dealt = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows.repartitionByRange(self.key)
         return dealt.sortWithinPartitions(*self.partition_by, self.key)
 
-    def _files_to_rewrite(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+    def _files_to_rewrite(self, files: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
         """The files that hold ``keys``, and the small ones that are due; found by reading the key column alone."""
-        files = self.files()
         if not files:
             return [], []
         file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2).alias("file")

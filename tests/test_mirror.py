@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from citelake.plans.checks import MODELS, QualityGateError
 from citelake.plans.ingest import feed_state, load_feed
 from citelake.plans.mirror import refresh_mirror
 from citelake.sources.feed import BASELINE, UPDATES
+from citelake.sources.keyed import KeyedTable
 from citelake.sources.warehouse import Warehouse
 from tests.support.builders import citation_xml, delete_xml, headings_xml
 from tests.support.compare import assert_same_rows, column
@@ -32,6 +34,13 @@ def year_folders(warehouse):
     return sorted(path.name.partition("=")[2] for path in Path(warehouse.knowledge.path).glob("publication_year=*"))
 
 
+def assert_equals_a_full_build(warehouse):
+    current = current_citations(stored_changes(warehouse))
+    expected = current, author_table(current), mesh_table(current), knowledge_table(current)
+    for table, rows in zip(warehouse.built_tables().values(), expected):
+        assert sorted(map(str, table.read().collect())) == sorted(map(str, rows.collect()))
+
+
 def test_baseline_then_updates(spark, warehouse, publisher):
     indexed = citation_xml("1", year="1999", extra=headings_xml("D1", "D2"))
     publisher.baseline("n1", indexed, citation_xml("2"), delete_xml("2"))
@@ -99,10 +108,26 @@ def test_every_history_of_three_files_equals_a_full_build(spark, warehouse, publ
         publisher.update(name, *upserts, delete_xml(*(pmid for pmid in pmids if own[pmid] == "d")))
         refresh_mirror(publisher.base, warehouse, late_files=True)
 
-    current = current_citations(stored_changes(warehouse))
-    expected = current, author_table(current), mesh_table(current), knowledge_table(current)
-    for table, rows in zip(warehouse.built_tables().values(), expected):
-        assert sorted(map(str, table.read().collect())) == sorted(map(str, rows.collect()))
+    assert_equals_a_full_build(warehouse)
+
+
+def test_authors_and_headings_are_not_searched_for_a_batch_that_is_in_every_file(spark, tmp_path, publisher):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), articles_per_file=2)
+    indexed = partial(citation_xml, extra=headings_xml(*"ABCDEFGHIJ"))
+    publisher.baseline("n1", *(indexed(pmid, year=f"200{pmid}") for pmid in "123456"))
+    refresh_mirror(publisher.base, warehouse)
+    untouched_year = warehouse.knowledge.files(publication_year=2002)
+
+    upserts = indexed("3"), citation_xml("3"), citation_xml("5", extra=headings_xml("A", "A")), indexed("7")
+    publisher.update("n2", delete_xml("1", "1", "", "9"), *upserts)
+    search = KeyedTable._files_to_rewrite
+    with patch.object(KeyedTable, "_files_to_rewrite", autospec=True, side_effect=search) as searches:
+        refresh_mirror(publisher.base, warehouse, fail_fast=False)
+
+    assert [call.args[0] for call in searches.call_args_list] == [warehouse.current, warehouse.knowledge]
+    assert warehouse.knowledge.files(publication_year=2002) == untouched_year
+    assert column(warehouse.check_report().where("NOT passed"), "model") == ["change_log", "mesh", "stage_updates"]
+    assert_equals_a_full_build(warehouse)
 
 
 def test_a_daily_run_rewrites_few_files_and_survives_a_stop_between_tables(spark, tmp_path, publisher):
