stream_mirror_refresh: look back in history only for late files

Symptom: Every batch was treated as late. All its records were parsed once more to list their PMIDs, and every raw file ever landed was opened to look for newer versions.
Evidence: In two batches of a 29,000-record feed, choosing the winning events took 425 tasks and 36,931 rows read, and broadcast 8,401 PMIDs of which 1,162 came from late files.
Fix: The build record keeps each feed's largest merged file name, taken during the staging checks. Only files at or below the largest are looked up, and only in feeds whose names reach theirs, so a batch that comes in order opens no earlier file. A warehouse without that record looks up every PMID until its next full refresh.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 1201 s, shuffle 1.86 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 5712 -> 4092 s, shuffle 11.11 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 17.89 -> 14.78 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1625 -> 1213 s, shuffle 1.86 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from citelake.functions.articles import DEFAULT_LANGUAGE
@@ -20,7 +20,7 @@ from citelake.operators.marts import author_table, knowledge_table, mesh_table
 from citelake.operators.staging import expose_staging, keyed_events, view_scopes, with_fields
 from citelake.plans.checks import QualityGate, check_table, check_views
 from citelake.plans.ingest import IN_ORDER
-from citelake.sources.feed import UPDATES
+from citelake.sources.feed import FEED_FOLDERS, UPDATES
 from citelake.sources.keyed import Batch
 from citelake.sources.scratch import scratch_scope
 from citelake.sources.warehouse import Warehouse
@@ -50,13 +50,15 @@ class _Built:
     """What a finished build rests on, so that the next one does only what is new.
 
     ``loads`` are the raw folders that it merged and ``views`` the outcomes of the staging checks on all of them.
-    ``tables`` holds each table's version and the outcomes of its checks.
+    ``tables`` holds each table's version and the outcomes of its checks. ``last_files`` has the largest file name
+    among each feed's merged events; it is empty where that was not recorded.
     """
 
     loads: list[str] = field(default_factory=list)
     language: str | None = None
     views: Outcomes = field(default_factory=list)
     tables: dict[str, tuple[int, Outcomes]] = field(default_factory=dict)
+    last_files: dict[str, str] = field(default_factory=dict)
 
 
 class _Build:
@@ -69,9 +71,16 @@ class _Build:
         self.published = {"authors": author_table, "mesh": mesh_table, "knowledge": knowledge}
 
     def check_events(self, new_events: DataFrame | None) -> None:
-        """The staging checks count rows, so the violations of a whole view are those known plus the new ones."""
+        """The staging checks count rows, so the violations of a whole view are those known plus the new ones.
+
+        Each feed's largest file name is taken in the same pass.
+        """
         if new_events is not None:
-            outcomes = _collected(check_views(new_events))
+            seen = Observation()
+            names = (F.max(F.when(F.col("feed") == feed, F.col("file_name"))).alias(feed) for feed in FEED_FOLDERS)
+            outcomes = _collected(check_views(new_events.observe(seen, *names)))
+            before, largest = self.built.last_files, seen.get
+            self.built.last_files = {feed: max(name, largest[feed] or "") for feed, name in before.items()}
             for outcome, known in zip(outcomes, self.built.views):
                 outcome["violations"] += known["violations"]
                 outcome["passed"] &= known["passed"]
@@ -137,7 +146,8 @@ def build_warehouse(warehouse: Warehouse, changes: DataFrame, options: BuildOpti
 
 def _build_anew(warehouse: Warehouse, changes: DataFrame, options: BuildOptions) -> _Built:
     warehouse.journal("builds").append(None)
-    with _building(warehouse, options, _Built(language=options.language)) as build:
+    built = _Built(language=options.language, last_files=dict.fromkeys(FEED_FOLDERS, ""))
+    with _building(warehouse, options, built) as build:
         build.check_events(changes)
         build.replace_tables(changes)
     return build.built
@@ -160,7 +170,7 @@ def update_warehouse(warehouse: Warehouse, options: BuildOptions = BuildOptions(
         with _building(warehouse, options, built) as build:
             build.check_events(stored_changes(warehouse, new) if new else None)
             if new:
-                build.merge_tables(_deciding_events(warehouse, new))
+                build.merge_tables(_deciding_events(warehouse, new, last.get("last_files", {})))
             else:
                 for model in warehouse.built_tables():
                     build.check_table(model)
@@ -168,19 +178,25 @@ def update_warehouse(warehouse: Warehouse, options: BuildOptions = BuildOptions(
     journal.append(asdict(built))
 
 
-def _deciding_events(warehouse: Warehouse, new_files: list[str]) -> DataFrame:
+def _deciding_events(warehouse: Warehouse, new_files: list[str], last_files: dict[str, str]) -> DataFrame:
     """The events whose latest decides about each PMID of the new raw files.
 
-    Updates that the cursor let through replace what is stored. Any other file may be older than what is stored, so
-    the events of its PMIDs in all files named above it take part. They keep it from reviving an old version.
+    Updates that the cursor let through replace what is stored. So do files named above ``last_files``, the largest
+    names merged before. Any other file is late and may be older than what is stored, so the events of its PMIDs in all
+    files named above it take part. They keep it from reviving an old version.
     """
     events = stored_changes(warehouse, new_files)
     if all(file.startswith(f"feed={UPDATES}/load={IN_ORDER}-") for file in new_files):
         return events
-    first_files = events.groupBy("pmid").agg(F.min("file_name").alias("first_file"))
+    late = events.where(F.col("file_name") <= max(last_files.values())) if last_files else events
+    first_files = late.groupBy("pmid").agg(F.min("file_name").alias("first_file"))
     pmids = Lookup(first_files, "pmid", lowest=F.min("first_file"))
-    above = stored_changes(warehouse).where(F.col("file_name") >= pmids.metrics["lowest"])
-    return pmids.join(above, "left_semi", skewed=True)
+    if (lowest := pmids.metrics["lowest"]) is None:
+        return events
+    feeds = [feed for feed in FEED_FOLDERS if last_files.get(feed, lowest) >= lowest]
+    merged = {file for feed in feeds for file in warehouse.records.files(feed=feed)}.difference(new_files)
+    above = stored_changes(warehouse, sorted(merged)).where(F.col("file_name") >= lowest)
+    return events.unionByName(pmids.join(above, "left_semi", skewed=True))
 
 
 def _published(warehouse: Warehouse) -> dict[str, DataFrame]:

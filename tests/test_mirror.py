@@ -88,6 +88,23 @@ def test_a_leftover_update_below_the_baseline_stays_beaten_and_reruns_write_no_d
         assert data_files(warehouse.root) == files
 
 
+@pytest.mark.parametrize("names_recorded", [True, False])
+def test_late_odd_and_like_named_files_equal_a_full_build(warehouse, publisher, names_recorded):
+    publisher.update("n5", citation_xml("1"), delete_xml("2", "2", ""), citation_xml("3", "Newest"))
+    refresh_mirror(publisher.base, warehouse, fail_fast=False)
+    if not names_recorded:
+        journal = warehouse.journal("builds")
+        journal.append({name: value for name, value in journal.latest().items() if name != "last_files"})
+
+    publisher.baseline("n5", citation_xml("1", "Loaded later"))
+    publisher.update("n3")
+    publisher.update("n4", *map(citation_xml, ["", "2", "3", "4"]), citation_xml("4", "Repeated"))
+    refresh_mirror(publisher.base, warehouse, late_files=True, fail_fast=False)
+
+    assert titles(warehouse) == {"1": "Loaded later", "3": "Newest", "4": "Repeated"}
+    assert_equals_a_full_build(warehouse)
+
+
 def test_a_late_file_that_wins_nothing_stays_beaten(warehouse, publisher):
     publisher.update("n5", delete_xml("1"), citation_xml("2", "New"))
     refresh_mirror(publisher.base, warehouse)

@@ -2,12 +2,14 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from citelake.sources.feed import UPDATES, stream_feeds
 from citelake.sources.keyed import KeyedTable
+from citelake.sources.tables import Table
 from citelake.sources.warehouse import Warehouse
 from citelake.streaming.events import CurrentRows, RevisionBursts
 from citelake.streaming.headings import HeadingCounts
@@ -99,6 +101,26 @@ def test_a_replayed_batch_and_a_late_file_leave_the_mirror_right(spark, warehous
     assert_same_rows(warehouse.knowledge.read().select("source_id", "title"), [("2", "Newest"), ("3", "Late")])
 
 
+def test_earlier_batches_are_read_only_for_a_late_file_and_only_where_it_can_lose(spark, warehouse, publisher):
+    def files_read_again():
+        landed = set(warehouse.records.files())
+        with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+            catch_up(spark, maintain_mirror(stream_feeds(spark, publisher.base), warehouse))
+        raw_reads = [call.args[1] for call in read.call_args_list if call.args[0] is warehouse.records]
+        return landed if None in raw_reads else landed.intersection(sum(raw_reads, []))
+
+    publisher.baseline("n1", citation_xml("1"), citation_xml("2"))
+    files_read_again()
+    publisher.update("n5", delete_xml("1"))
+    assert files_read_again() == set()
+
+    updates = set(warehouse.records.files(feed=UPDATES))
+    publisher.update("n4", citation_xml("1"), citation_xml("2", "Late"), citation_xml("3"))
+    publisher.update("n6", citation_xml("3", "Newest"))
+    assert files_read_again() == updates
+    assert_same_rows(warehouse.current.read().select("source_id", "title"), [("2", "Late"), ("3", "Newest")])
+
+
 def test_a_file_is_landed_however_old_and_a_damaged_one_stops_the_stream(spark, warehouse, publisher):
     def run():
         catch_up(spark, land_files(stream_feeds(spark, publisher.base, max_files_per_batch=1), warehouse))
